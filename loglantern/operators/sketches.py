@@ -103,7 +103,8 @@ def approx_heavy_error_sources(logs: DataFrame, min_share: float = 0.002) -> Dat
             F.count("*").alias("errors"),
         )
     )
-    merged = partial.agg(
+    # Grouped, so that a table without errors gives no sketch instead of an empty one.
+    merged = partial.groupBy(F.lit(True)).agg(
         F.call_function("approx_top_k_combine", F.col("sketch"), tracked).alias("sketch"),
         F.sum("errors").alias("total_errors"),
     )
@@ -111,8 +112,7 @@ def approx_heavy_error_sources(logs: DataFrame, min_share: float = 0.002) -> Dat
     parts = F.split("item", ":", 2)
     client_length = parts[0].cast("int")
     return (
-        merged.where(F.col("total_errors") > 0)
-        .select(F.inline(frequent), "total_errors")
+        merged.select(F.inline(frequent), "total_errors")
         .where(F.col("count") >= 0.75 * min_share * F.col("total_errors"))
         .select(
             F.left(parts[1], client_length).alias("client_ip"),

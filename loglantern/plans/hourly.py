@@ -67,9 +67,12 @@ def saved_snapshots(spark: SparkSession, zones: Zones) -> DataFrame:
     return read_objects(spark, zones.processed(SNAPSHOTS))
 
 
-def saved_batch_alerts(spark: SparkSession, zones: Zones) -> DataFrame:
-    """The alerts, with their messages, of the current version of every processed batch."""
-    return _current_outcomes(spark, zones).select(*BATCH_KEY, F.inline("alerts"))
+def saved_batch_alerts(spark: SparkSession, zones: Zones, batch_id: str | None = None) -> DataFrame:
+    """The alerts, with their messages, of the current version of one batch id or of all."""
+    outcomes = _current_outcomes(spark, zones)
+    if batch_id is not None:
+        outcomes = outcomes.where(F.col("batch_id") == batch_id)
+    return outcomes.select(*BATCH_KEY, F.inline("alerts"))
 
 
 def saved_failures(spark: SparkSession, zones: Zones) -> DataFrame:

@@ -8,9 +8,15 @@ from pyspark.sql import functions as F
 
 from loglantern.operators import reports, sketches
 from loglantern.operators.records import parse_timestamps
-from loglantern.schemas import LOG, RECORD
+from loglantern.schemas import LOG
 from loglantern.session import cached, run_together
-from loglantern.sources.tables import overwrite_partitions, read_if_present, read_table, write_report
+from loglantern.sources.tables import (
+    overwrite_partitions,
+    read_if_present,
+    read_records,
+    read_table,
+    write_report,
+)
 from loglantern.sources.zones import Zones
 
 LATENCY_SUMMARIES = "latency_summaries"
@@ -26,8 +32,7 @@ def process_logs(
     The reports go to the processed zone and are returned as saved. Each needs only a few columns,
     so three pruned scans cost less than caching the input.
     """
-    records = spark.read.load(source, format=file_format, schema=RECORD, mode="FAILFAST")
-    logs = parse_timestamps(records)
+    logs = parse_timestamps(read_records(spark, source, file_format))
     built = {
         "error_rates": reports.endpoint_summary(logs),
         "status_codes": reports.status_code_counts(logs),

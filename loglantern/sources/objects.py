@@ -10,12 +10,11 @@ from collections.abc import Iterator
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BinaryType, StringType, TimestampType
 
-from loglantern.schemas import OBJECT, struct_of
+from loglantern.schemas import OBJECT
 from loglantern.sources.tables import read_if_present
 
-_FILE = struct_of(path=StringType(), modificationTime=TimestampType(), content=BinaryType())
+_FILE = "path string, modificationTime timestamp, length bigint, content binary"
 _BUCKET_AND_KEY = r"([^/]+)/((?:raw|processed)/[^/]+)\z"
 
 

@@ -10,6 +10,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from loglantern.schemas import RECORD
+
+# Keeps a stream that has fallen behind from taking its whole backlog at once.
+BYTES_PER_MICRO_BATCH = 16 * 2**30
+
 # The folder name under which Spark keeps the rows whose partition value is null.
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
@@ -19,6 +24,12 @@ def read_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     return spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
 
 
+def read_records(spark: SparkSession, path: str, file_format: str = "parquet") -> DataFrame:
+    """Raw log records from Parquet or JSON files. JSON that cannot be read fails the job."""
+    records = spark.read.load(path, format=file_format, schema=RECORD, mode="FAILFAST")
+    return records.select(*RECORD.fieldNames())
+
+
 def stream_table(
     spark: SparkSession, path: str, schema: StructType, max_bytes: int | None = None
 ) -> DataFrame:

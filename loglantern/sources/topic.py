@@ -10,12 +10,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loglantern.schemas import MESSAGE
-from loglantern.sources.tables import stream_table
+from loglantern.sources.tables import BYTES_PER_MICRO_BATCH, stream_table
 
 DEFAULT_TOPIC = "api-logs"
 
 _KAFKA_SCHEME = "kafka://"
-_BYTES_PER_MICRO_BATCH = 16 * 2**30
 _MESSAGES_PER_MICRO_BATCH = 200_000_000
 
 
@@ -31,7 +30,7 @@ def stream_messages(spark: SparkSession, location: str) -> DataFrame:
     """The topic as a stream of `MESSAGE` rows from its start, in micro-batches of bounded size."""
     address = kafka_address(location)
     if address is None:
-        return stream_table(spark, location, MESSAGE, _BYTES_PER_MICRO_BATCH)
+        return stream_table(spark, location, MESSAGE, BYTES_PER_MICRO_BATCH)
     servers, topic = address
     options = {
         "kafka.bootstrap.servers": servers,

@@ -67,8 +67,7 @@ def sql_result(statement: str, folder: str) -> pa.Table:
 
 def rows_of(result: DataFrame | pa.Table) -> list[tuple]:
     """A result as tuples, with every timestamp in UTC."""
-    table = _in_utc(result.toArrow() if isinstance(result, DataFrame) else result)
-    return list(zip(*[column.to_pylist() for column in table.columns]))
+    return list(zip(*[column.to_pylist() for column in _in_utc(result).columns]))
 
 
 def dicts_of(result: DataFrame | pa.Table) -> list[dict]:
@@ -88,15 +87,18 @@ def assert_same_rows(
     assert len(actual) == len(expected)
 
 
-def assert_matches_sql(result: DataFrame, statement: str, folder: str, ordered: bool = False) -> None:
+def assert_matches_sql(
+    result: DataFrame | pa.Table, statement: str, folder: str, ordered: bool = False
+) -> None:
     """Names, types and rows must be those of the statement's result."""
-    actual, expected = _in_utc(result.toArrow()), _in_utc(sql_result(statement, folder))
+    actual, expected = _in_utc(result), _in_utc(sql_result(statement, folder))
     assert actual.column_names == expected.column_names
     assert actual.schema.types == expected.schema.types
     assert_same_rows(rows_of(actual), rows_of(expected), ordered)
 
 
-def _in_utc(table: pa.Table) -> pa.Table:
+def _in_utc(result: DataFrame | pa.Table) -> pa.Table:
+    table = result.toArrow() if isinstance(result, DataFrame) else result
     columns = [
         column.cast(pa.timestamp("us", "UTC")) if pa.types.is_timestamp(column.type) else column
         for column in table.columns
