@@ -5,10 +5,13 @@ close the gaps and keep all of the work in the JVM:
 
 * It ignores whatever follows the first value, so the text is put in an envelope whose end is
   only reached if the text is exactly one value.
-* It turns numbers, booleans and containers into text where a string is declared, so each string
-  value gets a leading blank, which tells it from the others and is removed afterwards.
+* It turns numbers, booleans and containers into text where a string is declared. In the few texts
+  where that may happen, each string value gets a leading blank, which tells it from the others and
+  is removed afterwards.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BooleanType, DataType, MapType, StringType, StructType
@@ -29,19 +32,24 @@ def with_object(rows: DataFrame, text: Column, schema: StructType, name: str) ->
     An object is well-typed if each field of `schema` has its declared type, is null or is
     absent. Further fields are ignored.
     """
-    rows = _with_document(rows, _marked(text), schema, name)
-    value = F.col(name)
-    return rows.withColumn(name, F.when(_well_typed(value, schema), _unmarked(value, schema)))
+
+    def checked(value: Column, marked: Column) -> Column:
+        return F.when(~marked, value).when(_well_typed(value, schema), _unmarked(value, schema))
+
+    return _with_decoded(rows, text, name, lambda valid: _typed(valid, schema, schema, checked))
 
 
 def with_object_array(rows: DataFrame, text: Column, schema: StructType, name: str) -> DataFrame:
     """Adds the structs that `text` holds, or null unless it is an array of well-typed objects."""
-    rows = _with_document(rows, _marked(text), ArrayType(schema), name)
-    checked = F.when(
-        F.forall(name, lambda value: _well_typed(value, schema)),
-        F.transform(name, lambda value: _unmarked(value, schema)),
-    )
-    return _evaluated(rows, checked, name)
+
+    def checked(values: Column, marked: Column) -> Column:
+        well_typed = F.forall(values, lambda value: _well_typed(value, schema))
+        unmarked = F.transform(values, lambda value: _unmarked(value, schema))
+        plain = F.when(F.forall(values, F.isnotnull), values)
+        return F.when(~marked, plain).when(well_typed, unmarked)
+
+    array = ArrayType(schema)
+    return _with_decoded(rows, text, name, lambda valid: _typed(valid, schema, array, checked))
 
 
 def with_element_checks(rows: DataFrame, text: Column, schema: StructType, name: str) -> DataFrame:
@@ -50,14 +58,18 @@ def with_element_checks(rows: DataFrame, text: Column, schema: StructType, name:
     The column is null unless `text` is a JSON array. This parses every element on its own, so it
     is meant for the few texts that `with_object_array` turns down.
     """
-    texts = ArrayType(StringType())
-    rows = _with_document(rows, text, texts, name)
-    # With a blank after every quote, a string element cannot pass for the object that it spells.
-    rows = _with_document(rows, F.replace(text, F.lit('"'), F.lit('"' + _MARK)), texts, "_kinds")
-    objects = F.zip_with(name, "_kinds", lambda value, kind: F.when(kind.startswith("{"), value))
-    envelopes = F.transform(objects, lambda value: _envelope(_marked(value), schema))
-    checks = F.transform(envelopes, lambda envelope: _well_typed(_content(envelope), schema))
-    return rows.withColumn(name, checks).drop("_kinds")
+
+    def check(element: Column, kind: Column) -> Column:
+        value = _document(_marked(F.when(kind.startswith("{"), element)), schema)
+        return _let(value, lambda value: _well_typed(value, schema))
+
+    def checks(valid: Column) -> Column:
+        # With a blank after every quote, a string element cannot pass for the object it spells.
+        spaced = F.replace(valid, F.lit('"'), F.lit('"' + _MARK))
+        texts = ArrayType(StringType())
+        return F.zip_with(_document(valid, texts), _document(spaced, texts), check)
+
+    return _with_decoded(rows, text, name, checks)
 
 
 def explode_field_types(rows: DataFrame, text: Column) -> DataFrame:
@@ -65,7 +77,8 @@ def explode_field_types(rows: DataFrame, text: Column) -> DataFrame:
 
     Text that is not one JSON object gives no rows. Of a repeated name, the last value counts.
     """
-    rows = _with_document(rows, _marked(text), MapType(StringType(), StringType()), "_fields")
+    texts = MapType(StringType(), StringType())
+    rows = _with_decoded(rows, text, "_fields", lambda valid: _document(_marked(valid), texts))
     names = F.map_keys("_fields")
     repeats = F.size(F.array_distinct(names)) < F.size(names)
     fields = rows.withColumn("_backwards", F.when(repeats, F.reverse(names))).select(
@@ -94,34 +107,69 @@ def to_json(value: Column) -> Column:
     return F.to_json(value, {"ignoreNullFields": "false"})
 
 
-def _marked(text: Column) -> Column:
-    """Puts a blank after each quote that follows a colon; invalid UTF-8 becomes null.
+def _with_decoded(
+    rows: DataFrame, text: Column, name: str, decode: Callable[[Column], Column]
+) -> DataFrame:
+    """Adds `decode` of the text, which reads as null unless it is valid UTF-8.
 
-    Such a quote either opens a field's string value or closes a string, where a blank is harmless.
+    The column comes out of a generator, so later filters cannot copy the costly expression.
     """
-    return F.when(F.is_valid_utf8(text), F.regexp_replace(text, r':\s*+"', "$0" + _MARK))
+    rows = rows.withColumn(name, F.when(F.is_valid_utf8(text), text))
+    return rows.withColumn(name, F.explode(F.array(decode(F.col(name)))))
+
 
+def _let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """`body` of a value that is computed once, however often `body` uses it."""
+    return F.get(F.transform(F.array(value), body), 0)
+
+
+def _document(text: Column, data_type: DataType) -> Column:
+    """The value that `text` holds; null unless it is exactly one JSON value of that type."""
+
+    def content(envelope: Column) -> Column:
+        intact = envelope["corrupt"].isNull() & envelope["complete"]
+        return F.when(intact & (F.size(envelope["content"]) == 2), F.get(envelope["content"], 0))
 
-def _envelope(text: Column, data_type: DataType) -> Column:
     schema = struct_of(content=ArrayType(data_type), complete=BooleanType(), corrupt=StringType())
     wrapped = F.concat(F.lit('{"content":['), text, F.lit(',null],"complete":true}'))
-    return F.from_json(wrapped, schema, _OPTIONS)
+    return _let(F.from_json(wrapped, schema, _OPTIONS), content)
 
 
-def _content(envelope: Column) -> Column:
-    content = envelope["content"]
-    intact = envelope["corrupt"].isNull() & envelope["complete"] & (F.size(content) == 2)
-    return F.when(intact, F.get(content, 0))
+def _typed(
+    text: Column,
+    schema: StructType,
+    data_type: DataType,
+    checked: Callable[[Column, Column], Column],
+) -> Column:
+    """Parses `text`, marked if need be, and gives `checked` the value and whether it is marked."""
 
+    def parsed(marked: Column) -> Column:
+        value = _document(F.when(marked, _marked(text)).otherwise(text), data_type)
+        return _let(value, lambda value: checked(value, marked))
 
-def _with_document(rows: DataFrame, text: Column, data_type: DataType, name: str) -> DataFrame:
-    rows = _evaluated(rows, _envelope(text, data_type), name)
-    return rows.withColumn(name, _content(F.col(name)))
+    return _let(_may_be_mistyped(text, schema), parsed)
 
 
-def _evaluated(rows: DataFrame, value: Column, name: str) -> DataFrame:
-    """Like `withColumn`, but later filters cannot copy the costly expression into themselves."""
-    return rows.withColumn(name, F.explode(F.array(value)))
+def _may_be_mistyped(text: Column, schema: StructType) -> Column:
+    """Whether a string field may have a value that is neither a string nor null.
+
+    That takes such a value after the field's name, or after a name that is spelled with an escape
+    or set off from its colon. The search starts from colons, which is the cheapest way to scan.
+    """
+    strings = [field.name for field in schema if isinstance(field.dataType, StringType)]
+    other_value = r':(?<=["\s]:)(?=\s*+[^"n])'
+    not_declared = "".join(f'(?<!"{name}":)' for name in schema.names if name not in strings)
+    escaped = rf'\\u00\w{{2,{max(map(len, strings)) + 1}}}"'
+    names = "|".join([*[f'"{name}"' for name in strings], escaped, r"\s"])
+    return text.rlike(f"{other_value}{not_declared}(?<=(?:{names}):)")
+
+
+def _marked(text: Column) -> Column:
+    """Puts a blank after each quote that follows a colon.
+
+    Such a quote either opens a field's string value or closes a string, where a blank is harmless.
+    """
+    return F.regexp_replace(text, r':\s*+"', "$0" + _MARK)
 
 
 def _well_typed(value: Column, schema: StructType) -> Column:

@@ -4,16 +4,15 @@ A batch stands or falls as a whole. If its current version is not an array of we
 it gives no rows, and no older version stands in.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loglantern.functions.strict_json import to_json, with_element_checks, with_object_array
-from loglantern.functions.times import HOUR, batch_time, hour_at, period_number
+from loglantern.functions.strict_json import with_element_checks, with_object_array
 from loglantern.operators.alerts import DEFAULT_THRESHOLDS, Thresholds, alert_candidates
 from loglantern.operators.records import parse_timestamps
 from loglantern.operators.scaling import attach, spread
 from loglantern.operators.statistics import batch_endpoint_stats
-from loglantern.operators.versions import RAW_BATCH, SNAPSHOT, current_versions
+from loglantern.operators.versions import RAW_BATCH, current_versions
 from loglantern.schemas import BATCH_KEY, RECORD, STATS_COLUMNS
 
 BROKEN_VERDICTS = ["MALFORMED", "BAD_RECORDS"]
@@ -37,11 +36,10 @@ def read_raw_batches(objects: DataFrame, batch_id: str | None = None) -> DataFra
 
 
 def evaluate_batches(batches: DataFrame, thresholds: Thresholds = DEFAULT_THRESHOLDS) -> DataFrame:
-    """One row per parsed batch: whether it `failed`, its `snapshot` as JSON text and its `alerts`.
+    """One row per parsed batch: whether it `failed`, its snapshot's `elements` and its `alerts`.
 
-    A batch without records has the snapshot `[]`. A failed one has `null`, so that the figures of
-    an older version do not linger. A snapshot is never larger in rows than the batch that it is
-    made from, which is a single row already.
+    A batch without records has no elements; those of a failed one are null. They are never more
+    than the records that they are made from, which are a single row already.
     """
     keys = [*BATCH_KEY, "version_id", "failed"]
     records = batches.withColumn("failed", F.col("records").isNull()).select(
@@ -52,7 +50,7 @@ def evaluate_batches(batches: DataFrame, thresholds: Thresholds = DEFAULT_THRESH
     alerts = F.array_compact(alert_candidates(thresholds, "endpoint", "total_requests"))
     elements = F.sort_array(F.collect_list(F.when(F.col("real"), F.struct(*STATS_COLUMNS))))
     return stats.groupBy(*keys).agg(
-        F.when(F.col("failed"), "null").otherwise(to_json(elements)).alias("snapshot"),
+        F.when(~F.col("failed"), elements).alias("elements"),
         F.flatten(F.collect_list(F.when(F.col("real"), alerts))).alias("alerts"),
     )
 
@@ -88,41 +86,3 @@ def audit_raw_objects(objects: DataFrame) -> DataFrame:
         .otherwise("OK")
     )
     return attach(counted, current, key).withColumn("verdict", verdict).drop("current_version")
-
-
-def unprocessed_batches(raw_objects: DataFrame, snapshot_objects: DataFrame) -> DataFrame:
-    """The batches that a catch-up run must process; no body is read.
-
-    The `reason` is NO_SNAPSHOT, or OUTDATED if the batch was rewritten after its snapshot.
-    """
-
-    def modified(versions: DataFrame, name: str) -> DataFrame:
-        return current_versions(versions).select(*BATCH_KEY, F.col("last_modified").alias(name))
-
-    batches = modified(RAW_BATCH.select(raw_objects), "batch_modified")
-    snapshots = modified(SNAPSHOT.select(snapshot_objects), "snapshot_modified")
-    reason = F.when(F.col("snapshot_modified").isNull(), "NO_SNAPSHOT").when(
-        F.col("batch_modified") > F.col("snapshot_modified"), "OUTDATED"
-    )
-    return (
-        batches.join(snapshots, BATCH_KEY, "left")
-        .select(*BATCH_KEY, reason.alias("reason"), "batch_modified", "snapshot_modified")
-        .where(F.col("reason").isNotNull())
-    )
-
-
-def missed_hourly_runs(objects: DataFrame) -> DataFrame:
-    """The stretches of hours between a site's first and last batch in which it landed none."""
-    hour = period_number(batch_time(), HOUR).alias("hour")
-    covered = RAW_BATCH.select(objects).select("bucket", hour).distinct()
-    following = F.lead("hour").over(Window.partitionBy("bucket").orderBy("hour"))
-    return (
-        covered.withColumn("hours_missed", following - F.col("hour") - 1)
-        .where(F.col("hours_missed") > 0)
-        .select(
-            "bucket",
-            hour_at(F.col("hour") + 1).alias("first_missed"),
-            hour_at(F.col("hour") + F.col("hours_missed")).alias("last_missed"),
-            "hours_missed",
-        )
-    )

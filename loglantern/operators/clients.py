@@ -13,7 +13,7 @@ from loglantern.operators.reports import (
     most_errors_first,
     rounded_percentage,
 )
-from loglantern.operators.scaling import first_per_group, numbered_top
+from loglantern.operators.scaling import BUSY_ROWS, first_per_group, numbered_top, split_busy
 
 
 def daily_top_error_clients(logs: DataFrame, n: int = TOP_CLIENTS) -> DataFrame:
@@ -62,34 +62,37 @@ def subnet_error_counts(logs: DataFrame) -> DataFrame:
     )
 
 
-def client_peak_rates(logs: DataFrame, limit: int = 20, span: int = MINUTE) -> DataFrame:
+def client_peak_rates(
+    logs: DataFrame, limit: int = 20, span: int = MINUTE, busy_rows: int = BUSY_ROWS
+) -> DataFrame:
     """Each client's greatest load, when it first had it, and its requests with a load over `limit`.
 
-    A request's load is the client's number of requests in the `span` that ends with it. Every
-    instant arrives in one block of that length and expires in the next, so each block holds all
-    that its loads depend on, and a running sum gives them without revisiting any row.
+    A request's load is the client's number of requests in the `span` that ends with it: the
+    difference of two running counts. A busy client's instants are cut into blocks of that length
+    and copied into the next, so each block holds all that its own loads depend on.
     """
-    at, count, none = F.unix_micros("timestamp"), F.col("count"), F.lit(0).cast("bigint")
-    changes = F.array(
-        F.struct(at.alias("at"), count.alias("arrived"), none.alias("expired")),
-        F.struct((at + span).alias("at"), none.alias("arrived"), count.alias("expired")),
-    )
-    in_block = Window.partitionBy("client_ip", "block").orderBy("at")
-    whole_block = in_block.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    carried_in = F.sum("expired").over(whole_block)
-    loads = (
-        logs.where(present("client_ip", "timestamp"))
-        .groupBy("client_ip", "timestamp")
-        .count()
-        .select("client_ip", F.inline(changes))
-        .withColumn("block", floor_div(F.col("at"), span))
-        .withColumn("load", carried_in + F.sum(F.col("arrived") - F.col("expired")).over(in_block))
-        .where(F.col("arrived") > 0)
-    )
-    earliest_peak = F.min(F.struct(-F.col("load"), "at"))["at"]
-    return loads.groupBy("client_ip").agg(
-        F.sum("arrived").alias("total_requests"),
-        F.max("load").alias("peak_load"),
-        F.timestamp_micros(earliest_peak).alias("peak_at"),
-        F.sum(F.when(F.col("load") > limit, F.col("arrived")).otherwise(0)).alias("over_limit"),
-    )
+    at, count, load = F.col("at"), F.col("count"), F.col("load")
+
+    def with_load(instants: DataFrame, *keys: str) -> DataFrame:
+        in_order = Window.partitionBy(*keys).orderBy(at)
+        so_far = F.sum(count).over(in_order.rangeBetween(Window.unboundedPreceding, 0))
+        expired = F.sum(count).over(in_order.rangeBetween(Window.unboundedPreceding, -span))
+        return instants.withColumn("load", so_far - F.coalesce(expired, F.lit(0)))
+
+    def peaks(loads: DataFrame) -> DataFrame:
+        return loads.groupBy("client_ip").agg(
+            F.sum(count).alias("total_requests"),
+            F.max(load).alias("peak_load"),
+            F.timestamp_micros(F.min(F.struct(-load, at))["at"]).alias("peak_at"),
+            F.sum(F.when(load > limit, count).otherwise(0)).alias("over_limit"),
+        )
+
+    requests = logs.where(present("client_ip", "timestamp"))
+    requests = requests.select("client_ip", F.unix_micros("timestamp").alias("at"))
+    ordinary, busy = split_busy(requests, "client_ip", busy_rows)
+    own_block = floor_div(at, span)
+    blocks = busy.groupBy("client_ip", at).count()
+    blocks = blocks.withColumn("block", F.explode(F.array(own_block, own_block + 1)))
+    busy_loads = with_load(blocks, "client_ip", "block").where(F.col("block") == own_block)
+    ordinary_loads = with_load(ordinary.withColumn("count", F.lit(1)), "client_ip")
+    return peaks(ordinary_loads).union(peaks(busy_loads))

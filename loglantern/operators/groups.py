@@ -23,23 +23,18 @@ def probing_client_groups(logs: DataFrame) -> DataFrame:
     A path is missing if no request for it ever succeeded. The clients of a path are each linked
     to the least of them, which connects them with one link per client.
     """
-    is_probe = (F.col("status_code") == NOT_FOUND) & present("client_ip")
-    # A null client stands for all the successes at a path.
-    calls = (
-        logs.where(present("endpoint") & (is_probe | is_success()))
-        .select("endpoint", F.when(is_probe, F.col("client_ip")).alias("client_ip"))
+    not_found = (
+        logs.where((F.col("status_code") == NOT_FOUND) & present("endpoint", "client_ip"))
+        .select("endpoint", "client_ip")
         .distinct()
     )
-    missing_paths = (
-        calls.groupBy("endpoint")
-        .agg(F.min("client_ip").alias("anchor"), F.bool_and(present("client_ip")).alias("missing"))
-        .where("missing")
-    )
-    probes = attach(calls, missing_paths, ["endpoint"]).select("client_ip", "anchor")
-    probes = materialize(probes, "probes")
+    served = logs.where(is_success()).select("endpoint").distinct()
+    probes = materialize(not_found.join(served, "endpoint", "anti"), "probes")
+    anchors = probes.groupBy("endpoint").agg(F.min("client_ip").alias("anchor"))
+    links = attach(probes, anchors, ["endpoint"]).select("client_ip", "anchor")
     clients = probes.groupBy("client_ip").agg(F.count("*").alias("probed_paths"))
     members = clients.withColumn("component", F.col("client_ip"))
-    return with_group(relabel(members, "component", connected_components(probes)), "client_ip")
+    return with_group(relabel(members, "component", connected_components(links)), "client_ip")
 
 
 def cofailing_endpoint_groups(

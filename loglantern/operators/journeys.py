@@ -1,11 +1,11 @@
 """What a client does over time: visits, next calls, retries and runs of denials.
 
-One gateway address can stand for a large part of all traffic, so no step orders a client's
-requests in one task. Repeated rows are collapsed first, requests are ordered within short blocks
-of time, and only one summary per block is ordered per client.
+One gateway address can stand for a large part of all traffic, so no step orders a busy client's
+requests in one task. Its repeated rows are collapsed first, its requests are ordered within short
+blocks of time, and only one summary per block is ordered per client.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from loglantern.functions.metrics import (
@@ -21,65 +21,86 @@ from loglantern.functions.metrics import (
 )
 from loglantern.functions.numbers import exact_sum, ratio
 from loglantern.functions.times import MINUTE, SECOND, micros_between, period_number
-from loglantern.operators.scaling import attach, with_next, with_run_number
+from loglantern.operators.scaling import (
+    BUSY_ROWS,
+    attach,
+    only_keys,
+    split_busy,
+    with_busy_flag,
+    with_next,
+    with_run_number,
+)
 
 SESSION_GAP = 30 * MINUTE
 DENIED_STATUSES = [401, 403]
 
 
-def client_sessions(logs: DataFrame, max_gap: int = SESSION_GAP) -> DataFrame:
+def client_sessions(
+    logs: DataFrame, max_gap: int = SESSION_GAP, busy_rows: int = BUSY_ROWS
+) -> DataFrame:
     """One row per visit: a client's requests without a pause longer than `max_gap`.
 
-    All requests in a cell of time as long as `max_gap` belong to one visit, so visits are found
-    among cells and then handed back to the requests.
+    All requests in a cell of time as long as `max_gap` belong to one visit, so a busy client's
+    visits are found among its cells and then handed back to its requests.
     """
-    cell_key = ["client_ip", "cell"]
-    requests = logs.where(present("client_ip", "timestamp")).withColumn(
-        "cell", period_number("timestamp", max_gap)
-    )
-    cells = requests.groupBy(*cell_key).agg(
-        F.min("timestamp").alias("started_at"), F.max("timestamp").alias("ended_at")
-    )
-    start, end = F.unix_micros("started_at"), F.unix_micros("ended_at")
-    visits = with_run_number(cells, ["client_ip"], start, end, max_gap)
-    calls = requests.groupBy(*cell_key, "endpoint").agg(
-        *request_counts(), F.count_if(is_slow()).alias("slow_count")
-    )
-    return (
-        attach(calls, visits, cell_key)
-        .groupBy("client_ip", "run")
-        .agg(
+    requests = logs.where(present("client_ip", "timestamp"))
+    ordinary, busy = split_busy(requests, "client_ip", busy_rows)
+
+    def calls(rows: DataFrame, part: str) -> DataFrame:
+        return rows.groupBy("client_ip", part, "endpoint").agg(
+            F.min("timestamp").alias("started_at"),
+            F.max("timestamp").alias("ended_at"),
+            *request_counts(),
+            F.count_if(is_slow()).alias("slow_count"),
+        )
+
+    def visits(numbered_calls: DataFrame, endpoint_count: Column) -> DataFrame:
+        return numbered_calls.groupBy("client_ip", "run").agg(
             F.min("started_at").alias("started_at"),
             F.max("ended_at").alias("ended_at"),
             *summed(*COUNTS, "slow_count"),
-            F.count_distinct("endpoint").alias("endpoint_count"),
+            endpoint_count.alias("endpoint_count"),
         )
+
+    time, cell_key = F.unix_micros("timestamp"), ["client_ip", "cell"]
+    ordinary_calls = calls(with_run_number(ordinary, ["client_ip"], time, time, max_gap), "run")
+    busy = busy.withColumn("cell", period_number("timestamp", max_gap))
+    cells = busy.groupBy(*cell_key).agg(F.min(time).alias("start"), F.max(time).alias("end"))
+    cells = with_run_number(cells, ["client_ip"], F.col("start"), F.col("end"), max_gap)
+    busy_calls = attach(calls(busy, "cell"), cells, cell_key)
+    return (
+        visits(ordinary_calls, F.count("endpoint"))
+        .union(visits(busy_calls, F.count_distinct("endpoint")))
         .drop("run")
     )
 
 
-def endpoint_transitions(logs: DataFrame, max_gap: int = SESSION_GAP) -> DataFrame:
+def endpoint_transitions(
+    logs: DataFrame, max_gap: int = SESSION_GAP, busy_rows: int = BUSY_ROWS
+) -> DataFrame:
     """How often clients go from one endpoint to another, after a success and after an error.
 
     Calls at the same instant follow each other in order of endpoint, errors last. `share` is the
     part of all transitions from that endpoint and outcome.
     """
-    order = ["timestamp", "from_endpoint", "after_error"]
+    origin = ["from_endpoint", "after_error"]
+    order = ["timestamp", *origin]
     calls = (
         logs.where(present("client_ip", "timestamp", "endpoint"))
         .withColumns({"from_endpoint": F.col("endpoint"), "after_error": holds(is_error())})
         .groupBy("client_ip", *order)
         .count()
     )
+    calls = with_busy_flag(calls, "client_ip", busy_rows, weight=F.col("count"))
+    block = F.when(F.col("busy"), period_number("timestamp", MINUTE)).otherwise(0)
     call = F.struct("timestamp", F.col("from_endpoint").alias("endpoint"))
-    linked = with_next(calls, ["client_ip"], period_number("timestamp", MINUTE), order, call)
+    linked = with_next(calls, ["client_ip"], block, order, call)
     soon = holds(micros_between("timestamp", "next.timestamp") <= max_gap)
     # Equal calls follow each other; the last of them leads on to the next different call.
     steps = F.array(
         F.struct(F.col("from_endpoint").alias("to_endpoint"), (F.col("count") - 1).alias("steps")),
         F.struct(F.col("next.endpoint").alias("to_endpoint"), soon.cast("bigint").alias("steps")),
     )
-    origin = ["from_endpoint", "after_error"]
     pairs = (
         linked.select(*origin, F.inline(steps))
         .where(F.col("steps") > 0)
@@ -96,16 +117,22 @@ def failure_recovery(logs: DataFrame, max_wait: int = 5 * MINUTE) -> DataFrame:
     """Per endpoint, how many server errors the same call overcame within `max_wait`, how fast.
 
     Such a success lies in the failure's own block of time or in the next, so each failure is
-    placed in both; the far more numerous successes are not copied.
+    placed in both. Of the far more numerous successes, only those that share a block with a failure
+    of their call are ordered.
     """
     call = ["client_ip", "endpoint", "method"]
     block, failed = period_number("timestamp", max_wait), F.col("failed")
     blocks = F.when(failed, F.array(block, block + 1)).otherwise(F.array(block))
     attempts = (
         logs.where(present(*call, "timestamp") & (is_server_error() | is_success()))
-        .groupBy(*call, "timestamp", is_server_error().alias("failed"))
-        .count()
+        .select(*call, "timestamp", is_server_error().alias("failed"))
         .withColumn("block", F.explode(blocks))
+        .withColumn("cell", F.xxhash64(*call, "block"))
+    )
+    attempts = (
+        only_keys(attempts, attempts.where(failed).select("cell").distinct())
+        .groupBy(*call, "block", "timestamp", "failed")
+        .count()
     )
     # Latest first and failures first, so that a failure has only later successes before it.
     later = (
@@ -135,7 +162,8 @@ def auth_failure_streaks(logs: DataFrame, min_denials: int = 10) -> DataFrame:
 
     Only successes end a run; at the same instant denials come first. A run is therefore all the
     denials that have the same next success, which is sought in a denial's own minute and
-    otherwise among the first successes of the later minutes.
+    otherwise among the first successes of the later minutes. Clients with too few denials in all
+    are set aside before anything is ordered.
     """
     minute_key = ["client_ip", "minute"]
     is_denial, denied = F.col("status_code").isin(DENIED_STATUSES), F.col("denied")
@@ -146,6 +174,8 @@ def auth_failure_streaks(logs: DataFrame, min_denials: int = 10) -> DataFrame:
         is_denial.alias("denied"),
         F.when(is_denial, F.col("endpoint")).alias("endpoint"),
     )
+    denial_counts = attempts.where(denied).groupBy("client_ip").count()
+    attempts = only_keys(attempts, denial_counts.where(F.col("count") >= min_denials).drop("count"))
     first_success = F.min(F.when(~denied, F.col("timestamp")))
 
     later_minutes = (

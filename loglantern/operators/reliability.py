@@ -1,11 +1,12 @@
-"""Where and when errors concentrate: trailing health, incidents, budgets and hot spots."""
+"""Where and when errors concentrate: trailing health, daily changes, budgets and hot spots."""
 
 import math
 from fractions import Fraction
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from loglantern.functions.addresses import route_of
 from loglantern.functions.metrics import (
     COUNTS,
     TOTALS,
@@ -18,15 +19,8 @@ from loglantern.functions.metrics import (
     summed,
 )
 from loglantern.functions.numbers import ratio, wide
-from loglantern.functions.times import HOUR, hour_at, hour_start, period_number, utc_date
-from loglantern.operators.alerts import (
-    DEFAULT_THRESHOLDS,
-    Thresholds,
-    breaks_error_rule,
-    rule_verdicts,
-)
-from loglantern.operators.reports import most_errors_first
-from loglantern.operators.scaling import attach, first_per_group, with_run_number
+from loglantern.functions.times import HOUR, period_number, utc_date
+from loglantern.operators.scaling import attach
 from loglantern.operators.statistics import hourly_totals
 
 _SEGMENT_COLUMNS = ["log_date", "endpoint", "method", "client_ip"]
@@ -53,48 +47,55 @@ def rolling_endpoint_health(logs: DataFrame) -> DataFrame:
     )
 
 
-def alert_episodes(logs: DataFrame, thresholds: Thresholds = DEFAULT_THRESHOLDS) -> DataFrame:
-    """Incidents: unbroken runs of hours in which an endpoint broke the same rule."""
-    hour = period_number("hour_start", HOUR)
-    breaches = rule_verdicts(hourly_totals(logs), thresholds).where("broken")
-    return (
-        with_run_number(breaches, ["endpoint", "rule"], hour, hour, max_gap=1)
-        .groupBy("endpoint", "rule", "run")
-        .agg(
-            F.min("hour_start").alias("started_at"),
-            hour_at(F.max(hour) + 1).alias("ended_at"),
-            F.count("*").alias("hours"),
-            *summed(*COUNTS),
-        )
-        .drop("run")
-    )
+def error_rate_change_drivers(logs: DataFrame) -> DataFrame:
+    """Explains each date's change of the overall error rate, in percentage points per route.
 
+    `rate_effect` comes from the route failing more or less often than on the date before, and
+    `mix_effect` from its share of the traffic moving while it fails more or less than the rest
+    (Kitagawa, 1955). Over all routes of a date they add up to the whole change. A route that was
+    called on only one of the two dates has a mix effect alone.
+    """
+    figures = [*COUNTS, *(f"previous_{name}" for name in COUNTS)]
+    date, counts, nothing = F.col("log_date"), [F.col(name) for name in COUNTS], [F.lit(0)] * 2
 
-def alert_top_clients(
-    logs: DataFrame, n: int = 3, thresholds: Thresholds = DEFAULT_THRESHOLDS
-) -> DataFrame:
-    """For each hourly error-rate alert, the `n` clients behind most of its errors."""
-    keys = ["endpoint", "hour_start"]
-    clients = (
+    def entry(log_date: Column, *values: Column) -> Column:
+        named = [value.cast("bigint").alias(name) for value, name in zip(values, figures)]
+        return F.struct(log_date.alias("log_date"), *named)
+
+    entries = F.array(entry(date, *counts, *nothing), entry(date + 1, *nothing, *counts))
+    routes = (
         logs.where(present("timestamp"))
-        .groupBy("endpoint", hour_start().alias("hour_start"), "client_ip")
+        .groupBy("endpoint", utc_date().alias("log_date"))
         .agg(*request_counts())
+        .select(route_of().alias("route"), F.inline(entries))
+        .groupBy("log_date", "route")
+        .agg(*summed(*figures))
     )
-    alerts = (
-        clients.groupBy(*keys)
-        .agg(*summed(*COUNTS))
-        .where(breaks_error_rule(thresholds))
-        .select(*keys, F.col("error_count").alias("alert_errors"))
-    )
-    leaders = first_per_group(clients.where(F.col("error_count") > 0), keys, most_errors_first(), n)
-    return attach(leaders, alerts, keys).select(
-        *keys,
-        "place",
-        "client_ip",
-        F.col("total_requests").alias("client_requests"),
-        F.col("error_count").alias("client_errors"),
-        "alert_errors",
-        ratio(F.col("error_count"), F.col("alert_errors")).alias("error_share"),
+    dates = routes.groupBy("log_date").agg(F.struct(*summed(*figures)).alias("whole"))
+
+    def rate(prefix: str) -> Column:
+        return ratio(F.col(f"{prefix}error_count") * 100.0, F.col(f"{prefix}total_requests"))
+
+    def share(name: str) -> Column:
+        return ratio(F.col(name), F.col(f"whole.{name}"))
+
+    old_rate = F.coalesce(rate("previous_"), rate(""))
+    new_rate = F.coalesce(rate(""), rate("previous_"))
+    old_share, new_share = share("previous_total_requests"), share("total_requests")
+    above_whole = (old_rate + new_rate) - (rate("whole.previous_") + rate("whole."))
+    return (
+        attach(routes, dates, ["log_date"])
+        .where(old_share.isNotNull() & new_share.isNotNull())
+        .select(
+            "log_date",
+            "route",
+            F.col("previous_total_requests").alias("previous_requests"),
+            "total_requests",
+            rate("previous_").alias("previous_error_rate"),
+            rate("").alias("error_rate"),
+            ((new_rate - old_rate) * (old_share + new_share) / 2).alias("rate_effect"),
+            ((new_share - old_share) * above_whole / 2).alias("mix_effect"),
+        )
     )
 
 

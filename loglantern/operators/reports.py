@@ -7,6 +7,8 @@ stream give the same report as the log rows themselves.
 Text compares exactly, null is a group of its own, and repeated rows all count.
 """
 
+from functools import partial, reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -15,6 +17,7 @@ from loglantern.functions.metrics import (
     TOTALS,
     is_slow,
     mean_latency,
+    request_counts,
     request_totals,
     summed,
 )
@@ -25,8 +28,6 @@ LOG_VIEW = "api_logs"
 TOP_CLIENTS = 10
 SLOW_REQUEST_COLUMNS = ["timestamp", "endpoint", "method", "status_code", "response_time_ms"]
 
-_DIMENSIONS = ["endpoint", "status_code", "hour", "client_ip"]
-
 
 def overall_error_rate(logs: DataFrame) -> DataFrame:
     """One row with all requests, all errors and their percentage; (0, null, null) without logs."""
@@ -97,18 +98,24 @@ def query_logs(logs: DataFrame, statement: str) -> DataFrame:
 
 
 def report_totals(logs: DataFrame) -> DataFrame:
-    """The totals behind all six standard reports from one scan; `dimension` tells them apart."""
-    dimension = F.coalesce(*[F.when(F.grouping(name) == 0, name) for name in _DIMENSIONS])
-    return (
-        logs.withColumn("hour", hour_of_day())
-        .groupingSets([[name] for name in _DIMENSIONS], *_DIMENSIONS)
-        .agg(dimension.alias("dimension"), *request_totals(), *_latency_range())
-    )
+    """The totals behind all six standard reports; `dimension` tells them apart.
+
+    Each dimension reads only its own columns. That is several times faster than grouping sets,
+    which put every row through the aggregation once per set, with all keys and figures.
+    """
+    timed = logs.withColumn("hour", hour_of_day())
+    totals = {
+        "endpoint": _totals(logs, "endpoint"),
+        "status_and_hour": timed.groupBy("status_code", "hour").agg(*request_totals()),
+        "client_ip": logs.groupBy("client_ip").agg(*request_counts()),
+    }
+    labelled = [rows.withColumn("dimension", F.lit(name)) for name, rows in totals.items()]
+    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), labelled)
 
 
 def merge_report_totals(totals: DataFrame) -> DataFrame:
     """Adds up rows of `report_totals` that come from different parts of the logs."""
-    return totals.groupBy(*_DIMENSIONS, "dimension").agg(
+    return totals.groupBy("dimension", "endpoint", "status_code", "hour", "client_ip").agg(
         *summed(*TOTALS),
         F.max("max_response_time_ms").alias("max_response_time_ms"),
         F.min("min_response_time_ms").alias("min_response_time_ms"),
@@ -117,15 +124,18 @@ def merge_report_totals(totals: DataFrame) -> DataFrame:
 
 def standard_reports(totals: DataFrame) -> dict[str, DataFrame]:
     """The six standard reports by name, from the output of `report_totals`."""
-    by = {name: totals.where(F.col("dimension") == name) for name in _DIMENSIONS}
-    status_counts = by["status_code"].select("status_code", F.col("total_requests").alias("count"))
+    endpoints, cells, clients = (
+        totals.where(F.col("dimension") == name)
+        for name in ("endpoint", "status_and_hour", "client_ip")
+    )
+    statuses = cells.groupBy("status_code").agg(F.sum("total_requests").alias("count"))
     return {
-        "overall_error_rate": _overall_error_rate(by["hour"]),
-        "endpoint_error_rates": _endpoint_error_rates(by["endpoint"]),
-        "slowest_endpoints": _slowest_endpoints(by["endpoint"]),
-        "status_code_distribution": _status_code_distribution(status_counts),
-        "traffic_by_hour": _traffic_by_hour(by["hour"]),
-        "top_error_clients": most_failing_clients(by["client_ip"]),
+        "overall_error_rate": _overall_error_rate(cells),
+        "endpoint_error_rates": _endpoint_error_rates(endpoints),
+        "slowest_endpoints": _slowest_endpoints(endpoints),
+        "status_code_distribution": _status_code_distribution(statuses),
+        "traffic_by_hour": _traffic_by_hour(cells.groupBy("hour").agg(*summed(*TOTALS))),
+        "top_error_clients": most_failing_clients(clients),
     }
 
 

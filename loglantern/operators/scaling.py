@@ -2,6 +2,7 @@
 
 A plain window sends all rows of a key to one task. Here a key's rows are cut into blocks, such as
 minutes; each block is worked on by itself, and only one summary row per block meets the others.
+That takes further shuffles, so the keys that do not need it can be told apart first.
 """
 
 from collections.abc import Sequence
@@ -9,6 +10,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from loglantern.session import materialize
+
+# A key with more rows than this is busy: its rows are not sent to one task.
+BUSY_ROWS = 20_000
+
+_MAX_BUSY_KEYS = 1_000_000
 _COPIES_PER_TASK = 100_000
 
 
@@ -23,6 +30,39 @@ def attach(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "
     return rows.join(lookup.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())
 
 
+def only_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows that match a row of `keys` in all of its columns.
+
+    The keys are saved first, so Spark knows their size before it starts to shuffle the rows.
+    """
+    return rows.join(materialize(keys, "keys"), keys.columns, "semi")
+
+
+def with_busy_flag(
+    rows: DataFrame, key: str, busy_rows: int = BUSY_ROWS, weight: Column | None = None
+) -> DataFrame:
+    """Adds `busy`: whether the row's key has over `busy_rows` rows, and over a millionth of all.
+
+    So at most a million hashes are broadcast. A key that shares its hash with a busy one only takes
+    the longer way to the same result. `weight` is the number of rows that each row stands for.
+    """
+    hashed = rows.withColumn("_hash", F.xxhash64(key))
+    size = F.count("*") if weight is None else F.sum(weight)
+    sizes = hashed.groupBy("_hash").agg(size.alias("size"))
+    least = F.greatest(F.lit(busy_rows), sizes.agg(F.sum("size") / _MAX_BUSY_KEYS).scalar())
+    busy = sizes.where(F.col("size") > least).select("_hash", F.lit(True).alias("busy"))
+    flagged = hashed.join(F.broadcast(busy), "_hash", "left").drop("_hash")
+    return flagged.withColumn("busy", F.col("busy").isNotNull())
+
+
+def split_busy(
+    rows: DataFrame, key: str, busy_rows: int = BUSY_ROWS
+) -> tuple[DataFrame, DataFrame]:
+    """The rows of the ordinary keys, and those of the keys that `with_busy_flag` finds busy."""
+    flagged = with_busy_flag(rows, key, busy_rows)
+    return flagged.where(~F.col("busy")).drop("busy"), flagged.where("busy").drop("busy")
+
+
 def first_per_group(
     rows: DataFrame, keys: Sequence[str], order: Sequence[Column], count: int
 ) -> DataFrame:
@@ -101,8 +141,8 @@ def with_run_number(
 ) -> DataFrame:
     """Adds `run`, which numbers a key's spans so that those at most `max_gap` apart share one.
 
-    `start` and `end` are integers. The rows of a key meet in one task, so they should be cells of
-    time, whose number the calendar bounds, rather than requests.
+    `start` and `end` are integers. The rows of a key meet in one task, so those of a busy key
+    should be cells of time, whose number the calendar bounds, rather than requests.
     """
     in_order = Window.partitionBy(*keys).orderBy(start, end)
     reach = F.max(end).over(in_order.rowsBetween(Window.unboundedPreceding, -1))

@@ -9,6 +9,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from loglantern.functions.strict_json import to_json
 from loglantern.operators import batches, snapshots
 from loglantern.operators.alerts import DEFAULT_THRESHOLDS, Thresholds
 from loglantern.operators.versions import SNAPSHOT, current_versions
@@ -51,13 +52,14 @@ def run_hourly_chain(
             "bucket",
             SNAPSHOT.key(F.col("batch_id")).alias("object_key"),
             "last_modified",
-            F.col("snapshot").alias("body"),
+            # A failed batch gets a snapshot too, so that an older version's figures do not linger.
+            F.coalesce(to_json(F.col("elements")), F.lit("null")).alias("body"),
         )
         outcomes = zones.analytics(BATCH_OUTCOMES)
         run_together(
             raw_objects.sparkSession,
             lambda: write_versions(objects, zones.processed(SNAPSHOTS), run),
-            lambda: write_versions(versions.drop("snapshot"), outcomes, run),
+            lambda: write_versions(versions.drop("elements"), outcomes, run),
             lambda: _warn(evaluated.where("failed").count(), "failed batches", outcomes),
         )
 

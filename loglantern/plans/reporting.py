@@ -42,7 +42,7 @@ def process_logs(
 
 
 def publish_standard_reports(spark: SparkSession, source: str, zones: Zones) -> dict[str, DataFrame]:
-    """Saves the six standard reports on a log table to the analytics zone, from one scan.
+    """Saves the six standard reports on a log table to the analytics zone.
 
     The table stays available to SQL under the name `api_logs`.
     """

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from loglantern.operators import clients, groups, journeys, reliability
+from loglantern.operators import clients, groups, incidents, journeys
 from loglantern.queries import inputs
 
 
@@ -28,7 +28,7 @@ def client_peak_rates(spark: SparkSession, folder: str) -> DataFrame:
 
 def alert_top_clients(spark: SparkSession, folder: str) -> DataFrame:
     """The three clients behind most errors of each hourly error-rate alert."""
-    return reliability.alert_top_clients(inputs.logs(spark, folder))
+    return incidents.alert_top_clients(inputs.logs(spark, folder))
 
 
 def client_sessions(spark: SparkSession, folder: str) -> DataFrame:

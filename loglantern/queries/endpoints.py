@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from loglantern.operators import groups, latency, quality, reliability, traffic
+from loglantern.operators import groups, incidents, latency, quality, reliability, traffic
 from loglantern.queries import inputs
 
 
@@ -73,7 +73,22 @@ def rolling_endpoint_health(spark: SparkSession, folder: str) -> DataFrame:
 
 def alert_episodes(spark: SparkSession, folder: str) -> DataFrame:
     """Unbroken runs of hours in which an endpoint broke the same rule."""
-    return reliability.alert_episodes(inputs.logs(spark, folder))
+    return incidents.alert_episodes(inputs.logs(spark, folder))
+
+
+def alert_episode_impact(spark: SparkSession, folder: str) -> DataFrame:
+    """How many clients each incident hit, and whether one of them dominates it."""
+    return incidents.alert_episode_impact(inputs.logs(spark, folder))
+
+
+def alert_threshold_backtest(spark: SparkSession, folder: str) -> DataFrame:
+    """How many hourly alerts and incidents other thresholds would have raised."""
+    return incidents.alert_threshold_backtest(inputs.logs(spark, folder))
+
+
+def error_rate_change_drivers(spark: SparkSession, folder: str) -> DataFrame:
+    """Each route's part in the change of the overall error rate from one date to the next."""
+    return reliability.error_rate_change_drivers(inputs.logs(spark, folder))
 
 
 def error_budget_burn(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,13 +1,5 @@
-SELECT CASE WHEN endpoint IS NOT NULL THEN concat('/', array_to_string([
-         CASE WHEN regexp_full_match(segment, '[0-9]+|[0-9a-f]{8}(-[0-9a-f]{4}){3}-[0-9a-f]{12}')
-              THEN '{id}' ELSE segment END
-         FOR segment IN string_split(path, '/') IF segment <> ''], '/')) END AS route,
-       count(DISTINCT endpoint) AS path_count, count(*) AS total_requests,
+SELECT route, count(DISTINCT endpoint) AS path_count, count(*) AS total_requests,
        count(*) FILTER (status_code >= 400) AS error_count,
        avg(response_time_ms) AS avg_response_time_ms
-FROM (
-  SELECT *, translate(trim(regexp_extract(endpoint, '^[^?#]*'), ' '),
-                      'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS path
-  FROM api_logs
-)
-GROUP BY 1
+FROM {{routed_logs}}
+GROUP BY route

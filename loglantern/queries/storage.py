@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loglantern.operators import alerts, batches, snapshots, statistics
+from loglantern.operators import alerts, batches, oversight, snapshots, statistics
 from loglantern.plans import history, hourly, log_table
 from loglantern.queries import inputs
 from loglantern.schemas import BATCH_KEY
@@ -47,12 +47,24 @@ def validate_raw_batches(spark: SparkSession, folder: str) -> DataFrame:
 def unprocessed_batches(spark: SparkSession, folder: str) -> DataFrame:
     """The raw batches that have no snapshot or were rewritten since."""
     raw = inputs.table(spark, folder, "raw_objects")
-    return batches.unprocessed_batches(raw, inputs.table(spark, folder, "snapshot_objects"))
+    return oversight.unprocessed_batches(raw, inputs.table(spark, folder, "snapshot_objects"))
 
 
 def missed_hourly_runs(spark: SparkSession, folder: str) -> DataFrame:
     """The stretches of hours in which a site landed no raw batch."""
-    return batches.missed_hourly_runs(inputs.table(spark, folder, "raw_objects"))
+    return oversight.missed_hourly_runs(inputs.table(spark, folder, "raw_objects"))
+
+
+def site_freshness(spark: SparkSession, folder: str) -> DataFrame:
+    """The age of each site's newest batch and snapshot, and whether its runs have stopped."""
+    raw = inputs.table(spark, folder, "raw_objects")
+    return oversight.site_freshness(raw, inputs.table(spark, folder, "snapshot_objects"))
+
+
+def reconcile_snapshots(spark: SparkSession, folder: str) -> DataFrame:
+    """The endpoints whose stored statistics differ from those of their raw batch."""
+    raw = inputs.table(spark, folder, "raw_objects")
+    return oversight.reconcile_snapshots(raw, inputs.table(spark, folder, "snapshot_objects"))
 
 
 def list_result_snapshots(spark: SparkSession, folder: str) -> DataFrame:

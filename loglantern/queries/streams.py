@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from loglantern.operators import delivery, records
 from loglantern.plans import hourly
 from loglantern.queries import inputs
-from loglantern.schemas import BATCH_KEY, LOG_COLUMNS, MESSAGE
+from loglantern.schemas import BATCH_KEY, MESSAGE, RECORD
 from loglantern.session import scratch_path
 from loglantern.sources.tables import read_table
 from loglantern.sources.topic import DEFAULT_TOPIC, send_messages
@@ -17,11 +17,11 @@ def publish_log_messages(spark: SparkSession, folder: str) -> DataFrame:
     """Sends every log row to a folder that stands in for the topic; returns what arrived."""
     destination = f"{scratch_path(spark, 'topics')}/{DEFAULT_TOPIC}"
     send_messages(records.encode_messages(inputs.logs(spark, folder)), destination)
-    return records.decode_payloads(read_table(spark, destination, MESSAGE)).select(
-        F.lit(DEFAULT_TOPIC).alias("topic"),
-        F.col("payload").cast("string").alias("message"),
-        *LOG_COLUMNS,
+    message = F.col("payload").cast("string")
+    arrived = read_table(spark, destination, MESSAGE).select(
+        message.alias("message"), F.from_json(message, RECORD).alias("record")
     )
+    return arrived.select(F.lit(DEFAULT_TOPIC).alias("topic"), "message", "record.*")
 
 
 def topic_delivery_audit(spark: SparkSession, folder: str) -> DataFrame:

@@ -19,6 +19,9 @@ def build_session(name: str = "loglantern", settings: dict[str, str] | None = No
         "spark.sql.session.timeZone": "UTC",
         "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
         "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+        # Streams run the same plans in every micro-batch; these two keep that cheap.
+        "spark.sql.codegen.cache.maxEntries": "2000",
+        "spark.python.sql.dataFrameDebugging.enabled": "false",
     }
     return SparkSession.builder.appName(name).config(map=defaults | (settings or {})).getOrCreate()
 

@@ -36,9 +36,12 @@ _HOURLY_ALERT = struct_of(
 
 def ingest_log_stream(messages: DataFrame, zones: Zones, every: str | None = None) -> StreamingQuery:
     """Lands each well-formed message in the raw zone once and sets the others aside unchanged."""
-    return start_on_new_messages(
-        messages, lambda decoded, epoch: _land(decoded, zones, epoch), zones, "ingest", every
-    )
+
+    def land(decoded: DataFrame, epoch: int) -> None:
+        with cached(_trimmed(decoded)) as rows:
+            _land(rows, zones, epoch)
+
+    return start_on_new_messages(messages, land, zones, "ingest", every)
 
 
 def read_rejects(spark: SparkSession, zones: Zones) -> DataFrame:
@@ -99,13 +102,13 @@ def topic_to_alerts(
         publish_reports(reports.standard_reports(totals), zones.analytics)
 
     def process(decoded: DataFrame, epoch: int) -> None:
-        logs = decoded.where("accepted")
-        run_together(
-            decoded.sparkSession,
-            lambda: _land(decoded, zones, epoch),
-            lambda: revise_hours(logs, epoch),
-            lambda: refresh_reports(logs, epoch),
-        )
+        with cached(_trimmed(decoded)) as rows:
+            run_together(
+                rows.sparkSession,
+                lambda: _land(rows, zones, epoch),
+                lambda: revise_hours(rows.where("accepted"), epoch),
+                lambda: refresh_reports(rows.where("accepted"), epoch),
+            )
 
     return start_on_new_messages(messages, process, zones, job, every)
 
@@ -115,6 +118,11 @@ def read_hourly_alerts(spark: SparkSession, zones: Zones) -> DataFrame:
     return tables.read_if_present(spark, zones.analytics(HOURLY_ALERTS), _HOURLY_ALERT)
 
 
+def _trimmed(decoded: DataFrame) -> DataFrame:
+    """Keeps the original bytes only of rejected messages."""
+    return decoded.withColumn("payload", F.when(~F.col("accepted"), F.col("payload")))
+
+
 def _land(decoded: DataFrame, zones: Zones, epoch: int) -> None:
     accepted = decoded.where("accepted").select(
         *MESSAGE_KEY, *LOG_COLUMNS, "batch_id", F.lit(epoch).alias("epoch")

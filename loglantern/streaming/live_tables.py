@@ -18,6 +18,7 @@ from loglantern.operators import reports
 from loglantern.operators.latency import latency_limits
 from loglantern.operators.scaling import attach, numbered_top
 from loglantern.schemas import LOG_COLUMNS, MESSAGE_KEY
+from loglantern.session import cached
 from loglantern.sources import tables
 from loglantern.sources.zones import Zones
 from loglantern.streaming.once import start_on_new_messages
@@ -116,13 +117,17 @@ def separate_late_records(
     }
 
     def update(decoded: DataFrame, epoch: int) -> None:
-        dated = decoded.where(present("timestamp"))
-        records = dated.where(late).select(*MESSAGE_KEY, "received_at", *LOG_COLUMNS, "payload")
-        write_epoch(records, zones.analytics(LATE_RECORDS), epoch)
-        increments = dated.groupBy(utc_date().alias("log_date"), hour_start().alias("hour_start")).agg(
-            *[F.count_if(test).alias(name) for name, test in figures.items()]
+        # Only late messages are saved in full, so the others are cached without their details.
+        record = F.when(late, F.struct(*MESSAGE_KEY, "received_at", *LOG_COLUMNS, "payload"))
+        dated = decoded.where(present("timestamp")).select(
+            "received_at", "timestamp", "status_code", record.alias("record")
         )
-        saved, _ = accumulate(increments, zones.state(f"{PUNCTUALITY}/counts"), epoch)
+        counts = [F.count_if(test).alias(name) for name, test in figures.items()]
+        hours = [utc_date().alias("log_date"), hour_start().alias("hour_start")]
+        with cached(dated):
+            write_epoch(dated.where(late).select("record.*"), zones.analytics(LATE_RECORDS), epoch)
+            increments = dated.groupBy(*hours).agg(*counts)
+            saved, _ = accumulate(increments, zones.state(f"{PUNCTUALITY}/counts"), epoch)
         totals = saved.groupBy("log_date", "hour_start").agg(*summed(*figures))
         tables.overwrite_partitions(totals, zones.analytics(PUNCTUALITY), ["log_date"])
 

@@ -8,24 +8,14 @@ receipt. A redelivery has the date of the original, so a micro-batch consults on
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import DateType, LongType
 
 from loglantern.functions.times import utc_date
 from loglantern.operators.delivery import offset_bit, offset_word, unique_messages
 from loglantern.operators.records import decode_messages
-from loglantern.schemas import struct_of
-from loglantern.session import cached
-from loglantern.sources.tables import distinct_dates, read_partitions
 from loglantern.sources.zones import Zones
-from loglantern.streaming.runtime import Step, start_steps, write_epoch
+from loglantern.streaming.runtime import Step, accumulate, start_steps, write_epoch
 
-_LEDGER = struct_of(
-    msg_partition=LongType(),
-    word=LongType(),
-    seen=LongType(),
-    received_date=DateType(),
-    epoch=LongType(),
-)
+_WORD_KEY = ["msg_partition", "word"]
 
 
 def start_on_new_messages(
@@ -33,38 +23,34 @@ def start_on_new_messages(
 ) -> StreamingQuery:
     """Calls `step(decoded, epoch)` with the messages that no earlier micro-batch has had.
 
-    `decoded` is the cached output of `decode_messages`, rejected messages included.
+    `decoded` is the output of `decode_messages`, rejected messages included. A step that uses it
+    more than once should cache the columns that it needs.
     """
     ledger = zones.state(f"{job}/delivered")
 
     def deliver(arrivals: DataFrame, epoch: int) -> None:
-        with cached(decode_messages(_unseen(arrivals, ledger, epoch))) as decoded:
-            entries = _located(decoded).groupBy("received_date", "msg_partition", "word")
-            entries = entries.agg(F.bit_or(offset_bit()).alias("seen"))
-            step(decoded, epoch)
+        entries = (
+            arrivals.withColumns({"received_date": utc_date("received_at"), "word": offset_word()})
+            .groupBy("received_date", *_WORD_KEY)
+            .agg(F.bit_or(offset_bit()).alias("seen"))
+        )
+        unseen = unique_messages(arrivals)
+        if epoch == 0:
             write_epoch(entries, ledger, epoch, "received_date")
+        else:
+            saved, _ = accumulate(entries, ledger, epoch, "received_date")
+            unseen = _without(unseen, saved.where(F.col("epoch") < epoch))
+        step(decode_messages(unseen), epoch)
 
     return start_steps(messages, deliver, zones, job, every)
 
 
-def _located(messages: DataFrame) -> DataFrame:
-    return messages.withColumns({"received_date": utc_date("received_at"), "word": offset_word()})
-
-
-def _unseen(arrivals: DataFrame, ledger: str, epoch: int) -> DataFrame:
-    unique = unique_messages(arrivals)
-    if epoch == 0:
-        return unique
-    dates = distinct_dates(_located(arrivals), "received_date")
-    seen = (
-        read_partitions(arrivals.sparkSession, ledger, _LEDGER, "received_date", dates)
-        .where(F.col("epoch") < epoch)
-        .groupBy("msg_partition", "word")
-        .agg(F.bit_or("seen").alias("seen"))
-    )
+def _without(messages: DataFrame, entries: DataFrame) -> DataFrame:
+    """The messages whose bit is set in none of the ledger's entries."""
+    seen = entries.groupBy(*_WORD_KEY).agg(F.bit_or("seen").alias("seen"))
     return (
-        _located(unique)
-        .join(seen, ["msg_partition", "word"], "left")
+        messages.withColumn("word", offset_word())
+        .join(seen, _WORD_KEY, "left")
         .where(F.coalesce("seen", F.lit(0)).bitwiseAND(offset_bit()) == 0)
-        .select(*arrivals.columns)
+        .select(*messages.columns)
     )

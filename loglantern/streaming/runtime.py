@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from loglantern.session import cached
 from loglantern.sources import tables
 from loglantern.sources.zones import Zones
 
@@ -36,18 +37,25 @@ def start_appending(
 
 def write_epoch(rows: DataFrame, path: str, epoch: int, *partitions: str) -> None:
     """Adds a micro-batch's rows to a table, under its `partitions` and then the epoch."""
-    tables.overwrite_partitions(rows.withColumn("epoch", F.lit(epoch)), path, [*partitions, "epoch"])
+    if partitions:
+        numbered = rows.withColumn("epoch", F.lit(epoch))
+        tables.overwrite_partitions(numbered, path, [*partitions, "epoch"])
+    else:
+        tables.write_report(rows.hint("rebalance"), f"{path}/epoch={epoch}")
 
 
-def accumulate(increments: DataFrame, path: str, epoch: int) -> tuple[DataFrame, list]:
-    """Saves increments by `log_date`; returns all saved for the dates they touch, and those dates.
+def accumulate(
+    increments: DataFrame, path: str, epoch: int, column: str = "log_date"
+) -> tuple[DataFrame, list]:
+    """Saves increments by date; returns all saved for the dates they touch, and those dates.
 
     A late record so revises its own date, however old, and no other date is read.
     """
-    dates = tables.distinct_dates(increments, "log_date")
-    write_epoch(increments, path, epoch, "log_date")
-    saved = tables.read_partitions(increments.sparkSession, path, increments.schema, "log_date", dates)
-    return saved, dates
+    with cached(increments):
+        dates = tables.distinct_dates(increments, column)
+        write_epoch(increments, path, epoch, column)
+    schema = increments.withColumn("epoch", F.lit(epoch)).schema
+    return tables.read_partitions(increments.sparkSession, path, schema, column, dates), dates
 
 
 class CarriedTable:

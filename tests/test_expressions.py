@@ -145,6 +145,8 @@ def json_texts(draw) -> str:
 def test_strict_json_agrees_with_python(spark):
     texts = ['{"endpoint": "a", "endpoint": "b"}', "[{},]", '{"status_code": 01}', '{"a": "\t"}']
     texts += ['["{}"]', '{"endpoint": "\\u0022 :\\""}', "{/**/}", '{"other": {"k": 1, "k": 2}}']
+    texts += ['{"\\u0072equest_id": 1}', '{"endpoin\\u0074": true}', '{"m\\u0065thod": "a"}']
+    texts += ['[{"method" : 1}]', '[{"other": {"method": 1}, "method": ": \\""}]', "[{}, null]"]
 
     @settings(max_examples=1500, derandomize=True, database=None, suppress_health_check=HealthCheck)
     @given(json_texts())

@@ -8,10 +8,12 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loglantern.operators import latency, scaling
+from loglantern.operators import clients, journeys, latency, scaling
+from loglantern.queries import inputs
 from loglantern.queries.catalog import named_queries
+from loglantern.queries.definitions import sql_definitions
 from loglantern.session import CHECKPOINT_SETTING, materialize, run_together, scratch_path
-from tests.support import at, frame, request, rows_of
+from tests.support import assert_matches_sql, at, frame, request, rows_of
 
 QUERIES = named_queries()
 
@@ -38,11 +40,11 @@ def final_plan(rows: DataFrame, capsys) -> str:
 def test_filters_and_columns_reach_the_scan(spark, awkward_folder, capsys):
     with configured(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
         slow = final_plan(QUERIES["slow_requests"](spark, awkward_folder), capsys)
-        clients = final_plan(QUERIES["top_error_clients"](spark, awkward_folder), capsys)
+        top = final_plan(QUERIES["top_error_clients"](spark, awkward_folder), capsys)
         waiting = final_plan(QUERIES["unprocessed_batches"](spark, awkward_folder), capsys)
     assert "GreaterThan(response_time_ms,500)" in slow
-    assert "ReadSchema: struct<status_code:bigint,client_ip:string>" in clients
-    assert "TakeOrderedAndProject" in clients
+    assert "ReadSchema: struct<status_code:bigint,client_ip:string>" in top
+    assert "TakeOrderedAndProject" in top
     assert "body" not in waiting
 
 
@@ -84,6 +86,28 @@ def test_a_lookup_too_large_to_broadcast_has_its_hot_key_split(spark, capsys):
     assert joined.first()[0] == 60_000 + 30_000**2
 
 
+def test_only_keys_with_many_rows_are_busy(spark):
+    key = F.when(F.col("id") < 50, "gateway").when(F.col("id") < 60, "ten").otherwise(F.hex("id"))
+    ordinary, busy = scaling.split_busy(spark.range(100).select(key.alias("key")), "key", 10)
+    assert rows_of(busy.groupBy("key").count()) == [("gateway", 50)]
+    assert ordinary.count() == 50
+
+
+def test_busy_keys_are_never_more_than_a_million(spark):
+    ordinary, busy = scaling.split_busy(spark.range(1_000_001), "id", busy_rows=0)
+    assert (ordinary.count(), busy.count()) == (1_000_001, 0)
+
+
+@pytest.mark.parametrize("busy_rows", [0, 100])
+@pytest.mark.parametrize(
+    "operator", [journeys.client_sessions, journeys.endpoint_transitions, clients.client_peak_rates]
+)
+def test_busy_clients_get_the_same_results(spark, awkward_folder, data_root, operator, busy_rows):
+    for folder in (awkward_folder, str(data_root / "sf0.01")):
+        result = operator(inputs.logs(spark, folder), busy_rows=busy_rows)
+        assert_matches_sql(result, sql_definitions()[operator.__name__], folder)
+
+
 def test_many_copies_of_a_row_come_from_several_tasks(spark):
     rows = spark.createDataFrame([("hot", 1_000_001), ("one", 1), ("none", -2)], "name string, n long")
     copies = scaling.repeat_rows(rows, "n").select("name", F.spark_partition_id().alias("task"))
