@@ -1,9 +1,11 @@
 """The command line: one subcommand per job. Every location is a local path or a Hadoop URI."""
 
 import argparse
+import datetime
 import inspect
 import logging
 from collections.abc import Callable, Sequence
+from contextlib import suppress
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -35,6 +37,15 @@ _MONITORS = {
     "error-bursts": windows.detect_error_bursts,
 }
 
+
+def _batch_id(text: str) -> str:
+    layout = "%Y-%m-%d-%H-%M"
+    with suppress(ValueError):
+        if datetime.datetime.strptime(text, layout).strftime(layout) == text:
+            return text
+    raise argparse.ArgumentTypeError(f"{text!r} is not a time of the form yyyy-MM-dd-HH-mm")
+
+
 _ARGUMENTS = {
     "records": {"help": "raw log records, with timestamps as text"},
     "logs": {"help": "a typed log table in Parquet"},
@@ -50,7 +61,7 @@ _ARGUMENTS = {
     "monitor": {"choices": list(_MONITORS)},
     "--format": {"choices": ["parquet", "json"], "default": "parquet", "help": "of the records"},
     "--files": {"action": "store_true", "help": "read plain files instead of an object table"},
-    "--batch-id": {"help": "one batch, as yyyy-MM-dd-HH-mm (default: all)"},
+    "--batch-id": {"type": _batch_id, "help": "one batch, as yyyy-MM-dd-HH-mm (default: all)"},
     "--max-error-rate": {"type": float, "default": DEFAULT_THRESHOLDS.max_error_rate},
     "--max-avg-ms": {"type": float, "default": DEFAULT_THRESHOLDS.max_avg_ms},
     "--keep-days": {"type": int, "default": log_table.RETENTION_DAYS},
@@ -107,10 +118,11 @@ def _logs(spark: SparkSession, args: Arguments) -> DataFrame:
 
 
 def _objects(spark: SparkSession, args: Arguments, zone: str) -> DataFrame:
-    location = getattr(args, zone)
+    """Snapshots need not exist yet, but a missing raw zone is taken for a wrong location."""
+    location, missing_ok = getattr(args, zone), zone == "processed"
     if args.files:
-        return objects.read_object_files(spark, location, zone)
-    return objects.read_objects(spark, location)
+        return objects.read_object_files(spark, location, zone, missing_ok)
+    return objects.read_objects(spark, location, missing_ok)
 
 
 def _thresholds(args: Arguments) -> Thresholds:

@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 ID_PLACEHOLDER = "{id}"
 
 _ID_SEGMENT = r"(?<=/)(?:[0-9]++|[0-9a-f]{8}(?:-[0-9a-f]{4}){3}-[0-9a-f]{12})(?=/|\z)"
+# Most paths are plain words, which are their own route.
+_PLAIN_WORDS = r"\A(?:/[a-z][a-z0-9_.]*+)++\z"
 _OCTET = r"(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[1-9]?[0-9])"
 _IPV4 = rf"\A(?:{_OCTET}\.){{3}}{_OCTET}\z"
 
@@ -21,7 +23,8 @@ def canonical_path(endpoint: Column | str = "endpoint") -> Column:
 
 def route_of(endpoint: Column | str = "endpoint") -> Column:
     """The canonical path with each segment that is a number or a UUID replaced by `{id}`."""
-    return F.regexp_replace(canonical_path(endpoint), _ID_SEGMENT, ID_PLACEHOLDER)
+    folded = F.regexp_replace(canonical_path(endpoint), _ID_SEGMENT, ID_PLACEHOLDER)
+    return F.coalesce(F.regexp_substr(endpoint, F.lit(_PLAIN_WORDS)), folded)
 
 
 def subnet_of(client_ip: Column) -> Column:

@@ -40,11 +40,12 @@ def detect_anomalous_hours(logs: DataFrame, min_hours: int = 24) -> DataFrame:
             "log_deviation": F.sqrt(ratio(within_hours, F.sum(timed).over(whole)) + 0.01),
         }
     )
+    log_excess = F.col("log_ms") - F.col("usual_log_ms")
     departures = {
         "TRAFFIC": 2 * (F.sqrt(requests + 0.375) - F.sqrt(F.col("usual_requests") + 0.375)),
         "CLIENT_ERRORS": _binomial_departure("client_errors", "usual_client_error_share"),
         "SERVER_ERRORS": _binomial_departure("server_errors", "usual_server_error_share"),
-        "LATENCY": (F.col("log_ms") - F.col("usual_log_ms")) * F.sqrt(timed) / F.col("log_deviation"),
+        "LATENCY": log_excess * F.sqrt(timed) / F.col("log_deviation"),
     }
 
     def scaled(signal: str) -> Column:
@@ -52,7 +53,7 @@ def detect_anomalous_hours(logs: DataFrame, min_hours: int = 24) -> DataFrame:
         return F.coalesce(F.abs(signal) / F.greatest(spread, F.lit(1.0)), F.lit(0.0))
 
     strongest = F.greatest(
-        *[F.struct(F.col(signal).alias("size"), F.lit(signal).alias("name")) for signal in departures]
+        *[F.struct(F.col(name).alias("size"), F.lit(name).alias("name")) for name in departures]
     )
     return (
         normal.withColumns(departures)
@@ -94,10 +95,12 @@ def _endpoint_hours(logs: DataFrame, min_hours: int) -> DataFrame:
     )
     hour = F.col("active_hour")
     in_order = Window.partitionBy("endpoint").orderBy(hour)
-    until = F.least(F.coalesce(F.lead(hour).over(in_order) - 1, hour), hour + _LONGEST_SILENCE_HOURS)
+    last_silent = F.coalesce(F.lead(hour).over(in_order) - 1, hour)
+    until = F.least(last_silent, hour + _LONGEST_SILENCE_HOURS)
+    hours = F.count("*").over(Window.partitionBy("endpoint"))
     called = F.col("hour") == hour
     return (
-        active.withColumns({"until": until, "hours": F.count("*").over(Window.partitionBy("endpoint"))})
+        active.withColumns({"until": until, "hours": hours})
         .where(F.col("hours") >= min_hours)
         .withColumn("hour", F.explode(F.sequence(hour, F.col("until"))))
         .select(

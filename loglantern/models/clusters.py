@@ -23,7 +23,9 @@ _SETTLED_SHARE = 0.005
 _DECIMALS = 8
 
 
-def cluster_client_behaviour(logs: DataFrame, clusters: int = 5, min_requests: int = 10) -> DataFrame:
+def cluster_client_behaviour(
+    logs: DataFrame, clusters: int = 5, min_requests: int = 10
+) -> DataFrame:
     """Sorts the clients with `min_requests` or more into groups, numbered by rising error share.
 
     A client is described by the logarithm of its requests, its shares of errors and of slow
@@ -124,7 +126,7 @@ def _refined(points: DataFrame, centres: np.ndarray, clusters: int) -> np.ndarra
     """Lloyd's passes over all clients, until hardly any changes its cluster."""
     previous = None
     for _ in range(_MAX_PASSES):
-        stays = F.lit(False) if previous is None else _nearest(previous)["cluster"] == F.col("cluster")
+        former = F.lit(-1) if previous is None else _nearest(previous)["cluster"]
         summary = (
             points.withColumn("nearest", _nearest(centres))
             .withColumn("cluster", F.col("nearest.cluster"))
@@ -132,7 +134,7 @@ def _refined(points: DataFrame, centres: np.ndarray, clusters: int) -> np.ndarra
             .agg(
                 _centroid(),
                 F.count("*").alias("size"),
-                F.count_if(~stays).alias("moved"),
+                F.count_if(F.col("cluster") != former).alias("moved"),
                 F.max(F.array(F.col("nearest.distance"), *_coordinates())).alias("farthest"),
             )
             .collect()
@@ -140,10 +142,11 @@ def _refined(points: DataFrame, centres: np.ndarray, clusters: int) -> np.ndarra
         summary.sort(key=lambda row: row["cluster"])
         distance, *outlier = max(row["farthest"] for row in summary)
         means = [row["centre"] for row in summary]
+        moved_share = sum(row["moved"] for row in summary) / sum(row["size"] for row in summary)
         if len(summary) < clusters and distance > 1e-12:
             # A cluster has no members; the client that is served worst starts it anew.
             previous, centres = None, np.array([*means, outlier])
-        elif sum(row["moved"] for row in summary) > _SETTLED_SHARE * sum(row["size"] for row in summary):
+        elif moved_share > _SETTLED_SHARE:
             previous, centres = centres, np.array(means)
         else:
             break

@@ -28,7 +28,8 @@ class Link:
 
 
 def _within_unit_interval(probability: Column) -> Column:
-    return F.least(F.greatest(probability, F.lit(_LEAST_PROBABILITY)), F.lit(1 - _LEAST_PROBABILITY))
+    positive = F.greatest(probability, F.lit(_LEAST_PROBABILITY))
+    return F.least(positive, F.lit(1 - _LEAST_PROBABILITY))
 
 
 def _log_odds(probability: Column) -> Column:

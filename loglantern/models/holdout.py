@@ -20,7 +20,7 @@ class Holdout:
 
 
 def hold_out_last_week(logs: DataFrame) -> Holdout:
-    """Sets aside the seven UTC dates that end with the latest request. Undated rows are in neither."""
+    """Sets aside the seven UTC dates up to the latest request. Undated rows are left out."""
     last_day = logs.agg(period_number(F.max("timestamp"), DAY)).first()[0] or 0
     first_test_day = last_day - TEST_DAYS + 1
     start = F.timestamp_micros(F.lit(first_test_day * DAY))

@@ -22,7 +22,8 @@ def predict_request_errors(logs: DataFrame) -> DataFrame:
     """Scores the last week's requests with an `error_probability` learned from earlier ones."""
     split = hold_out_last_week(flag_errors(logs.where(present("status_code"))))
     levels = [["section"], ["route"], ["client_ip"]]
-    model = fit_effects(_with_features(split.train), F.col("is_error"), levels, LOGIT, 20)
+    failed = F.col("is_error")
+    model = fit_effects(_with_features(split.train), failed, levels, LOGIT, prior_requests=20)
     scored = model.predict(_with_features(split.test))
     return scored.select(*_REQUEST, "is_error", F.col("expected").alias("error_probability"))
 
@@ -35,7 +36,8 @@ def predict_response_time(logs: DataFrame) -> DataFrame:
     """
     split = hold_out_last_week(measured(logs))
     levels = [["section"], ["route", "method"], ["hour"]]
-    model = fit_effects(_with_features(split.train), F.log1p("response_time_ms"), levels, IDENTITY, 3)
+    log_ms = F.log1p("response_time_ms")
+    model = fit_effects(_with_features(split.train), log_ms, levels, IDENTITY, prior_requests=3)
     predicted = F.greatest(F.expm1("expected"), F.lit(0.0))
     scored = model.predict(_with_features(split.test))
     return scored.select(*_REQUEST, "response_time_ms", predicted.alias("predicted_ms"))

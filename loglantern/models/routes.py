@@ -36,7 +36,8 @@ def discover_route_templates(
     paths = materialize(endpoints.withColumn("segments", segments), "paths")
     while True:
         literals = _literal_segments(paths)
-        slots = materialize(_variable_slots(literals, min_values, min_novelty, many_values), "slots")
+        slots = _variable_slots(literals, min_values, min_novelty, many_values)
+        slots = materialize(slots, "slots")
         variables = (
             attach(literals, slots, _SLOT)
             .where(F.col("of_real_paths") | _mostly_not_found())
@@ -70,7 +71,8 @@ def _literal_segments(paths: DataFrame) -> DataFrame:
         paths.where(present("endpoint"))
         .select("*", F.posexplode("segments").alias("position", "value"))
         .where(value != VARIABLE)
-        .withColumns({"prefix": F.xxhash64(F.slice("segments", 1, F.col("position"))), "kinds": kinds})
+        .withColumn("prefix", F.xxhash64(F.slice("segments", 1, F.col("position"))))
+        .withColumn("kinds", kinds)
         .drop("segments")
     )
 
@@ -79,7 +81,8 @@ def _variable_slots(
     literals: DataFrame, min_values: int, min_novelty: float, many_values: int
 ) -> DataFrame:
     """The slots that vary, and whether they do so among the paths that exist."""
-    values, novelty = F.count("*"), F.count_if(F.col("total_requests") == 1) / F.sum("total_requests")
+    values = F.count("*")
+    novelty = F.count_if(F.col("total_requests") == 1) / F.sum("total_requests")
     varies = (values >= many_values) | ((values >= min_values) & (novelty >= min_novelty))
     return (
         literals.groupBy(*_SLOT, "value")

@@ -96,8 +96,9 @@ def breaks_error_rule(thresholds: Thresholds = DEFAULT_THRESHOLDS) -> Column:
 def rule_verdicts(totals: DataFrame, thresholds: Thresholds = DEFAULT_THRESHOLDS) -> DataFrame:
     """Two rows per row of totals: each `rule`, and whether it is `broken` in exact arithmetic."""
     slow = quotient_exceeds(F.col("latency_sum"), F.col("latency_count"), thresholds.max_avg_ms)
+    tests = {HIGH_ERROR_RATE: breaks_error_rule(thresholds), SLOW_ENDPOINT: slow}
     verdicts = [
         F.struct(F.lit(rule).alias("rule"), broken.alias("broken"))
-        for rule, broken in [(HIGH_ERROR_RATE, breaks_error_rule(thresholds)), (SLOW_ENDPOINT, slow)]
+        for rule, broken in tests.items()
     ]
     return totals.select("*", F.inline(F.array(*verdicts)))

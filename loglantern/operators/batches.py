@@ -67,13 +67,14 @@ def audit_raw_objects(objects: DataFrame) -> DataFrame:
     sound = F.col("records").isNotNull()
     suspects = parsed.withColumn("body", F.when(~sound, F.col("body")))
     checked = with_element_checks(suspects, F.col("body"), RECORD, "checks")
+    records = F.coalesce(F.array_size("records"), F.array_size("checks"))
     bad_checks = F.array_size(F.array_remove("checks", True))
     counted = checked.select(
         "version_id",
         *key,
         "last_modified",
         "body",
-        F.coalesce(F.array_size("records"), F.array_size("checks")).cast("long").alias("record_count"),
+        records.cast("long").alias("record_count"),
         F.when(sound, 0).otherwise(bad_checks).cast("long").alias("bad_record_count"),
     )
     current = objects.groupBy(*key).agg(F.max("version_id").alias("current_version"))

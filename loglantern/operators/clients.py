@@ -24,13 +24,13 @@ def daily_top_error_clients(logs: DataFrame, n: int = TOP_CLIENTS) -> DataFrame:
         .agg(*request_counts())
         .where(F.col("error_count") > 0)
     )
-    day_before = Window.partitionBy("client_ip").orderBy(F.unix_date("log_date")).rangeBetween(-1, -1)
+    by_date = Window.partitionBy("client_ip").orderBy(F.unix_date("log_date"))
     return first_per_group(daily, ["log_date"], most_errors_first(), n).select(
         "log_date",
         "place",
         "client_ip",
         *COUNTS,
-        F.max("place").over(day_before).alias("previous_place"),
+        F.max("place").over(by_date.rangeBetween(-1, -1)).alias("previous_place"),
     )
 
 

@@ -46,7 +46,7 @@ def with_group(members: DataFrame, name: str) -> DataFrame:
 
 
 def _simplified(links: DataFrame) -> DataFrame:
-    ends = links.select(F.least(*links.columns).alias("low"), F.greatest(*links.columns).alias("high"))
+    ends = links.select(F.least(*links.columns), F.greatest(*links.columns)).toDF("low", "high")
     return materialize(ends.where(F.col("low") != F.col("high")).distinct(), "links")
 
 

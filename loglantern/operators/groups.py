@@ -62,7 +62,8 @@ def cofailing_endpoint_groups(
     components = connected_components(links.union(twins))
 
     further = _confirmed(_pairs_across_groups(filed, components), endpoints)
-    merges = connected_components(relabel(relabel(further, "pattern", components), "partner", components))
+    further = relabel(relabel(further, "pattern", components), "partner", components)
+    merges = connected_components(further)
     members = endpoints.select(
         "endpoint",
         F.size("hours").cast("bigint").alias("bad_hours"),
@@ -79,7 +80,8 @@ def _bad_hours(logs: DataFrame, min_requests: int, max_failure_percent: int) ->
         logs.where(present("timestamp", "endpoint"))
         .groupBy("endpoint", period_number("timestamp", HOUR).alias("hour"))
         .agg(F.count("*").alias("requests"), F.count_if(is_server_error()).alias("failures"))
-        .where((requests >= min_requests) & (F.col("failures") * 100 > requests * max_failure_percent))
+        .where(requests >= min_requests)
+        .where(F.col("failures") * 100 > requests * max_failure_percent)
     )
     rarest_first = F.sort_array(F.collect_list(F.struct("count", "hour")))["hour"]
     return (
@@ -97,9 +99,10 @@ def _filed_with_pivots(patterns: DataFrame) -> DataFrame:
     """One row per pattern and pair of hours; `reach` is the most hours it can share from there."""
     size = F.col("size")
     least_shared = F.greatest(F.lit(2), F.ceil(size / _SHARED_ONE_IN).cast("int"))
+    second_hours = F.slice("hours", 2, size - least_shared + 1)
     filed = (
         patterns.withColumn("size", F.size("hours"))
-        .select("*", F.posexplode(F.slice("hours", 2, size - least_shared + 1)).alias("at", "hour_2"))
+        .select("*", F.posexplode(second_hours).alias("at", "hour_2"))
         .select(
             "pattern",
             size,

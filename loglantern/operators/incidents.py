@@ -1,4 +1,4 @@
-"""What the hourly alerts amount to: incidents, who caused and who felt them, and other thresholds."""
+"""What the hourly alerts amount to: incidents, the clients in them, and other thresholds."""
 
 from collections.abc import Sequence
 from itertools import product
@@ -6,16 +6,7 @@ from itertools import product
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from loglantern.functions.metrics import (
-    COUNTS,
-    TOTALS,
-    holds,
-    is_slow,
-    present,
-    request_counts,
-    request_totals,
-    summed,
-)
+from loglantern.functions.metrics import COUNTS, holds, is_slow, present, request_counts, summed
 from loglantern.functions.numbers import ratio
 from loglantern.functions.times import HOUR, hour_at, hour_start, period_number
 from loglantern.operators.alerts import (
@@ -37,7 +28,7 @@ _EPISODE_KEY = ["endpoint", "rule", "run"]
 def alert_episodes(logs: DataFrame, thresholds: Thresholds = DEFAULT_THRESHOLDS) -> DataFrame:
     """Incidents: unbroken runs of hours in which an endpoint broke the same rule."""
     return (
-        _breaches(hourly_totals(logs), thresholds)
+        _breaches(logs, thresholds)
         .groupBy(*_EPISODE_KEY)
         .agg(*_period(), F.count("*").alias("hours"), *summed(*COUNTS))
         .drop("run")
@@ -51,15 +42,14 @@ def alert_episode_impact(logs: DataFrame, thresholds: Thresholds = DEFAULT_THRES
     `top_client_share` is the largest part of those requests that one known client had: near 1 the
     incident is one caller's problem, near 0 it is everyone's.
     """
-    slow = F.count_if(is_slow()).alias("slow_count")
-    callers = _hourly_callers(logs, *request_totals(), slow)
-    hours = callers.groupBy(*_HOUR_KEY).agg(*summed(*TOTALS))
+    callers = _hourly_callers(logs, *request_counts(), F.count_if(is_slow()).alias("slow_count"))
     episodes = (
-        _breaches(hours, thresholds)
+        _breaches(logs, thresholds)
         .groupBy(*_HOUR_KEY)
         .agg(F.collect_list(F.struct("rule", "run")).alias("episodes"))
     )
-    hit = F.when(F.col("rule") == HIGH_ERROR_RATE, F.col("error_count")).otherwise(F.col("slow_count"))
+    of_errors = F.col("rule") == HIGH_ERROR_RATE
+    hit = F.when(of_errors, F.col("error_count")).otherwise(F.col("slow_count"))
     clients = (
         attach(callers, episodes, _HOUR_KEY)
         .select("*", F.inline("episodes"))
@@ -119,13 +109,11 @@ def alert_threshold_backtest(
     """
     rules = [(HIGH_ERROR_RATE, "error_rate", rate) for rate in error_rates]
     rules += [(SLOW_ENDPOINT, "avg_response_time_ms", mean) for mean in means_ms]
-    hour_before = (
-        Window.partitionBy("endpoint").orderBy(period_number("hour_start", HOUR)).rangeBetween(-1, -1)
-    )
+    by_hour = Window.partitionBy("endpoint").orderBy(period_number("hour_start", HOUR))
     hours = (
         endpoint_stats(hourly_totals(logs), "hour_start")
         .withColumn("now", F.struct("total_requests", "error_rate", "avg_response_time_ms"))
-        .withColumn("before", F.first("now").over(hour_before))
+        .withColumn("before", F.first("now").over(by_hour.rangeBetween(-1, -1)))
     )
 
     def outcome(rule: str, figure: str, threshold: float, least: int) -> Column:
@@ -162,10 +150,10 @@ def _hourly_callers(logs: DataFrame, *aggregates: Column) -> DataFrame:
     return dated.groupBy(*_HOUR_KEY, "client_ip").agg(*aggregates)
 
 
-def _breaches(totals: DataFrame, thresholds: Thresholds) -> DataFrame:
-    """One row per row of hourly totals and broken rule; `run` numbers the unbroken runs."""
+def _breaches(logs: DataFrame, thresholds: Thresholds) -> DataFrame:
+    """One row per endpoint, hour and broken rule; `run` numbers the unbroken runs."""
     hour = period_number("hour_start", HOUR)
-    broken = rule_verdicts(totals, thresholds).where("broken")
+    broken = rule_verdicts(hourly_totals(logs), thresholds).where("broken")
     return with_run_number(broken, ["endpoint", "rule"], hour, hour, max_gap=1)
 
 

@@ -16,6 +16,8 @@ from loglantern.schemas import LOG_COLUMNS
 PERCENTILES = (50, 95, 99)
 BAND_LIMITS_MS = (50, 100, 250, 500, 1000, 2000, 10000)
 
+_BASELINES = "endpoint string, hour_start timestamp, avg_ms double, baseline_ms double"
+
 
 def measured(logs: DataFrame) -> DataFrame:
     """The requests with a usable latency: neither null nor negative."""
@@ -47,7 +49,7 @@ def latency_limits(logs: DataFrame, percent: int = 99, min_requests: int = 100)
 
 
 def latency_histogram(logs: DataFrame, limits_ms: Sequence[int] = BAND_LIMITS_MS) -> DataFrame:
-    """Each endpoint's requests in bands up to each limit, plus an open band with null `upper_ms`."""
+    """Each endpoint's requests in bands up to each limit, and in one with null `upper_ms`."""
     limits = sorted(limits_ms)
     counts = [F.count_if(F.col("response_time_ms") <= limit) for limit in limits]
     cumulative = measured(logs).groupBy("endpoint").agg(
@@ -137,9 +139,7 @@ def smoothed_latency_baseline(
         .select("endpoint", "hour_start", mean_latency().alias("avg_ms"))
         .repartition("endpoint")
         .sortWithinPartitions("endpoint", "hour_start")
-        .mapInArrow(
-            add_baselines, "endpoint string, hour_start timestamp, avg_ms double, baseline_ms double"
-        )
+        .mapInArrow(add_baselines, _BASELINES)
         .withColumn("ratio", F.col("avg_ms") / F.col("baseline_ms"))
     )
 
@@ -157,7 +157,7 @@ def _exact_score(contrast: Column, sizes: Column) -> Column:
     def sortable(contrasts: pa.Array, divisors: pa.Array) -> pa.Array:
         # Unequal quotients with divisors below 2^128 differ within 256 binary places.
         pairs = zip(contrasts.to_pylist(), divisors.to_pylist())
-        keys = [((int(top) ** 2 << 256) // int(bottom)).to_bytes(48, "big") for top, bottom in pairs]
-        return pa.array(keys, pa.binary())
+        scores = [(int(top) ** 2 << 256) // int(bottom) for top, bottom in pairs]
+        return pa.array([score.to_bytes(48, "big") for score in scores], pa.binary())
 
     return sortable(contrast, sizes)

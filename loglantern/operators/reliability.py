@@ -28,9 +28,8 @@ _SEGMENT_COLUMNS = ["log_date", "endpoint", "method", "client_ip"]
 
 def rolling_endpoint_health(logs: DataFrame) -> DataFrame:
     """Each endpoint's hourly requests beside its figures over that and the 23 hours before."""
-    trailing = (
-        Window.partitionBy("endpoint").orderBy(period_number("hour_start", HOUR)).rangeBetween(-23, 0)
-    )
+    by_hour = Window.partitionBy("endpoint").orderBy(period_number("hour_start", HOUR))
+    trailing = by_hour.rangeBetween(-23, 0)
     return (
         hourly_totals(logs)
         .withColumn("hour_requests", F.col("total_requests"))

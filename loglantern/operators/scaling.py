@@ -19,7 +19,9 @@ _MAX_BUSY_KEYS = 1_000_000
 _COPIES_PER_TASK = 100_000
 
 
-def attach(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+def attach(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
     """Joins `lookup`, which has one row per key, to `rows`. Null keys match each other.
 
     Spark broadcasts the lookup only if its size allows. Otherwise both sides are shuffled for the

@@ -11,6 +11,7 @@ from loglantern.functions.times import utc_date
 from loglantern.operators.latency import PERCENTILES, measured
 from loglantern.operators.scaling import nearest_rank, repeat_rows, with_running_total
 from loglantern.schemas import LOG_COLUMNS
+from loglantern.session import materialize
 
 # Each latency bin is this many times as wide as the one before, which bounds the error by 0.8 %.
 _BIN_GROWTH = 1.016
@@ -127,14 +128,23 @@ def sample_logs_keep_failures(logs: DataFrame, one_in: int = 10) -> DataFrame:
     """Keeps every error and slow request with `weight` 1, and one in `one_in` of the others.
 
     A hash of the row decides, so the same rows give the same sample in any order. Copies of a row
-    are counted first and thinned evenly; otherwise they would all stay or all go.
+    would all stay or all go, so rows with more than two are counted and thinned evenly. They are
+    found by shuffling the hashes alone.
     """
-    notable = is_error() | is_slow()
-    offset = F.pmod(F.xxhash64(*LOG_COLUMNS), F.lit(one_in))
-    ordinary = (
-        logs.where(~holds(notable))
+    notable, offset = holds(is_error() | is_slow()), F.pmod("hash", F.lit(one_in))
+    rows = logs.select(*LOG_COLUMNS, F.xxhash64(*LOG_COLUMNS).alias("hash"))
+    copies = rows.where(~notable).groupBy("hash").count()
+    copied = materialize(copies.where(F.col("count") > 2).select("hash"), "copied-rows")
+    drawn = (
+        rows.where(notable | (offset == 0))
+        .join(copied.withColumn("copied", F.lit(True)), "hash", "left")
+        .where(notable | F.col("copied").isNull())
+        .select(*LOG_COLUMNS, F.when(notable, 1).otherwise(one_in).alias("weight"))
+    )
+    thinned = (
+        rows.where(~notable)
+        .join(copied, "hash", "semi")
         .groupBy(*LOG_COLUMNS)
-        .agg(floor_div(F.count("*") + offset, one_in).alias("kept"))
+        .agg(floor_div(F.count("*") + F.min(offset), one_in).alias("kept"))
     )
-    thinned = repeat_rows(ordinary, "kept").withColumn("weight", F.lit(one_in))
-    return logs.where(notable).select(*LOG_COLUMNS, F.lit(1).alias("weight")).union(thinned)
+    return drawn.union(repeat_rows(thinned, "kept").withColumn("weight", F.lit(one_in)))

@@ -74,16 +74,15 @@ def latest_results(objects: DataFrame) -> DataFrame:
 
 def health_status(newest: DataFrame, thresholds: Thresholds = DEFAULT_THRESHOLDS) -> DataFrame:
     """One verdict per row of `parse_newest_snapshots`: NO_DATA, UNREADABLE, ALERT or HEALTHY."""
-    alerts = F.aggregate(
-        "elements", F.lit(0).cast("long"), lambda total, stats: total + alert_count(stats, thresholds)
-    )
+    zero = F.lit(0).cast("long")
+    alerts = F.aggregate("elements", zero, lambda n, stats: n + alert_count(stats, thresholds))
     status = (
         F.when(F.col("batch_id").isNull(), "NO_DATA")
         .when(F.col("elements").isNull(), "UNREADABLE")
         .when(F.col("alert_count") > 0, "ALERT")
         .otherwise("HEALTHY")
     )
-    return newest.withColumn("alert_count", F.coalesce(alerts, F.lit(0))).select(
+    return newest.withColumn("alert_count", F.coalesce(alerts, zero)).select(
         *BATCH_KEY, status.alias("status"), "alert_count"
     )
 

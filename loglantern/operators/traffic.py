@@ -105,7 +105,9 @@ def week_over_week_change(logs: DataFrame) -> DataFrame:
     )
 
 
-def endpoint_silences(logs: DataFrame, min_share: float = 0.005, max_pause: int = HOUR) -> DataFrame:
+def endpoint_silences(
+    logs: DataFrame, min_share: float = 0.005, max_pause: int = HOUR
+) -> DataFrame:
     """The pauses longer than `max_pause` of endpoints with at least `min_share` of the requests.
 
     A pause that lasts until the latest request of the table is `ongoing`. No such pause fits into
@@ -156,7 +158,8 @@ def peak_concurrency(logs: DataFrame) -> DataFrame:
         .where(present("at"))
         .groupBy("at")
         .agg(F.sum("change").alias("change"), F.count_if(F.col("change") > 0).alias("started"))
-        .withColumns({"peak": F.when(F.col("started") > 0, F.col("change")), "peak_at": F.col("at")})
+        .withColumn("peak", F.when(F.col("started") > 0, F.col("change")))
+        .withColumn("peak_at", F.col("at"))
     )
     hours = _fold_sweep(_fold_sweep(instants, _SWEEP_BLOCK), HOUR)
     return (

@@ -10,7 +10,7 @@ from loglantern.operators.snapshots import snapshot_stats
 from loglantern.operators.statistics import batch_endpoint_stats
 from loglantern.plans.hourly import load_batches, load_snapshots
 from loglantern.schemas import BATCH_KEY, ENDPOINT_STATS, struct_of
-from loglantern.sources.tables import read_if_present, replace_by_key
+from loglantern.sources import tables
 from loglantern.sources.zones import Zones
 
 HISTORY = "endpoint_stats"
@@ -41,9 +41,12 @@ def backfill_batches(raw_objects: DataFrame, zones: Zones, batch_id: str | None
 
 def read_history(spark: SparkSession, zones: Zones) -> DataFrame:
     """The history's rows: batch, endpoint statistics and `origin`."""
-    return read_if_present(spark, zones.processed(HISTORY), _TABLE).drop("batch_date")
+    return tables.read_if_present(spark, zones.processed(HISTORY), _TABLE).drop("batch_date")
 
 
 def _upsert(stats: DataFrame, batches: DataFrame, origin: str, zones: Zones) -> None:
-    rows = stats.withColumns({"origin": F.lit(origin), "batch_date": utc_date(batch_time())})
-    replace_by_key(rows, batches.select(*BATCH_KEY), zones.processed(HISTORY), "batch_date")
+    path, batch_date = zones.processed(HISTORY), utc_date(batch_time())
+    rows = stats.withColumns({"origin": F.lit(origin), "batch_date": batch_date})
+    dates = tables.distinct_dates(batches.withColumn("batch_date", batch_date), "batch_date")
+    held = tables.read_partitions(stats.sparkSession, path, _TABLE, "batch_date", dates)
+    tables.replace_by_key(rows, batches.select(*BATCH_KEY), held, path, "batch_date")

@@ -45,7 +45,9 @@ def run_hourly_chain(
     """
     run = run or uuid.uuid4().hex
     evaluated = batches.evaluate_batches(batches.parse_batches(raw_objects, batch_id), thresholds)
+    outcomes = zones.analytics(BATCH_OUTCOMES)
     with cached(evaluated):
+        failures = evaluated.where("failed").count()
         versions = evaluated.withColumn("last_modified", F.current_timestamp())
         objects = versions.select(
             "version_id",
@@ -55,13 +57,12 @@ def run_hourly_chain(
             # A failed batch gets a snapshot too, so that an older version's figures do not linger.
             F.coalesce(to_json(F.col("elements")), F.lit("null")).alias("body"),
         )
-        outcomes = zones.analytics(BATCH_OUTCOMES)
         run_together(
             raw_objects.sparkSession,
             lambda: write_versions(objects, zones.processed(SNAPSHOTS), run),
             lambda: write_versions(versions.drop("elements"), outcomes, run),
-            lambda: _warn(evaluated.where("failed").count(), "failed batches", outcomes),
         )
+    _warn(failures, "failed batches", outcomes)
 
 
 def saved_snapshots(spark: SparkSession, zones: Zones) -> DataFrame:

@@ -21,6 +21,7 @@ from loglantern.sources import tables
 from loglantern.sources.zones import Zones
 
 LOG_TABLE = "api_logs"
+BATCH_INDEX = "api_logs_batches"
 HOURLY_SUMMARIES = "hourly_summaries"
 RETENTION_DAYS = 14
 
@@ -52,20 +53,31 @@ def read_hourly_summaries(spark: SparkSession, zones: Zones) -> DataFrame:
     return tables.read_if_present(spark, zones.processed(HOURLY_SUMMARIES), _SUMMARY)
 
 
-def append_logs(logs: DataFrame, zones: Zones) -> None:
-    """Adds typed rows to the log table as they are, for instance to start it from a copy."""
+def import_logs(logs: DataFrame, zones: Zones) -> None:
+    """Adds a typed table to the log table as it is, for instance to start from a copy.
+
+    Nothing is shuffled: each task writes the dates that it reads, which are few if the rows lie
+    roughly in order of arrival.
+    """
     dated = logs.withColumn("log_date", utc_date())
-    tables.append_partitions(dated, zones.processed(LOG_TABLE), "log_date")
+    dated.write.mode("append").partitionBy("log_date").parquet(zones.processed(LOG_TABLE))
 
 
 def load_log_table(raw_objects: DataFrame, zones: Zones, batch_id: str | None = None) -> None:
     """Loads one batch id, or all batches, in place of any rows loaded from them before.
 
-    Rows land under the date of their own timestamp; those without one share a null date.
+    Rows land under the date of their own timestamp; those without one share a null date. An index
+    beside the table notes each batch's dates before its rows are written, so that a later load
+    finds them without searching the table.
     """
     batches = load_batches(raw_objects, zones, batch_id)
     rows = batch_logs(batches).withColumn("log_date", utc_date())
-    tables.replace_by_key(rows, batches.select(*BATCH_KEY), zones.processed(LOG_TABLE), "log_date")
+    placements, index = rows.select(*BATCH_KEY, "log_date"), zones.processed(BATCH_INDEX)
+    # The listing is taken now, so `held` does not see the entries that this load adds.
+    held = tables.read_if_present(rows.sparkSession, index, placements.schema)
+    placements.distinct().write.mode("append").parquet(index)
+    keys = batches.select(*BATCH_KEY)
+    tables.replace_by_key(rows, keys, held, zones.processed(LOG_TABLE), "log_date")
 
 
 def describe_log_table(spark: SparkSession, zones: Zones) -> DataFrame:
@@ -108,7 +120,8 @@ def merge_records(records: DataFrame, zones: Zones) -> DataFrame:
     shortfall = attach(delivered, stored, LOG_COLUMNS, "left").select(
         *LOG_COLUMNS, (F.col("missing") - F.coalesce("count", F.lit(0))).alias("missing")
     )
-    append_logs(repeat_rows(shortfall, "missing"), zones)
+    added = repeat_rows(shortfall, "missing").withColumn("log_date", utc_date())
+    tables.append_partitions(added, path, "log_date")
 
     after = _rows_per_date(read_log_table(spark, zones)).withColumnRenamed("rows", "rows_after")
     rows_before = F.coalesce("rows", F.lit(0))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from loglantern.operators import reports, sketches
 from loglantern.operators.records import parse_timestamps
 from loglantern.schemas import LOG
-from loglantern.session import cached, run_together
+from loglantern.session import run_together
 from loglantern.sources.tables import (
     overwrite_partitions,
     read_if_present,
@@ -20,6 +20,7 @@ from loglantern.sources.tables import (
 from loglantern.sources.zones import Zones
 
 LATENCY_SUMMARIES = "latency_summaries"
+REPORT_TOTALS = "report_totals"
 
 _REQUEST_COLUMNS = ("total_requests", "count", "request_count")
 
@@ -41,14 +42,18 @@ def process_logs(
     return publish_reports(built, zones.processed)
 
 
-def publish_standard_reports(spark: SparkSession, source: str, zones: Zones) -> dict[str, DataFrame]:
+def publish_standard_reports(
+    spark: SparkSession, source: str, zones: Zones
+) -> dict[str, DataFrame]:
     """Saves the six standard reports on a log table to the analytics zone.
 
-    The table stays available to SQL under the name `api_logs`.
+    The totals behind them are saved first, so that no report reads the logs again. The table stays
+    available to SQL under the name `api_logs`.
     """
     read_table(spark, source, LOG).createOrReplaceTempView(reports.LOG_VIEW)
-    with cached(reports.report_totals(spark.table(reports.LOG_VIEW))) as totals:
-        return publish_reports(reports.standard_reports(totals), zones.analytics)
+    totals = reports.report_totals(spark.table(reports.LOG_VIEW))
+    saved = publish_reports({REPORT_TOTALS: totals}, zones.state)[REPORT_TOTALS]
+    return publish_reports(reports.standard_reports(saved), zones.analytics)
 
 
 def publish_reports(

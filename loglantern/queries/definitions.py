@@ -9,6 +9,7 @@ import re
 from importlib.resources import files
 
 _FOLDER = files(__package__) / "sql"
+_SHARED = re.compile(r"\{\{(\w+)\}\}")
 
 
 def sql_definitions() -> dict[str, str]:
@@ -19,4 +20,4 @@ def sql_definitions() -> dict[str, str]:
 
 def _expanded(file_name: str) -> str:
     text = (_FOLDER / file_name).read_text(encoding="utf-8").strip()
-    return re.sub(r"\{\{(\w+)\}\}", lambda name: f"(\n{_expanded(f'shared/{name[1]}.sql')}\n)", text)
+    return _SHARED.sub(lambda name: "(\n" + _expanded(f"shared/{name[1]}.sql") + "\n)", text)

@@ -34,7 +34,8 @@ def hourly_batch_job(spark: SparkSession, folder: str) -> DataFrame:
     """Runs the hourly chain on every batch; returns the saved statistics with alert counts."""
     zones = inputs.scratch_zones(spark)
     hourly.run_hourly_chain(inputs.table(spark, folder, "raw_objects"), zones)
-    stats = snapshots.snapshot_stats(snapshots.parse_snapshots(hourly.saved_snapshots(spark, zones)))
+    saved = snapshots.parse_snapshots(hourly.saved_snapshots(spark, zones))
+    stats = snapshots.snapshot_stats(saved)
     return stats.withColumn("alert_count", alerts.alert_count(F.struct("*")))
 
 
@@ -124,13 +125,13 @@ def load_log_table(spark: SparkSession, folder: str) -> DataFrame:
 def merge_log_records(spark: SparkSession, folder: str) -> DataFrame:
     """Merges the delivered records into a copy of the log table; returns its growth per date."""
     zones = inputs.scratch_zones(spark)
-    log_table.append_logs(inputs.logs(spark, folder), zones)
+    log_table.import_logs(inputs.logs(spark, folder), zones)
     return log_table.merge_records(inputs.table(spark, folder, "log_records"), zones)
 
 
 def expire_old_logs(spark: SparkSession, folder: str) -> DataFrame:
     """Applies 14 days of retention to a copy of the log table; describes each date."""
     zones = inputs.scratch_zones(spark)
-    log_table.append_logs(inputs.logs(spark, folder), zones)
+    log_table.import_logs(inputs.logs(spark, folder), zones)
     log_table.expire_old_logs(spark, zones)
     return log_table.describe_retention(spark, zones)

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loglantern.operators import delivery, records
+from loglantern.operators.scaling import spread
 from loglantern.plans import hourly
 from loglantern.queries import inputs
 from loglantern.schemas import BATCH_KEY, MESSAGE, RECORD
@@ -16,7 +17,7 @@ from loglantern.streaming import ingest, live_tables, windows
 def publish_log_messages(spark: SparkSession, folder: str) -> DataFrame:
     """Sends every log row to a folder that stands in for the topic; returns what arrived."""
     destination = f"{scratch_path(spark, 'topics')}/{DEFAULT_TOPIC}"
-    send_messages(records.encode_messages(inputs.logs(spark, folder)), destination)
+    send_messages(records.encode_messages(spread(inputs.logs(spark, folder))), destination)
     message = F.col("payload").cast("string")
     arrived = read_table(spark, destination, MESSAGE).select(
         message.alias("message"), F.from_json(message, RECORD).alias("record")
@@ -48,8 +49,8 @@ def ingest_log_stream(spark: SparkSession, folder: str) -> DataFrame:
 
 def process_new_batches(spark: SparkSession, folder: str) -> DataFrame:
     """Processes the raw objects as a stream of uploads; returns the alerts that stand."""
-    zones = inputs.scratch_zones(spark)
-    ingest.process_new_batches(inputs.stream(spark, folder, "raw_objects"), zones).awaitTermination()
+    zones, uploads = inputs.scratch_zones(spark), inputs.stream(spark, folder, "raw_objects")
+    ingest.process_new_batches(uploads, zones).awaitTermination()
     alerts = hourly.saved_batch_alerts(spark, zones)
     return alerts.select(*BATCH_KEY, "endpoint", "rule", "value", "total_requests")
 
@@ -92,41 +93,42 @@ def stream_late_records(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_latency_outliers(spark: SparkSession, folder: str) -> DataFrame:
     """The messages slower than 99 percent of their endpoint's requests in the log table."""
-    zones, history = inputs.scratch_zones(spark), inputs.logs(spark, folder)
-    live_tables.flag_latency_outliers(inputs.topic(spark, folder), history, zones).awaitTermination()
+    zones, messages = inputs.scratch_zones(spark), inputs.topic(spark, folder)
+    history = inputs.logs(spark, folder)
+    live_tables.flag_latency_outliers(messages, history, zones).awaitTermination()
     return live_tables.read_live_table(spark, zones, live_tables.LATENCY_OUTLIERS)
 
 
 def stream_hourly_endpoint_stats(spark: SparkSession, folder: str) -> DataFrame:
     """Statistics per endpoint for every hour of the log stream that has closed."""
-    zones = inputs.scratch_zones(spark)
-    windows.emit_hourly_stats(inputs.stream(spark, folder, "api_logs"), zones).awaitTermination()
+    zones, logs = inputs.scratch_zones(spark), inputs.stream(spark, folder, "api_logs")
+    windows.emit_hourly_stats(logs, zones).awaitTermination()
     return windows.read_monitor_table(spark, zones, windows.HOURLY_STATS)
 
 
 def stream_endpoint_alerts(spark: SparkSession, folder: str) -> DataFrame:
     """The alerts of every closed hour of the log stream."""
-    zones = inputs.scratch_zones(spark)
-    windows.emit_hourly_alerts(inputs.stream(spark, folder, "api_logs"), zones).awaitTermination()
+    zones, logs = inputs.scratch_zones(spark), inputs.stream(spark, folder, "api_logs")
+    windows.emit_hourly_alerts(logs, zones).awaitTermination()
     return windows.read_monitor_table(spark, zones, windows.HOURLY_ALERTS)
 
 
 def stream_sliding_error_rate(spark: SparkSession, folder: str) -> DataFrame:
     """Breaches of the error rule in an endpoint's last hour, tested every ten minutes."""
-    zones = inputs.scratch_zones(spark)
-    windows.emit_early_warnings(inputs.stream(spark, folder, "api_logs"), zones).awaitTermination()
+    zones, logs = inputs.scratch_zones(spark), inputs.stream(spark, folder, "api_logs")
+    windows.emit_early_warnings(logs, zones).awaitTermination()
     return windows.read_monitor_table(spark, zones, windows.EARLY_WARNINGS)
 
 
 def stream_alert_transitions(spark: SparkSession, folder: str) -> DataFrame:
     """The hours in which an alert started or cleared."""
-    zones = inputs.scratch_zones(spark)
-    windows.emit_alert_transitions(inputs.stream(spark, folder, "api_logs"), zones).awaitTermination()
+    zones, logs = inputs.scratch_zones(spark), inputs.stream(spark, folder, "api_logs")
+    windows.emit_alert_transitions(logs, zones).awaitTermination()
     return windows.read_monitor_table(spark, zones, windows.ALERT_TRANSITIONS)
 
 
 def stream_client_error_bursts(spark: SparkSession, folder: str) -> DataFrame:
     """Runs of ten or more errors of one client, each within a minute of the last."""
-    zones = inputs.scratch_zones(spark)
-    windows.detect_error_bursts(inputs.stream(spark, folder, "api_logs"), zones).awaitTermination()
+    zones, logs = inputs.scratch_zones(spark), inputs.stream(spark, folder, "api_logs")
+    windows.detect_error_bursts(logs, zones).awaitTermination()
     return windows.read_error_bursts(spark, zones)

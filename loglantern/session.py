@@ -11,6 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_JOBS_AT_ONCE = 8
+
 
 def build_session(name: str = "loglantern", settings: dict[str, str] | None = None) -> SparkSession:
     """A session for the library's jobs. Master and sizing are left to `spark-submit`."""
@@ -63,8 +65,11 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 
 
 def run_together(spark: SparkSession, *actions: Callable[[], object]) -> None:
-    """Submits independent Spark actions side by side, waits for all and raises the first error."""
-    with ThreadPoolExecutor(max_workers=max(len(actions), 1)) as pool:
+    """Submits independent Spark actions side by side, waits for all and raises the first error.
+
+    Fill a cache that they share beforehand, or each may compute it anew on other executors.
+    """
+    with ThreadPoolExecutor(max_workers=_JOBS_AT_ONCE) as pool:
         results = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
     for result in results:
         result.result()

@@ -12,15 +12,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loglantern.schemas import OBJECT
-from loglantern.sources.tables import read_if_present
+from loglantern.sources.tables import read_if_present, read_table
 
 _FILE = "path string, modificationTime timestamp, length bigint, content binary"
 _BUCKET_AND_KEY = r"([^/]+)/((?:raw|processed)/[^/]+)\z"
 
 
-def read_objects(spark: SparkSession, path: str) -> DataFrame:
-    """An object table. One that does not exist yet has no rows."""
-    return read_if_present(spark, path, OBJECT)
+def read_objects(spark: SparkSession, path: str, missing_ok: bool = True) -> DataFrame:
+    """An object table. If `missing_ok`, one that does not exist yet has no rows."""
+    return read_if_present(spark, path, OBJECT) if missing_ok else read_table(spark, path, OBJECT)
 
 
 def write_versions(versions: DataFrame, path: str, run: str) -> None:
@@ -28,13 +28,19 @@ def write_versions(versions: DataFrame, path: str, run: str) -> None:
     versions.hint("rebalance").write.mode("overwrite").parquet(f"{path}/run={run}")
 
 
-def read_object_files(spark: SparkSession, buckets: str, zone: str) -> DataFrame:
+def read_object_files(
+    spark: SparkSession, buckets: str, zone: str, missing_ok: bool = True
+) -> DataFrame:
     """The files in the `raw` or `processed` folder of some buckets, as an object table.
 
     `buckets` is one bucket, such as `s3a://site-logs`, or a pattern, such as `/data/sites/*`.
     Only a file's current content is visible; its modification time serves as `version_id`.
     """
-    files = read_if_present(spark, f"{buckets.rstrip('/')}/{zone}", _FILE, "binaryFile")
+    folders = f"{buckets.rstrip('/')}/{zone}"
+    if missing_ok:
+        files = read_if_present(spark, folders, _FILE, "binaryFile")
+    else:
+        files = spark.read.load(folders, format="binaryFile")
     # The path is a URI, in which a plus sign stands for itself.
     path = F.url_decode(F.replace("path", F.lit("+"), F.lit("%2B")))
     return files.select(

@@ -4,6 +4,7 @@ Earlier data is only ever replaced through Spark's own overwrite modes.
 """
 
 from collections.abc import Iterable, Sequence
+from functools import partial
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from loglantern.schemas import RECORD
+from loglantern.session import run_together
 
 # Keeps a stream that has fallen behind from taking its whole backlog at once.
 BYTES_PER_MICRO_BATCH = 16 * 2**30
@@ -120,21 +122,22 @@ def replace_dates(rows: DataFrame, path: str, column: str, dates: Iterable) -> N
 def vacate_dates(table: DataFrame, path: str, column: str, dates: Iterable) -> None:
     """Overwrites the given dates of a date-partitioned table with no rows."""
     nothing = empty_table(table.sparkSession, table.drop(column).schema)
-    for date in dates:
-        nothing.write.mode("overwrite").parquet(f"{path}/{_partition_name(column, date)}")
+    folders = [f"{path}/{_partition_name(column, date)}" for date in dates]
+    run_together(table.sparkSession, *[partial(write_report, nothing, name) for name in folders])
 
 
-def replace_by_key(rows: DataFrame, keys: DataFrame, path: str, column: str) -> None:
+def replace_by_key(
+    rows: DataFrame, keys: DataFrame, held: DataFrame, path: str, column: str
+) -> None:
     """Takes the rows that match `keys` out of a date-partitioned table, then adds `rows`.
 
-    Only dates that hold outdated rows are rewritten, so loading new keys is a plain append. If a
-    run stops between the two steps, repeating it completes the work.
+    `held` lists at least every date on which the table holds one of the keys, beside that key. No
+    other date is read or rewritten, so loading new keys is a plain append. If a run stops between
+    the two steps, repeating it completes the work.
     """
-    spark = rows.sparkSession
-    table = read_if_present(spark, path, rows.schema)
-    outdated = distinct_dates(table.join(keys, keys.columns, "semi"), column)
+    outdated = distinct_dates(held.join(keys, keys.columns, "semi"), column)
     if outdated:
-        stored = read_partitions(spark, path, rows.schema, column, outdated)
+        stored = read_partitions(rows.sparkSession, path, rows.schema, column, outdated)
         kept = stored.join(keys, keys.columns, "anti").select(*rows.columns)
         replace_dates(kept, path, column, outdated)
     append_partitions(rows, path, column)

@@ -1,5 +1,7 @@
 """From the topic into the zones, and from new raw batches to snapshots and alerts."""
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -33,8 +35,12 @@ _HOURLY_ALERT = struct_of(
     message=StringType(),
 )
 
+_log = logging.getLogger(__name__)
+
 
-def ingest_log_stream(messages: DataFrame, zones: Zones, every: str | None = None) -> StreamingQuery:
+def ingest_log_stream(
+    messages: DataFrame, zones: Zones, every: str | None = None
+) -> StreamingQuery:
     """Lands each well-formed message in the raw zone once and sets the others aside unchanged."""
 
     def land(decoded: DataFrame, epoch: int) -> None:
@@ -93,7 +99,8 @@ def topic_to_alerts(
         saved, dates = accumulate(increments, zones.state(f"{job}/hourly_totals"), epoch)
         totals = saved.groupBy(*keys, "endpoint").agg(*summed(*TOTALS))
         with cached(endpoint_stats(totals, *keys)) as stats:
-            tables.overwrite_partitions(stats, zones.processed(HOURLY_SNAPSHOTS), ["log_date"], "json")
+            path = zones.processed(HOURLY_SNAPSHOTS)
+            tables.overwrite_partitions(stats, path, ["log_date"], "json")
             alerts = endpoint_alerts(stats, thresholds)
             tables.replace_dates(alerts, zones.analytics(HOURLY_ALERTS), "log_date", dates)
 
@@ -103,6 +110,8 @@ def topic_to_alerts(
 
     def process(decoded: DataFrame, epoch: int) -> None:
         with cached(_trimmed(decoded)) as rows:
+            # Counting also fills the cache that the three stages share.
+            _log.info("micro-batch %d has %d new messages", epoch, rows.count())
             run_together(
                 rows.sparkSession,
                 lambda: _land(rows, zones, epoch),

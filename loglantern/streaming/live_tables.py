@@ -71,12 +71,14 @@ def track_status_distribution(
 
     def update(decoded: DataFrame, epoch: int) -> None:
         keys = ["log_date", "status_code"]
-        increments = decoded.where("accepted").withColumn("log_date", utc_date()).groupBy(*keys).count()
+        dated = decoded.where("accepted").withColumn("log_date", utc_date())
+        increments = dated.groupBy(*keys).count()
         saved, _ = accumulate(increments, zones.state(f"{STATUS_DISTRIBUTION}/counts"), epoch)
         counts = saved.groupBy(*keys).agg(*summed("count"))
         daily = saved.groupBy("log_date").agg(F.sum("count").alias("all_requests"))
         share = reports.rounded_percentage(F.col("count"), F.col("all_requests"))
-        shares = attach(counts, daily, ["log_date"]).select(*keys, "count", share.alias("percentage"))
+        shares = attach(counts, daily, ["log_date"]).withColumn("percentage", share)
+        shares = shares.drop("all_requests")
         tables.overwrite_partitions(shares, zones.analytics(STATUS_DISTRIBUTION), ["log_date"])
 
     return start_on_new_messages(messages, update, zones, STATUS_DISTRIBUTION, every)

@@ -79,7 +79,9 @@ class CarriedTable:
         tables.write_report(state, self._folder(epoch))
         return tables.read_table(state.sparkSession, self._folder(epoch), state.schema)
 
-    def add(self, epoch: int, rows: DataFrame, merge: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    def add(
+        self, epoch: int, rows: DataFrame, merge: Callable[[DataFrame], DataFrame]
+    ) -> DataFrame:
         """Saves and returns `merge` of the previous state together with `rows`."""
         return self.save(epoch, merge(self.before(epoch, rows).unionByName(rows)))
 

@@ -25,15 +25,26 @@ PAUSES = [0, 0, 0.000001, 1, 59.999999, 60, 60.000001, 300, 300.000001, 1800, 18
 STAMPS = [
     *["2025-03-30T02:30:00", "2025-03-30T23:59:59.5-05:00", "2025-04-01T00:00:00.000001+05:30"],
     *["2025-03-31T00:00:00Z", "2025-02-30T00:00:00", "2025-03-30T24:00:00", "2025-03-30", "", None],
-    *["2025-03-30 10:00:00", "1742544900000", "2025-03-30T10:00:00.1234567", "2025-03-30T10:00:00\n"],
+    *["2025-03-30 10:00:00", "1742544900000", "2025-03-30T10:00:00.1234567"],
+    "2025-03-30T10:00:00\n",
 ]
 BROKEN_RECORDS = [
-    *['{"status_code": "200"}', '{"status_code": 200.0}', '{"response_time_ms": true}', "17", "null"],
+    *['{"status_code": "200"}', '{"status_code": 200.0}', '{"response_time_ms": true}', "17"],
+    "null",
     *['{"endpoint": 7}', '{"method": ["GET"]}', '{"client_ip": {"v": "4"}}', '"{}"', "[]", '""'],
-    *['{"status_code": 9223372036854775808}', '{"timestamp": 1742544900000}', '{"request_id": false}'],
+    *['{"status_code": 9223372036854775808}', '{"timestamp": 1742544900000}'],
+    '{"request_id": false}',
+]
+BROKEN_TEXTS = [
+    *["", " ", '{"endpoint": "/a', "{'endpoint': '/a'}"],
+    *["{} {}", "{}]", "[{}] x", "[{}", "ok"],
+]
+BATCH_IDS = [
+    f"2025-03-{day}-{hour:02}-{minute}"
+    for day in (30, 31)
+    for hour in (0, 2, 9)
+    for minute in ("00", "05")
 ]
-BROKEN_TEXTS = ["", " ", '{"endpoint": "/a', "{'endpoint': '/a'}", "{} {}", "{}]", "[{}] x", "[{}", "ok"]
-BATCH_IDS = [f"2025-03-{day}-{hour:02}-{minute}" for day in (30, 31) for hour in (0, 2, 9) for minute in ("00", "05")]
 
 
 def tables(seed: int = 7) -> dict[str, list[dict]]:
@@ -54,7 +65,9 @@ def tables(seed: int = 7) -> dict[str, list[dict]]:
 def _logs(rng: random.Random) -> list[dict]:
     rows = []
     for _ in range(130):
-        time = at(days=rng.choice([13, 14, 15, 16, 21, 22, 27, 28, 29]), hours=rng.choice([0, 1, 2, 23]))
+        time = at(
+            days=rng.choice([13, 14, 15, 16, 21, 22, 27, 28, 29]), hours=rng.choice([0, 1, 2, 23])
+        )
         client = "10.9.9.9" if rng.random() < 0.35 else rng.choice(CLIENTS)
         endpoints = rng.sample(ENDPOINTS[:3], 2) + rng.sample(ENDPOINTS, rng.choice([0, 3]))
         statuses = rng.choice([STATUSES, STATUSES, [401, 403] * 8 + [200, 404], [500, 503, 200]])
@@ -99,8 +112,12 @@ def _record(rng: random.Random) -> dict:
 
 def _as_json(rng: random.Random, fields: dict) -> str:
     kept = {name: value for name, value in fields.items() if rng.random() < 0.97}
-    extra = rng.choice([{}] * 6 + [{"up": {"status_code": "x"}}, {'a:"': 1.5, "": [":"]}, {"n": 1e3}])
-    layout = rng.choice([{}, {"separators": (",", ":")}, {"indent": 1, "separators": (" ,", " :\n\t")}])
+    extra = rng.choice(
+        [{}] * 6 + [{"up": {"status_code": "x"}}, {'a:"': 1.5, "": [":"]}, {"n": 1e3}]
+    )
+    layout = rng.choice(
+        [{}, {"separators": (",", ":")}, {"indent": 1, "separators": (" ,", " :\n\t")}]
+    )
     return json.dumps(kept | extra, ensure_ascii=rng.random() < 0.5, **layout)
 
 
@@ -122,7 +139,8 @@ def _messages(rng: random.Random, logs: list[dict]) -> list[dict]:
         partition = rng.choice([0, 0, 1, 5])
         offsets[partition] += rng.choice([1] * 20 + [2, 3, 63, 64, 65, 2**23])
         place = {"msg_partition": partition, "msg_offset": offsets[partition]}
-        rows += [place | {"received_at": received, "payload": payload}] * rng.choice([1] * 9 + [2, 9])
+        message = place | {"received_at": received, "payload": payload}
+        rows += [message] * rng.choice([1] * 9 + [2, 9])
     rng.shuffle(rows)
     return rows
 
@@ -155,7 +173,8 @@ def _snapshot_body(rng: random.Random) -> str:
 
 def _objects(rng: random.Random, prefix: str, make_body) -> list[dict]:
     zone = prefix.split("/")[0]
-    strays = [f"{zone}/", f"{prefix}latest.json", f"{prefix}2025-02-30-00-00.json", f"{prefix}2025-04-01-24-00.json"]
+    strays = [f"{zone}/", f"{prefix}latest.json"]
+    strays += [f"{prefix}2025-02-30-00-00.json", f"{prefix}2025-04-01-24-00.json"]
     strays += [f"{prefix}2025-04-01-00-00.json{end}" for end in (".bak", "\n")]
     strays += [f"old/{prefix}2025-04-01-00-00.json", f"{prefix.upper()}2025-04-01-00-00.json"]
     places = [("only-strays", key) for key in strays]

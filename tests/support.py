@@ -76,7 +76,9 @@ def dicts_of(result: DataFrame | pa.Table) -> list[dict]:
 
 
 def assert_same_rows(
-    actual: DataFrame | Sequence[tuple], expected: DataFrame | Sequence[tuple], ordered: bool = False
+    actual: DataFrame | Sequence[tuple],
+    expected: DataFrame | Sequence[tuple],
+    ordered: bool = False,
 ) -> None:
     """Rows must agree exactly, except that doubles may differ in their last digits."""
     actual, expected = (rows_of(r) if isinstance(r, DataFrame) else r for r in (actual, expected))

@@ -3,6 +3,7 @@
 import json
 
 import pytest
+from pyspark.errors import AnalysisException
 
 from loglantern.cli import main
 from loglantern.schemas import LOG, OBJECT, RECORD
@@ -55,7 +56,9 @@ def test_from_raw_batches_to_health_and_tables(run, spark, tmp_path, zones):
     record = request(timestamp="2025-03-03T00:00:00", response_time_ms=900)
     place = {"version_id": 1, "bucket": "site", "object_key": f"raw/logs_{BATCH}.json"}
     raw, snapshots = tmp_path / "raw", zones.processed("snapshots")
-    write_file(raw / "a.parquet", [place | {"last_modified": at(), "body": json.dumps([record])}], OBJECT)
+    write_file(
+        raw / "a.parquet", [place | {"last_modified": at(), "body": json.dumps([record])}], OBJECT
+    )
     assert run("validate", raw, zones.root)[0][3] == "OK"
     message = "SLOW ENDPOINT: /a avg response 900.0ms"
     assert run("hourly-batch", raw, zones.root, "--batch-id", BATCH)[0][-1] == message
@@ -81,3 +84,17 @@ def test_named_queries_are_listed_and_shown(spark, awkward_folder, capsys):
     assert "client_sessions" in capsys.readouterr().out
     main(["query", "overall_error_rate", awkward_folder])
     assert "error_rate_pct" in capsys.readouterr().out
+
+
+@pytest.mark.parametrize("options", [[], ["--files"]])
+def test_only_snapshots_may_be_missing(run, tmp_path, zones, options):
+    assert run("health", tmp_path / "absent", *options) == []
+    with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
+        run("hourly-batch", tmp_path / "absent", zones.root, *options)
+
+
+@pytest.mark.parametrize("batch_id", ["2025-3-3-0-0", "2025-02-30-00-00", "../other"])
+def test_a_batch_id_must_name_a_minute(run, logs, zones, capsys, batch_id):
+    with pytest.raises(SystemExit):
+        run("land", logs, zones.root, "--batch-id", batch_id)
+    assert "yyyy-MM-dd-HH-mm" in capsys.readouterr().err

@@ -33,9 +33,10 @@ def is_notable(row: dict) -> bool:
 def test_percentiles_are_within_one_percent(spark, folder, rows):
     latencies = defaultdict(list)
     for row in rows:
-        if row["timestamp"] and row["response_time_ms"] is not None and row["response_time_ms"] >= 0:
+        latency = row["response_time_ms"]
+        if row["timestamp"] and latency is not None and latency >= 0:
             for date in (row["timestamp"].date(), None):
-                latencies[row["endpoint"], date].append(row["response_time_ms"])
+                latencies[row["endpoint"], date].append(latency)
     result = rows_of(estimates.approx_latency_percentiles(spark, folder))
     assert len(result) == len(latencies)
     for endpoint, date, count, *estimated in result:

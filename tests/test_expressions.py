@@ -24,7 +24,9 @@ def evaluate(spark, rows, columns, *expressions):
 
 def quotients() -> list[tuple[int, int]]:
     rng = random.Random(1)
-    near_ties = [(rng.randrange(-(10**5), 10**5), rng.choice([8, 40, 160, 200])) for _ in range(3000)]
+    near_ties = [
+        (rng.randrange(-(10**5), 10**5), rng.choice([8, 40, 160, 200])) for _ in range(3000)
+    ]
     return [*near_ties, (1, 200), (2**63 - 1, 3), (-(2**63), 7), (4_999_999_999, 10**12)]
 
 
@@ -47,7 +49,8 @@ def test_snapshots_round_like_python(spark):
 def test_a_half_above_the_threshold_does_not_exceed_it(spark):
     rows = [(30, 1), (6001, 200), (60011, 2000), (None, 0)]
     exceeds = numbers.quotient_exceeds(F.col("a"), F.col("b"), 30)
-    assert evaluate(spark, rows, "a long, b long", exceeds) == [(False,), (False,), (True,), (False,)]
+    got = evaluate(spark, rows, "a long, b long", exceeds)
+    assert got == [(False,), (False,), (True,), (False,)]
 
 
 def test_sums_do_not_overflow(spark):
@@ -78,7 +81,8 @@ def test_iso_text_is_read_as_utc_and_anything_else_as_null(spark):
 
 def test_times_are_written_in_utc(spark):
     rng = random.Random(2)
-    micros = [rng.randrange(-(10**15), 2 * 10**15) for _ in range(300)] + [0, -1, 1741487400 * 10**6]
+    micros = [rng.randrange(-(10**15), 2 * 10**15) for _ in range(300)]
+    micros += [0, -1, 1741487400 * 10**6]
     time = F.timestamp_micros("micros")
     columns = times.format_iso(time), times.hourly_batch_id(time), times.utc_date(time)
     got = evaluate(spark, [(m,) for m in micros], "micros long", *columns)

@@ -15,7 +15,8 @@ def test_components_of_a_long_chain_a_star_and_a_pair(spark):
     chain, star, pair = names[:200], names[200:298], names[298:]
     links = [*zip(chain, chain[1:]), *((star[0], leaf) for leaf in star), tuple(pair), ("x", "x")]
     found = {}
-    for node, component in rows_of(connected_components(spark.createDataFrame(links, "a string, b string"))):
+    graph = spark.createDataFrame(links, "a string, b string")
+    for node, component in rows_of(connected_components(graph)):
         found.setdefault(component, set()).add(node)
     assert sorted(found.values(), key=len) == [set(pair), set(star), set(chain)]
     assert all(component in members for component, members in found.items())
@@ -33,7 +34,9 @@ def failing_in(bad_hours: dict[str, set[int]]) -> list[dict]:
 def random_bad_hours(seed: int, outage: set[int]) -> dict[str, set[int]]:
     rng = random.Random(seed)
     sizes = [0, 1, 2, 3, 5, 6, 8, 9, 12, 20]
-    bad_hours = {f"/{n}": outage | set(rng.sample(range(150), rng.choice(sizes))) for n in range(90)}
+    bad_hours = {
+        f"/{n}": outage | set(rng.sample(range(150), rng.choice(sizes))) for n in range(90)
+    }
     # Long patterns that share hours only with each other and with much shorter ones.
     for n in range(12):
         core = set(range(200 + n * 5, 205 + n * 5))

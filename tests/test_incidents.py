@@ -51,7 +51,9 @@ def test_effects_add_up_to_the_change_of_the_error_rate(spark, awkward_folder):
 
     before = overall("previous_error_rate", "previous_requests")
     explained = F.sum(F.col("rate_effect") + F.col("mix_effect"))
-    dates = effects.groupBy("log_date").agg(overall("error_rate", "total_requests") - before, explained)
+    dates = effects.groupBy("log_date").agg(
+        overall("error_rate", "total_requests") - before, explained
+    )
     changes = rows_of(dates)
     assert len(changes) > 3
     assert all(change == pytest.approx(total) for _, change, total in changes)

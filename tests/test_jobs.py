@@ -77,7 +77,10 @@ def test_messages_carry_every_row_unchanged(spark, awkward_folder, awkward_table
         assert row["topic"] == "api-logs"
         assert json.loads(row["message"]) == {name: row[name] for name in LOG_COLUMNS}
     expected = [
-        (row["timestamp"] and row["timestamp"].replace(tzinfo=None).isoformat(), *list(row.values())[1:])
+        (
+            row["timestamp"] and row["timestamp"].replace(tzinfo=None).isoformat(),
+            *list(row.values())[1:],
+        )
         for row in awkward_tables["api_logs"]
     ]
     assert_same_rows([tuple(row[name] for name in LOG_COLUMNS) for row in messages], expected)
@@ -103,7 +106,9 @@ def test_kafka_locations_and_rows(spark):
 
 
 def test_landing_a_batch_again_replaces_it_and_leaves_the_others(spark, zones):
-    first = [request(timestamp=at(hours=10)), request(timestamp=at(hours=11)), request(timestamp=None)]
+    first = [
+        request(timestamp=at(hours=10)), request(timestamp=at(hours=11)), request(timestamp=None)
+    ]
     write_raw_batches(frame(spark, first), zones)
     write_raw_batches(frame(spark, [request(timestamp=at(hours=10), endpoint="/new")] * 2), zones)
     write_raw_batches(frame(spark, [request(endpoint="/named")]), zones, NOON)
@@ -182,7 +187,8 @@ def test_only_the_newest_snapshot_is_checked(spark, zones):
     reported = spark.read.parquet(zones.quarantine(hourly.UNREADABLE_SNAPSHOTS))
     assert rows_of(reported.select("bucket", "version_id")) == [("broken", 3)]
     assert snapshots.parse_snapshots(zone, TEN).count() == 3
-    assert hourly.check_alerts(objects.read_objects(spark, zones.processed("absent")), zones).isEmpty()
+    absent = objects.read_objects(spark, zones.processed("absent"))
+    assert hourly.check_alerts(absent, zones).isEmpty()
 
 
 def test_broken_batches_are_quarantined_with_their_bodies(spark, zones):
@@ -213,8 +219,25 @@ def test_loading_a_batch_again_replaces_its_rows_on_every_date(spark, zones):
     assert_same_rows(table(), [(TEN, monday), (TEN, monday), (ELEVEN, monday)])
 
 
+def test_loading_a_new_batch_leaves_the_stored_files_alone(spark, zones):
+    log_table.load_log_table(frame(spark, [batch(1, TEN, [GOOD])], OBJECT), zones)
+    files = set(log_table.read_log_table(spark, zones).inputFiles())
+    log_table.load_log_table(frame(spark, [batch(2, ELEVEN, [GOOD])], OBJECT), zones)
+    assert files < set(log_table.read_log_table(spark, zones).inputFiles())
+
+
+def test_a_load_that_stopped_before_its_rows_can_be_repeated(spark, zones, monkeypatch):
+    raw = frame(spark, [batch(1, TEN, [GOOD] * 2)], OBJECT)
+    for _ in range(2):
+        with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+            patch.setattr(tables, "append_partitions", lambda *_: 1 / 0)
+            log_table.load_log_table(raw, zones)
+        log_table.load_log_table(raw, zones)
+        assert log_table.read_log_table(spark, zones).count() == 2
+
+
 def test_merging_keeps_the_larger_count_and_can_be_repeated(spark, zones):
-    log_table.append_logs(frame(spark, [request()] * 2 + [request(endpoint=None)] * 3), zones)
+    log_table.import_logs(frame(spark, [request()] * 2 + [request(endpoint=None)] * 3), zones)
     as_text = request(timestamp="2025-03-03T01:00:00+01:00")
     delivery = [as_text] * 5 + [as_text | {"endpoint": None}, as_text | {"timestamp": "?"}]
     growth = log_table.merge_records(frame(spark, delivery, RECORD), zones)
@@ -226,10 +249,12 @@ def test_merging_keeps_the_larger_count_and_can_be_repeated(spark, zones):
 @pytest.mark.parametrize("stop_in", ["overwrite_partitions", "vacate_dates", "half_emptied"])
 def test_retention_survives_a_stop_and_late_rows(spark, tmp_path, zones, monkeypatch, stop_in):
     old = frame(spark, [request(status_code=500), request()])
-    log_table.append_logs(old, zones)
-    log_table.append_logs(old, zones)
-    recent = [request(timestamp=at(days=1)), request(timestamp=at(days=14)), request(timestamp=None)]
-    log_table.append_logs(frame(spark, recent), zones)
+    log_table.import_logs(old, zones)
+    log_table.import_logs(old, zones)
+    recent = [
+        request(timestamp=at(days=1)), request(timestamp=at(days=14)), request(timestamp=None)
+    ]
+    log_table.import_logs(frame(spark, recent), zones)
 
     def stop(*_):
         if stop_in == "half_emptied":
@@ -243,7 +268,7 @@ def test_retention_survives_a_stop_and_late_rows(spark, tmp_path, zones, monkeyp
     log_table.expire_old_logs(spark, zones)
     assert_same_rows(log_table.describe_retention(spark, zones), [(at().date(), 0, 1, 4, 2), *kept])
 
-    log_table.append_logs(old, zones)
+    log_table.import_logs(old, zones)
     for _ in range(2):
         log_table.expire_old_logs(spark, zones)
     assert_same_rows(log_table.describe_retention(spark, zones), [(at().date(), 0, 1, 6, 3), *kept])

@@ -122,7 +122,8 @@ def test_planted_incidents_rank_first(spark):
         signal = planted.get(hour)
         statuses = {"SERVER_ERRORS": [200, 503], "CLIENT_ERRORS": [200, 401]}.get(signal)
         usual_calls = rng.randrange(50, 60) if 8 <= hour % 24 < 20 else rng.randrange(3, 8)
-        for _ in range(0 if signal == "TRAFFIC" else 20 if statuses and usual_calls < 8 else usual_calls):
+        hour_calls = 20 if statuses and usual_calls < 8 else usual_calls
+        for _ in range(0 if signal == "TRAFFIC" else hour_calls):
             latency = rng.lognormvariate(4.5, 0.4) * (3 if signal == "LATENCY" else 1)
             status = rng.choice(statuses or [200] * 60 + [404, 500, None])
             time = at(hours=hour, seconds=rng.randrange(3600))
@@ -136,7 +137,9 @@ def test_planted_incidents_rank_first(spark):
 def test_route_templates_are_learned_from_the_paths(spark):
     rng = random.Random(6)
     expected = {None: None, "": "/", "/shop/items/search": "/shop/items/search"}
-    expected |= {f"/shop/{word}": f"/shop/{word}" for word in "cart help home news deals terms".split()}
+    expected |= {
+        f"/shop/{word}": f"/shop/{word}" for word in "cart help home news deals terms".split()
+    }
     calls = [request(endpoint=path) for path in expected for _ in range(30)]
     for number in range(60):
         name, code = "".join(rng.choices("abcdefgh", k=9)), f"x{rng.getrandbits(40):x}-7"

@@ -109,7 +109,9 @@ def test_busy_clients_get_the_same_results(spark, awkward_folder, data_root, ope
 
 
 def test_many_copies_of_a_row_come_from_several_tasks(spark):
-    rows = spark.createDataFrame([("hot", 1_000_001), ("one", 1), ("none", -2)], "name string, n long")
+    rows = spark.createDataFrame(
+        [("hot", 1_000_001), ("one", 1), ("none", -2)], "name string, n long"
+    )
     copies = scaling.repeat_rows(rows, "n").select("name", F.spark_partition_id().alias("task"))
     summary = copies.groupBy("name").agg(F.count("*"), F.count_distinct("task") > 1)
     assert sorted(rows_of(summary)) == [("hot", 1_000_001, True), ("one", 1, False)]
