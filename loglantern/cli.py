@@ -80,7 +80,9 @@ def main(argv: Sequence[str] | None = None) -> None:
             print(f"{name:31} {inspect.getdoc(query)}")
         return
     logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
-    result = args.command(SparkSession.getActiveSession() or build_session(), args)
+    spark = SparkSession.getActiveSession() or build_session()
+    spark.sparkContext.setLogLevel(args.spark_log)
+    result = args.command(spark, args)
     if result is not None and args.output:
         tables.write_report(result, args.output)
     elif result is not None:
@@ -91,6 +93,12 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="loglantern", description=__doc__)
     parser.add_argument("--output", help="save the command's result here as Parquet")
     parser.add_argument("--rows", type=int, default=50, help="rows of the result to show")
+    parser.add_argument(
+        "--spark-log",
+        choices=["ERROR", "WARN", "INFO"],
+        default="ERROR",
+        help="level of Spark's own log; WARN also reports each table that does not exist yet",
+    )
     commands = parser.add_subparsers(required=True, metavar="command")
     for command, arguments in _COMMANDS.items():
         name, purpose = command.__name__.replace("_", "-"), inspect.getdoc(command)
@@ -201,6 +209,13 @@ def load_table(spark: SparkSession, args: Arguments) -> DataFrame:
     return log_table.describe_log_table(spark, args.zones)
 
 
+@_takes("zones", "--batch-id")
+def load_landed(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Load the batches that were landed or ingested into the zones into the log table."""
+    log_table.load_landed_batches(spark, args.zones, args.batch_id)
+    return log_table.describe_log_table(spark, args.zones)
+
+
 @_takes("records", "zones", "--format")
 def merge(spark: SparkSession, args: Arguments) -> DataFrame:
     """Merge a delivery of records into the log table without doubling any."""

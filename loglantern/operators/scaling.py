@@ -45,16 +45,21 @@ def with_busy_flag(
 ) -> DataFrame:
     """Adds `busy`: whether the row's key has over `busy_rows` rows, and over a millionth of all.
 
-    So at most a million hashes are broadcast. A key that shares its hash with a busy one only takes
-    the longer way to the same result. `weight` is the number of rows that each row stands for.
+    `weight` is the number of rows that each row stands for.
     """
-    hashed = rows.withColumn("_hash", F.xxhash64(key))
-    size = F.count("*") if weight is None else F.sum(weight)
-    sizes = hashed.groupBy("_hash").agg(size.alias("size"))
-    least = F.greatest(F.lit(busy_rows), sizes.agg(F.sum("size") / _MAX_BUSY_KEYS).scalar())
-    busy = sizes.where(F.col("size") > least).select("_hash", F.lit(True).alias("busy"))
-    flagged = hashed.join(F.broadcast(busy), "_hash", "left").drop("_hash")
-    return flagged.withColumn("busy", F.col("busy").isNotNull())
+    sized = _with_busy_size(rows, key, busy_rows, weight)
+    return sized.withColumn("busy", F.col("_size").isNotNull()).drop("_size")
+
+
+def with_portion(rows: DataFrame, key: str, portion_rows: int) -> DataFrame:
+    """Adds `portion`, which cuts the rows of a key into parts of about `portion_rows`.
+
+    Copies of one row are told apart by the task that reads them.
+    """
+    portions = F.ceil(F.col("_size") / portion_rows)
+    portion = F.pmod(F.xxhash64(F.spark_partition_id(), *rows.columns), portions)
+    sized = _with_busy_size(rows, key, portion_rows)
+    return sized.withColumn("portion", F.coalesce(portion, F.lit(0))).drop("_size")
 
 
 def split_busy(
@@ -176,3 +181,19 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
     """Shares out a table of fewer files than there are cores, ahead of costly per-row work."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
     return rows.repartition(cores, *keys) if 0 < len(rows.inputFiles()) < cores else rows
+
+
+def _with_busy_size(
+    rows: DataFrame, key: str, busy_rows: int, weight: Column | None = None
+) -> DataFrame:
+    """Adds `_size`, the number of rows of a busy key; it is null for the other keys.
+
+    A busy key has over a millionth of all rows, so at most a million hashes are broadcast. A key
+    that shares its hash with a busy one only takes the longer way to the same result.
+    """
+    hashed = rows.withColumn("_hash", F.xxhash64(key))
+    size = F.count("*") if weight is None else F.sum(weight)
+    sizes = hashed.groupBy("_hash").agg(size.alias("_size"))
+    least = F.greatest(F.lit(busy_rows), sizes.agg(F.sum("_size") / _MAX_BUSY_KEYS).scalar())
+    busy = F.broadcast(sizes.where(F.col("_size") > least))
+    return hashed.join(busy, "_hash", "left").drop("_hash")

@@ -1,6 +1,6 @@
 """The typed log table, partitioned by UTC date: loading, merging and retention.
 
-Every job here can be repeated after a stop. One job at a time may write a table.
+Every job here can be repeated after a stop, and should be before another one writes the table.
 """
 
 import datetime
@@ -9,21 +9,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, DecimalType, LongType, StringType, TimestampType
 
-from loglantern.functions.metrics import TOTALS, is_error, request_totals, summed
+from loglantern.functions.metrics import TOTALS, is_error, present, request_totals, summed
 from loglantern.functions.times import hour_start, utc_date
 from loglantern.operators.batches import batch_logs
 from loglantern.operators.records import parse_timestamps
 from loglantern.operators.scaling import attach, repeat_rows
 from loglantern.plans.hourly import load_batches
 from loglantern.schemas import BATCH_KEY, LOG, LOG_COLUMNS, struct_of
-from loglantern.session import materialize
+from loglantern.session import materialize, run_together
 from loglantern.sources import tables
-from loglantern.sources.zones import Zones
+from loglantern.sources.zones import Zones, read_landed
 
 LOG_TABLE = "api_logs"
 BATCH_INDEX = "api_logs_batches"
+EXPIRED_BATCHES = "expired_batches"
 HOURLY_SUMMARIES = "hourly_summaries"
 RETENTION_DAYS = 14
+LANDED = "(landed)"
 
 # `bucket` and `batch_id` are null for rows that did not come from a raw batch.
 _TABLE = struct_of(
@@ -32,6 +34,7 @@ _TABLE = struct_of(
     batch_id=StringType(),
     log_date=DateType(),
 )
+_PLACEMENT = struct_of(bucket=StringType(), batch_id=StringType(), log_date=DateType())
 _SUMMARY = struct_of(
     log_date=DateType(),
     hour_start=TimestampType(),
@@ -66,18 +69,20 @@ def import_logs(logs: DataFrame, zones: Zones) -> None:
 def load_log_table(raw_objects: DataFrame, zones: Zones, batch_id: str | None = None) -> None:
     """Loads one batch id, or all batches, in place of any rows loaded from them before.
 
-    Rows land under the date of their own timestamp; those without one share a null date. An index
-    beside the table notes each batch's dates before its rows are written, so that a later load
-    finds them without searching the table.
+    Rows land under the date of their own timestamp; those without one share a null date.
     """
     batches = load_batches(raw_objects, zones, batch_id)
-    rows = batch_logs(batches).withColumn("log_date", utc_date())
-    placements, index = rows.select(*BATCH_KEY, "log_date"), zones.processed(BATCH_INDEX)
-    # The listing is taken now, so `held` does not see the entries that this load adds.
-    held = tables.read_if_present(rows.sparkSession, index, placements.schema)
-    placements.distinct().write.mode("append").parquet(index)
-    keys = batches.select(*BATCH_KEY)
-    tables.replace_by_key(rows, keys, held, zones.processed(LOG_TABLE), "log_date")
+    _replace_batches(batch_logs(batches), batches.select(*BATCH_KEY), zones)
+
+
+def load_landed_batches(spark: SparkSession, zones: Zones, batch_id: str | None = None) -> None:
+    """Does the same for the JSON Lines batches in the zones' own raw folder.
+
+    Their `bucket` is `LANDED`. A batch to which a stream has added rows is simply loaded again.
+    """
+    landed = read_landed(spark, zones, batch_id).withColumn("bucket", F.lit(LANDED))
+    logs = materialize(landed, "landed")
+    _replace_batches(logs, logs.select(*BATCH_KEY).distinct(), zones)
 
 
 def describe_log_table(spark: SparkSession, zones: Zones) -> DataFrame:
@@ -101,6 +106,7 @@ def merge_records(records: DataFrame, zones: Zones) -> DataFrame:
     A record's identity is all seven values, and it ends up with the larger of its counts in the
     table and in the delivery. Only the shortfall is appended, so a rerun adds no row twice. Stored
     rows are read only from the delivery's dates, and compared only if their hash occurs in it.
+    Expired rows cannot be compared, so a record that is resent for an expired date counts as new.
     """
     spark, path = records.sparkSession, zones.processed(LOG_TABLE)
     before = materialize(_rows_per_date(read_log_table(spark, zones)), "sizes")
@@ -159,7 +165,12 @@ def expire_old_logs(spark: SparkSession, zones: Zones, keep_days: int = RETENTIO
         .groupBy("file", *keys)
         .agg(*request_totals())
     )
-    tables.append_partitions(file_totals, journal, "log_date")
+    expired_batches = table.where(F.col("log_date").isin(expired) & present(*BATCH_KEY))
+    run_together(
+        spark,
+        lambda: tables.append_partitions(file_totals, journal, "log_date"),
+        lambda: _note_placements(expired_batches, zones.state(EXPIRED_BATCHES)),
+    )
     journalled = tables.read_partitions(spark, journal, file_totals.schema, "log_date", expired)
     summaries = journalled.distinct().groupBy(*keys).agg(*summed(*TOTALS))
     tables.overwrite_partitions(summaries, zones.processed(HOURLY_SUMMARIES), ["log_date"])
@@ -179,5 +190,29 @@ def describe_retention(spark: SparkSession, zones: Zones) -> DataFrame:
     return both.groupBy("log_date").agg(*summed(*both.columns[1:])).fillna(0)
 
 
+def _replace_batches(logs: DataFrame, keys: DataFrame, zones: Zones) -> None:
+    """Puts `logs` in place of the table's rows from the batches `keys`.
+
+    An index beside the table notes each batch's dates before its rows are written, so that a later
+    load finds them without searching the table. What has expired of a batch is in the summaries
+    already and is not loaded again.
+    """
+    spark, index = logs.sparkSession, zones.processed(BATCH_INDEX)
+    expired = tables.read_if_present(spark, zones.state(EXPIRED_BATCHES), _PLACEMENT)
+    rows = (
+        logs.withColumn("log_date", utc_date())
+        .join(expired.join(keys, BATCH_KEY, "semi"), _PLACEMENT.fieldNames(), "anti")
+        .select(*_TABLE.fieldNames())
+    )
+    # The listing is taken now, so `held` does not see the entries that this load adds.
+    held = tables.read_if_present(spark, index, _PLACEMENT)
+    _note_placements(rows, index)
+    tables.replace_by_key(rows, keys, held, zones.processed(LOG_TABLE), "log_date")
+
+
+def _note_placements(rows: DataFrame, path: str) -> None:
+    rows.select(*_PLACEMENT.fieldNames()).distinct().write.mode("append").parquet(path)
+
+
 def _rows_per_date(table: DataFrame) -> DataFrame:
     return table.groupBy("log_date").agg(F.count("*").alias("rows"))

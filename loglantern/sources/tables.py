@@ -101,13 +101,19 @@ def append_partitions(rows: DataFrame, path: str, column: str) -> None:
 
 
 def overwrite_partitions(
-    rows: DataFrame, path: str, columns: Sequence[str], file_format: str = "parquet"
+    rows: DataFrame,
+    path: str,
+    columns: Sequence[str],
+    file_format: str = "parquet",
+    split_by: Sequence[str] = (),
 ) -> None:
     """Replaces the partitions for which `rows` has rows and leaves all others.
 
-    Rebalancing gives a small partition one file and spreads a large one over many tasks.
+    Rebalancing gives a small partition one file and spreads one of many bytes over many tasks. The
+    columns `split_by` spread partitions further and are not written.
     """
-    writer = rows.hint("rebalance", *columns).write.option("partitionOverwriteMode", "dynamic")
+    balanced = rows.hint("rebalance", *columns, *split_by).drop(*split_by)
+    writer = balanced.write.option("partitionOverwriteMode", "dynamic")
     writer.save(path, format=file_format, mode="overwrite", partitionBy=list(columns))
 
 

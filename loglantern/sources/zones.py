@@ -6,11 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from loglantern.functions.times import format_iso, hourly_batch_id, parse_iso
+from loglantern.functions.times import format_iso, hour_start, hourly_batch_id, parse_iso
+from loglantern.operators.scaling import with_portion
 from loglantern.schemas import LOG_COLUMNS, RECORD
 from loglantern.sources.tables import overwrite_partitions, read_if_present
 
 UNDATED = "undated"
+# About 100 MB of JSON.
+FILE_ROWS = 500_000
 
 
 @dataclass(frozen=True)
@@ -43,20 +46,27 @@ class Zones:
         return "/".join([self.root.rstrip("/"), *parts])
 
 
-def write_raw_batches(logs: DataFrame, zones: Zones, batch_id: str | None = None) -> None:
+def write_raw_batches(
+    logs: DataFrame, zones: Zones, batch_id: str | None = None, file_rows: int = FILE_ROWS
+) -> None:
     """Lands log rows as JSON Lines under `raw/batch_id=<id>`, replacing just those batches.
 
     All rows go to `batch_id` if it is given. Otherwise each goes to the batch of its UTC hour, or
-    to `undated` if it has no timestamp. A batch is a folder, so many tasks can write a large one.
+    to `undated` if it has no timestamp. A batch is a folder, and one of over `file_rows` is written
+    by several tasks. Rows are counted for that, because repeated rows take hardly any bytes.
     """
-    named = F.coalesce(hourly_batch_id(), F.lit(UNDATED)) if batch_id is None else F.lit(batch_id)
-    write_landed(logs.select(*LOG_COLUMNS, named.alias("batch_id")), zones)
+    if batch_id is None:
+        batch, name = hour_start(), F.coalesce(hourly_batch_id(), F.lit(UNDATED))
+    else:
+        batch = name = F.lit(batch_id)
+    rows = with_portion(logs.select(*LOG_COLUMNS, batch.alias("batch_id")), "batch_id", file_rows)
+    rows = rows.withColumn("batch_id", name)
+    overwrite_partitions(_as_records(rows), zones.raw(), ["batch_id"], "json", ["portion"])
 
 
-def write_landed(rows: DataFrame, zones: Zones, *subfolders: str) -> None:
-    """Writes rows that have a `batch_id` to the raw zone, further split by `subfolders` columns."""
-    records = rows.withColumn("timestamp", format_iso())
-    overwrite_partitions(records, zones.raw(), ["batch_id", *subfolders], "json")
+def write_landed(rows: DataFrame, zones: Zones, subfolder: str) -> None:
+    """Writes rows that have a `batch_id` to the raw zone, split by the column `subfolder`."""
+    overwrite_partitions(_as_records(rows), zones.raw(), ["batch_id", subfolder], "json")
 
 
 def read_landed(
@@ -67,3 +77,7 @@ def read_landed(
     path = zones.raw() if batch_id is None else f"{zones.raw()}/batch_id={batch_id}"
     records = read_if_present(spark, path, labelled, "json", basePath=zones.raw(), mode="FAILFAST")
     return records.withColumn("timestamp", parse_iso(F.col("timestamp")))
+
+
+def _as_records(logs: DataFrame) -> DataFrame:
+    return logs.withColumn("timestamp", format_iso())

@@ -38,6 +38,9 @@ def test_from_a_log_table_through_the_topic_to_alerts(run, spark, logs, tmp_path
     assert [row[-1] for row in alerts] == ["HIGH ERROR RATE: /a has 50.0% error rate"]
     run("ingest-topic", topic, tmp_path / "ingested")
     assert spark.read.json(str(tmp_path / "ingested" / "raw")).count() == 3
+    for options in ([], ["--batch-id", BATCH]):
+        (loaded,) = run("load-landed", tmp_path / "ingested", *options)
+        assert loaded[1:4] == (3, 1, 2)
     run("live-table", "top-error-clients", topic, zones.root)
     assert spark.read.parquet(zones.analytics("live_top_error_clients")).count() == 1
     run("flag-outliers", topic, logs, zones.root)

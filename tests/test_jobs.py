@@ -236,6 +236,16 @@ def test_a_load_that_stopped_before_its_rows_can_be_repeated(spark, zones, monke
         assert log_table.read_log_table(spark, zones).count() == 2
 
 
+def test_loading_again_does_not_bring_back_expired_rows(spark, zones):
+    old = GOOD | {"timestamp": "2025-01-01T00:00:00"}
+    first, late = batch(1, TEN, [GOOD, old]), batch(2, ELEVEN, [old])
+    for raw in ([first], [first, late], [first, late]):
+        log_table.load_log_table(frame(spark, raw, OBJECT), zones)
+        log_table.expire_old_logs(spark, zones)
+    retention = log_table.describe_retention(spark, zones)
+    assert_same_rows(retention.select("rows_kept", "requests_summarised"), [(1, 0), (0, 2)])
+
+
 def test_merging_keeps_the_larger_count_and_can_be_repeated(spark, zones):
     log_table.import_logs(frame(spark, [request()] * 2 + [request(endpoint=None)] * 3), zones)
     as_text = request(timestamp="2025-03-03T01:00:00+01:00")

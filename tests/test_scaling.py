@@ -108,6 +108,15 @@ def test_busy_clients_get_the_same_results(spark, awkward_folder, data_root, ope
         assert_matches_sql(result, sql_definitions()[operator.__name__], folder)
 
 
+def test_copies_in_a_large_batch_are_cut_into_portions(spark):
+    key = F.when(F.col("id") % 100 > 0, "large").otherwise("small")
+    rows = spark.range(64_000, numPartitions=64).select(key.alias("key"))
+    sizes = rows_of(scaling.with_portion(rows, "key", 8000).groupBy("key", "portion").count())
+    assert [size for size in sizes if size[0] == "small"] == [("small", 0, 640)]
+    assert sum(size[2] for size in sizes) == 64_000
+    assert max(size[2] for size in sizes) < 16_000
+
+
 def test_many_copies_of_a_row_come_from_several_tasks(spark):
     rows = spark.createDataFrame(
         [("hot", 1_000_001), ("one", 1), ("none", -2)], "name string, n long"
