@@ -22,7 +22,7 @@ from loglantern.operators.scaling import spread
 # The share of content that is assumed for a kind before any page is seen, worth this many tokens.
 _PRIOR_TOKENS = 50
 _PRIORS = {"word:link": 0.1, "word:li": 0.5, "word:div": 0.5, "tag:a": 0.3, "tag:li": 0.3}
-_PROSE_TAGS = {f"tag:{name}" for name in "b blockquote br code em h1 h2 h3 i p pre strong".split()}
+_PROSE = {"b", "blockquote", "br", "code", "em", "h1", "h2", "h3", "i", "p", "pre", "strong"}
 _CERTAINTY = 0.999
 _LEAST_MARKED_SHARE = 0.25
 
@@ -110,6 +110,9 @@ def _count_kinds(rows: Rows) -> Rows:
         tokens = tokenize(html.decode(errors="replace"))
         region = _marked_region(tokens)
         for token in tokens if region else ():
+            # Menus show what unmarked menus look like, but a comment's prose looks like an article's.
+            if token.hidden and token.kind.removeprefix("word:").removeprefix("tag:") in _PROSE:
+                continue
             count = 1 if token.text is None else token.words
             for kind in (token.kind,) if token.hidden else (token.kind, _placed_kind(token, region)):
                 seen[kind] += count
@@ -126,7 +129,7 @@ def _weight(kind: str, inside: int, count: int) -> float:
     if place:
         prior = _CERTAINTY if place == "inside" else 1 - _CERTAINTY
     else:
-        prior = _PRIORS.get(plain, 0.9 if is_word or plain in _PROSE_TAGS else 0.05)
+        prior = _PRIORS.get(plain, 0.9 if is_word or plain.removeprefix("tag:") in _PROSE else 0.05)
     share = (inside + _PRIOR_TOKENS * prior) / (count + _PRIOR_TOKENS)
     share = min(max(share, 1 - _CERTAINTY), _CERTAINTY)
     return share if is_word else math.log(share)

@@ -45,7 +45,7 @@ class Token(NamedTuple):
     text: str | None
     words: int
     breaks: bool
-    # Inside a menu, advert or the like, whose outermost tag has the kind `furniture`.
+    # Inside a menu, advert or the like, of which only a line break is left in the flow.
     hidden: bool
     # The number of the enclosing `article` or `main` element, or 0.
     region: int
@@ -90,8 +90,7 @@ def tokenize(html: str) -> list[Token]:
             depths[stack.pop().name] -= 1
         top = stack[-1]
         is_furniture = not top.hidden and _is_furniture(name, attributes, top.region > 0)
-        kind = "tag:furniture" if is_furniture else kind
-        tokens.append(Token(kind, None, 0, breaks, top.hidden, top.region))
+        tokens.append(Token("tag:br" if is_furniture else kind, None, 0, breaks, top.hidden, top.region))
         if name not in _VOID and not (name not in _BLOCKS and attributes.endswith("/") and breaks):
             opens_region = name in ("article", "main") and not top.in_article
             element = _Open(
