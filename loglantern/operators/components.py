@@ -6,13 +6,16 @@ from pyspark.sql import functions as F
 from loglantern.operators.scaling import attach
 from loglantern.session import materialize
 
+_ORDERED_PASSES = 2
+
 
 def connected_components(links: DataFrame) -> DataFrame:
     """Gives every `node` of the two-column `links` a `component`, which is one of its members.
 
     This is randomised contraction (Bögeholz, Brand and Todor, 2020). Each node moves to whichever
     of itself and its neighbours has the least hash, and the links move with it. Every pass shrinks
-    the graph by an expected constant factor, so even long chains take logarithmically many. Each
+    the graph by an expected constant factor, so even long chains take logarithmically many. The
+    first two passes take the least node instead, which settles a star around one at once. Each
     pass is saved in shared scratch space, from where a lost executor's work is redone.
     Nodes that are linked only to themselves are left out.
     """
@@ -52,7 +55,8 @@ def _simplified(links: DataFrame) -> DataFrame:
 
 def _moves(links: DataFrame, seed: int) -> DataFrame:
     def candidate(end: str) -> Column:
-        return F.struct(F.xxhash64(F.lit(seed), end).alias("hash"), F.col(end).alias("node"))
+        rank = F.xxhash64(F.lit(seed), end) if seed >= _ORDERED_PASSES else F.lit(0)
+        return F.struct(rank.alias("hash"), F.col(end).alias("node"))
 
     ends = links.select(
         F.explode(F.array("low", "high")).alias("node"),
