@@ -17,6 +17,7 @@ A search skips the nodes that are already connected to the query, so it reports
 and never all pairs of a group.
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -237,14 +238,28 @@ def _search(tiles: DataFrame, texts: DataFrame, similarity: Similarity) -> DataF
 def _link_tile(_: tuple, rows: Rows, similarity: Similarity) -> Rows:
     """Searches, for each row that asks, the earlier rows that answer."""
     names, asks, answers, sets = zip(*[(*row[:3], similarity.shingle_set(row[3])) for row in rows])
-    index = InvertedIndex(sets)
+    index, bitmaps = InvertedIndex(sets), _bitmaps(sets)
     labels, n_answering = np.array(names), sum(answers)
     for query in np.flatnonzero(asks).tolist():
-        sizes = index.sizes[: min(query, n_answering)]
-        needed = similarity.overlap_needed(index.sizes[query], sizes)
-        fits = np.flatnonzero(needed <= np.minimum(sizes, index.sizes[query]))
+        size, sizes = index.sizes[query], index.sizes[: min(query, n_answering)]
+        needed = similarity.overlap_needed(size, sizes)
+        differing = np.bitwise_count(bitmaps[: len(sizes)] ^ bitmaps[query]).sum(1, np.int64)
+        most_shared = np.minimum(np.minimum(sizes, size), (sizes + size - differing) // 2)
+        fits = np.flatnonzero(needed <= most_shared)
         wanted = fits[labels[fits] != labels[query]].tolist()
         for match in index.search(query, needed, wanted) if wanted else ():
-            labels[labels == labels[query]] = labels[match]
-            wanted[:] = fits[labels[fits] != labels[query]].tolist()
+            low, high = sorted(labels[[query, match]])
+            labels[labels == high] = low
+            wanted[:] = fits[labels[fits] != low].tolist()
     yield from {(name, label) for name, label in zip(names, labels.tolist()) if name != label}
+
+
+def _bitmaps(sets: Sequence[np.ndarray]) -> np.ndarray:
+    """Each set folded into bits by exclusive or, about two bits to a shingle.
+
+    Two sets differ in at least as many shingles as their bitmaps do in bits (Sandes et al., 2020).
+    That rules out most near misses in a family of near copies, whose lists are all long.
+    """
+    bits = 64 * (1 + sum(map(len, sets)) // (32 * len(sets)))
+    parities = [np.bincount(elements % bits, minlength=bits) % 2 for elements in sets]
+    return np.packbits(np.array(parities, np.uint8), axis=1).view(np.uint64)
