@@ -23,7 +23,7 @@ from loglantern.llm.tasks import (
     Rows,
     document_key,
     map_rows,
-    same,
+    packed,
     save,
     texts_of,
     utf8,
@@ -85,8 +85,8 @@ def drop_contaminated(
     """The rows of `docs`, with all columns, in which `find_contamination` finds no item."""
     matches = _matches(docs, items, containment, index_bytes)
     tainted = save(matches.select(*DOCUMENT_KEY).distinct(), "contaminated")
-    rows = whole_rows(docs)
-    return rows.join(tainted, same(rows, tainted, DOCUMENT_KEY), "anti").select("row.*")
+    rows = packed(whole_rows(docs), DOCUMENT_KEY, "row")
+    return rows.join(packed(tainted, DOCUMENT_KEY), "key", "anti").select("row.*")
 
 
 def _matches(

@@ -33,7 +33,8 @@ from loglantern.llm.tasks import (
     document_key,
     map_groups,
     map_rows,
-    same,
+    packed,
+    per_document,
     save,
     texts_of,
     whole_rows,
@@ -92,22 +93,22 @@ def keep_one_per_group(
     """
     groups = _grouped(docs, similarity, block_shingles)
     keepers = save(groups.where("is_first").select(*DOCUMENT_KEY), "keepers")
-    rows = whole_rows(docs)
-    kept = rows.join(keepers, same(rows, keepers, DOCUMENT_KEY), "semi")
-    return kept.dropDuplicates(DOCUMENT_KEY).select("row.*")
+    rows = packed(whole_rows(docs), DOCUMENT_KEY, "row")
+    kept = rows.join(per_document(packed(keepers, DOCUMENT_KEY)), "key", "semi")
+    return kept.dropDuplicates(["key"]).select("row.*")
 
 
 def _grouped(docs: DataFrame, similarity: Similarity, block_shingles: int) -> DataFrame:
     texts = texts_of(docs, document_key()[1]).select(*DOCUMENT_KEY, "text")
     # The sample is a tenth of a set more than a prefix, so a prefix can avoid frequent shingles.
     share = min(1, (110 - similarity.percent) / 100)
-    schema = "doc_id bigint, version int, size bigint, digest binary, sample array<bigint>"
+    schema = "doc_id bigint, version int, size bigint, digest binary, sampled int, sample array<bigint>"
     sketches = map_rows(texts, partial(_sketch, similarity=similarity, share=share), schema)
     sketches = save(sketches.withColumn("node", F.monotonically_increasing_id()), "sketches")
 
     nodes = sketches.where("size > 0").groupBy("digest").agg(F.min("node").alias("node"))
     nodes = save(nodes, "nodes")
-    distinct_sets = sketches.join(nodes, "node", "semi")
+    distinct_sets = sketches.join(per_document(nodes), "node", "semi")
     components = _components(distinct_sets, texts, similarity, block_shingles)
 
     placed = sketches.select(*DOCUMENT_KEY, "size", "digest", F.col("node").alias("own")).join(
@@ -130,7 +131,8 @@ def _sketch(rows: Rows, similarity: Similarity, share: float) -> Rows:
     for *key, text in rows:
         elements = similarity.shingle_set(text)
         taken = max(elements.searchsorted(bound, "right"), similarity.prefix_size(len(elements)))
-        yield *key, len(elements), xxh3_128_digest(elements.tobytes()), elements[:taken]
+        sample = elements[:taken]
+        yield *key, len(elements), xxh3_128_digest(elements.tobytes()), len(sample), sample
 
 
 def _components(
@@ -138,13 +140,13 @@ def _components(
 ) -> DataFrame:
     """`node` and `component` of the distinct sets that link to another."""
     members = _blocks(sets, similarity, block_shingles)
-    wanted = save(sets.join(members, "node", "semi").select("node", *DOCUMENT_KEY), "wanted")
-    texts = attach(texts, wanted, DOCUMENT_KEY).select("node", "text").dropDuplicates(["node"])
+    wanted = save(sets.select("node", *DOCUMENT_KEY).join(members, "node", "semi"), "wanted")
+    texts = attach(texts, per_document(wanted), DOCUMENT_KEY).select("node", "text").dropDuplicates(["node"])
     texts = save(texts, "candidates")
 
     crowded = members.where("portions > 1")
     if not crowded.isEmpty():
-        schema = "node bigint, size bigint, digest binary, sample array<bigint>"
+        schema = "node bigint, size bigint, digest binary, sampled int, sample array<bigint>"
         sketch = partial(_sketch, similarity=similarity, share=1)
         whole = save(map_rows(texts.join(crowded, "node", "semi"), sketch, schema), "whole-sets")
         crowded = _blocks(whole, similarity, block_shingles).withColumn("block", -1 - F.col("block"))
@@ -174,13 +176,13 @@ def _blocks(sets: DataFrame, similarity: Similarity, block_shingles: int) -> Dat
     lists = postings.groupBy("shingle").agg(F.count("*").alias("n"), F.min("node").alias("block"))
     lists = save(lists.where("n > 1"), "lists")
     rarest_first = F.sort_array(F.collect_list(F.struct("n", "shingle", "block")))
-    shared = postings.join(lists, "shingle").groupBy("node").agg(rarest_first["block"].alias("blocks"))
+    shared = postings.join(per_document(lists), "shingle").groupBy("node").agg(rarest_first["block"].alias("blocks"))
 
     # Shingles that no other node has come first in the prefix, and lead to no block.
     lone = F.col("sampled") - F.size("blocks")
     places = F.floor(F.col("size") * (100 - similarity.percent) / 100) + 1 - lone
     members = (
-        sets.select("node", "size", F.size("sample").alias("sampled"))
+        sets.select("node", "size", "sampled")
         .join(shared, "node")
         .where(places > 0)
         .select(
@@ -229,7 +231,7 @@ def _all(count: str) -> Column:
 def _search(tiles: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
     """The links that the search in each tile finds between labels."""
     keys = ["block", "portion", "part"]
-    rows = tiles.join(texts, "node").select(*keys, "label", "asks", "answers", "text")
+    rows = per_document(tiles).join(texts, "node").select(*keys, "label", "asks", "answers", "text")
     order = [F.desc("answers"), F.length("text"), "label"]
     search = partial(_link_tile, similarity=similarity)
     return save(map_groups(rows, keys, order, search, "low bigint, high bigint"), "links")

@@ -23,6 +23,8 @@ from loglantern.llm.tasks import (
     document_key,
     map_groups,
     map_rows,
+    packed,
+    per_document,
     save,
     texts_of,
     whole_rows,
@@ -79,7 +81,8 @@ def mix_documents(
     plan = _planned(docs, weights, budget, max_repeats, seed, block_rows)
     taken = save(plan.where("copies > 0").groupBy(*keys).agg(F.sum("copies").alias("copies")), "taken")
     rows = whole_rows(docs).withColumn("source", F.col("row.source").cast("string"))
-    rows = attach(rows, taken, keys).dropDuplicates(keys)
+    rows = packed(rows, keys, "row").join(per_document(packed(taken, keys, "copies")), "key")
+    rows = rows.dropDuplicates(["key"])
     return rows.select("row", F.explode(F.sequence(F.lit(1), "copies"))).select("row.*")
 
 

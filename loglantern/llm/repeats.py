@@ -28,6 +28,7 @@ from loglantern.llm.tasks import (
     Rows,
     document_key,
     map_rows,
+    per_document,
     save,
     texts_of,
     utf8,
@@ -226,7 +227,8 @@ def _merge_runs(rows: Rows) -> Iterator[tuple]:
 
 def _with_spans(rows: DataFrame, spans: DataFrame) -> DataFrame:
     none = F.array().cast(spans.schema["spans"].dataType)
-    return attach(rows, spans, DOCUMENT_KEY, "left").withColumn("spans", F.coalesce("spans", none))
+    marked = attach(rows, per_document(spans), DOCUMENT_KEY, "left")
+    return marked.withColumn("spans", F.coalesce("spans", none))
 
 
 def _without_spans(data: Column, whole_characters: bool) -> Column:

@@ -86,9 +86,17 @@ def whole_rows(docs: DataFrame) -> DataFrame:
     return docs.select(*document_key(), F.struct("*").alias("row"))
 
 
-def same(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> list[Column]:
-    """A join condition under which null keys match each other."""
-    return [left[key].eqNullSafe(right[key]) for key in keys]
+def packed(rows: DataFrame, keys: Sequence[str], *kept: str) -> DataFrame:
+    """The columns `kept` and a struct `key` of `keys`.
+
+    In a join on it null keys match each other, and grouping by it afterwards needs no new shuffle.
+    """
+    return rows.select(F.struct(*keys).alias("key"), *kept)
+
+
+def per_document(rows: DataFrame) -> DataFrame:
+    """Marks the side of a join that grows with the corpus: it is shuffled however small it starts."""
+    return rows.hint("merge")
 
 
 def _decoded(batches: Iterable[pa.RecordBatch]) -> Rows:
