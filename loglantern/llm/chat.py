@@ -56,10 +56,11 @@ def format_conversations(
     order = F.struct(F.col("turn").isNull(), "turn", "role", "text")
     block = F.coalesce(F.expr(f"turn div {_TURNS_PER_BLOCK}"), F.lit(2**63 - 1))
     numbered = with_running_total(rows, ["conv_id"], order, F.lit(1), block)
+    spans = "loss_spans array<struct<begin:int,end:int>>"
     return map_rows(
         numbered.select("conv_id", "running_total", "group_total", "role", "text"),
         render_rows,
-        "conv_id bigint, position bigint, formatted string, loss_spans array<struct<begin:int,end:int>>",
+        f"conv_id bigint, position bigint, formatted string, {spans}",
     )
 
 

@@ -54,7 +54,8 @@ class Containment:
     def bands(self, smallest: int, window: int) -> int:
         """The bands that a class needs. At similarities this low, one hash per band is cheapest."""
         shared = smallest * self.percent / 100
-        return math.ceil(math.log(self.miss_rate) / math.log1p(-shared / (window + smallest - shared)))
+        similarity = shared / (window + smallest - shared)
+        return math.ceil(math.log(self.miss_rate) / math.log1p(-similarity))
 
 
 def find_contamination(
@@ -159,7 +160,8 @@ def _candidates(
         probes = windows[:, :bands].ravel()
         probes = probes[seen[probes & _FILTER_BITS]]
         for value in set(probes[found_in(values, probes)].tolist()):
-            yield from owners[values.searchsorted(value) : values.searchsorted(value, "right")].tolist()
+            first, end = values.searchsorted(value), values.searchsorted(value, "right")
+            yield from owners[first:end].tolist()
 
 
 def _block_minima(elements: np.ndarray, block: int, multipliers: np.ndarray) -> np.ndarray:
@@ -167,7 +169,9 @@ def _block_minima(elements: np.ndarray, block: int, multipliers: np.ndarray) ->
     elements = np.concatenate([elements, np.repeat(elements[-1:], -len(elements) % block)])
     blocks = elements.view(np.int64).reshape(-1, block, 1)
     step = max(1, _SHINGLES_HASHED_AT_ONCE // block)
-    parts = [(blocks[at : at + step] * multipliers).min(axis=1) for at in range(0, len(blocks), step)]
+    parts = [
+        (blocks[at : at + step] * multipliers).min(axis=1) for at in range(0, len(blocks), step)
+    ]
     return np.concatenate(parts)
 
 

@@ -55,7 +55,8 @@ def extract_main_text(pages: DataFrame, weights: Mapping[str, float]) -> DataFra
             yield page_id, url, text, len(text)
 
     rows = pages.select(F.col("page_id").cast("bigint"), F.col("url").cast("string"), utf8("html"))
-    return map_rows(spread(rows), extract, "page_id bigint, url string, text string, n_chars bigint")
+    schema = "page_id bigint, url string, text string, n_chars bigint"
+    return map_rows(spread(rows), extract, schema)
 
 
 def main_text(html: str, weights: dict[str, float]) -> str:
@@ -110,11 +111,12 @@ def _count_kinds(rows: Rows) -> Rows:
         tokens = tokenize(html.decode(errors="replace"))
         region = _marked_region(tokens)
         for token in tokens if region else ():
-            # Menus show what unmarked menus look like, but a comment's prose looks like an article's.
+            # Marked menus show what unmarked ones look like, but a comment reads like an article.
             if token.hidden and token.kind.removeprefix("word:").removeprefix("tag:") in _PROSE:
                 continue
             count = 1 if token.text is None else token.words
-            for kind in (token.kind,) if token.hidden else (token.kind, _placed_kind(token, region)):
+            kinds = [token.kind] if token.hidden else [token.kind, _placed_kind(token, region)]
+            for kind in kinds:
                 seen[kind] += count
                 if token.region == region and not token.hidden:
                     inside[kind] += count

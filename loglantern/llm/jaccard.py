@@ -43,6 +43,8 @@ from loglantern.llm.words import distinct, shingles, spaced_words
 from loglantern.operators.components import connected_components, relabel
 from loglantern.operators.scaling import attach
 
+_SKETCH = "size bigint, digest binary, sampled int, sample array<bigint>"
+
 
 @dataclass(frozen=True)
 class Similarity:
@@ -102,8 +104,8 @@ def _grouped(docs: DataFrame, similarity: Similarity, block_shingles: int) -> Da
     texts = texts_of(docs, document_key()[1]).select(*DOCUMENT_KEY, "text")
     # The sample is a tenth of a set more than a prefix, so a prefix can avoid frequent shingles.
     share = min(1, (110 - similarity.percent) / 100)
-    schema = "doc_id bigint, version int, size bigint, digest binary, sampled int, sample array<bigint>"
-    sketches = map_rows(texts, partial(_sketch, similarity=similarity, share=share), schema)
+    sketch = partial(_sketch, similarity=similarity, share=share)
+    sketches = map_rows(texts, sketch, f"doc_id bigint, version int, {_SKETCH}")
     sketches = save(sketches.withColumn("node", F.monotonically_increasing_id()), "sketches")
 
     nodes = sketches.where("size > 0").groupBy("digest").agg(F.min("node").alias("node"))
@@ -141,15 +143,15 @@ def _components(
     """`node` and `component` of the distinct sets that link to another."""
     members = _blocks(sets, similarity, block_shingles)
     wanted = save(sets.select("node", *DOCUMENT_KEY).join(members, "node", "semi"), "wanted")
-    texts = attach(texts, per_document(wanted), DOCUMENT_KEY).select("node", "text").dropDuplicates(["node"])
-    texts = save(texts, "candidates")
+    texts = attach(texts, per_document(wanted), DOCUMENT_KEY).select("node", "text")
+    texts = save(texts.dropDuplicates(["node"]), "candidates")
 
     crowded = members.where("portions > 1")
     if not crowded.isEmpty():
-        schema = "node bigint, size bigint, digest binary, sampled int, sample array<bigint>"
         sketch = partial(_sketch, similarity=similarity, share=1)
-        whole = save(map_rows(texts.join(crowded, "node", "semi"), sketch, schema), "whole-sets")
-        crowded = _blocks(whole, similarity, block_shingles).withColumn("block", -1 - F.col("block"))
+        whole = map_rows(texts.join(crowded, "node", "semi"), sketch, f"node bigint, {_SKETCH}")
+        crowded = _blocks(save(whole, "whole-sets"), similarity, block_shingles)
+        crowded = crowded.withColumn("block", -1 - F.col("block"))
         members = members.where("portions = 1").unionByName(crowded)
         crowded = crowded.where("portions > 1")
 
@@ -176,7 +178,8 @@ def _blocks(sets: DataFrame, similarity: Similarity, block_shingles: int) -> Dat
     lists = postings.groupBy("shingle").agg(F.count("*").alias("n"), F.min("node").alias("block"))
     lists = save(lists.where("n > 1"), "lists")
     rarest_first = F.sort_array(F.collect_list(F.struct("n", "shingle", "block")))
-    shared = postings.join(per_document(lists), "shingle").groupBy("node").agg(rarest_first["block"].alias("blocks"))
+    shared = postings.join(per_document(lists), "shingle")
+    shared = shared.groupBy("node").agg(rarest_first["block"].alias("blocks"))
 
     # Shingles that no other node has come first in the prefix, and lead to no block.
     lone = F.col("sampled") - F.size("blocks")

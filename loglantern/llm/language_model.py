@@ -52,7 +52,9 @@ class Settings:
     max_common_words: int = 1_000_000
 
 
-def score_documents(docs: DataFrame, held_out: Column, settings: Settings = Settings()) -> DataFrame:
+def score_documents(
+    docs: DataFrame, held_out: Column, settings: Settings = Settings()
+) -> DataFrame:
     """Learns from the rows that are not `held_out` and scores the whole `text` of every row.
 
     Tokens are the runs between ASCII white space, with A to Z in lower case, and one end. Returns
@@ -73,7 +75,9 @@ def score_documents(docs: DataFrame, held_out: Column, settings: Settings = Sett
     is_common = (F.col("n") >= least) & (F.length("word") <= _LONGEST_COMMON_WORD)
     vocabulary, prior = _classify(counts.where(is_common), mass, settings.classes)
     encode = partial(_encode, vocabulary=docs.sparkSession.sparkContext.broadcast(vocabulary))
-    schema = "doc_id bigint, held_out boolean, classes binary, log_counts double, rare array<binary>"
+    schema = (
+        "doc_id bigint, held_out boolean, classes binary, log_counts double, rare array<binary>"
+    )
     encoded = map_rows(texts, encode, schema).withColumn("row", F.monotonically_increasing_id())
     encoded = save(encoded, "encoded")
 
@@ -166,7 +170,8 @@ def _train(encoded: DataFrame, model: LogBilinear, tokens: int, settings: Settin
             end = max(1, first * _ROUND_GROWTH)
             fit = partial(fit_shard, start=parameters, epoch=epoch)
             chosen = dealt.where(F.col("shard").between(first, end - 1))
-            fitted = map_groups(chosen, ["shard"], ["classes"], fit, "n bigint, fitted array<float>")
+            schema = "n bigint, fitted array<float>"
+            fitted = map_groups(chosen, ["shard"], ["classes"], fit, schema)
             cells = fitted.select("n", F.posexplode("fitted").alias("place", "value"))
             mean = F.sum(F.col("value").cast("double") * F.col("n")) / F.sum("n")
             table = cells.groupBy("place").agg(mean.alias("value")).toArrow().sort_by("place")

@@ -54,7 +54,8 @@ class LogBilinear:
         for step in range(1, steps + 1):
             # Evenly spaced draws, shared by the batch, vary far less than independent ones.
             drawn = cumulative.searchsorted((np.arange(noise) + random.random()) / noise)
-            gradient = self.gradient(parameters, stream, places[(step - 1) * batch : step * batch], drawn)
+            chosen = places[(step - 1) * batch : step * batch]
+            gradient = self.gradient(parameters, stream, chosen, drawn)
             mean += 0.1 * (gradient - mean)
             square += 0.01 * (gradient * gradient - square)
             pace = rate * (1 - (step - 1) / steps) * math.sqrt(1 - 0.99**step) / (1 - 0.9**step)
@@ -97,7 +98,8 @@ class LogBilinear:
             scores += offsets[:, None]
             scores -= scores.max(axis=0)
             own = scores[stream[batch], np.arange(len(batch))]
-            result[first : first + len(batch)] = own - np.log(np.exp(scores, out=scores).sum(axis=0))
+            total = np.exp(scores, out=scores).sum(axis=0)
+            result[first : first + len(batch)] = own - np.log(total)
         return result
 
     def _histories(self, stream: np.ndarray, places: np.ndarray) -> np.ndarray:

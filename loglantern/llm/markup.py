@@ -7,16 +7,17 @@ from typing import NamedTuple
 
 # Elements of the HTML standard, by how they affect the text.
 _RAW_TEXT = {"script", "style", "title", "textarea", "noscript", "iframe", "xmp"}
-_VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
+_VOID = {*"area base br col embed hr img input link meta source track wbr".split()}
 _INLINE = {
     *"a abbr b bdi bdo big cite code data del dfn em font i img ins kbd mark q s samp".split(),
     *"small span strike strong sub sup time tt u var wbr".split(),
 }
 _BLOCKS = {
-    *"address article aside blockquote body br dd details div dl dt figcaption figure footer".split(),
-    *"form h1 h2 h3 h4 h5 h6 header hr li main nav ol p pre section table td th tr ul".split(),
+    *"address article aside blockquote body br dd details div dl dt figcaption figure".split(),
+    *"footer form h1 h2 h3 h4 h5 h6 header hr li main nav ol p pre section table td".split(),
+    *"th tr ul".split(),
 }
-_FURNITURE_TAGS = {"aside", "button", "dialog", "footer", "form", "menu", "nav", "select", "svg", "template"}
+_FURNITURE_TAGS = {*"aside button dialog footer form menu nav select svg template".split()}
 
 # Words in a class, id or role by which sites commonly mark what surrounds an article.
 _FURNITURE_HINTS = {
@@ -35,7 +36,9 @@ _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
 _HINT_WORD = re.compile(r"[a-z]+")
 _RAW_END = {name: re.compile(rf"</{name}\b[^>]*>?|\Z", re.IGNORECASE) for name in _RAW_TEXT}
 # The open elements that a start tag closes, because their end tag may be left out.
-_OMITTED_ENDS = {"p": {"p"}, "li": {"li", "p"}, "td": {"td", "p"}, "dd": {"dd", "dt"}, "dt": {"dd", "dt"}}
+_OMITTED_ENDS = {
+    "p": {"p"}, "li": {"li", "p"}, "td": {"td", "p"}, "dd": {"dd", "dt"}, "dt": {"dd", "dt"}
+}
 
 
 class Token(NamedTuple):
@@ -90,8 +93,11 @@ def tokenize(html: str) -> list[Token]:
             depths[stack.pop().name] -= 1
         top = stack[-1]
         is_furniture = not top.hidden and _is_furniture(name, attributes, top.region > 0)
-        tokens.append(Token("tag:br" if is_furniture else kind, None, 0, breaks, top.hidden, top.region))
-        if name not in _VOID and not (name not in _BLOCKS and attributes.endswith("/") and breaks):
+        kind = "tag:br" if is_furniture else kind
+        tokens.append(Token(kind, None, 0, breaks, top.hidden, top.region))
+        # Outside the standard's own elements, as in `<svg/>`, a final slash closes the element.
+        closes_itself = attributes.endswith("/") and breaks and name not in _BLOCKS
+        if name not in _VOID and not closes_itself:
             opens_region = name in ("article", "main") and not top.in_article
             element = _Open(
                 name,
@@ -126,11 +132,16 @@ def _is_furniture(name: str, attributes: str, in_region: bool) -> bool:
     for key, value in _ATTRIBUTE.findall(attributes.lower()):
         if key == "hidden" or (key == "style" and "display:none" in value.replace(" ", "")):
             return True
-        if key in ("class", "id", "role"):
-            for label in value.split():
-                words = _HINT_WORD.findall(label)
-                # A label such as `has-sidebar` describes a wrapper, not the sidebar.
-                if words and not {"has", "with", "no"}.intersection(words):
-                    if _FURNITURE_HINTS.intersection(words) or (words[-1] == "header" and not in_region):
-                        return True
+        if key in ("class", "id", "role") and any(
+            _hints_at_furniture(label, in_region) for label in value.split()
+        ):
+            return True
     return False
+
+
+def _hints_at_furniture(label: str, in_region: bool) -> bool:
+    words = _HINT_WORD.findall(label)
+    # A label such as `has-sidebar` describes a wrapper, not the sidebar.
+    if not words or {"has", "with", "no"}.intersection(words):
+        return False
+    return not _FURNITURE_HINTS.isdisjoint(words) or (words[-1] == "header" and not in_region)

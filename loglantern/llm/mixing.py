@@ -32,7 +32,8 @@ from loglantern.llm.tasks import (
 from loglantern.operators.scaling import attach, with_running_total
 
 _SETTLED = 1e-9
-_UNIT = "source string, doc_id bigint, version int, size bigint, copies double"
+_SIZED = "source string, doc_id bigint, version int, size bigint"
+_UNIT = f"{_SIZED}, copies double"
 
 
 def cyclic_weights(docs: DataFrame, cycle: Sequence[float]) -> DataFrame:
@@ -42,7 +43,8 @@ def cyclic_weights(docs: DataFrame, cycle: Sequence[float]) -> DataFrame:
     block = F.struct(F.col("source").isNull(), F.substring("source", 1, 2))
     ranked = with_running_total(sources, [], order, F.lit(1), block)
     place = ((F.col("running_total") - 1) % len(cycle)).cast("int")
-    return ranked.select("source", F.lit([float(weight) for weight in cycle])[place].alias("weight"))
+    weights = F.lit([float(weight) for weight in cycle])
+    return ranked.select("source", weights[place].alias("weight"))
 
 
 def plan_mixture(
@@ -79,7 +81,8 @@ def mix_documents(
     """The rows of `docs`, with all columns, each as often as `plan_mixture` takes it."""
     keys = [*DOCUMENT_KEY, "source"]
     plan = _planned(docs, weights, budget, max_repeats, seed, block_rows)
-    taken = save(plan.where("copies > 0").groupBy(*keys).agg(F.sum("copies").alias("copies")), "taken")
+    taken = plan.where("copies > 0").groupBy(*keys).agg(F.sum("copies").alias("copies"))
+    taken = save(taken, "taken")
     rows = whole_rows(docs).withColumn("source", F.col("row.source").cast("string"))
     rows = packed(rows, keys, "row").join(per_document(packed(taken, keys, "copies")), "key")
     rows = rows.dropDuplicates(["key"])
@@ -87,7 +90,12 @@ def mix_documents(
 
 
 def _planned(
-    docs: DataFrame, weights: DataFrame, budget: float, max_repeats: float, seed: int, block_rows: int
+    docs: DataFrame,
+    weights: DataFrame,
+    budget: float,
+    max_repeats: float,
+    seed: int,
+    block_rows: int,
 ) -> DataFrame:
     if budget < 0 or max_repeats <= 0 or block_rows < 4:
         raise ValueError("budget, max_repeats or block_rows is out of range")
@@ -97,7 +105,7 @@ def _planned(
             yield source, doc_id, version, len(text.split())
 
     texts = texts_of(docs, document_key()[1], F.col("source").cast("string"))
-    sizes = save(map_rows(texts, measure, _UNIT.rpartition(",")[0]), "sizes")
+    sizes = save(map_rows(texts, measure, _SIZED), "sizes")
     sources = save(_targets(sizes, weights, budget, max_repeats), "targets")
     rate = F.coalesce(F.try_divide("target", "source_size"), F.lit(0.0))
     units = attach(sizes, sources.select("source", rate.alias("copies")), ["source"])
@@ -112,7 +120,7 @@ def _planned(
 
 
 def _targets(sizes: DataFrame, weights: DataFrame, budget: float, max_repeats: float) -> DataFrame:
-    """Raises the words per unit of weight until the sources, some at their limit, fill the budget."""
+    """Raises the words per unit of weight until the sources fill the budget or are all full."""
     given = weights.where("weight > 0").groupBy("source").agg(F.sum("weight").alias("weight"))
     sources = sizes.groupBy("source").agg(F.sum("size").alias("source_size"))
     sources = save(attach(sources, given, ["source"], "left").fillna({"weight": 0}), "sources")
@@ -129,7 +137,8 @@ def _targets(sizes: DataFrame, weights: DataFrame, budget: float, max_repeats: f
         if count <= n_full or not open_weight:
             break
         level, n_full = (budget * total - full_size) / float(open_weight), count
-    return sources.select("source", "source_size", F.least(F.col("weight") * level, limit).alias("target"))
+    target = F.least(F.col("weight") * level, limit)
+    return sources.select("source", "source_size", target.alias("target"))
 
 
 def _draw(units: DataFrame, seed: int, block_rows: int) -> DataFrame:
@@ -152,7 +161,7 @@ def _draw(units: DataFrame, seed: int, block_rows: int) -> DataFrame:
 
 
 def _fly_block(key: tuple, rows: Rows, seed: int) -> Rows:
-    """Rounds the copies of all but two rows, and those too if the block is its source's only one."""
+    """Rounds the copies of all rows but two, and lands those if the source has no other block."""
     source, blocks, _ = key
     chance = random.Random(repr((seed, key)))
     undecided: list[list] = []

@@ -12,7 +12,6 @@ so they need not be sorted together with all others, only with those that could
    windows, by 128-bit digest, so that a window with one occurrence per shard is still found.
 """
 
-from collections.abc import Iterator
 from functools import partial
 from itertools import groupby
 
@@ -77,8 +76,9 @@ def remove_repeats(docs: DataFrame, length: int = 400, shard_bytes: int = 2**20)
     touched = F.size("spans") > 0
     marked = marked.withColumn("data", F.when(touched, F.col("row.text").cast("binary")))
     text = F.when(touched, _without_spans(F.col("data"), whole_characters=True))
-    cut = marked.select("row", text.alias("cut")).where(F.col("cut").isNull() | (F.col("cut") != ""))
-    return cut.select(F.col("row").withField("text", F.coalesce("cut", "row.text")).alias("row")).select("row.*")
+    cut = marked.select("row", text.alias("cut")).where(~F.col("cut").eqNullSafe(""))
+    row = F.col("row").withField("text", F.coalesce("cut", "row.text"))
+    return cut.select(row.alias("row")).select("row.*")
 
 
 def _repeated_spans(docs: DataFrame, length: int, shard_bytes: int) -> DataFrame:
@@ -211,10 +211,11 @@ def _compare_neighbours(segments: list[Segment], length: int) -> Rows:
         number = owners(begin)
         doc_id, version, start = segments[number][2][0]
         start += begin - origins[number]
-        yield doc_id, version, start, start + length, xxh3_128_digest(joined[begin : begin + length])
+        digest = xxh3_128_digest(joined[begin : begin + length])
+        yield doc_id, version, start, start + length, digest
 
 
-def _merge_runs(rows: Rows) -> Iterator[tuple]:
+def _merge_runs(rows: Rows) -> Rows:
     for doc_id, version, runs in rows:
         spans: list[tuple[int, int]] = []
         for begin, end in sorted(runs):

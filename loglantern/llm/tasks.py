@@ -24,7 +24,9 @@ _BATCH_ROWS = 8192
 _BATCH_ITEMS = 2**20
 
 
-def map_rows(rows: DataFrame, function: Callable[[Rows], Iterable[tuple]], schema: str) -> DataFrame:
+def map_rows(
+    rows: DataFrame, function: Callable[[Rows], Iterable[tuple]], schema: str
+) -> DataFrame:
     """Streams each partition through `function` as tuples, which travel in Arrow batches."""
     result = StructType.fromDDL(schema)
     layout = to_arrow_schema(result)
@@ -95,7 +97,7 @@ def packed(rows: DataFrame, keys: Sequence[str], *kept: str) -> DataFrame:
 
 
 def per_document(rows: DataFrame) -> DataFrame:
-    """Marks the side of a join that grows with the corpus: it is shuffled however small it starts."""
+    """Marks a join side that grows with the corpus, so that it is shuffled at every size."""
     return rows.hint("merge")
 
 

@@ -73,7 +73,9 @@ Statement = Callable[[dict, Output], None]
 TurnRenderer = Callable[[dict, int, int], tuple[str, list[tuple[int, int]]]]
 
 
-def compile_chat_template(source: str, constants: Mapping[str, object] | None = None) -> TurnRenderer:
+def compile_chat_template(
+    source: str, constants: Mapping[str, object] | None = None
+) -> TurnRenderer:
     """A function from a message, its index and the number of messages to its text and loss spans.
 
     The template has one top-level `for … in messages`, in which `loop` offers `index`, `index0`,
@@ -154,7 +156,9 @@ def _fold_branches(node: Node, known: dict[str, object], unknown: set[str]) -> N
     scopes = [dict(known) for _ in branches]
     folded = [fold(branch, scope, unknown) for branch, scope in zip(branches, scopes)]
     # A variable that a branch may change is known only at run time from here on.
-    changed = [name for name in known if any(scope.get(name, scope) != known[name] for scope in scopes)]
+    changed = [
+        name for name in known if any(scope.get(name, scope) != known[name] for scope in scopes)
+    ]
     stores = [Node("set", name, (Node("constant", known.pop(name)),)) for name in changed]
     result = Node(node.kind, node.value, (condition, *folded))
     return Node("block", None, (*stores, result)) if stores else result
@@ -181,7 +185,13 @@ def _flattened(block: Node) -> Node:
 
 
 def _loop(index: int, count: int) -> dict[str, object]:
-    return {"index": index + 1, "index0": index, "first": index == 0, "last": index == count - 1, "length": count}
+    return {
+        "index": index + 1,
+        "index0": index,
+        "first": index == 0,
+        "last": index == count - 1,
+        "length": count,
+    }
 
 
 def _expression(node: Node) -> Expression:
@@ -241,5 +251,12 @@ def _statement(node: Node) -> Statement:
         bodies[0](scope, output)
         output.spans[n_spans:] = [(begin, output.length)] if output.length > begin else []
 
-    runs = {"block": block, "output": write, "set": assign, "if": branch, "for": repeat, "generation": generate}
+    runs = {
+        "block": block,
+        "output": write,
+        "set": assign,
+        "if": branch,
+        "for": repeat,
+        "generation": generate,
+    }
     return runs[kind]

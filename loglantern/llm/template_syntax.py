@@ -14,13 +14,10 @@ reach any Python object.
 import re
 from typing import NamedTuple
 
-_TAG = re.compile(
-    r"""\{\#(-?).*?(-?)\#\}|\{([{%])(-?)((?:"(?:\\.|[^"\\])*"|'(?:\\.|[^'\\])*'|[^"'])*?)(-?)([}%])\}""",
-    re.DOTALL,
-)
-_LEXEME = re.compile(
-    r"""\s*(\d+|[A-Za-z]\w*|"(?:\\.|[^"\\])*"|'(?:\\.|[^'\\])*'|[=!<>]=|[-+%~<>=|.,()\[\]])""", re.DOTALL
-)
+_STRING = r""""(?:\\.|[^"\\])*"|'(?:\\.|[^'\\])*'"""
+_COMMENT = r"\{\#(-?).*?(-?)\#\}"
+_TAG = re.compile(rf"""{_COMMENT}|\{{([{{%])(-?)((?:{_STRING}|[^"'])*?)(-?)([}}%])\}}""", re.DOTALL)
+_LEXEME = re.compile(rf"\s*(\d+|[A-Za-z]\w*|{_STRING}|[=!<>]=|[-+%~<>=|.,()\[\]])", re.DOTALL)
 _ESCAPES = {"n": "\n", "r": "\r", "t": "\t"}
 _KEYWORDS = {"true": True, "false": False, "none": None}
 # Binary operators, from the loosest binding to the tightest. `not` binds between 1 and 2.
@@ -162,7 +159,8 @@ class _Reader:
         while opener := self.accept(".", "[", "|"):
             if opener == "|":
                 name = self.name()
-                value = Node("operation", f"|{name}", (value, *(self._items(")") if self.accept("(") else ())))
+                arguments = self._items(")") if self.accept("(") else ()
+                value = Node("operation", f"|{name}", (value, *arguments))
             elif opener == ".":
                 value = Node("operation", "[]", (value, Node("constant", self.name())))
             else:

@@ -77,7 +77,9 @@ def _is_finite(value: Column) -> Column:
     return F.coalesce(F.abs(value.cast("double")) < math.inf, F.lit(False))
 
 
-def _dealt(rows: DataFrame, number: str, own: str, parts: int, other: str, copies: int) -> DataFrame:
+def _dealt(
+    rows: DataFrame, number: str, own: str, parts: int, other: str, copies: int
+) -> DataFrame:
     """Puts each usable row into one of `parts` and repeats it for each part of the other side."""
     usable = rows.where(F.col("vec_id").isNotNull() & F.forall("embedding", _is_finite))
     return usable.select(
@@ -88,7 +90,9 @@ def _dealt(rows: DataFrame, number: str, own: str, parts: int, other: str, copie
     )
 
 
-def _search_shard(number: int, block: pa.Table, shard: pa.Table, k: int, exclude_self: bool) -> pa.Table:
+def _search_shard(
+    number: int, block: pa.Table, shard: pa.Table, k: int, exclude_self: bool
+) -> pa.Table:
     """Each query's best candidates in one shard, as ascending costs: negated scores."""
     shard = shard.sort_by("vec_id")
     query_ids, ids = block["vec_id"].to_numpy(), shard["vec_id"].to_numpy()
@@ -115,7 +119,9 @@ def _search_shard(number: int, block: pa.Table, shard: pa.Table, k: int, exclude
         lengths += keep.sum(axis=1).tolist()
         costs.append(best_costs[keep])
         found.append(best_ids[keep])
-    hits = pa.StructArray.from_arrays([np.concatenate(costs), np.concatenate(found)], ["cost", "vec_id"])
+    hits = pa.StructArray.from_arrays(
+        [np.concatenate(costs), np.concatenate(found)], ["cost", "vec_id"]
+    )
     best = pa.ListArray.from_arrays(pa.array(np.cumsum([0, *lengths]), pa.int32()), hits)
     return pa.table({"query_id": query_ids, "shard": np.full(len(query_ids), number), "best": best})
 
@@ -130,7 +136,9 @@ def _matrix(rows: pa.Table) -> np.ndarray:
 
 def _multiplier(left: np.ndarray, right: np.ndarray, width: int) -> partial:
     """The fastest product that is exact for these values: doubles hold integers below 2**53."""
-    largest = [max(float(side.max(initial=0)), -float(side.min(initial=0))) for side in (left, right)]
+    largest = [
+        max(float(side.max(initial=0)), -float(side.min(initial=0))) for side in (left, right)
+    ]
     fits = left.dtype.kind == "f" or width * largest[0] * largest[1] < 2**53
     return partial(_product, through=np.float64 if fits else object)
 

@@ -53,7 +53,11 @@ def write_archives(
         .groupBy("digest")
         .agg(F.min(header).alias("first"), F.count("*").alias("n"))
         .where("n > 1")
-        .select("digest", F.col("first.page_id").alias("first_id"), F.col("first.url").alias("first_url"))
+        .select(
+            "digest",
+            F.col("first.page_id").alias("first_id"),
+            F.col("first.url").alias("first_url"),
+        )
     )
     resolved = captures.join(save(originals, "originals"), "digest", "left")
     is_revisit = F.col("first_id").isNotNull() & ~F.col("first_id").eqNullSafe(F.col("page_id"))
@@ -63,7 +67,8 @@ def write_archives(
         F.when(~is_revisit, F.col("payload")),
     )
     date = (captured_at or dt.datetime.now()).astimezone(dt.timezone.utc)
-    members = map_rows(records, partial(_encode, date=f"{date:%Y-%m-%dT%H:%M:%SZ}"), "member binary")
+    encode = partial(_encode, date=f"{date:%Y-%m-%dT%H:%M:%SZ}")
+    members = map_rows(records, encode, "member binary")
     # The text writer copies bytes as they are and ends each row with the zero that `_encode` cut.
     writer = members.select(F.col("member").cast("string")).write
     writer.option("maxRecordsPerFile", records_per_file).text(path, "none", lineSep="\0")
@@ -88,7 +93,7 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
     """Completes each revisit from the response with its digest, and adds its page as `refers_to`.
 
     Takes the rows of `read_headers`, or those of `read_archives` to restore payloads too. Of
-    several such responses the least page is named. A revisit without any keeps null in all of these.
+    several such responses the least page is named. A revisit without any is left incomplete.
     """
     restored = [column for column in ("payload_bytes", "payload") if column in records.columns]
     is_revisit = F.col("record_type") == "revisit"

@@ -8,6 +8,8 @@ from urllib.parse import quote
 # The standard's name for a revisit that stands for an earlier record with the same payload.
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
+_HTTP_RESPONSE = "application/http;msgtype=response"
+_HTTP_HEADER = "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {}"
 _BLANK_LINE = b"\r\n\r\n"
 _GZIP = 31
 _INFLATED_AT_ONCE = 2**14
@@ -25,10 +27,10 @@ def target_uri(url: str | None) -> str:
 
 def encode_record(fields: dict[str, object], payload: bytes, payload_bytes: int) -> bytes:
     """A compressed record of an HTTP response. A revisit has the length but not the payload."""
-    http = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {payload_bytes}"
-    block = http.encode() + _BLANK_LINE + payload
-    fields = fields | {"Content-Type": "application/http;msgtype=response", "Content-Length": len(block)}
-    lines = ["WARC/1.1", *(f"{name}: {value}" for name, value in fields.items() if value is not None)]
+    block = _HTTP_HEADER.format(payload_bytes).encode() + _BLANK_LINE + payload
+    fields = fields | {"Content-Type": _HTTP_RESPONSE, "Content-Length": len(block)}
+    lines = ["WARC/1.1"]
+    lines += [f"{name}: {value}" for name, value in fields.items() if value is not None]
     return gzip_member("\r\n".join(lines).encode() + _BLANK_LINE + block + _BLANK_LINE)
 
 

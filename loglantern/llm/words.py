@@ -37,7 +37,7 @@ def chain(first: np.ndarray, second: np.ndarray) -> np.ndarray:
 
 
 def shingles(words: Sequence[bytes], width: int) -> np.ndarray:
-    """A hash of every `width` consecutive words, in order; fewer words make one shingle, or none."""
+    """A hash of every `width` consecutive words, in order. Fewer words, if any, make one."""
     hashes = word_hashes(words)
     width = min(width, len(hashes))
     count = len(hashes) - width + 1

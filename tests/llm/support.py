@@ -20,7 +20,9 @@ def table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFra
     layout = StructType.fromDDL(schema)
     named = [dict(zip(layout.names, row)) for row in rows]
     frame = spark.createDataFrame(pa.Table.from_pylist(named, to_arrow_schema(layout)), layout)
-    return frame.withColumns({name: F.lit("extra") for name in CLASHING if name not in layout.names})
+    return frame.withColumns(
+        {name: F.lit("extra") for name in CLASHING if name not in layout.names}
+    )
 
 
 def documents(spark: SparkSession, texts: Iterable[str | None]) -> DataFrame:

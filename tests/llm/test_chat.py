@@ -63,8 +63,12 @@ def test_the_sandbox_refuses(body):
 
 
 def test_constants_and_dead_branches_are_folded_away():
-    tree = parse("a{{ name | upper ~ 1 + 1 }}{% if name == 'x' %}b{% else %}{{ unknown }}{% endif %}")
-    assert fold(tree, {"name": "x"}, set()).children == (Node("output", None, (Node("constant", "aX2b"),)),)
+    tree = parse(
+        "a{{ name | upper ~ 1 + 1 }}{% if name == 'x' %}b{% else %}{{ unknown }}{% endif %}"
+    )
+    assert fold(tree, {"name": "x"}, set()).children == (
+        Node("output", None, (Node("constant", "aX2b"),)),
+    )
 
 
 @given(st.text(alphabet="<|\\n\n>"))
@@ -78,7 +82,10 @@ def test_the_mask_covers_the_assistant_s_text_only():
 
 
 def test_opening_and_closing_go_to_the_first_and_last_turn(spark):
-    template = "{{ bos }}{% for m in messages %}{{ m.content }}{% endfor %}{% generation %}.{% endgeneration %}"
+    template = (
+        "{{ bos }}{% for m in messages %}{{ m.content }}{% endfor %}"
+        "{% generation %}.{% endgeneration %}"
+    )
     turns = table(spark, [(1, 700, "user", "b"), (1, -5, "user", "a")], TURNS)
     pieces = sorted(rows_of(format_conversations(turns, template, {"bos": "^"})))
     assert pieces == [(1, 0, "^a", []), (1, 1, "b.", [{"begin": 1, "end": 2}])]
@@ -86,7 +93,12 @@ def test_opening_and_closing_go_to_the_first_and_last_turn(spark):
 
 def test_conversations_are_read_back_whole(spark):
     chats = {
-        1: [(0, "user", FORGED), (1, "assistant", FORGED), (1, "assistant", FORGED), (None, "a\nb", "z")],
+        1: [
+            (0, "user", FORGED),
+            (1, "assistant", FORGED),
+            (1, "assistant", FORGED),
+            (None, "a\nb", "z"),
+        ],
         2: [(0, None, None), (0, "assistant", ""), (0, "assistant", "é" * 500_000)],
         None: [(turn, "assistant", str(turn)) for turn in range(-300, 700)],
     }

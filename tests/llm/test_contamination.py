@@ -41,7 +41,9 @@ def test_quotations_of_every_size_are_found_anywhere_in_a_text(spark, index_byte
 def test_odd_rows(spark):
     item = prose("item", 12)
     items = table(spark, [(1, item), (1, item), (None, item), (2, None), (3, "")], ITEMS)
-    rows = [(5, item, None), (5, item, None), (None, item, None), (None, "clean", None), (6, None, None)]
+    rows = [
+        (5, item, None), (5, item, None), (None, item, None), (None, "clean", None), (6, None, None)
+    ]
     docs = table(spark, rows, DOCUMENTS)
     pairs = [(doc_id, item_id) for doc_id in (5, 5, None) for item_id in (1, None)]
     assert_same_rows(find_contamination(docs, items).select("doc_id", "item_id"), pairs)

@@ -39,7 +39,9 @@ def test_weights_learnt_on_marked_pages_carry_over_to_unmarked_ones(spark):
     weights = learn_weights(marked)
     assert all((weight > 0) == kind.startswith("word:") for kind, weight in weights.items())
     assert weights["word:p@inside"] > weights["word:link"] and weights["tag:h1"] > weights["tag:li"]
-    unseen = [page(70 + n, wrapper) for n, wrapper in enumerate(["article", "main", "div", "section"])]
+    unseen = [
+        page(70 + n, wrapper) for n, wrapper in enumerate(["article", "main", "div", "section"])
+    ]
     pages = table(spark, [(n, "u", html) for n, (html, _) in enumerate(unseen)], PAGES)
     expected = [(n, "u", text, len(text)) for n, (_, text) in enumerate(unseen)]
     assert_same_rows(extract_main_text(pages, weights), expected)

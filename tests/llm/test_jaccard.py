@@ -35,7 +35,9 @@ def edited(text: str, edits: int, chance: random.Random) -> str:
     return " ".join(words)
 
 
-@given(st.lists(st.sets(st.integers(0, 60), min_size=1), min_size=2, max_size=25), st.integers(1, 9))
+@given(
+    st.lists(st.sets(st.integers(0, 60), min_size=1), min_size=2, max_size=25), st.integers(1, 9)
+)
 def test_the_search_finds_exactly_the_sets_with_enough_overlap(sets, least):
     index = InvertedIndex([np.array(sorted(elements)) for elements in sets])
     needed, wanted = least + np.arange(len(sets)) % 3, list(range(0, len(sets) - 1, 2))
@@ -44,7 +46,8 @@ def test_the_search_finds_exactly_the_sets_with_enough_overlap(sets, least):
 
 
 @pytest.mark.parametrize(
-    "similarity, block_shingles", [(Similarity(4, 85), 500_000), (Similarity(4, 85), 600), (Similarity(2, 50), 300)]
+    "similarity, block_shingles",
+    [(Similarity(4, 85), 500_000), (Similarity(4, 85), 600), (Similarity(2, 50), 300)],
 )
 def test_groups_are_exact_however_blocks_are_cut(spark, similarity, block_shingles):
     chance = random.Random(5)
@@ -73,10 +76,14 @@ def test_odd_rows_are_answered_and_one_of_each_group_stays(spark):
     rows = [(7, text, None), (7, text, None), (None, text, None), (9, f"{text} more", None)]
     rows += [(None, "alone", None), (3, None, None), (4, "", None)]
     docs = table(spark, rows, DOCUMENTS)
-    expected = [(7, 46, 7), (7, 46, 7), (None, 46, 7), (9, 47, 7), (None, 1, None), (3, 0, 3), (4, 0, 4)]
+    expected = [
+        (7, 46, 7), (7, 46, 7), (None, 46, 7), (9, 47, 7), (None, 1, None), (3, 0, 3), (4, 0, 4)
+    ]
     assert_same_rows(similar_groups(docs), expected)
     kept = keep_one_per_group(docs)
-    assert_same_rows(kept.select("doc_id", "text"), [(7, text), (None, "alone"), (3, None), (4, "")])
+    assert_same_rows(
+        kept.select("doc_id", "text"), [(7, text), (None, "alone"), (3, None), (4, "")]
+    )
     assert carries_extras(kept, docs)
 
 

@@ -43,7 +43,13 @@ def test_the_gradient_is_that_of_the_noise_contrastive_loss():
 @pytest.mark.parametrize("max_common_words", [1_000_000, 40])
 def test_counts_and_base_are_exact_for_broadcast_and_joined_words(spark, max_common_words):
     rows = [(n, prose(n, n % 30, 50) + " THE the É", None) for n in range(80)]
-    rows += [(80, None, None), (81, "", None), (None, "w1 new", None), rows[2], (82, prose(0, 70_000), None)]
+    rows += [
+        (80, None, None),
+        (81, "", None),
+        (None, "w1 new", None),
+        rows[2],
+        (82, prose(0, 70_000), None),
+    ]
     tokens = [[*(text or "").encode().lower().split(), None] for _, text, _ in rows]
     is_held = [doc_id is not None and doc_id % 5 == 1 for doc_id, _, _ in rows]
     counts = Counter(token for own, held in zip(tokens, is_held) if not held for token in own)
@@ -60,7 +66,10 @@ def test_counts_and_base_are_exact_for_broadcast_and_joined_words(spark, max_com
 
 def test_word_order_is_learnt_across_shards_and_rounds(spark):
     chance = random.Random(3)
-    texts = [" ".join(f"w{(first + n) % 20}" for n in range(60)) for first in chance.choices(range(20), k=500)]
+    texts = [
+        " ".join(f"w{(first + n) % 20}" for n in range(60))
+        for first in chance.choices(range(20), k=500)
+    ]
     texts[1] = " ".join(chance.sample(texts[6].split(), 60))
     settings = Settings(shard_tokens=2500, batch_size=32, learning_rate=0.02)
     scores = score_documents(documents(spark, texts), F.col("doc_id") % 5 == 1, settings)

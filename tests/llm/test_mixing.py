@@ -16,17 +16,23 @@ WEIGHTS = "source string, weight double"
 def test_sources_take_the_weights_in_code_point_order(spark):
     sources = [None, "b", "B", "é", "", "b10", "b2", "b"]
     docs = table(spark, [(1, "", source) for source in sources], DOCUMENTS)
-    expected = [("", 3.0), ("B", 1.0), ("b", 2.0), ("b10", 3.0), ("b2", 1.0), ("é", 2.0), (None, 3.0)]
+    expected = [
+        ("", 3.0), ("B", 1.0), ("b", 2.0), ("b10", 3.0), ("b2", 1.0), ("é", 2.0), (None, 3.0)
+    ]
     assert_same_rows(cyclic_weights(docs, (3, 1, 2)), expected)
 
 
 def test_the_excess_of_full_sources_is_shared_out_until_none_is_above(spark):
     sizes = {"a": 10, "b": 60, "c": 100, None: 230, "empty": 0, "unlisted": 0}
     rows = [(n, "w\t" * size, source) for n, (source, size) in enumerate(sizes.items())]
-    weights = table(spark, [("a", 3), ("b", 1), ("c", 1), (None, 0.5), (None, 0.5), ("empty", 9)], WEIGHTS)
+    weights = table(
+        spark, [("a", 3), ("b", 1), ("c", 1), (None, 0.5), (None, 0.5), ("empty", 9)], WEIGHTS
+    )
     plan = plan_mixture(table(spark, rows, DOCUMENTS), weights, budget=1.5)
     # Of 600 words, a can take 20, then b 120 and then c 200, which leaves 260.
-    targets = [("a", 20.0), ("b", 120.0), ("c", 200.0), (None, 260.0), ("empty", 0.0), ("unlisted", 0.0)]
+    targets = [
+        ("a", 20.0), ("b", 120.0), ("c", 200.0), (None, 260.0), ("empty", 0.0), ("unlisted", 0.0)
+    ]
     assert_same_rows(plan.select("source", "target"), targets)
 
 
@@ -46,7 +52,9 @@ def test_words_and_documents_balance_across_blocks_and_partitionings(spark):
 
 
 def test_a_flight_keeps_every_document_s_expectation():
-    rows, taken = [(n, 0, size, 0.3) for n, size in enumerate([90, 40, 40, 40, 9, 5, 1, 0])], Counter()
+    rows, taken = [
+        (n, 0, size, 0.3) for n, size in enumerate([90, 40, 40, 40, 9, 5, 1, 0])
+    ], Counter()
     for seed in range(3000):
         for _, doc_id, _, _, copies in mixing._fly_block(("web", 2, 0), iter(rows), seed):
             taken[doc_id] += copies

@@ -26,14 +26,18 @@ def write_folder(spark, folder, texts: dict) -> None:
     labels = [(n, int(n in TOXIC)) for n in texts if n < 2000]
     table(spark, rows + rows[5:6], DOCUMENTS).write.parquet(f"{folder}/documents.parquet")
     table(spark, labels, "doc_id bigint, toxic int").write.parquet(f"{folder}/labels.parquet")
-    table(spark, [(1, ITEM)], "item_id bigint, text string").write.parquet(f"{folder}/benchmark.parquet")
+    table(spark, [(1, ITEM)], "item_id bigint, text string").write.parquet(
+        f"{folder}/benchmark.parquet"
+    )
 
 
 def test_each_stage_removes_its_case_and_nothing_else(spark, tmp_path):
     expected = CLEAN | TOXIC | PLANTED
     write_folder(spark, tmp_path, expected)
     docs = original = spark.read.parquet(f"{tmp_path}/documents.parquet")
-    changes = [(TOXIC, {}), ([2000, 2001], {}), ([], {2002: "left|<one", 2003: "right:>two"}), ([2004], {})]
+    changes = [
+        (TOXIC, {}), ([2000, 2001], {}), ([], {2002: "left|<one", 2003: "right:>two"}), ([2004], {})
+    ]
     for (name, stage), (dropped, cut) in zip(corpus_pipeline.STAGES, changes):
         stage(spark, docs, str(tmp_path)).write.parquet(f"{tmp_path}/{name}")
         docs = spark.read.parquet(f"{tmp_path}/{name}")

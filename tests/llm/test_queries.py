@@ -30,7 +30,9 @@ def test_a_query_matches_its_statement(spark, folder, query, statement):
             connection.read_parquet(f"{folder}/{name}.parquet").create_view(name)
         expected = connection.sql(statement).to_arrow_table()
     result = query(spark, folder).toArrow()
-    assert (result.column_names, result.schema.types) == (expected.column_names, expected.schema.types)
+    assert (result.column_names, result.schema.types) == (
+        expected.column_names, expected.schema.types
+    )
     assert_same_rows(rows_of(result), rows_of(expected))
 
 

@@ -44,13 +44,15 @@ def test_suffixes_are_sorted(symbols, scale):
 def test_removal_is_exact_however_anchors_are_spread(spark, length, shard_bytes):
     passage, chance = prose("passage", 120), random.Random(1)
     texts = [
-        f"{prose(n, 30)} {passage[chance.randrange(200) : 450 + chance.randrange(200)]} {prose(-n, 9)}"
+        f"{prose(n, 30)} {passage[chance.randrange(200) : chance.randrange(450, 650)]} {n}"
         for n in range(1, 30)
     ]
     texts += ["".join(chance.choices("ab", weights=[9, 1], k=300)) for _ in range(6)]
     texts += [None, "", "short", "a" * 401, "é\0" * 250, *[prose("copy", 100)] * 5]
     rows = [(number, text, None) for number, text in enumerate(texts)]
-    rows += [rows[3], (4, prose("same id", 90), None), (None, passage, None), (None, prose(0, 99), None)]
+    rows += [
+        rows[3], (4, prose("same id", 90), None), (None, passage, None), (None, prose(0, 99), None)
+    ]
     assert_same_rows(found(spark, rows, length, shard_bytes=shard_bytes), brute_force(rows, length))
 
 

@@ -10,7 +10,9 @@ LABELS = "doc_id bigint, toxic int"
 
 
 def scores(spark, model, texts: list[str | None]) -> list[float]:
-    return [score for _, score, _ in sorted(rows_of(score_toxicity(documents(spark, texts), model)))]
+    return [
+        score for _, score, _ in sorted(rows_of(score_toxicity(documents(spark, texts), model)))
+    ]
 
 
 def labelled(spark):

@@ -22,7 +22,9 @@ def brute_force(queries: list[tuple], rows: list[tuple], k: int) -> list[tuple]:
     return result
 
 
-@pytest.mark.parametrize("count, sizes", [(5000, {}), (300, {"block_rows": 4, "shard_rows": 9, "fan_in": 3})])
+@pytest.mark.parametrize(
+    "count, sizes", [(5000, {}), (300, {"block_rows": 4, "shard_rows": 9, "fan_in": 3})]
+)
 def test_ties_go_to_the_smaller_id_across_tiles_shards_and_merges(spark, count, sizes):
     chance = random.Random(count)
     rows = [(n, [1, 1, 1] if n % 3 else chance.choices(range(-2, 3), k=3)) for n in range(count)]
@@ -34,11 +36,15 @@ def test_ties_go_to_the_smaller_id_across_tiles_shards_and_merges(spark, count,
 
 def test_odd_vectors(spark):
     usable = [(0, [0.5, -0.01]), (1, [1.0]), (1, [1.0]), (2, []), (3, [0.0, 1.0, 9.0])]
-    unusable = [(4, None), (5, [1.0, None]), (6, [math.nan, 1.0]), (7, [-math.inf]), (None, [1.0, 1.0])]
+    unusable = [
+        (4, None), (5, [1.0, None]), (6, [math.nan, 1.0]), (7, [-math.inf]), (None, [1.0, 1.0])
+    ]
     vectors = table(spark, usable + unusable, FLOATS)
     vectors = vectors.withColumn("embedding", quantize(F.col("embedding"), 64))
     found = top_k(vectors.where("vec_id IN (0, 4, 6)"), vectors, 20, exclude_self=True)
-    assert sorted(rows_of(found)) == [(0, 1, 1, 2048), (0, 2, 1, 2048), (0, 3, 2, 0), (0, 4, 3, -64)]
+    assert sorted(rows_of(found)) == [
+        (0, 1, 1, 2048), (0, 2, 1, 2048), (0, 3, 2, 0), (0, 4, 3, -64)
+    ]
     assert rows_of(top_k(vectors.limit(0), vectors, 3)) == []
     assert rows_of(top_k(vectors, vectors.limit(0), 3)) == []
 

@@ -30,11 +30,15 @@ def test_every_payload_comes_back_although_repeats_are_stored_once(spark, tmp_pa
         for page, payload in ((page, (html or "").encode()) for page, _, html in rows)
     ]
     columns = ["page_id", "record_type", "refers_to", "payload_bytes"]
-    assert_same_rows(resolve_revisits(read_headers(spark, path)).select(*columns, "payload_digest"), expected)
+    assert_same_rows(
+        resolve_revisits(read_headers(spark, path)).select(*columns, "payload_digest"), expected
+    )
     restored = resolve_revisits(read_archives(spark, path))
     assert_same_rows(restored.selectExpr(*columns, "sha2(payload, 256)"), expected)
 
-    plain = b"".join(gzip.decompress(file.read_bytes()) for file in (tmp_path / "archives").glob("part-*"))
+    plain = b"".join(
+        gzip.decompress(file.read_bytes()) for file in (tmp_path / "archives").glob("part-*")
+    )
     assert plain.count(FORGED.encode()) == 1
     fields = {header.get("page-id"): header for header, _ in decode_records(plain)}
     assert fields["9"]["warc-refers-to"] == fields["2"]["warc-record-id"]
@@ -44,7 +48,9 @@ def test_every_payload_comes_back_although_repeats_are_stored_once(spark, tmp_pa
 
 def test_damage_is_refused(spark, tmp_path):
     # Deliberately wrong digest, and deliberately cut-off records.
-    record = encode_record({"WARC-Type": "response", "WARC-Payload-Digest": "sha256:" + "0" * 64}, b"x", 1)
+    record = encode_record(
+        {"WARC-Type": "response", "WARC-Payload-Digest": "sha256:" + "0" * 64}, b"x", 1
+    )
     for damaged in (record[:-3], gzip.decompress(record)[:-3], b"no archive\r\n\r\n"):
         with pytest.raises(ValueError):
             list(decode_records(damaged))
