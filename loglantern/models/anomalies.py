@@ -4,52 +4,68 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from loglantern.functions.metrics import is_error, is_server_error, present
-from loglantern.functions.numbers import ratio
+from loglantern.functions.numbers import floor_div, ratio
 from loglantern.functions.times import HOUR, hour_at, is_weekend, period_number
+from loglantern.operators.scaling import attach
+from loglantern.session import materialize
 
 # Turns a median absolute deviation into the standard deviation of a normal distribution.
 _MAD_TO_DEVIATION = 1.4826
-# A pause longer than this is taken for a retirement, and the rest of it is not scored.
-_LONGEST_SILENCE_HOURS = 7 * 24
+# From this many hours with requests on, an endpoint is judged by its own history alone.
+_ESTABLISHED_HOURS = 7 * 24
+# Imagined days without requests, so that a call or two do not make a habit.
+_PRIOR_SILENT_DAYS = 2
 
 
-def detect_anomalous_hours(logs: DataFrame, min_hours: int = 24) -> DataFrame:
-    """Scores and ranks the hours of every endpoint that was called in `min_hours` or more.
+def detect_anomalous_hours(logs: DataFrame) -> DataFrame:
+    """Scores and ranks every hour in which an endpoint was called, and every silence since.
 
     Four signals are compared with what is usual for the endpoint: its traffic at that time of day,
     its shares of client and of server errors, and its typical latency. Each departure is measured
     against chance, so that one error in two requests weighs little, and then against how much that
-    signal varies for this endpoint anyway. `score` is the length of the four together,
-    `main_signal` the largest, and `place` 1 an endpoint's most unusual hour. Silent hours between
-    its requests are scored too. Nothing is cut off: readers take as many places as they can use.
+    signal varies for this endpoint anyway. The shorter its history, the more it is held to the
+    errors and latency of all endpoints together. `score` is the length of the four departures,
+    `main_signal` the largest, and `place` 1 an endpoint's most unusual row.
+
+    A silence is one row, however many `hours` it lasts, and is compared with all the requests that
+    were due in it. The last one runs to the table's last hour, so an endpoint that dies stands out.
     """
     whole = Window.partitionBy("endpoint")
-    same_time = Window.partitionBy("endpoint", "weekend", F.pmod("hour", F.lit(24)))
     requests, timed = F.col("requests"), F.col("timed")
+    active = materialize(_active_hours(logs), "active-hours")
+    history = F.least(F.count_if(requests > 0).over(whole) / _ESTABLISHED_HOURS, F.lit(1.0))
+    trust = F.col("history") * F.col("history")
 
-    def usual_share(count: str) -> Column:
-        return (F.sum(count).over(whole) + 0.5) / (F.sum(requests).over(whole) + 1)
+    def blended(own: Column, pooled: Column) -> Column:
+        return trust * own + (1 - trust) * active.agg(pooled).scalar()
 
-    within_hours = F.sum(F.col("log_variance") * timed).over(whole)
-    normal = _endpoint_hours(logs, min_hours).withColumns(
+    def usual_share(count: str) -> Column:
+        own = (F.sum(count).over(whole) + 0.5) / (F.sum(requests).over(whole) + 1)
+        return blended(own, (F.sum(count) + 0.5) / (F.sum(requests) + 1))
+
+    log_ms, within_hours = F.col("log_ms"), F.sum(F.col("log_variance") * timed)
+    pooled_mean = ratio(F.sum(log_ms * timed), F.sum(timed))
+    pooled_square = ratio(within_hours + F.sum(log_ms * log_ms * timed), F.sum(timed))
+    own_variance = ratio(within_hours.over(whole), F.sum(timed).over(whole))
+    periods = _with_usual_requests(_with_silences(active), active).withColumn("history", history)
+    normal = periods.withColumns(
         {
-            "usual_requests": F.median(requests).over(same_time),
             "usual_client_error_share": usual_share("client_errors"),
             "usual_server_error_share": usual_share("server_errors"),
-            "usual_log_ms": F.median("log_ms").over(whole),
-            "log_deviation": F.sqrt(ratio(within_hours, F.sum(timed).over(whole)) + 0.01),
+            "usual_log_ms": blended(F.median(log_ms).over(whole), pooled_mean),
+            "variance": blended(own_variance, pooled_square - pooled_mean * pooled_mean) + 0.01,
         }
     )
-    log_excess = F.col("log_ms") - F.col("usual_log_ms")
+    traffic = 2 * (F.sqrt(requests + 0.375) - F.sqrt(F.col("usual_requests") + 0.375))
     departures = {
-        "TRAFFIC": 2 * (F.sqrt(requests + 0.375) - F.sqrt(F.col("usual_requests") + 0.375)),
+        "TRAFFIC": traffic * F.col("history"),
         "CLIENT_ERRORS": _binomial_departure("client_errors", "usual_client_error_share"),
         "SERVER_ERRORS": _binomial_departure("server_errors", "usual_server_error_share"),
-        "LATENCY": log_excess * F.sqrt(timed) / F.col("log_deviation"),
+        "LATENCY": (log_ms - F.col("usual_log_ms")) * F.sqrt(timed / F.col("variance")),
     }
 
     def scaled(signal: str) -> Column:
-        spread = _MAD_TO_DEVIATION * F.median(F.abs(signal)).over(whole)
+        spread = trust * _MAD_TO_DEVIATION * F.median(F.abs(signal)).over(whole)
         return F.coalesce(F.abs(signal) / F.greatest(spread, F.lit(1.0)), F.lit(0.0))
 
     strongest = F.greatest(
@@ -62,6 +78,7 @@ def detect_anomalous_hours(logs: DataFrame, min_hours: int = 24) -> DataFrame:
         .select(
             "endpoint",
             hour_at(F.col("hour")).alias("hour_start"),
+            "hours",
             F.row_number().over(whole.orderBy(F.desc("score"), "hour")).alias("place"),
             "score",
             strongest["name"].alias("main_signal"),
@@ -78,41 +95,70 @@ def detect_anomalous_hours(logs: DataFrame, min_hours: int = 24) -> DataFrame:
     )
 
 
-def _endpoint_hours(logs: DataFrame, min_hours: int) -> DataFrame:
-    """One row per endpoint and hour, silent hours included; an endpoint's rows are its hours."""
+def _active_hours(logs: DataFrame) -> DataFrame:
     log_ms = F.when(F.col("response_time_ms") >= 0, F.log1p("response_time_ms"))
-    counts = {
-        "requests": F.count("*"),
-        "client_errors": F.count_if(is_error() & ~is_server_error()),
-        "server_errors": F.count_if(is_server_error()),
-        "timed": F.count(log_ms),
-    }
-    means = {"log_ms": F.avg(log_ms), "log_variance": F.var_pop(log_ms)}
-    active = (
-        logs.where(present("timestamp"))
-        .groupBy("endpoint", period_number("timestamp", HOUR).alias("active_hour"))
-        .agg(*[figure.alias(name) for name, figure in (counts | means).items()])
-    )
-    hour = F.col("active_hour")
-    in_order = Window.partitionBy("endpoint").orderBy(hour)
-    last_silent = F.coalesce(F.lead(hour).over(in_order) - 1, hour)
-    until = F.least(last_silent, hour + _LONGEST_SILENCE_HOURS)
-    hours = F.count("*").over(Window.partitionBy("endpoint"))
-    called = F.col("hour") == hour
     return (
-        active.withColumns({"until": until, "hours": hours})
-        .where(F.col("hours") >= min_hours)
-        .withColumn("hour", F.explode(F.sequence(hour, F.col("until"))))
-        .select(
-            "endpoint",
-            "hour",
-            is_weekend(hour_at(F.col("hour"))).alias("weekend"),
-            *[F.when(called, F.col(name)).otherwise(0).alias(name) for name in counts],
-            *[F.when(called, F.col(name)).alias(name) for name in means],
+        logs.where(present("timestamp"))
+        .groupBy("endpoint", period_number("timestamp", HOUR).alias("hour"))
+        .agg(
+            F.count("*").alias("requests"),
+            F.count_if(is_error() & ~is_server_error()).alias("client_errors"),
+            F.count_if(is_server_error()).alias("server_errors"),
+            F.count(log_ms).alias("timed"),
+            F.avg(log_ms).alias("log_ms"),
+            F.var_pop(log_ms).alias("log_variance"),
         )
     )
 
 
+def _with_silences(active: DataFrame) -> DataFrame:
+    """Adds `hours`, and a row without requests for the pause after each hour that has one."""
+    hour = F.col("hour")
+    following = F.lead(hour).over(Window.partitionBy("endpoint").orderBy(hour))
+    pause = F.coalesce(following, active.agg(F.max(hour) + 1).scalar()) - hour - 1
+    silences = active.select(
+        "endpoint", (hour + 1).alias("hour"), pause.alias("hours"), F.lit(0).alias("requests")
+    )
+    called = active.withColumn("hours", F.lit(1))
+    return called.unionByName(silences.where("hours > 0"), allowMissingColumns=True)
+
+
+def _with_usual_requests(periods: DataFrame, active: DataFrame) -> DataFrame:
+    """Adds the sum, over a period's hours, of the median for that time of day and kind of day.
+
+    Medians are taken over the days on which the endpoint was called, so no outage becomes usual.
+    """
+    hour = F.col("hour")
+    days = F.size(
+        F.collect_set(floor_div(hour, 24)).over(Window.partitionBy("endpoint", "weekend"))
+    )
+    slots = (
+        active.withColumn("weekend", is_weekend(hour_at(hour)))
+        .withColumn("days", days + _PRIOR_SILENT_DAYS)
+        .groupBy("endpoint", "weekend", "days", F.pmod(hour, F.lit(24)).alias("hour_of_day"))
+        .agg(F.sort_array(F.collect_list("requests"), asc=False).alias("counts"))
+        .withColumn("usual", F.get("counts", (F.col("days") / 2).cast("int")))
+    )
+    profile = F.collect_list(F.struct("weekend", "hour_of_day", "usual")).alias("profile")
+    profiles = slots.where(present("usual")).groupBy("endpoint").agg(profile)
+
+    def due_before(end: Column, slot: Column) -> Column:
+        # Counted in days from a Monday, three days before the epoch.
+        days = floor_div(end - slot["hour_of_day"] + 23, 24) + 3
+        weekend_days = 2 * floor_div(days, 7) + F.greatest(F.pmod(days, F.lit(7)) - 5, F.lit(0))
+        return slot["usual"] * F.when(slot["weekend"], weekend_days).otherwise(days - weekend_days)
+
+    due = F.aggregate(
+        "profile",
+        F.lit(0.0),
+        lambda total, slot: total + (
+            due_before(hour + F.col("hours"), slot) - due_before(hour, slot)
+        ),
+    )
+    joined = attach(periods, profiles, ["endpoint"], "left")
+    return joined.withColumn("usual_requests", F.coalesce(due, F.lit(0.0))).drop("profile")
+
+
 def _binomial_departure(count: str, usual_share: str) -> Column:
     """The root of the binomial deviance, about the size of a normal deviate; null if silent."""
 

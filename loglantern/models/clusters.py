@@ -17,7 +17,7 @@ _FEATURES = ["volume", "error_share", "slow_share", "variety"]
 # The histogram has at most (_GRID_STEPS + 1) ^ 4 cells, however many clients there are.
 _GRID_STEPS = 16
 _RESTARTS = 8
-_MAX_PASSES = 50
+_SEEDING_PASSES = 50
 _SETTLED_SHARE = 0.005
 # Centres are rounded so that the order in which doubles were added cannot show in them.
 _DECIMALS = 8
@@ -109,7 +109,7 @@ def _seed_centres(points: DataFrame, clusters: int) -> np.ndarray:
             pick = random.choice(len(places), p=chances / chances.sum())
             centres = np.vstack([centres, places[pick]])
             chances = weights * distances(centres).min(axis=1)
-        for _ in range(_MAX_PASSES):
+        for _ in range(_SEEDING_PASSES):
             nearest = distances(centres).argmin(axis=1)
             members = [nearest == cluster for cluster in np.unique(nearest)]
             moved = np.array([np.average(places[m], axis=0, weights=weights[m]) for m in members])
@@ -123,9 +123,13 @@ def _seed_centres(points: DataFrame, clusters: int) -> np.ndarray:
 
 
 def _refined(points: DataFrame, centres: np.ndarray, clusters: int) -> np.ndarray:
-    """Lloyd's passes over all clients, until hardly any changes its cluster."""
-    previous = None
-    for _ in range(_MAX_PASSES):
+    """Lloyd's passes over all clients, until hardly any changes its cluster.
+
+    Every pass lowers the scatter, so they end. Should rounding ever lead back to earlier centres,
+    that is an error and not an answer.
+    """
+    previous, visited = None, set()
+    while True:
         former = F.lit(-1) if previous is None else _nearest(previous)["cluster"]
         summary = (
             points.withColumn("nearest", _nearest(centres))
@@ -149,5 +153,8 @@ def _refined(points: DataFrame, centres: np.ndarray, clusters: int) -> np.ndarra
         elif moved_share > _SETTLED_SHARE:
             previous, centres = centres, np.array(means)
         else:
-            break
-    return centres[np.argsort(centres[:, _FEATURES.index("error_share")], kind="stable")]
+            return centres[np.argsort(centres[:, _FEATURES.index("error_share")], kind="stable")]
+        state = (previous is None or previous.tobytes(), centres.tobytes())
+        if state in visited:
+            raise RuntimeError("the clusters do not settle")
+        visited.add(state)

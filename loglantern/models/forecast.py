@@ -10,13 +10,11 @@ from loglantern.models.holdout import TEST_DAYS, hold_out_last_week
 from loglantern.session import materialize
 
 
-def forecast_hourly_traffic(
-    logs: DataFrame, min_share: float = 0.01, season_days: int = 56
-) -> DataFrame:
+def forecast_hourly_traffic(logs: DataFrame, min_share: float = 0.01) -> DataFrame:
     """Forecasts the last week from the time before it, beside the requests that really came.
 
     An endpoint is busy if it has `min_share` of the earlier requests. Its forecast is the mean of
-    two estimates over the last `season_days`: its own median for that hour on weekdays or
+    two estimates over all earlier days with traffic: its own median for that hour on weekdays or
     weekends, and its recent share of the same median for all busy endpoints together. Medians keep
     incidents and outages out of the forecast.
     """
@@ -27,17 +25,19 @@ def forecast_hourly_traffic(
     busy = materialize(busy.select("endpoint"), "busy-endpoints")
 
     test_start = split.first_test_day * 24
-    first, last = test_start - season_days * 24, test_start + TEST_DAYS * 24 - 1
     # There are at most 1 / min_share busy endpoints.
     counts = (
-        requests.where(F.col("timestamp") >= hour_at(F.lit(first)))
-        .join(F.broadcast(busy), "endpoint", "semi")
+        requests.join(F.broadcast(busy), "endpoint", "semi")
         .groupBy("endpoint", period_number("timestamp", HOUR).alias("hour"))
         .count()
     )
-    hour = F.col("hour")
+    counts, hour = materialize(counts, "hourly-counts"), F.col("hour")
+    test_days = logs.sparkSession.range(split.first_test_day, split.first_test_day + TEST_DAYS)
+    days = counts.select(floor_div(hour, 24).alias("id")).union(test_days).distinct()
     grid = (
-        busy.withColumn("hour", F.explode(F.sequence(F.lit(first), F.lit(last))))
+        days.select(F.explode(F.sequence(F.col("id") * 24, F.col("id") * 24 + 23)).alias("hour"))
+        .withColumn("endpoints", busy.agg(F.collect_list("endpoint")).scalar())
+        .select(F.explode("endpoints").alias("endpoint"), hour)
         .join(counts, ["endpoint", "hour"], "left")
         .fillna(0, ["count"])
         .withColumns(

@@ -15,14 +15,15 @@ _SLOT = ["prefix", "kinds"]
 
 
 def discover_route_templates(
-    logs: DataFrame, min_values: int = 5, min_novelty: float = 0.1, many_values: int = 100
+    logs: DataFrame, min_values: int = 5, min_novelty: float = 0.1, min_recurrence: int = 10
 ) -> DataFrame:
     """Maps every endpoint to a `route_template` in which variable segments read `{var}`.
 
     A slot is the set of segments that follow the same prefix and are made of the same kinds of
     character, which keeps `nearby` apart from the numbers beside it. The words of an API are few
-    and recur, whereas ids keep coming. So a slot is variable if it has `many_values`, or if it has
-    `min_values` and a share `min_novelty` of its requests brought a value seen only once.
+    and recur, whereas ids keep coming. So a slot of `min_values` or more is variable if a share
+    `min_novelty` of its requests brought a value seen only once, or if most of its values were
+    asked for less than `min_recurrence` times. Words that all recur stay, however many they are.
     Paths that are mostly not found are judged among themselves, so that a scanner's guesses cannot
     turn real words into variables.
 
@@ -36,7 +37,7 @@ def discover_route_templates(
     paths = materialize(endpoints.withColumn("segments", segments), "paths")
     while True:
         literals = _literal_segments(paths)
-        slots = _variable_slots(literals, min_values, min_novelty, many_values)
+        slots = _variable_slots(literals, min_values, min_novelty, min_recurrence)
         slots = materialize(slots, "slots")
         variables = (
             attach(literals, slots, _SLOT)
@@ -78,12 +79,13 @@ def _literal_segments(paths: DataFrame) -> DataFrame:
 
 
 def _variable_slots(
-    literals: DataFrame, min_values: int, min_novelty: float, many_values: int
+    literals: DataFrame, min_values: int, min_novelty: float, min_recurrence: int
 ) -> DataFrame:
     """The slots that vary, and whether they do so among the paths that exist."""
     values = F.count("*")
     novelty = F.count_if(F.col("total_requests") == 1) / F.sum("total_requests")
-    varies = (values >= many_values) | ((values >= min_values) & (novelty >= min_novelty))
+    mostly_rare = F.count_if(F.col("total_requests") < min_recurrence) * 2 > values
+    varies = (values >= min_values) & ((novelty >= min_novelty) | mostly_rare)
     return (
         literals.groupBy(*_SLOT, "value")
         .agg(*summed("total_requests", "not_found"))

@@ -129,11 +129,62 @@ def test_planted_incidents_rank_first(spark):
             time = at(hours=hour, seconds=rng.randrange(3600))
             calls.append(request(timestamp=time, status_code=status, response_time_ms=int(latency)))
     ranked = dicts_of(anomalies.detect_anomalous_hours(frame(spark, calls)))
-    assert [row["place"] for row in ranked] == list(range(1, 14 * 24 + 1))
+    places = {
+        name: [row["place"] for row in ranked if row["endpoint"] == name]
+        for name in ("/a", "/rare")
+    }
+    assert places == {"/a": list(range(1, 14 * 24 + 1)), "/rare": [1, 2]}
     leaders = {row["hour_start"]: row["main_signal"] for row in ranked[:4]}
     assert leaders == {at(hours=hour): signal for hour, signal in planted.items()}
 
 
+def test_long_outages_dead_endpoints_and_new_failing_ones_rank_first(spark):
+    def calls(endpoint: str, hours: range, per_hour: int, status: int = 200) -> list[dict]:
+        times = [at(hours=hour) for hour in hours for _ in range(per_hour)]
+        return [request(timestamp=time, endpoint=endpoint, status_code=status) for time in times]
+
+    logs = calls("/steady", range(600), 30) + calls("/dead", range(400), 10)
+    logs += calls("/outage", range(200), 10) + calls("/outage", range(500, 600), 10)
+    logs += calls("/new", range(580, 600), 50, status=500) + calls("/once", range(1), 1)
+    ranked = dicts_of(anomalies.detect_anomalous_hours(frame(spark, logs)))
+    silences = [
+        (r["endpoint"], r["hour_start"], r["hours"], r["usual_requests"]) for r in ranked[:2]
+    ]
+    assert silences == [("/outage", at(hours=200), 300, 3000), ("/dead", at(hours=400), 200, 2000)]
+    assert {(row["endpoint"], row["main_signal"]) for row in ranked[2:22]} == {
+        ("/new", "SERVER_ERRORS")
+    }
+    covered = Counter()
+    for row in ranked:
+        covered[row["endpoint"]] += row["hours"]
+    assert covered == {"/steady": 600, "/dead": 600, "/outage": 600, "/new": 20, "/once": 600}
+
+
+def test_the_forecast_learns_from_old_days_too(spark):
+    past = [request(timestamp=at(days=day, hours=9)) for day in range(7) for _ in range(4)]
+    result = forecast.forecast_hourly_traffic(
+        frame(spark, [*past, request(timestamp=at(days=200))])
+    )
+    assert sum(row["forecast_requests"] for row in dicts_of(result)) == 28
+
+
+def test_centres_that_never_settle_are_an_error(logs, monkeypatch):
+    monkeypatch.setattr(clusters, "_SETTLED_SHARE", -1)
+    monkeypatch.setattr(clusters, "_DECIMALS", 1)
+    with pytest.raises(RuntimeError, match="do not settle"):
+        clusters.cluster_client_behaviour(logs)
+
+
+def test_busy_fixed_words_stay_however_many_they_are(spark):
+    words = [f"/api/{first}{second}" for first in "abcdefghij" for second in "klmnopqrstuvwxy"]
+    ids = [f"/parcels/{number}" for number in range(150)]
+    calls = [request(endpoint=path) for path in words * 20 + ids * 3]
+    templates = dict(
+        row[:2] for row in rows_of(routes.discover_route_templates(frame(spark, calls)))
+    )
+    assert templates == {path: path for path in words} | dict.fromkeys(ids, "/parcels/{var}")
+
+
 def test_route_templates_are_learned_from_the_paths(spark):
     rng = random.Random(6)
     expected = {None: None, "": "/", "/shop/items/search": "/shop/items/search"}
