@@ -3,18 +3,20 @@
 Left to itself `from_json` forgives too much for an ingest path. Two preparations of the text
 close the gaps and keep all of the work in the JVM:
 
-* It ignores whatever follows the first value, so the text is put in an envelope whose end is
-  only reached if the text is exactly one value.
+* It ignores whatever follows the first value, so the text is put in an array before an end marker,
+  which is that array's second element only if the text is exactly one value. The array's key and
+  the marker are a secret, so no text can close the array and supply either itself.
 * It turns numbers, booleans and containers into text where a string is declared. In the few texts
   where that may happen, each string value gets a leading blank, which tells it from the others and
   is removed afterwards.
 """
 
+import secrets
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BooleanType, DataType, MapType, StringType, StructType
+from pyspark.sql.types import ArrayType, DataType, MapType, StringType, StructType
 
 from loglantern.schemas import struct_of
 
@@ -24,6 +26,7 @@ _OPTIONS = {
     "columnNameOfCorruptRecord": "corrupt",
 }
 _MARK = " "
+_SECRET = f"s{secrets.token_hex(8)}"
 
 
 def with_object(rows: DataFrame, text: Column, schema: StructType, name: str) -> DataFrame:
@@ -126,15 +129,31 @@ def _let(value: Column, body: Callable[[Column], Column]) -> Column:
 def _document(text: Column, data_type: DataType) -> Column:
     """The value that `text` holds; null unless it is exactly one JSON value of that type."""
 
+    marker, secret_in = _end_marker(data_type)
+
     def content(envelope: Column) -> Column:
-        intact = envelope["corrupt"].isNull() & envelope["complete"]
-        return F.when(intact & (F.size(envelope["content"]) == 2), F.get(envelope["content"], 0))
+        values = envelope[_SECRET]
+        complete = (F.size(values) == 2) & (secret_in(F.get(values, 1)) == _SECRET)
+        return F.when(envelope["corrupt"].isNull() & complete, F.get(values, 0))
 
-    schema = struct_of(content=ArrayType(data_type), complete=BooleanType(), corrupt=StringType())
-    wrapped = F.concat(F.lit('{"content":['), text, F.lit(',null],"complete":true}'))
+    schema = struct_of(**{_SECRET: ArrayType(data_type)}, corrupt=StringType())
+    wrapped = F.concat(F.lit(f'{{"{_SECRET}":['), text, F.lit(f",{marker}]}}"))
     return _let(F.from_json(wrapped, schema, _OPTIONS), content)
 
 
+def _end_marker(data_type: DataType) -> tuple[str, Callable[[Column], Column]]:
+    """A JSON value of the type that holds the secret, and the way to get that out again."""
+    if isinstance(data_type, StringType):
+        return f'"{_SECRET}"', lambda value: value
+    if isinstance(data_type, ArrayType):
+        element, secret_in = _end_marker(data_type.elementType)
+        return f"[{element}]", lambda value: secret_in(F.get(value, 0))
+    name = "end"
+    if isinstance(data_type, StructType):
+        name = next(field.name for field in data_type if isinstance(field.dataType, StringType))
+    return f'{{"{name}":"{_SECRET}"}}', lambda value: value[name]
+
+
 def _typed(
     text: Column,
     schema: StructType,

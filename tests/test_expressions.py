@@ -151,6 +151,10 @@ def test_strict_json_agrees_with_python(spark):
     texts += ['["{}"]', '{"endpoint": "\\u0022 :\\""}', "{/**/}", '{"other": {"k": 1, "k": 2}}']
     texts += ['{"\\u0072equest_id": 1}', '{"endpoin\\u0074": true}', '{"m\\u0065thod": "a"}']
     texts += ['[{"method" : 1}]', '[{"other": {"method": 1}, "method": ": \\""}]', "[{}, null]"]
+    # Made up to close the decoder's envelope from within.
+    texts += ['{"endpoint":"/a"},null],"complete":true} junk', '[],null],"complete":true} junk']
+    texts += ['{"endpoint":"/a"}],"content":[{"endpoint":"/b"}', '{},{"timestamp":"end"}]}']
+    texts += ['[{"status_code":500}],null],"complete":true} junk', '{},{}],"other":[{}']
 
     @settings(max_examples=1500, derandomize=True, database=None, suppress_health_check=HealthCheck)
     @given(json_texts())
