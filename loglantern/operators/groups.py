@@ -15,6 +15,9 @@ NOT_FOUND = 404
 # this many of the hours that are bad for either.
 _SHARED_ONE_IN = 4
 _SIGNATURE = ["hour_1", "hour_2"]
+# A pattern of up to this many hours is short. Its partners have at most four times as many.
+_SHORT_HOURS = 8
+_SALTS = 8
 
 
 def probing_client_groups(logs: DataFrame) -> DataFrame:
@@ -47,8 +50,9 @@ def cofailing_endpoint_groups(
     not compared pair by pair. The groups are exact all the same:
 
     1. Endpoints with equal bad hours are linked to one of them, which stands for the rest.
-    2. Each of those is filed under the pairs of hours that could be the two rarest that it shares
-       with a partner, and is compared with the one endpoint there that has the fewest bad hours.
+    2. Each of those is filed under the hours that could be the rarest that it shares with a
+       partner, and is compared with the one endpoint there that has the fewest bad hours. Where a
+       partner may have few bad hours, it is filed under pairs of them, of which it has few too.
     3. Only endpoints that are still outside the largest group of such a file are compared with
        its other members.
     """
@@ -95,22 +99,32 @@ def _is_enough(shared: Column, size: Column, other_size: Column) -> Column:
     return shared * _SHARED_ONE_IN >= size + other_size - shared
 
 
-def _filed_with_pivots(patterns: DataFrame) -> DataFrame:
-    """One row per pattern and pair of hours; `reach` is the most hours it can share from there."""
-    size = F.col("size")
+def _filed(patterns: DataFrame) -> DataFrame:
+    """One row per pattern and signature; `reach` is the most hours it can share from there.
+
+    A signature is a pair of hours, or the same hour twice. A pattern has no more of the latter
+    than it has hours, and at most a few hundred of the former.
+    """
+    size, at = F.col("size"), F.col("at")
+    sized = patterns.withColumn("size", F.size("hours"))
     least_shared = F.greatest(F.lit(2), F.ceil(size / _SHARED_ONE_IN).cast("int"))
-    second_hours = F.slice("hours", 2, size - least_shared + 1)
-    filed = (
-        patterns.withColumn("size", F.size("hours"))
-        .select("*", F.posexplode(second_hours).alias("at", "hour_2"))
-        .select(
-            "pattern",
-            size,
-            (size - F.col("at")).alias("reach"),
-            F.explode(F.slice("hours", 1, F.col("at") + 1)).alias("hour_1"),
-            "hour_2",
-        )
+    leading = size - least_shared + 1
+    by_pairs = (
+        sized.where(size <= _SHORT_HOURS * _SHARED_ONE_IN)
+        .select("*", F.posexplode(F.slice("hours", 2, leading)).alias("at", "hour_2"))
+        .withColumn("hour_1", F.explode(F.slice("hours", 1, at + 1)))
+    )
+    by_hours = (
+        sized.where(size > _SHORT_HOURS)
+        .select("pattern", size, F.posexplode(F.slice("hours", 1, leading)).alias("at", "hour_1"))
+        .withColumn("hour_2", F.col("hour_1"))
     )
+    columns = ["pattern", size, (size - at).alias("reach"), *_SIGNATURE]
+    return by_pairs.select(*columns).union(by_hours.select(*columns))
+
+
+def _filed_with_pivots(patterns: DataFrame) -> DataFrame:
+    filed, size = _filed(patterns), F.col("size")
     pivots = filed.groupBy(*_SIGNATURE).agg(
         F.min(F.struct(size, "pattern")).alias("smallest"), F.count("*").alias("members")
     )
@@ -135,10 +149,12 @@ def _pairs_across_groups(filed: DataFrame, components: DataFrame) -> DataFrame:
         .agg(F.max(F.struct("count", "component"))["component"].alias("largest"))
     )
     outsiders = attach(members, largest, _SIGNATURE).where(F.col("component") != F.col("largest"))
+    salted = members.withColumn("salt", F.pmod(F.hash("pattern"), F.lit(_SALTS)))
     reach = F.least("one.reach", "other.reach")
     return (
-        outsiders.alias("one")
-        .join(members.alias("other"), _SIGNATURE)
+        outsiders.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(_SALTS - 1))))
+        .alias("one")
+        .join(salted.alias("other"), [*_SIGNATURE, "salt"])
         .where(F.col("one.component") != F.col("other.component"))
         .where(_is_enough(reach, F.col("one.size"), F.col("other.size")))
         .select("one.pattern", F.col("other.pattern").alias("partner"))
@@ -146,11 +162,11 @@ def _pairs_across_groups(filed: DataFrame, components: DataFrame) -> DataFrame:
 
 
 def _confirmed(pairs: DataFrame, endpoints: DataFrame) -> DataFrame:
-    """Those pairs of `pattern` and `partner`, known to share two hours, that share enough."""
+    """Those pairs of `pattern` and `partner` that share enough hours."""
     pairs = pairs.where(F.col("pattern") != F.col("partner")).distinct()
     for end in ("pattern", "partner"):
         hours = endpoints.select(F.col("endpoint").alias(end), F.col("hours").alias(f"{end}_hours"))
         pairs = attach(pairs, hours, [end])
     shared = F.size(F.array_intersect("pattern_hours", "partner_hours"))
     enough = _is_enough(shared, F.size("pattern_hours"), F.size("partner_hours"))
-    return pairs.where(enough).select("pattern", "partner")
+    return pairs.where(enough & (shared >= 2)).select("pattern", "partner")

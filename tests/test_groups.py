@@ -4,10 +4,11 @@ import random
 
 import pytest
 
+from loglantern.operators import groups
 from loglantern.operators.components import connected_components
 from loglantern.queries import endpoints
 from loglantern.queries.definitions import sql_definitions
-from tests.support import assert_matches_sql, at, request, rows_of, write_folder
+from tests.support import assert_matches_sql, at, frame, request, rows_of, write_folder
 
 
 def test_components_of_a_long_chain_a_star_and_a_pair(spark):
@@ -33,7 +34,7 @@ def failing_in(bad_hours: dict[str, set[int]]) -> list[dict]:
 
 def random_bad_hours(seed: int, outage: set[int]) -> dict[str, set[int]]:
     rng = random.Random(seed)
-    sizes = [0, 1, 2, 3, 5, 6, 8, 9, 12, 20]
+    sizes = [0, 1, 2, 3, 5, 6, 8, 9, 12, 20, 32, 33, 45]
     bad_hours = {
         f"/{n}": outage | set(rng.sample(range(150), rng.choice(sizes))) for n in range(90)
     }
@@ -49,5 +50,25 @@ def random_bad_hours(seed: int, outage: set[int]) -> dict[str, set[int]]:
 @pytest.mark.parametrize("seed, outage", [(1, set()), (2, {160, 161})])
 def test_cofailing_groups_equal_those_of_comparing_all_pairs(spark, tmp_path, seed, outage):
     folder = write_folder(tmp_path, api_logs=failing_in(random_bad_hours(seed, outage)))
-    groups = endpoints.cofailing_endpoint_groups(spark, folder)
-    assert_matches_sql(groups, sql_definitions()["cofailing_endpoint_groups"], folder)
+    found = endpoints.cofailing_endpoint_groups(spark, folder)
+    assert_matches_sql(found, sql_definitions()["cofailing_endpoint_groups"], folder)
+
+
+def test_a_year_of_bad_hours_is_filed_in_no_more_rows_than_it_has_hours(spark):
+    patterns = [(f"/{n}", list(range(n, n + 8760))) for n in range(2)]
+    filed = groups._filed(spark.createDataFrame(patterns, "pattern string, hours array<bigint>"))
+    assert filed.count() <= 2 * 8760
+
+
+def test_an_outage_of_many_endpoints_leaves_no_pairs_to_compare(spark, monkeypatch):
+    bad_hours = {f"/{n}": {*range(12), 100 + n} for n in range(300)}
+    compared, confirmed = [], groups._confirmed
+
+    def counting(pairs, sets):
+        compared.append(pairs.select("pattern", "partner").distinct().count())
+        return confirmed(pairs, sets)
+
+    monkeypatch.setattr(groups, "_confirmed", counting)
+    found = groups.cofailing_endpoint_groups(frame(spark, failing_in(bad_hours)))
+    assert {row[1:] for row in rows_of(found)} == {(13, "/0", 300)}
+    assert compared == [300, 0]
