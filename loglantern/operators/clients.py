@@ -13,7 +13,7 @@ from loglantern.operators.reports import (
     most_errors_first,
     rounded_percentage,
 )
-from loglantern.operators.scaling import BUSY_ROWS, first_per_group, numbered_top, split_busy
+from loglantern.operators.scaling import BUSY_ROWS, first_per_group, numbered_top, with_busy_flag
 
 
 def daily_top_error_clients(logs: DataFrame, n: int = TOP_CLIENTS) -> DataFrame:
@@ -72,27 +72,23 @@ def client_peak_rates(
     and copied into the next, so each block holds all that its own loads depend on.
     """
     at, count, load = F.col("at"), F.col("count"), F.col("load")
-
-    def with_load(instants: DataFrame, *keys: str) -> DataFrame:
-        in_order = Window.partitionBy(*keys).orderBy(at)
-        so_far = F.sum(count).over(in_order.rangeBetween(Window.unboundedPreceding, 0))
-        expired = F.sum(count).over(in_order.rangeBetween(Window.unboundedPreceding, -span))
-        return instants.withColumn("load", so_far - F.coalesce(expired, F.lit(0)))
-
-    def peaks(loads: DataFrame) -> DataFrame:
-        return loads.groupBy("client_ip").agg(
+    requests = logs.where(present("client_ip", "timestamp"))
+    instants = requests.groupBy("client_ip", F.unix_micros("timestamp").alias("at")).count()
+    own_block = F.when(F.col("busy"), floor_div(at, span)).otherwise(0)
+    blocks = F.when(F.col("busy"), F.array(own_block, own_block + 1)).otherwise(F.array(own_block))
+    in_order = Window.partitionBy("client_ip", "block").orderBy(at)
+    so_far = F.sum(count).over(in_order.rangeBetween(Window.unboundedPreceding, 0))
+    expired = F.sum(count).over(in_order.rangeBetween(Window.unboundedPreceding, -span))
+    return (
+        with_busy_flag(instants, "client_ip", busy_rows, weight=count)
+        .withColumn("block", F.explode(blocks))
+        .withColumn("load", so_far - F.coalesce(expired, F.lit(0)))
+        .where(F.col("block") == own_block)
+        .groupBy("client_ip")
+        .agg(
             F.sum(count).alias("total_requests"),
             F.max(load).alias("peak_load"),
             F.timestamp_micros(F.min(F.struct(-load, at))["at"]).alias("peak_at"),
             F.sum(F.when(load > limit, count).otherwise(0)).alias("over_limit"),
         )
-
-    requests = logs.where(present("client_ip", "timestamp"))
-    requests = requests.select("client_ip", F.unix_micros("timestamp").alias("at"))
-    ordinary, busy = split_busy(requests, "client_ip", busy_rows)
-    own_block = floor_div(at, span)
-    blocks = busy.groupBy("client_ip", at).count()
-    blocks = blocks.withColumn("block", F.explode(F.array(own_block, own_block + 1)))
-    busy_loads = with_load(blocks, "client_ip", "block").where(F.col("block") == own_block)
-    ordinary_loads = with_load(ordinary.withColumn("count", F.lit(1)), "client_ip")
-    return peaks(ordinary_loads).union(peaks(busy_loads))
+    )
