@@ -12,11 +12,11 @@ from pyspark.sql import DataFrame, SparkSession
 from loglantern.operators import records, reports, snapshots
 from loglantern.operators.alerts import DEFAULT_THRESHOLDS, Thresholds
 from loglantern.operators.versions import SNAPSHOT, current_versions
-from loglantern.plans import history, hourly, log_table, reporting
+from loglantern.plans import buckets, history, hourly, log_table, recovery, reporting
 from loglantern.queries.catalog import named_queries
 from loglantern.schemas import LOG, OBJECT
 from loglantern.session import build_session
-from loglantern.sources import objects, tables, topic
+from loglantern.sources import files, objects, tables, topic
 from loglantern.sources.zones import Zones, write_raw_batches
 from loglantern.streaming import ingest, live_tables, windows
 
@@ -53,6 +53,7 @@ _ARGUMENTS = {
     "processed": {"help": "the processed zone's object table, or its buckets with --files"},
     "topic": {"help": "kafka://host:port/topic, or a folder of messages"},
     "zones": {"type": Zones, "help": "the root of the storage zones"},
+    "buckets": {"help": "one bucket of plain files, or FOLDER/* for all in a folder"},
     "target": {"help": "the folder that holds one folder per bucket"},
     "statement": {"help": "a Spark SQL statement over the table api_logs"},
     "query": {"choices": sorted(named_queries()), "metavar": "query", "help": "see list-queries"},
@@ -133,6 +134,10 @@ def _objects(spark: SparkSession, args: Arguments, zone: str) -> DataFrame:
     return objects.read_objects(spark, location, missing_ok)
 
 
+def _locations(pattern: str) -> list[str]:
+    return files.bucket_locations(pattern[:-2]) if pattern.endswith("/*") else [pattern]
+
+
 def _thresholds(args: Arguments) -> Thresholds:
     return Thresholds(args.max_error_rate, args.max_avg_ms)
 
@@ -170,12 +175,42 @@ def land(spark: SparkSession, args: Arguments) -> None:
 
 @_takes("raw", "zones", "--files", "--batch-id", *_THRESHOLDS)
 def hourly_batch(spark: SparkSession, args: Arguments) -> DataFrame:
-    """Turn raw batches into snapshots and alerts."""
-    raw = _objects(spark, args, "raw")
-    hourly.run_hourly_chain(raw, args.zones, args.batch_id, _thresholds(args))
+    """Turn raw batches into snapshots and alerts; plain files get snapshot files beside them."""
+    raw, thresholds = _objects(spark, args, "raw"), _thresholds(args)
+    if args.files:
+        locations = _locations(args.raw)
+        buckets.process_batch_files(spark, locations, args.zones, args.batch_id, thresholds)
+    else:
+        hourly.run_hourly_chain(raw, args.zones, args.batch_id, thresholds)
     return hourly.saved_batch_alerts(spark, args.zones, args.batch_id)
 
 
+@_takes("buckets", "zones", *_THRESHOLDS)
+def catch_up(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Write snapshot files for the raw batch files that are new or were rewritten."""
+    return buckets.catch_up(spark, _locations(args.buckets), args.zones, _thresholds(args))
+
+
+@_takes("zones", "--batch-id", *_THRESHOLDS)
+def hourly_landed(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Write snapshot files for the batches landed or ingested into the zones; check the newest."""
+    buckets.snapshot_landed(spark, args.zones, args.batch_id and [args.batch_id])
+    return buckets.check_own_alerts(spark, args.zones, _thresholds(args))
+
+
+@_takes("logs", "zones", *_THRESHOLDS)
+def land_to_alerts(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Land a log table by hour, write each hour's snapshot file and check the newest."""
+    return buckets.land_to_alerts(_logs(spark, args), args.zones, _thresholds(args))
+
+
+@_takes("raw", "zones", "--files", "--batch-id")
+def salvage(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Save the intact records of failed raw batches, and say how many each gave."""
+    recovery.salvage_batches(_objects(spark, args, "raw"), args.zones, args.batch_id)
+    return recovery.read_salvage_report(spark, args.zones)
+
+
 @_takes("zones", "target", "--batch-id")
 def export_snapshots(spark: SparkSession, args: Arguments) -> None:
     """Write the current snapshots as plain files, one per site and batch."""
@@ -266,6 +301,13 @@ def topic_to_alerts(spark: SparkSession, args: Arguments) -> DataFrame:
     return ingest.read_hourly_alerts(spark, args.zones)
 
 
+@_takes("topic", "zones", *_THRESHOLDS)
+def topic_to_health(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Catch up with the topic, then give the verdict on the newest snapshot that the flow saved."""
+    messages = topic.stream_messages(spark, args.topic)
+    return ingest.topic_to_health(messages, args.zones, _thresholds(args))
+
+
 @_takes("table", "topic", "zones", "--every")
 def live_table(spark: SparkSession, args: Arguments) -> None:
     """Keep one table current from the topic."""
@@ -282,9 +324,9 @@ def flag_outliers(spark: SparkSession, args: Arguments) -> None:
 
 @_takes("monitor", "logs", "zones", "--every")
 def monitor(spark: SparkSession, args: Arguments) -> None:
-    """Watch a growing log table in event time."""
+    """Watch a growing log table in event time, and warn of requests that come too late."""
     logs = tables.stream_table(spark, args.logs, LOG)
-    _MONITORS[args.monitor](logs, args.zones, every=args.every).awaitTermination()
+    windows.watch(_MONITORS[args.monitor](logs, args.zones, every=args.every))
 
 
 @_takes("query", "folder")

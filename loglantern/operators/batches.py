@@ -12,17 +12,26 @@ from loglantern.operators.alerts import DEFAULT_THRESHOLDS, Thresholds, alert_ca
 from loglantern.operators.records import parse_timestamps
 from loglantern.operators.scaling import attach, spread
 from loglantern.operators.statistics import batch_endpoint_stats
-from loglantern.operators.versions import RAW_BATCH, current_versions
+from loglantern.operators.versions import RAW_BATCH, without_superseded
 from loglantern.schemas import BATCH_KEY, RECORD, STATS_COLUMNS
 
 BROKEN_VERDICTS = ["MALFORMED", "BAD_RECORDS"]
 
 
-def parse_batches(objects: DataFrame, batch_id: str | None = None) -> DataFrame:
-    """One row per current batch with its `records`, which are null if the batch is malformed."""
-    batches = current_versions(RAW_BATCH.select(objects, batch_id))
+def current_batches(objects: DataFrame, batch_id: str | None = None) -> DataFrame:
+    """The current version of one batch id, or of all batches, unparsed."""
+    return without_superseded(RAW_BATCH.select(objects, batch_id))
+
+
+def with_records(batches: DataFrame, *kept: str) -> DataFrame:
+    """Parses each body into `records`, which are null if the batch is malformed."""
     parsed = with_object_array(batches, F.col("body"), RECORD, "records")
-    return parsed.select(*BATCH_KEY, "version_id", "object_key", "records")
+    return parsed.select(*BATCH_KEY, "version_id", "object_key", "records", *kept)
+
+
+def parse_batches(objects: DataFrame, batch_id: str | None = None) -> DataFrame:
+    """One row per current batch with its `records`."""
+    return with_records(spread(current_batches(objects, batch_id), *BATCH_KEY))
 
 
 def batch_logs(batches: DataFrame) -> DataFrame:

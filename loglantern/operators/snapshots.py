@@ -4,7 +4,9 @@ The newest snapshot of a site is the one with the greatest batch id, whenever it
 empty or unreadable snapshot still counts as the newest; an older one never stands in.
 """
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loglantern.functions.metrics import error_percentage
@@ -18,9 +20,10 @@ from loglantern.operators.alerts import (
     alert_count,
     endpoint_alerts,
 )
-from loglantern.operators.scaling import first_per_group, with_running_total
-from loglantern.operators.versions import SNAPSHOT, current_versions, newest_version_first
+from loglantern.operators.scaling import first_per_group, spread, with_running_total
+from loglantern.operators.versions import SNAPSHOT, without_superseded
 from loglantern.schemas import BATCH_KEY, ENDPOINT_STATS
+from loglantern.session import materialize
 
 
 def list_result_snapshots(objects: DataFrame) -> DataFrame:
@@ -47,14 +50,37 @@ def list_result_snapshots(objects: DataFrame) -> DataFrame:
 
 def parse_snapshots(objects: DataFrame, batch_id: str | None = None) -> DataFrame:
     """One row per current snapshot with its `elements`, which are null if it is unreadable."""
-    return _parsed(current_versions(SNAPSHOT.select(objects, batch_id)))
+    return with_elements(spread(without_superseded(SNAPSHOT.select(objects, batch_id)), *BATCH_KEY))
 
 
 def parse_newest_snapshots(objects: DataFrame) -> DataFrame:
-    """One row per site with its newest snapshot parsed; `batch_id` is null if it has none."""
-    labelled = objects.withColumn("batch_id", SNAPSHOT.batch_id())
-    labelled = labelled.withColumn("body", F.when(F.col("batch_id").isNotNull(), F.col("body")))
-    return _parsed(_newest_batch(labelled, "bucket"))
+    """One row per site with its newest snapshot parsed; `batch_id` is null if it has none.
+
+    The choice is made from the listing. The least chosen key and time then reach the scan of the
+    bodies as filters, so files and row groups that hold only older objects are not read.
+    """
+    identity = ["bucket", "object_key", "version_id"]
+    listing = objects.select(*identity, "last_modified", SNAPSHOT.batch_id().alias("batch_id"))
+    newest = materialize(newest_listed(listing), "newest")
+    chosen = newest.where(F.col("batch_id").isNotNull())
+    key, time = chosen.agg(F.min("object_key"), F.unix_micros(F.min("last_modified"))).first()
+    since = F.timestamp_micros(F.lit(time).cast("bigint"))
+    recent = objects.where((F.col("object_key") >= key) & (F.col("last_modified") >= since))
+    found = recent.select(*identity, "body").join(chosen, identity)
+    without = newest.where(F.col("batch_id").isNull())
+    return with_elements(found.unionByName(without, allowMissingColumns=True))
+
+
+def newest_listed(listing: DataFrame) -> DataFrame:
+    """Each bucket's row of greatest batch id and version."""
+    order = [F.desc("batch_id"), F.desc("version_id")]
+    return first_per_group(listing, ["bucket"], order, 1).drop("place")
+
+
+def with_elements(snapshots: DataFrame) -> DataFrame:
+    """Parses each body into `elements`, which are null if the snapshot is unreadable."""
+    parsed = with_object_array(snapshots, F.col("body"), ENDPOINT_STATS, "elements")
+    return parsed.select(*BATCH_KEY, "version_id", "object_key", "elements")
 
 
 def snapshot_stats(snapshots: DataFrame) -> DataFrame:
@@ -87,6 +113,25 @@ def health_status(newest: DataFrame, thresholds: Thresholds = DEFAULT_THRESHOLDS
     )
 
 
+def snapshot_summaries(
+    snapshots: DataFrame, thresholds: Thresholds = DEFAULT_THRESHOLDS
+) -> DataFrame:
+    """The endpoints, requests, errors and alerts that each parsed snapshot holds."""
+
+    def total(figure: Callable[[Column], Column]) -> Column:
+        zero = F.lit(0).cast("long")
+        return F.aggregate("elements", zero, lambda n, stats: n + F.coalesce(figure(stats), zero))
+
+    return snapshots.select(
+        *BATCH_KEY,
+        "object_key",
+        F.array_size("elements").cast("long").alias("endpoint_count"),
+        total(lambda stats: stats["total_requests"]).alias("total_requests"),
+        total(lambda stats: stats["error_count"]).alias("error_count"),
+        total(lambda stats: alert_count(stats, thresholds)).alias("alert_count"),
+    )
+
+
 def snapshot_daily_rollup(objects: DataFrame) -> DataFrame:
     """Daily totals per endpoint over all sites, from snapshots alone.
 
@@ -94,7 +139,7 @@ def snapshot_daily_rollup(objects: DataFrame) -> DataFrame:
     requests, and elements without requests are left out.
     """
     snapshots = SNAPSHOT.select(objects).withColumn("hour", hour_start(batch_time()))
-    hourly = _parsed(_newest_batch(snapshots, "bucket", "hour"))
+    hourly = with_elements(spread(without_superseded(snapshots, ["bucket", "hour"]), *BATCH_KEY))
     requests, mean = F.col("total_requests"), F.col("avg_response_time_ms")
     stats = (
         hourly.select("bucket", utc_date(batch_time()).alias("stat_date"), F.inline("elements"))
@@ -116,12 +161,3 @@ def snapshot_daily_rollup(objects: DataFrame) -> DataFrame:
         error_percentage().alias("error_rate"),
         F.col("mean").alias("avg_response_time_ms"),
     )
-
-
-def _newest_batch(versions: DataFrame, *keys: str) -> DataFrame:
-    return first_per_group(versions, keys, [F.desc("batch_id"), *newest_version_first()], 1)
-
-
-def _parsed(snapshots: DataFrame) -> DataFrame:
-    parsed = with_object_array(snapshots, F.col("body"), ENDPOINT_STATS, "elements")
-    return parsed.select(*BATCH_KEY, "version_id", "object_key", "elements")

@@ -1,13 +1,15 @@
 """Which objects of a bucket are batches or snapshots, and which of their versions count."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from loglantern.functions.times import batch_time
 from loglantern.operators.scaling import first_per_group
 from loglantern.schemas import BATCH_KEY
+from loglantern.session import materialize
 
 
 @dataclass(frozen=True)
@@ -37,15 +39,23 @@ RAW_BATCH = KeyFormat("raw/logs_")
 SNAPSHOT = KeyFormat("processed/results_")
 
 
-def newest_version_first() -> list[Column]:
-    """The order of a key's versions. Time only separates reruns over the same source version."""
-    return [F.desc("version_id"), F.desc("last_modified")]
+def current_versions(versions: DataFrame) -> DataFrame:
+    """The current version of each bucket's batch id, for rows without bodies.
+
+    Time only separates reruns over the same source version.
+    """
+    order = [F.desc("version_id"), F.desc("last_modified")]
+    return first_per_group(versions, BATCH_KEY, order, 1).drop("place")
 
 
-def current_versions(versions: DataFrame) -> DataFrame:
-    """The current version of each bucket's batch id.
+def without_superseded(objects: DataFrame, keys: Sequence[str] = tuple(BATCH_KEY)) -> DataFrame:
+    """Of the objects that agree in `keys`, that of the greatest batch id and version.
 
-    Each task passes on only its own newest version of a key. The result is partitioned by batch,
-    so per-batch aggregation needs no further shuffle.
+    The few others are found from the narrow columns and saved. Spark then knows their size, and
+    filters the bodies where they lie if that allows a broadcast.
     """
-    return first_per_group(versions, BATCH_KEY, newest_version_first(), 1).drop("place")
+    identity = [*BATCH_KEY, "version_id"]
+    newest_first = Window.partitionBy(*keys).orderBy(F.desc("batch_id"), F.desc("version_id"))
+    ranked = objects.select(*identity, F.rank().over(newest_first).alias("place"))
+    superseded = materialize(ranked.where("place > 1").drop("place"), "superseded")
+    return objects.join(superseded, identity, "anti")

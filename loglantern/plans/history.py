@@ -2,32 +2,24 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, StringType
 
-from loglantern.functions.times import batch_time, utc_date
-from loglantern.operators.batches import batch_logs
-from loglantern.operators.snapshots import snapshot_stats
+from loglantern.operators.batches import batch_logs, parse_batches
+from loglantern.operators.snapshots import parse_snapshots, snapshot_stats
 from loglantern.operators.statistics import batch_endpoint_stats
-from loglantern.plans.hourly import load_batches, load_snapshots
-from loglantern.schemas import BATCH_KEY, ENDPOINT_STATS, struct_of
-from loglantern.sources import tables
+from loglantern.plans import hourly
+from loglantern.schemas import BATCH_KEY, ENDPOINT_STATS
 from loglantern.sources.zones import Zones
 
 HISTORY = "endpoint_stats"
 
-_TABLE = struct_of(
-    bucket=StringType(),
-    batch_id=StringType(),
-    **{field.name: field.dataType for field in ENDPOINT_STATS},
-    origin=StringType(),
-    batch_date=DateType(),
-)
+_STATS = ", ".join(f"{field.name} {field.dataType.simpleString()}" for field in ENDPOINT_STATS)
+_TABLE = f"bucket string, batch_id string, {_STATS}, origin string"
 
 
 def import_snapshots(snapshot_objects: DataFrame, zones: Zones) -> None:
     """Puts the elements of all readable snapshots into the history, with `origin` STORED."""
-    snapshots = load_snapshots(snapshot_objects, zones).where(F.col("elements").isNotNull())
-    _upsert(snapshot_stats(snapshots), snapshots, "STORED", zones)
+    snapshots = parse_snapshots(snapshot_objects)
+    _upsert(snapshot_stats(snapshots), hourly.examine_snapshots(snapshots, zones), "STORED", zones)
 
 
 def backfill_batches(raw_objects: DataFrame, zones: Zones, batch_id: str | None = None) -> None:
@@ -35,18 +27,16 @@ def backfill_batches(raw_objects: DataFrame, zones: Zones, batch_id: str | None
 
     Endpoints that a batch no longer has disappear with it. All other batches stay as they are.
     """
-    batches = load_batches(raw_objects, zones, batch_id).where(F.col("records").isNotNull())
-    _upsert(batch_endpoint_stats(batch_logs(batches), BATCH_KEY), batches, "RECOMPUTED", zones)
+    batches = parse_batches(raw_objects, batch_id)
+    stats = batch_endpoint_stats(batch_logs(batches), BATCH_KEY)
+    _upsert(stats, hourly.examine_batches(batches, zones), "RECOMPUTED", zones)
 
 
 def read_history(spark: SparkSession, zones: Zones) -> DataFrame:
     """The history's rows: batch, endpoint statistics and `origin`."""
-    return tables.read_if_present(spark, zones.processed(HISTORY), _TABLE).drop("batch_date")
+    return hourly.read_batch_table(spark, zones.processed(HISTORY), _TABLE)
 
 
-def _upsert(stats: DataFrame, batches: DataFrame, origin: str, zones: Zones) -> None:
-    path, batch_date = zones.processed(HISTORY), utc_date(batch_time())
-    rows = stats.withColumns({"origin": F.lit(origin), "batch_date": batch_date})
-    dates = tables.distinct_dates(batches.withColumn("batch_date", batch_date), "batch_date")
-    held = tables.read_partitions(stats.sparkSession, path, _TABLE, "batch_date", dates)
-    tables.replace_by_key(rows, batches.select(*BATCH_KEY), held, path, "batch_date")
+def _upsert(stats: DataFrame, examined: DataFrame, origin: str, zones: Zones) -> None:
+    rows = stats.withColumn("origin", F.lit(origin))
+    hourly.replace_batches(rows, examined.where("readable"), zones.processed(HISTORY))

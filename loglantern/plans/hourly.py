@@ -4,19 +4,20 @@ Broken input never stops a job. It is listed in the quarantine zone and counted
 """
 
 import logging
-import uuid
+from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loglantern.functions.strict_json import to_json
+from loglantern.functions.times import batch_time, utc_date
 from loglantern.operators import batches, snapshots
 from loglantern.operators.alerts import DEFAULT_THRESHOLDS, Thresholds
 from loglantern.operators.versions import SNAPSHOT, current_versions
-from loglantern.schemas import BATCH_KEY, BATCH_OUTCOME
+from loglantern.schemas import BATCH_KEY, BATCH_OUTCOME, OBJECT
 from loglantern.session import cached, materialize, run_together
-from loglantern.sources.objects import read_objects, write_versions
-from loglantern.sources.tables import read_if_present, read_table, write_report
+from loglantern.sources import tables
+from loglantern.sources.objects import read_object_files, read_objects
 from loglantern.sources.zones import Zones
 
 SNAPSHOTS = "snapshots"
@@ -26,6 +27,9 @@ MALFORMED_BATCHES = "malformed_batches"
 UNREADABLE_SNAPSHOTS = "unreadable_snapshots"
 BROKEN_BATCHES = "broken_batches"
 
+_DATE = "batch_date"
+_UNPARSED = "bucket string, batch_id string, version_id bigint, object_key string"
+
 _log = logging.getLogger(__name__)
 
 
@@ -34,40 +38,60 @@ def run_hourly_chain(
     zones: Zones,
     batch_id: str | None = None,
     thresholds: Thresholds = DEFAULT_THRESHOLDS,
-    run: str | None = None,
 ) -> None:
     """Saves a snapshot and the alerts of one batch id, or of every batch, for all sites.
 
     Snapshots become objects `processed/results_<batch_id>.json` in the processed zone's object
-    table. Snapshot and outcome carry the version of the batch that they were made from, and
-    readers take the greatest. So a rerun replaces its own results and no others, and a newer batch
-    withdraws the alerts of an older one in whatever order the two are processed.
+    table; a failed batch gets none. Snapshot and outcome carry the version of the batch that they
+    were made from, and readers take the greatest. So a newer batch withdraws the results of an
+    older one in whatever order the two are processed, and a rerun stores nothing twice.
     """
-    run = run or uuid.uuid4().hex
+    spark, path = raw_objects.sparkSession, zones.processed(SNAPSHOTS)
     evaluated = batches.evaluate_batches(batches.parse_batches(raw_objects, batch_id), thresholds)
-    outcomes = zones.analytics(BATCH_OUTCOMES)
-    with cached(evaluated):
-        failures = evaluated.where("failed").count()
-        versions = evaluated.withColumn("last_modified", F.current_timestamp())
-        objects = versions.select(
+    with cached(evaluated.withColumn(_DATE, _batch_date())) as dated:
+        dates = tables.distinct_dates(dated, _DATE)
+        objects = dated.where(~F.col("failed")).select(
             "version_id",
             "bucket",
             SNAPSHOT.key(F.col("batch_id")).alias("object_key"),
-            "last_modified",
-            # A failed batch gets a snapshot too, so that an older version's figures do not linger.
-            F.coalesce(to_json(F.col("elements")), F.lit("null")).alias("body"),
+            F.current_timestamp().alias("last_modified"),
+            to_json(F.col("elements")).alias("body"),
+            _DATE,
         )
+        stored = tables.read_partitions(spark, path, OBJECT, _DATE, dates)
+        new = objects.join(stored, ["bucket", "object_key", "version_id"], "anti")
         run_together(
-            raw_objects.sparkSession,
-            lambda: write_versions(objects, zones.processed(SNAPSHOTS), run),
-            lambda: write_versions(versions.drop("elements"), outcomes, run),
+            spark,
+            partial(tables.append_partitions, new, path, _DATE),
+            partial(save_outcomes, dated, zones, dates),
         )
-    _warn(failures, "failed batches", outcomes)
+
+
+def save_outcomes(evaluated: DataFrame, zones: Zones, dates: list | None = None) -> None:
+    """Notes the alerts and failures of evaluated batches, unless they are noted just so already."""
+    path = zones.analytics(BATCH_OUTCOMES)
+    outcomes = evaluated.withColumns(
+        {"last_modified": F.current_timestamp(), "alerts": F.sort_array("alerts")}
+    ).select(*BATCH_OUTCOME.fieldNames(), _batch_date().alias(_DATE))
+    dates = tables.distinct_dates(outcomes, _DATE) if dates is None else dates
+    stored = tables.read_partitions(evaluated.sparkSession, path, BATCH_OUTCOME, _DATE, dates)
+    new = outcomes.join(current_versions(stored), [*BATCH_KEY, "version_id", "alerts"], "anti")
+    tables.append_partitions(new, path, _DATE)
+    _warn(evaluated.where("failed").count(), "failed batches", path)
 
 
 def saved_snapshots(spark: SparkSession, zones: Zones) -> DataFrame:
-    """The object table to which the hourly chain writes its snapshots."""
-    return read_objects(spark, zones.processed(SNAPSHOTS))
+    """The snapshots that jobs have saved in the zones, as an object table.
+
+    Those of a batch whose current version has failed are withdrawn, so that its old figures do
+    not linger.
+    """
+    key = SNAPSHOT.key(F.col("batch_id")).alias("object_key")
+    withdrawn = saved_failures(spark, zones).select("bucket", key)
+    stored = read_objects(spark, zones.processed(SNAPSHOTS))
+    standing = stored.join(withdrawn, withdrawn.columns, "anti").select(*OBJECT.fieldNames())
+    own_files = read_object_files(spark, zones.root, "processed")
+    return standing.union(own_files.where(SNAPSHOT.batch_id().isNotNull()))
 
 
 def saved_batch_alerts(spark: SparkSession, zones: Zones, batch_id: str | None = None) -> DataFrame:
@@ -87,47 +111,86 @@ def check_alerts(
     snapshot_objects: DataFrame, zones: Zones, thresholds: Thresholds = DEFAULT_THRESHOLDS
 ) -> DataFrame:
     """Saves and returns the alerts of each site's newest snapshot. Alerts are no failure."""
+    return check_newest(snapshots.parse_newest_snapshots(snapshot_objects), zones, thresholds)
+
+
+def check_newest(
+    newest: DataFrame, zones: Zones, thresholds: Thresholds = DEFAULT_THRESHOLDS
+) -> DataFrame:
+    """Saves and returns the alerts of one parsed snapshot per site; reports unreadable ones."""
     path = zones.analytics(CURRENT_ALERTS)
-    with cached(snapshots.parse_newest_snapshots(snapshot_objects)) as newest:
+    with cached(newest):
         alerts = snapshots.snapshot_alerts(newest, thresholds)
-        write_report(alerts, path)
-        report_unparsed(newest, "elements", zones.quarantine(UNREADABLE_SNAPSHOTS))
-    return read_table(alerts.sparkSession, path, alerts.schema)
+        tables.write_report(alerts, path)
+        _report_unparsed(_examined(newest, "elements"), zones.quarantine(UNREADABLE_SNAPSHOTS))
+    return tables.read_table(alerts.sparkSession, path, alerts.schema)
+
+
+def examine_batches(parsed: DataFrame, zones: Zones, *facts: Column) -> DataFrame:
+    """Reports the malformed ones of parsed batches; lists all with `readable` and `facts`.
 
+    Only this short list is saved. Parsing the batches again costs less than copying their records.
+    """
+    examined = materialize(_examined(parsed, "records", *facts), "batches")
+    _report_unparsed(examined, zones.quarantine(MALFORMED_BATCHES))
+    return examined
+
+
+def examine_snapshots(parsed: DataFrame, zones: Zones) -> DataFrame:
+    """Reports the unreadable ones of parsed snapshots; lists all with `readable`."""
+    examined = materialize(_examined(parsed, "elements"), "snapshots")
+    _report_unparsed(examined, zones.quarantine(UNREADABLE_SNAPSHOTS))
+    return examined
 
-def load_batches(raw_objects: DataFrame, zones: Zones, batch_id: str | None = None) -> DataFrame:
-    """Parses the current batches once, reports the malformed ones and returns all of them."""
-    parsed = materialize(batches.parse_batches(raw_objects, batch_id), "batches")
-    report_unparsed(parsed, "records", zones.quarantine(MALFORMED_BATCHES))
-    return parsed
 
+def read_unparsed(spark: SparkSession, zones: Zones, name: str) -> DataFrame:
+    """The quarantine's list `MALFORMED_BATCHES` or `UNREADABLE_SNAPSHOTS`."""
+    return read_batch_table(spark, zones.quarantine(name), _UNPARSED)
 
-def load_snapshots(objects: DataFrame, zones: Zones, batch_id: str | None = None) -> DataFrame:
-    """Parses the current snapshots once, reports the unreadable ones and returns all of them."""
-    parsed = materialize(snapshots.parse_snapshots(objects, batch_id), "snapshots")
-    report_unparsed(parsed, "elements", zones.quarantine(UNREADABLE_SNAPSHOTS))
-    return parsed
 
+def replace_batches(rows: DataFrame, examined: DataFrame, path: str) -> None:
+    """Puts `rows` in place of what a table holds of the `examined` batches, and of no others."""
+    spark, rows = rows.sparkSession, rows.withColumn(_DATE, _batch_date())
+    tables.finish_replacement(spark, path, rows.schema, _DATE)
+    dates = tables.distinct_dates(examined.withColumn(_DATE, _batch_date()), _DATE)
+    held = tables.read_partitions(spark, path, rows.schema, _DATE, dates)
+    tables.replace_by_key(rows, examined.select(*BATCH_KEY), held, path, _DATE)
 
-def report_unparsed(parsed: DataFrame, content: str, path: str) -> None:
-    """Saves the list of the objects whose `content` could not be parsed, and warns of them."""
-    unparsed = parsed.where(F.col("batch_id").isNotNull() & F.col(content).isNull()).drop(content)
-    write_report(unparsed, path)
-    _warn(read_table(parsed.sparkSession, path, unparsed.schema).count(), "broken objects", path)
+
+def read_batch_table(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """A table that `replace_batches` keeps."""
+    return tables.read_if_present(spark, path, f"{schema}, {_DATE} date").drop(_DATE)
 
 
 def validate_raw_zone(raw_objects: DataFrame, zones: Zones) -> DataFrame:
     """Returns a verdict on every stored version and copies broken batches to the quarantine."""
     audit = materialize(batches.audit_raw_objects(raw_objects), "audit")
     broken = audit.where(F.col("verdict").isin(batches.BROKEN_VERDICTS))
-    write_report(broken, zones.quarantine(BROKEN_BATCHES))
+    tables.write_report(broken, zones.quarantine(BROKEN_BATCHES))
     return audit.select(
         "version_id", "bucket", "object_key", "verdict", "record_count", "bad_record_count"
     )
 
 
+def _batch_date() -> Column:
+    return utc_date(batch_time())
+
+
+def _examined(parsed: DataFrame, content: str, *facts: Column) -> DataFrame:
+    readable = F.col(content).isNotNull().alias("readable")
+    listed = parsed.select(*BATCH_KEY, "version_id", "object_key", readable, *facts)
+    return listed.where(F.col("batch_id").isNotNull())
+
+
+def _report_unparsed(examined: DataFrame, path: str) -> None:
+    unparsed = examined.where(~F.col("readable")).select(*BATCH_KEY, "version_id", "object_key")
+    replace_batches(unparsed, examined, path)
+    _warn(unparsed.count(), "broken objects", path)
+
+
 def _current_outcomes(spark: SparkSession, zones: Zones) -> DataFrame:
-    return current_versions(read_if_present(spark, zones.analytics(BATCH_OUTCOMES), BATCH_OUTCOME))
+    path = zones.analytics(BATCH_OUTCOMES)
+    return current_versions(tables.read_if_present(spark, path, BATCH_OUTCOME))
 
 
 def _warn(count: int, what: str, path: str) -> None:

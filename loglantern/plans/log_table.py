@@ -1,20 +1,18 @@
 """The typed log table, partitioned by UTC date: loading, merging and retention.
 
-Every job here can be repeated after a stop, and should be before another one writes the table.
+Every job here can be repeated after a stop, and first completes any replacement that one left open.
 """
 
-import datetime
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, DecimalType, LongType, StringType, TimestampType
 
 from loglantern.functions.metrics import TOTALS, is_error, present, request_totals, summed
-from loglantern.functions.times import hour_start, utc_date
-from loglantern.operators.batches import batch_logs
+from loglantern.functions.times import hour_start, parse_iso, utc_date
+from loglantern.operators.batches import batch_logs, parse_batches
 from loglantern.operators.records import parse_timestamps
 from loglantern.operators.scaling import attach, repeat_rows
-from loglantern.plans.hourly import load_batches
+from loglantern.plans.hourly import examine_batches
 from loglantern.schemas import BATCH_KEY, LOG, LOG_COLUMNS, struct_of
 from loglantern.session import materialize, run_together
 from loglantern.sources import tables
@@ -63,7 +61,7 @@ def import_logs(logs: DataFrame, zones: Zones) -> None:
     roughly in order of arrival.
     """
     dated = logs.withColumn("log_date", utc_date())
-    dated.write.mode("append").partitionBy("log_date").parquet(zones.processed(LOG_TABLE))
+    dated.write.mode("append").partitionBy("log_date").parquet(_settled(logs.sparkSession, zones))
 
 
 def load_log_table(raw_objects: DataFrame, zones: Zones, batch_id: str | None = None) -> None:
@@ -71,8 +69,11 @@ def load_log_table(raw_objects: DataFrame, zones: Zones, batch_id: str | None =
 
     Rows land under the date of their own timestamp; those without one share a null date.
     """
-    batches = load_batches(raw_objects, zones, batch_id)
-    _replace_batches(batch_logs(batches), batches.select(*BATCH_KEY), zones)
+    batches = parse_batches(raw_objects, batch_id)
+    dates = F.transform("records", lambda record: utc_date(parse_iso(record["timestamp"])))
+    examined = examine_batches(batches, zones, F.array_distinct(dates).alias("dates"))
+    placements = examined.select(*BATCH_KEY, F.explode("dates").alias("log_date"))
+    _replace_batches(batch_logs(batches), examined.select(*BATCH_KEY), placements, zones)
 
 
 def load_landed_batches(spark: SparkSession, zones: Zones, batch_id: str | None = None) -> None:
@@ -81,8 +82,9 @@ def load_landed_batches(spark: SparkSession, zones: Zones, batch_id: str | None
     Their `bucket` is `LANDED`. A batch to which a stream has added rows is simply loaded again.
     """
     landed = read_landed(spark, zones, batch_id).withColumn("bucket", F.lit(LANDED))
-    logs = materialize(landed, "landed")
-    _replace_batches(logs, logs.select(*BATCH_KEY).distinct(), zones)
+    placements = landed.select(*BATCH_KEY, utc_date().alias("log_date")).distinct()
+    placements = materialize(placements, "placements")
+    _replace_batches(landed, placements.select(*BATCH_KEY), placements, zones)
 
 
 def describe_log_table(spark: SparkSession, zones: Zones) -> DataFrame:
@@ -108,7 +110,7 @@ def merge_records(records: DataFrame, zones: Zones) -> DataFrame:
     rows are read only from the delivery's dates, and compared only if their hash occurs in it.
     Expired rows cannot be compared, so a record that is resent for an expired date counts as new.
     """
-    spark, path = records.sparkSession, zones.processed(LOG_TABLE)
+    spark, path = records.sparkSession, _settled(records.sparkSession, zones)
     before = materialize(_rows_per_date(read_log_table(spark, zones)), "sizes")
     delivered = parse_timestamps(records).groupBy(*LOG_COLUMNS).agg(F.count("*").alias("missing"))
     row_hash = F.xxhash64(*LOG_COLUMNS)
@@ -148,24 +150,25 @@ def expire_old_logs(spark: SparkSession, zones: Zones, keep_days: int = RETENTIO
     """
     if keep_days < 1:
         raise ValueError("keep_days must be at least 1")
-    path, journal = zones.processed(LOG_TABLE), zones.state("expired_files")
+    path, journal = _settled(spark, zones), zones.state("expired_files")
     table = read_log_table(spark, zones)
-    dates = [date for date in tables.distinct_dates(table, "log_date") if date is not None]
-    latest = max(dates, default=None)
-    expired = [date for date in dates if latest - date >= datetime.timedelta(keep_days)]
+    dates = table.select("log_date").distinct()
+    age = F.date_diff(dates.agg(F.max("log_date")).scalar(), "log_date")
+    expired = tables.distinct_dates(dates.where(age >= keep_days), "log_date")
     if not expired:
         return
 
     keys = ["log_date", "hour_start", "endpoint"]
+    is_expired = F.col("log_date").isin([F.lit(date).cast("date") for date in expired])
     file_totals = (
         spark.read.schema(_TABLE)
         .parquet(path)
-        .where(F.col("log_date").isin(expired))
+        .where(is_expired)
         .withColumns({"file": F.col("_metadata.file_name"), "hour_start": hour_start()})
         .groupBy("file", *keys)
         .agg(*request_totals())
     )
-    expired_batches = table.where(F.col("log_date").isin(expired) & present(*BATCH_KEY))
+    expired_batches = table.where(is_expired & present(*BATCH_KEY))
     run_together(
         spark,
         lambda: tables.append_partitions(file_totals, journal, "log_date"),
@@ -190,7 +193,7 @@ def describe_retention(spark: SparkSession, zones: Zones) -> DataFrame:
     return both.groupBy("log_date").agg(*summed(*both.columns[1:])).fillna(0)
 
 
-def _replace_batches(logs: DataFrame, keys: DataFrame, zones: Zones) -> None:
+def _replace_batches(logs: DataFrame, keys: DataFrame, placements: DataFrame, zones: Zones) -> None:
     """Puts `logs` in place of the table's rows from the batches `keys`.
 
     An index beside the table notes each batch's dates before its rows are written, so that a later
@@ -206,8 +209,15 @@ def _replace_batches(logs: DataFrame, keys: DataFrame, zones: Zones) -> None:
     )
     # The listing is taken now, so `held` does not see the entries that this load adds.
     held = tables.read_if_present(spark, index, _PLACEMENT)
-    _note_placements(rows, index)
-    tables.replace_by_key(rows, keys, held, zones.processed(LOG_TABLE), "log_date")
+    _note_placements(placements, index)
+    tables.replace_by_key(rows, keys, held, _settled(spark, zones), "log_date")
+
+
+def _settled(spark: SparkSession, zones: Zones) -> str:
+    """The table's path, once no replacement is left open there."""
+    path = zones.processed(LOG_TABLE)
+    tables.finish_replacement(spark, path, _TABLE, "log_date")
+    return path
 
 
 def _note_placements(rows: DataFrame, path: str) -> None:

@@ -18,6 +18,10 @@ def sql_definitions() -> dict[str, str]:
     return {name.removesuffix(".sql"): _expanded(name) for name in statements}
 
 
-def _expanded(file_name: str) -> str:
-    text = (_FOLDER / file_name).read_text(encoding="utf-8").strip()
+def with_shared_parts(text: str) -> str:
+    """A statement with each `{{name}}` filled in."""
     return _SHARED.sub(lambda name: "(\n" + _expanded(f"shared/{name[1]}.sql") + "\n)", text)
+
+
+def _expanded(file_name: str) -> str:
+    return with_shared_parts((_FOLDER / file_name).read_text(encoding="utf-8").strip())

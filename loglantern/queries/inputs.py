@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from loglantern import schemas
 from loglantern.operators.records import parse_timestamps
 from loglantern.session import scratch_path
-from loglantern.sources.tables import read_table, stream_table
+from loglantern.sources.tables import BYTES_PER_MICRO_BATCH, read_table, stream_table
 from loglantern.sources.topic import stream_messages
 from loglantern.sources.zones import Zones
 
@@ -38,12 +38,10 @@ def delivered_logs(spark: SparkSession, folder: str) -> DataFrame:
     return parse_timestamps(table(spark, folder, "log_records"))
 
 
-def stream(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """One of the folder's tables as a stream.
-
-    The files that are waiting form one micro-batch, so none of their rows is late for another.
-    """
-    return stream_table(spark, table_path(folder, name), SCHEMAS[name])
+def uploads(spark: SparkSession, folder: str) -> DataFrame:
+    """The folder's raw objects as a stream, in micro-batches of bounded size."""
+    path = table_path(folder, "raw_objects")
+    return stream_table(spark, path, schemas.OBJECT, BYTES_PER_MICRO_BATCH)
 
 
 def topic(spark: SparkSession, folder: str) -> DataFrame:

@@ -4,9 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loglantern.operators import alerts, batches, oversight, snapshots, statistics
-from loglantern.plans import history, hourly, log_table
+from loglantern.plans import buckets, history, hourly, log_table, recovery
 from loglantern.queries import inputs
 from loglantern.schemas import BATCH_KEY
+from loglantern.session import materialize
 from loglantern.sources.objects import read_objects
 from loglantern.sources.zones import read_landed, write_raw_batches
 
@@ -18,10 +19,35 @@ def land_raw_batches(spark: SparkSession, folder: str) -> DataFrame:
     return read_landed(spark, zones)
 
 
+def land_to_alerts_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Lands the log table, writes hourly snapshot files and checks the newest; describes each."""
+    zones = inputs.scratch_zones(spark)
+    checked = buckets.land_to_alerts(inputs.logs(spark, folder), zones)
+    landed = read_landed(spark, zones).groupBy("batch_id").agg(F.count("*").alias("landed_records"))
+    saved = snapshots.snapshot_summaries(buckets.read_snapshot_files(spark, [zones.root]))
+    saved = materialize(saved, "summaries")
+    is_newest = F.col("batch_id") == saved.agg(F.max("batch_id")).scalar()
+    return landed.join(saved, "batch_id", "left").select(
+        "batch_id",
+        "landed_records",
+        F.col("object_key").alias("snapshot_key"),
+        *["endpoint_count", "total_requests", "error_count", "alert_count"],
+        F.when(is_newest, F.lit(checked.count()).cast("bigint")).alias("checked_alerts"),
+    )
+
+
+def salvage_failed_batches(spark: SparkSession, folder: str) -> DataFrame:
+    """The intact records that can be recovered from raw batches that fail as a whole."""
+    zones = inputs.scratch_zones(spark)
+    recovery.salvage_batches(inputs.table(spark, folder, "raw_objects"), zones)
+    return recovery.read_recovered_records(spark, zones)
+
+
 def read_raw_batches(spark: SparkSession, folder: str) -> DataFrame:
     """The typed rows of all current raw batches; malformed batches are reported."""
-    objects = inputs.table(spark, folder, "raw_objects")
-    return batches.batch_logs(hourly.load_batches(objects, inputs.scratch_zones(spark)))
+    parsed = batches.parse_batches(inputs.table(spark, folder, "raw_objects"))
+    hourly.examine_batches(parsed, inputs.scratch_zones(spark))
+    return batches.batch_logs(parsed)
 
 
 def batch_endpoint_stats(spark: SparkSession, folder: str) -> DataFrame:
@@ -75,8 +101,9 @@ def list_result_snapshots(spark: SparkSession, folder: str) -> DataFrame:
 
 def read_result_snapshots(spark: SparkSession, folder: str) -> DataFrame:
     """The statistics in all current snapshots; unreadable snapshots are reported."""
-    objects = inputs.table(spark, folder, "snapshot_objects")
-    return snapshots.snapshot_stats(hourly.load_snapshots(objects, inputs.scratch_zones(spark)))
+    parsed = snapshots.parse_snapshots(inputs.table(spark, folder, "snapshot_objects"))
+    hourly.examine_snapshots(parsed, inputs.scratch_zones(spark))
+    return snapshots.snapshot_stats(parsed)
 
 
 def latest_results(spark: SparkSession, folder: str) -> DataFrame:

@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loglantern.operators import delivery, records
-from loglantern.plans import hourly
+from loglantern.operators import delivery, records, snapshots
+from loglantern.plans import buckets, hourly
 from loglantern.queries import inputs
 from loglantern.schemas import BATCH_KEY, MESSAGE, RECORD
 from loglantern.session import scratch_path
@@ -48,7 +48,7 @@ def ingest_log_stream(spark: SparkSession, folder: str) -> DataFrame:
 
 def process_new_batches(spark: SparkSession, folder: str) -> DataFrame:
     """Processes the raw objects as a stream of uploads; returns the alerts that stand."""
-    zones, uploads = inputs.scratch_zones(spark), inputs.stream(spark, folder, "raw_objects")
+    zones, uploads = inputs.scratch_zones(spark), inputs.uploads(spark, folder)
     ingest.process_new_batches(uploads, zones).awaitTermination()
     alerts = hourly.saved_batch_alerts(spark, zones)
     return alerts.select(*BATCH_KEY, "endpoint", "rule", "value", "total_requests")
@@ -62,6 +62,23 @@ def topic_to_alerts_job(spark: SparkSession, folder: str) -> DataFrame:
     return alerts.select("batch_id", "endpoint", "rule", "value", "total_requests", "error_count")
 
 
+def topic_to_health_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Runs the topic flow and the alert check on one root; returns each snapshot's verdict."""
+    zones = inputs.scratch_zones(spark)
+    verdict = ingest.topic_to_health(inputs.topic(spark, folder), zones)
+    saved = snapshots.snapshot_summaries(buckets.read_snapshot_files(spark, [zones.root]))
+    current = verdict.select("batch_id", "status", F.lit(True).alias("is_current"))
+    by_alerts = F.when(F.col("alert_count") > 0, "ALERT").otherwise("HEALTHY")
+    return saved.join(current, "batch_id", "full").fillna(0).select(
+        "batch_id",
+        "total_requests",
+        "endpoint_count",
+        "alert_count",
+        F.coalesce("status", by_alerts).alias("status"),
+        F.col("is_current").isNotNull().alias("is_current"),
+    )
+
+
 def stream_slow_requests(spark: SparkSession, folder: str) -> DataFrame:
     """The slow requests in the topic, each message once."""
     zones = inputs.scratch_zones(spark)
@@ -100,34 +117,34 @@ def stream_latency_outliers(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_hourly_endpoint_stats(spark: SparkSession, folder: str) -> DataFrame:
     """Statistics per endpoint for every hour of the log stream that has closed."""
-    zones, logs = inputs.scratch_zones(spark), inputs.stream(spark, folder, "api_logs")
-    windows.emit_hourly_stats(logs, zones).awaitTermination()
+    zones = inputs.scratch_zones(spark)
+    windows.replay(inputs.logs(spark, folder), windows.emit_hourly_stats, zones)
     return windows.read_monitor_table(spark, zones, windows.HOURLY_STATS)
 
 
 def stream_endpoint_alerts(spark: SparkSession, folder: str) -> DataFrame:
     """The alerts of every closed hour of the log stream."""
-    zones, logs = inputs.scratch_zones(spark), inputs.stream(spark, folder, "api_logs")
-    windows.emit_hourly_alerts(logs, zones).awaitTermination()
+    zones = inputs.scratch_zones(spark)
+    windows.replay(inputs.logs(spark, folder), windows.emit_hourly_alerts, zones)
     return windows.read_monitor_table(spark, zones, windows.HOURLY_ALERTS)
 
 
 def stream_sliding_error_rate(spark: SparkSession, folder: str) -> DataFrame:
     """Breaches of the error rule in an endpoint's last hour, tested every ten minutes."""
-    zones, logs = inputs.scratch_zones(spark), inputs.stream(spark, folder, "api_logs")
-    windows.emit_early_warnings(logs, zones).awaitTermination()
+    zones = inputs.scratch_zones(spark)
+    windows.replay(inputs.logs(spark, folder), windows.emit_early_warnings, zones)
     return windows.read_monitor_table(spark, zones, windows.EARLY_WARNINGS)
 
 
 def stream_alert_transitions(spark: SparkSession, folder: str) -> DataFrame:
     """The hours in which an alert started or cleared."""
-    zones, logs = inputs.scratch_zones(spark), inputs.stream(spark, folder, "api_logs")
-    windows.emit_alert_transitions(logs, zones).awaitTermination()
+    zones = inputs.scratch_zones(spark)
+    windows.replay(inputs.logs(spark, folder), windows.emit_alert_transitions, zones)
     return windows.read_monitor_table(spark, zones, windows.ALERT_TRANSITIONS)
 
 
 def stream_client_error_bursts(spark: SparkSession, folder: str) -> DataFrame:
     """Runs of ten or more errors of one client, each within a minute of the last."""
-    zones, logs = inputs.scratch_zones(spark), inputs.stream(spark, folder, "api_logs")
-    windows.detect_error_bursts(logs, zones).awaitTermination()
+    zones = inputs.scratch_zones(spark)
+    windows.replay(inputs.logs(spark, folder), windows.detect_error_bursts, zones)
     return windows.read_error_bursts(spark, zones)

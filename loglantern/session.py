@@ -1,12 +1,14 @@
 """Session set-up, shared scratch space and small helpers for jobs with several outputs."""
 
+import sys
 import tempfile
 import uuid
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from functools import cache
 
-from pyspark import inheritable_thread_target
+from pyspark import cloudpickle, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
@@ -38,8 +40,7 @@ def scratch_path(spark: SparkSession, label: str) -> str:
         master = spark.sparkContext.master
         if master != "local" and not master.startswith("local["):
             raise ValueError(f"set {CHECKPOINT_SETTING} to a folder that all executors can reach")
-        shared = tempfile.mkdtemp(prefix="loglantern-")
-        spark.sparkContext.setCheckpointDir(shared)
+        shared = _local_scratch()
     return f"{shared.rstrip('/')}/loglantern/{label}-{uuid.uuid4().hex}"
 
 
@@ -73,3 +74,13 @@ def run_together(spark: SparkSession, *actions: Callable[[], object]) -> None:
         results = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
     for result in results:
         result.result()
+
+
+def send_with_tasks(module: str) -> None:
+    """Makes a module's functions travel with the tasks that use them; executors need no copy."""
+    cloudpickle.register_pickle_by_value(sys.modules[module])
+
+
+@cache
+def _local_scratch() -> str:
+    return tempfile.mkdtemp(prefix="loglantern-")

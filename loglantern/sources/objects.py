@@ -5,13 +5,11 @@ Parquet row per version, which spares the file system a file for each. Plain fil
 `<root>/<bucket>/<object_key>`, can be read as such a table and exported from one.
 """
 
-from collections.abc import Iterator
-
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loglantern.schemas import OBJECT
+from loglantern.sources.files import absolute, put_files
 from loglantern.sources.tables import read_if_present, read_table
 
 _FILE = "path string, modificationTime timestamp, length bigint, content binary"
@@ -23,11 +21,6 @@ def read_objects(spark: SparkSession, path: str, missing_ok: bool = True) -> Dat
     return read_if_present(spark, path, OBJECT) if missing_ok else read_table(spark, path, OBJECT)
 
 
-def write_versions(versions: DataFrame, path: str, run: str) -> None:
-    """Adds the versions that one run made to a table. Repeating the run replaces just those."""
-    versions.hint("rebalance").write.mode("overwrite").parquet(f"{path}/run={run}")
-
-
 def read_object_files(
     spark: SparkSession, buckets: str, zone: str, missing_ok: bool = True
 ) -> DataFrame:
@@ -37,10 +30,12 @@ def read_object_files(
     Only a file's current content is visible; its modification time serves as `version_id`.
     """
     folders = f"{buckets.rstrip('/')}/{zone}"
+    # Without this, Spark would take tables in sub-folders for partitions.
+    options = {"recursiveFileLookup": "true"}
     if missing_ok:
-        files = read_if_present(spark, folders, _FILE, "binaryFile")
+        files = read_if_present(spark, folders, _FILE, "binaryFile", **options)
     else:
-        files = spark.read.load(folders, format="binaryFile")
+        files = spark.read.load(folders, format="binaryFile", **options)
     # The path is a URI, in which a plus sign stands for itself.
     path = F.url_decode(F.replace("path", F.lit("+"), F.lit("%2B")))
     return files.select(
@@ -49,33 +44,16 @@ def read_object_files(
         F.regexp_extract(path, _BUCKET_AND_KEY, 2).alias("object_key"),
         F.col("modificationTime").alias("last_modified"),
         F.col("content").cast("string").alias("body"),
-    )
+    ).where(F.col("object_key") != "")
 
 
 def export_object_files(objects: DataFrame, root: str) -> None:
     """Writes each object to the file `<root>/<bucket>/<object_key>`, from the executors.
 
-    `objects` holds one version per key. `root` is an absolute path or a URI that `pyarrow.fs`
-    knows. A retried task writes the same bytes to the same names.
+    `objects` holds one version per key. See `put_files` for the locations that can be written.
     """
-
-    def put_objects(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        from pyarrow.fs import FileSystem
-
-        file_system, base = FileSystem.from_uri(root)
-        folders = set()
-        for batch in batches:
-            for row in batch.to_pylist():
-                parts = [row["bucket"], *row["object_key"].split("/")]
-                if "/" in row["bucket"] or {"", ".", ".."} & set(parts):
-                    raise ValueError(f"not a safe file name: {'/'.join(parts)!r}")
-                folder = "/".join([base, *parts[:-1]])
-                if folder not in folders:
-                    file_system.create_dir(folder)
-                    folders.add(folder)
-                with file_system.open_output_stream(f"{folder}/{parts[-1]}", None) as file:
-                    file.write(row["body"].encode())
-        yield from ()
-
-    files = objects.select("bucket", "object_key", "body")
-    files.mapInArrow(put_objects, "unused int").write.format("noop").mode("overwrite").save()
+    bucket = F.col("bucket")
+    unsafe = bucket.isin("", ".", "..") | bucket.contains("/")
+    refusal = F.raise_error(F.concat(F.lit("not a safe file name: "), bucket))
+    location = F.when(unsafe, refusal).otherwise(F.concat(F.lit(f"{absolute(root)}/"), bucket))
+    put_files(objects.withColumn("location", location))

@@ -20,6 +20,8 @@ BYTES_PER_MICRO_BATCH = 16 * 2**30
 # The folder name under which Spark keeps the rows whose partition value is null.
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
+_STAGED = "_staged"
+
 
 def read_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """A Parquet file or folder with a declared schema."""
@@ -79,13 +81,19 @@ def read_partitions(
     """The rows of some dates of a date-partitioned table, without listing its other folders."""
     if not dates:
         return empty_table(spark, schema)
-    folders = ",".join(_partition_name(column, date) for date in dates)
+    folders = ",".join(partition_name(column, date) for date in dates)
     return read_if_present(spark, f"{path}/{{{folders}}}", schema, basePath=path)
 
 
-def distinct_dates(rows: DataFrame, column: str) -> list:
-    """The values of a date column, null included. The calendar bounds their number."""
-    return [row[0] for row in rows.select(column).distinct().collect()]
+def distinct_dates(rows: DataFrame, column: str) -> list[str | None]:
+    """The values of a date column, null included. The calendar bounds their number.
+
+    They are Spark's own text, because Python has no dates for the years 0 and 10000.
+    """
+    return [
+        row[0]
+        for row in rows.select(column).distinct().select(F.col(column).cast("string")).collect()
+    ]
 
 
 def write_report(report: DataFrame, path: str, single_file: bool = False) -> None:
@@ -105,14 +113,13 @@ def overwrite_partitions(
     path: str,
     columns: Sequence[str],
     file_format: str = "parquet",
-    split_by: Sequence[str] = (),
+    rebalance: bool = True,
 ) -> None:
     """Replaces the partitions for which `rows` has rows and leaves all others.
 
-    Rebalancing gives a small partition one file and spreads one of many bytes over many tasks. The
-    columns `split_by` spread partitions further and are not written.
+    Rebalancing gives a small partition one file and spreads one of many bytes over many tasks.
     """
-    balanced = rows.hint("rebalance", *columns, *split_by).drop(*split_by)
+    balanced = rows.hint("rebalance", *columns) if rebalance else rows
     writer = balanced.write.option("partitionOverwriteMode", "dynamic")
     writer.save(path, format=file_format, mode="overwrite", partitionBy=list(columns))
 
@@ -128,7 +135,7 @@ def replace_dates(rows: DataFrame, path: str, column: str, dates: Iterable) -> N
 def vacate_dates(table: DataFrame, path: str, column: str, dates: Iterable) -> None:
     """Overwrites the given dates of a date-partitioned table with no rows."""
     nothing = empty_table(table.sparkSession, table.drop(column).schema)
-    folders = [f"{path}/{_partition_name(column, date)}" for date in dates]
+    folders = [f"{path}/{partition_name(column, date)}" for date in dates]
     run_together(table.sparkSession, *[partial(write_report, nothing, name) for name in folders])
 
 
@@ -138,16 +145,31 @@ def replace_by_key(
     """Takes the rows that match `keys` out of a date-partitioned table, then adds `rows`.
 
     `held` lists at least every date on which the table holds one of the keys, beside that key. No
-    other date is read or rewritten, so loading new keys is a plain append. If a run stops between
-    the two steps, repeating it completes the work.
+    other date is read or rewritten, so loading new keys is a plain append. The rows that stay are
+    staged beside the table before their dates are overwritten. Call `finish_replacement` before
+    reading `held`; then repeating a run that stopped at any point completes the work.
     """
+    spark = rows.sparkSession
     outdated = distinct_dates(held.join(keys, keys.columns, "semi"), column)
     if outdated:
-        stored = read_partitions(rows.sparkSession, path, rows.schema, column, outdated)
-        kept = stored.join(keys, keys.columns, "anti").select(*rows.columns)
-        replace_dates(kept, path, column, outdated)
+        stored = read_partitions(spark, path, rows.schema, column, outdated)
+        write_report(stored.join(keys, keys.columns, "anti"), f"{path}{_STAGED}/rows")
+        dates = F.explode(F.lit(outdated).cast("array<string>")).alias("date")
+        write_report(spark.range(1, numPartitions=1).select(dates), f"{path}{_STAGED}/dates")
+        finish_replacement(spark, path, rows.schema, column)
     append_partitions(rows, path, column)
 
 
-def _partition_name(column: str, date: object) -> str:
+def finish_replacement(spark: SparkSession, path: str, schema: StructType, column: str) -> None:
+    """Puts in place the rows that `replace_by_key` has staged, if it was stopped before it did."""
+    plan = read_if_present(spark, f"{path}{_STAGED}/dates", "date string")
+    dates = [row[0] for row in plan.collect()] if plan.inputFiles() else []
+    if dates:
+        replace_dates(read_table(spark, f"{path}{_STAGED}/rows", schema), path, column, dates)
+        write_report(empty_table(spark, plan.schema), f"{path}{_STAGED}/dates")
+        write_report(empty_table(spark, schema), f"{path}{_STAGED}/rows")
+
+
+def partition_name(column: str, date: str | None) -> str:
+    """The name of a date's folder."""
     return f"{column}={_NULL_PARTITION if date is None else date}"

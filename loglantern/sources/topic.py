@@ -16,6 +16,8 @@ DEFAULT_TOPIC = "api-logs"
 
 _KAFKA_SCHEME = "kafka://"
 _MESSAGES_PER_MICRO_BATCH = 200_000_000
+# Spark numbers the rows of a task in the low 33 bits of an increasing id.
+_IDS_PER_TASK = 2**33
 
 
 def kafka_address(location: str) -> tuple[str, str] | None:
@@ -56,13 +58,15 @@ def from_kafka_rows(rows: DataFrame) -> DataFrame:
 def send_messages(payloads: DataFrame, location: str) -> None:
     """Sends each `payload` as a message without key, and returns once all are delivered.
 
-    In a folder, each call writes a topic partition of its own, so places never collide.
+    In a folder, each task of each call writes a topic partition of its own, with consecutive
+    offsets, so places never collide and none seems lost.
     """
     address = kafka_address(location)
     if address is None:
+        first_partition = F.lit(secrets.randbits(62)).cast("bigint")
         messages = payloads.select(
-            F.lit(secrets.randbits(62)).cast("bigint").alias("msg_partition"),
-            F.monotonically_increasing_id().alias("msg_offset"),
+            (first_partition + F.spark_partition_id()).alias("msg_partition"),
+            (F.monotonically_increasing_id() % _IDS_PER_TASK).alias("msg_offset"),
             F.current_timestamp().alias("received_at"),
             "payload",
         )

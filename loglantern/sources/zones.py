@@ -1,8 +1,9 @@
 """The storage zones under one root, and the raw zone's JSON batches."""
 
+import math
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
@@ -14,6 +15,8 @@ from loglantern.sources.tables import overwrite_partitions, read_if_present
 UNDATED = "undated"
 # About 100 MB of JSON.
 FILE_ROWS = 500_000
+# Spare tasks, so that two full portions are seldom hashed to the same one.
+_TASKS_PER_FILE = 4
 
 
 @dataclass(frozen=True)
@@ -56,12 +59,22 @@ def write_raw_batches(
     by several tasks. Rows are counted for that, because repeated rows take hardly any bytes.
     """
     if batch_id is None:
-        batch, name = hour_start(), F.coalesce(hourly_batch_id(), F.lit(UNDATED))
+        batch, name = hour_start(), landed_batch_id()
     else:
         batch = name = F.lit(batch_id)
     rows = with_portion(logs.select(*LOG_COLUMNS, batch.alias("batch_id")), "batch_id", file_rows)
-    rows = rows.withColumn("batch_id", name)
-    overwrite_partitions(_as_records(rows), zones.raw(), ["batch_id"], "json", ["portion"])
+    # A fixed number of tasks, which adaptive execution does not merge again by their bytes.
+    cores = logs.sparkSession.sparkContext.defaultParallelism
+    tasks = max(cores, math.ceil(_TASKS_PER_FILE * logs.count() / file_rows))
+    rows = rows.repartition(
+        tasks, "batch_id", "portion"
+    ).drop("portion").withColumn("batch_id", name)
+    overwrite_partitions(_as_records(rows), zones.raw(), ["batch_id"], "json", rebalance=False)
+
+
+def landed_batch_id() -> Column:
+    """The batch in which `write_raw_batches` lands a row, unless it is given one."""
+    return F.coalesce(hourly_batch_id(), F.lit(UNDATED))
 
 
 def write_landed(rows: DataFrame, zones: Zones, subfolder: str) -> None:

@@ -7,22 +7,23 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import DoubleType, StringType, StructType
 
-from loglantern.functions.metrics import TOTALS, request_totals, summed
+from loglantern.functions.metrics import COUNTS, TOTALS, request_totals
 from loglantern.functions.times import batch_time, utc_date
-from loglantern.operators import reports
+from loglantern.operators import reports, snapshots
 from loglantern.operators.alerts import DEFAULT_THRESHOLDS, Thresholds, endpoint_alerts
 from loglantern.operators.statistics import endpoint_stats
-from loglantern.plans.hourly import run_hourly_chain
+from loglantern.plans.buckets import newest_snapshot_files, write_own_snapshots
+from loglantern.plans.hourly import check_newest, run_hourly_chain
 from loglantern.plans.reporting import publish_reports
 from loglantern.schemas import ENDPOINT_STATS, LOG_COLUMNS, MESSAGE, MESSAGE_KEY, RECORD, struct_of
-from loglantern.session import cached, run_together
+from loglantern.session import cached, materialize, run_together
 from loglantern.sources import tables
 from loglantern.sources.zones import Zones, read_landed, write_landed
+from loglantern.streaming.live_tables import advance_leaders
 from loglantern.streaming.once import start_on_new_messages
-from loglantern.streaming.runtime import CarriedTable, accumulate, start_steps, write_epoch
+from loglantern.streaming.runtime import CarriedTable, accumulate, adding, start_steps, write_epoch
 
 REJECTS = "messages"
-HOURLY_SNAPSHOTS = "hourly_snapshots"
 HOURLY_ALERTS = "hourly_alerts"
 
 _LANDED = StructType([*MESSAGE.fields[:2], *RECORD.fields])
@@ -73,7 +74,7 @@ def process_new_batches(
     """Runs the hourly chain on each new version in a stream of raw objects, in any order."""
 
     def process(new_versions: DataFrame, epoch: int) -> None:
-        run_hourly_chain(new_versions, zones, thresholds=thresholds, run=f"epoch-{epoch}")
+        run_hourly_chain(new_versions, zones, thresholds=thresholds)
 
     return start_steps(uploads, process, zones, "new_batches", every)
 
@@ -88,6 +89,7 @@ def topic_to_alerts(
 
     All stages belong to one micro-batch and each can be repeated, so one checkpoint covers a stop
     in any of them. Snapshots and reports are kept up from saved totals; the raw zone is not reread.
+    Each hour that a micro-batch touches has its snapshot file under the zones' root replaced.
     """
     job = "topic_to_alerts"
     running_totals = CarriedTable(zones.state(f"{job}/report_totals"))
@@ -96,16 +98,23 @@ def topic_to_alerts(
         keys = ["log_date", "batch_id"]
         increments = logs.groupBy("batch_id", "endpoint").agg(*request_totals())
         increments = increments.withColumn("log_date", utc_date(batch_time()))
-        saved, dates = accumulate(increments, zones.state(f"{job}/hourly_totals"), epoch)
-        totals = saved.groupBy(*keys, "endpoint").agg(*summed(*TOTALS))
-        with cached(endpoint_stats(totals, *keys)) as stats:
-            path = zones.processed(HOURLY_SNAPSHOTS)
-            tables.overwrite_partitions(stats, path, ["log_date"], "json")
+        merge = adding([*keys, "endpoint"], TOTALS)
+        saved, dates = accumulate(increments, merge, zones.state(f"{job}/hourly_totals"), epoch)
+        touched = saved.where(F.col("epoch") == epoch).select("batch_id")
+        with cached(endpoint_stats(merge(saved), *keys)) as stats:
             alerts = endpoint_alerts(stats, thresholds)
             tables.replace_dates(alerts, zones.analytics(HOURLY_ALERTS), "log_date", dates)
+            write_own_snapshots(stats.join(touched, "batch_id", "semi"), zones)
 
     def refresh_reports(logs: DataFrame, epoch: int) -> None:
-        totals = running_totals.add(epoch, reports.report_totals(logs), reports.merge_report_totals)
+        increments, of_clients = reports.report_totals(logs), F.col("dimension") == "client_ip"
+        totals = running_totals.add(
+            epoch, increments.where(~of_clients), reports.merge_report_totals
+        )
+        clients = increments.where(of_clients).select("client_ip", *COUNTS)
+        leaders = advance_leaders(clients, zones.state(job), epoch, reports.TOP_CLIENTS)
+        leaders = leaders.withColumn("dimension", F.lit("client_ip"))
+        totals = totals.unionByName(leaders, allowMissingColumns=True)
         publish_reports(reports.standard_reports(totals), zones.analytics)
 
     def process(decoded: DataFrame, epoch: int) -> None:
@@ -122,6 +131,16 @@ def topic_to_alerts(
     return start_on_new_messages(messages, process, zones, job, every)
 
 
+def topic_to_health(
+    messages: DataFrame, zones: Zones, thresholds: Thresholds = DEFAULT_THRESHOLDS
+) -> DataFrame:
+    """Catches up with the topic, saves the newest snapshot's alerts and returns its verdict."""
+    topic_to_alerts(messages, zones, thresholds).awaitTermination()
+    newest = materialize(newest_snapshot_files(messages.sparkSession, [zones.root]), "newest")
+    check_newest(newest, zones, thresholds)
+    return snapshots.health_status(newest, thresholds)
+
+
 def read_hourly_alerts(spark: SparkSession, zones: Zones) -> DataFrame:
     """The alerts that `topic_to_alerts` holds at present, with their statistics and messages."""
     return tables.read_if_present(spark, zones.analytics(HOURLY_ALERTS), _HOURLY_ALERT)

@@ -11,18 +11,17 @@ from loglantern.functions.metrics import (
     is_slow,
     present,
     request_counts,
-    summed,
 )
 from loglantern.functions.times import HOUR, MINUTE, hour_start, micros_between, utc_date
 from loglantern.operators import reports
 from loglantern.operators.latency import latency_limits
 from loglantern.operators.scaling import attach, numbered_top
 from loglantern.schemas import LOG_COLUMNS, MESSAGE_KEY
-from loglantern.session import cached
+from loglantern.session import cached, materialize
 from loglantern.sources import tables
 from loglantern.sources.zones import Zones
 from loglantern.streaming.once import start_on_new_messages
-from loglantern.streaming.runtime import CarriedTable, accumulate, write_epoch
+from loglantern.streaming.runtime import CarriedTable, accumulate, adding, write_epoch
 
 SLOW_REQUESTS = "live_slow_requests"
 STATUS_DISTRIBUTION = "live_status_distribution"
@@ -73,8 +72,11 @@ def track_status_distribution(
         keys = ["log_date", "status_code"]
         dated = decoded.where("accepted").withColumn("log_date", utc_date())
         increments = dated.groupBy(*keys).count()
-        saved, _ = accumulate(increments, zones.state(f"{STATUS_DISTRIBUTION}/counts"), epoch)
-        counts = saved.groupBy(*keys).agg(*summed("count"))
+        merge = adding(keys, ["count"])
+        saved, _ = accumulate(
+            increments, merge, zones.state(f"{STATUS_DISTRIBUTION}/counts"), epoch
+        )
+        counts = merge(saved)
         daily = saved.groupBy("log_date").agg(F.sum("count").alias("all_requests"))
         share = reports.rounded_percentage(F.col("count"), F.col("all_requests"))
         shares = attach(counts, daily, ["log_date"]).withColumn("percentage", share)
@@ -87,21 +89,38 @@ def track_status_distribution(
 def track_top_error_clients(
     messages: DataFrame, zones: Zones, n: int = reports.TOP_CLIENTS, every: str | None = None
 ) -> StreamingQuery:
-    """Keeps the totals of all clients and refreshes the `n` with the most errors from them."""
-    totals = CarriedTable(zones.state(f"{TOP_ERROR_CLIENTS}/totals"))
-
-    def merge(counts: DataFrame) -> DataFrame:
-        return counts.groupBy("client_ip").agg(*summed(*COUNTS))
+    """Keeps the `n` clients with the most errors up to date."""
 
     def refresh(decoded: DataFrame, epoch: int) -> None:
         increments = decoded.where("accepted").groupBy("client_ip").agg(*request_counts())
-        failing = totals.add(epoch, increments, merge).where(F.col("error_count") > 0)
-        top = numbered_top(failing, reports.most_errors_first(), n)
+        leaders = advance_leaders(increments, zones.state(TOP_ERROR_CLIENTS), epoch, n)
+        top = numbered_top(leaders, reports.most_errors_first(), n)
         tables.write_report(top, zones.analytics(TOP_ERROR_CLIENTS))
 
     return start_on_new_messages(messages, refresh, zones, TOP_ERROR_CLIENTS, every)
 
 
+def advance_leaders(increments: DataFrame, path: str, epoch: int, n: int) -> DataFrame:
+    """Adds a micro-batch's counts per client; returns the totals of the `n` with the most errors.
+
+    Counts only grow, so the new leaders are among the old ones and the clients that have just
+    failed. Only their saved increments are added up, and those of the others are not rewritten.
+    """
+    leaders, merge = CarriedTable(f"{path}/leaders"), adding(["log_date", "client_ip"], COUNTS)
+    undated = increments.withColumn("log_date", F.lit(None).cast("date"))
+    saved, _ = accumulate(undated, merge, f"{path}/clients", epoch)
+    before = leaders.before(epoch, increments)
+    if saved.isEmpty():
+        return leaders.save(epoch, before)
+    # A list that is not full may come from a run with a smaller `n`, so it narrows nothing down.
+    if epoch > 0 and before.count() >= n:
+        failing_now = saved.where((F.col("epoch") == epoch) & (F.col("error_count") > 0))
+        contenders = before.select("client_ip").union(failing_now.select("client_ip"))
+        saved = attach(saved, materialize(contenders, "contenders"), ["client_ip"], "semi")
+    failing = merge(saved).where(F.col("error_count") > 0).select(*increments.columns)
+    return leaders.save(epoch, failing.orderBy(*reports.most_errors_first()).limit(n))
+
+
 def separate_late_records(
     messages: DataFrame, zones: Zones, grace: int = 10 * MINUTE, every: str | None = None
 ) -> StreamingQuery:
@@ -117,6 +136,7 @@ def separate_late_records(
         "late_requests": late,
         "late_errors": late & is_error(),
     }
+    merge = adding(["log_date", "hour_start"], list(figures))
 
     def update(decoded: DataFrame, epoch: int) -> None:
         # Only late messages are saved in full, so the others are cached without their details.
@@ -129,9 +149,8 @@ def separate_late_records(
         with cached(dated):
             write_epoch(dated.where(late).select("record.*"), zones.analytics(LATE_RECORDS), epoch)
             increments = dated.groupBy(*hours).agg(*counts)
-            saved, _ = accumulate(increments, zones.state(f"{PUNCTUALITY}/counts"), epoch)
-        totals = saved.groupBy("log_date", "hour_start").agg(*summed(*figures))
-        tables.overwrite_partitions(totals, zones.analytics(PUNCTUALITY), ["log_date"])
+            saved, _ = accumulate(increments, merge, zones.state(f"{PUNCTUALITY}/counts"), epoch)
+        tables.overwrite_partitions(merge(saved), zones.analytics(PUNCTUALITY), ["log_date"])
 
     return start_on_new_messages(messages, update, zones, PUNCTUALITY, every)
 

@@ -13,7 +13,7 @@ from loglantern.functions.times import utc_date
 from loglantern.operators.delivery import offset_bit, offset_word, unique_messages
 from loglantern.operators.records import decode_messages
 from loglantern.sources.zones import Zones
-from loglantern.streaming.runtime import Step, accumulate, start_steps, write_epoch
+from loglantern.streaming.runtime import Step, accumulate, start_steps
 
 _WORD_KEY = ["msg_partition", "word"]
 
@@ -29,22 +29,23 @@ def start_on_new_messages(
     ledger = zones.state(f"{job}/delivered")
 
     def deliver(arrivals: DataFrame, epoch: int) -> None:
-        entries = (
-            arrivals.withColumns({"received_date": utc_date("received_at"), "word": offset_word()})
-            .groupBy("received_date", *_WORD_KEY)
-            .agg(F.bit_or(offset_bit()).alias("seen"))
-        )
+        bits = {
+            "received_date": utc_date("received_at"), "word": offset_word(), "seen": offset_bit()
+        }
+        entries = _merged(arrivals.withColumns(bits))
+        saved, _ = accumulate(entries, _merged, ledger, epoch, "received_date")
         unseen = unique_messages(arrivals)
-        if epoch == 0:
-            write_epoch(entries, ledger, epoch, "received_date")
-        else:
-            saved, _ = accumulate(entries, ledger, epoch, "received_date")
+        if epoch > 0:
             unseen = _without(unseen, saved.where(F.col("epoch") < epoch))
         step(decode_messages(unseen), epoch)
 
     return start_steps(messages, deliver, zones, job, every)
 
 
+def _merged(entries: DataFrame) -> DataFrame:
+    return entries.groupBy("received_date", *_WORD_KEY).agg(F.bit_or("seen").alias("seen"))
+
+
 def _without(messages: DataFrame, entries: DataFrame) -> DataFrame:
     """The messages whose bit is set in none of the ledger's entries."""
     seen = entries.groupBy(*_WORD_KEY).agg(F.bit_or("seen").alias("seen"))

@@ -5,17 +5,36 @@ epoch. Everything here is addressed by that number, so the repeat replaces what
 wrote instead of adding to it.
 """
 
-from collections.abc import Callable
+import re
+import threading
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
+from urllib.parse import unquote
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from loglantern.functions.metrics import summed
 from loglantern.session import cached
 from loglantern.sources import tables
 from loglantern.sources.zones import Zones
 
 Step = Callable[[DataFrame, int], None]
+Merge = Callable[[DataFrame], DataFrame]
+
+# A date's increments are merged into one once there are this many.
+COMPACT_AFTER = 8
+
+# Keeps the state of open windows off the executors' heap, and uploads only its changes.
+_STATE_STORE = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+_STARTING = threading.Lock()
+_PART = re.compile(r"/(\w+=[^/]+)/whole=(true|false)/epoch=(\d+)/[^/]+$")
 
 
 def start_steps(
@@ -25,14 +44,16 @@ def start_steps(
 
     The query runs at intervals such as `every="1 hour"`, or else until it has caught up.
     """
-    return _configured(stream.writeStream.foreachBatch(step), zones, job, every).start()
+    with _state_on_disk(stream.sparkSession):
+        return _configured(stream.writeStream.foreachBatch(step), zones, job, every).start()
 
 
 def start_appending(
     stream: DataFrame, path: str, zones: Zones, job: str, every: str | None = None
 ) -> StreamingQuery:
     """Appends each row of a stream to a Parquet table exactly once."""
-    return _configured(stream.writeStream.format("parquet"), zones, job, every).start(path)
+    with _state_on_disk(stream.sparkSession):
+        return _configured(stream.writeStream.format("parquet"), zones, job, every).start(path)
 
 
 def write_epoch(rows: DataFrame, path: str, epoch: int, *partitions: str) -> None:
@@ -44,18 +65,39 @@ def write_epoch(rows: DataFrame, path: str, epoch: int, *partitions: str) -> Non
         tables.write_report(rows.hint("rebalance"), f"{path}/epoch={epoch}")
 
 
+def adding(keys: Sequence[str], figures: Sequence[str]) -> Merge:
+    """The merge that adds up `figures` by `keys`."""
+    return lambda rows: rows.groupBy(*keys).agg(*summed(*figures))
+
+
 def accumulate(
-    increments: DataFrame, path: str, epoch: int, column: str = "log_date"
+    increments: DataFrame, merge: Merge, path: str, epoch: int, column: str = "log_date"
 ) -> tuple[DataFrame, list]:
-    """Saves increments by date; returns all saved for the dates they touch, and those dates.
+    """Saves increments by date; returns all that counts for the dates they touch, and those dates.
 
-    A late record so revises its own date, however old, and no other date is read.
+    A late record so revises its own date, however old, and no other date is read. The rows have
+    their `epoch`. Every `COMPACT_AFTER` increments, `merge` folds those of earlier epochs into one
+    that stands for them from then on, so a date's cost does not grow with its micro-batches.
     """
+    spark, schema = increments.sparkSession, increments.schema
     with cached(increments):
         dates = tables.distinct_dates(increments, column)
-        write_epoch(increments, path, epoch, column)
-    schema = increments.withColumn("epoch", F.lit(epoch)).schema
-    return tables.read_partitions(increments.sparkSession, path, schema, column, dates), dates
+        write_epoch(increments.withColumn("whole", F.lit(False)), path, epoch, column, "whole")
+
+    def read(folders: list[str]) -> DataFrame:
+        numbered = increments.withColumn("epoch", F.lit(epoch)).schema
+        if not folders:
+            return tables.empty_table(spark, numbered)
+        rows = spark.read.schema(numbered).option("basePath", path).parquet(*folders)
+        return rows.select(*numbered.fieldNames())
+
+    saved = tables.read_partitions(spark, path, schema, column, dates)
+    parts = _standing_parts(saved.inputFiles(), path, epoch)
+    crowded = [name for folders in parts if len(folders) > COMPACT_AFTER for name in folders[:-1]]
+    if crowded:
+        whole = merge(read(crowded)).select(*schema.fieldNames()).withColumn("whole", F.lit(True))
+        write_epoch(whole, path, epoch - 1, column, "whole")
+    return read([name for folders in parts for name in folders]), dates
 
 
 class CarriedTable:
@@ -79,9 +121,7 @@ class CarriedTable:
         tables.write_report(state, self._folder(epoch))
         return tables.read_table(state.sparkSession, self._folder(epoch), state.schema)
 
-    def add(
-        self, epoch: int, rows: DataFrame, merge: Callable[[DataFrame], DataFrame]
-    ) -> DataFrame:
+    def add(self, epoch: int, rows: DataFrame, merge: Merge) -> DataFrame:
         """Saves and returns `merge` of the previous state together with `rows`."""
         return self.save(epoch, merge(self.before(epoch, rows).unionByName(rows)))
 
@@ -89,6 +129,38 @@ class CarriedTable:
         return f"{self._path}/{'odd' if epoch % 2 else 'even'}"
 
 
+def _standing_parts(files: list[str], path: str, epoch: int) -> list[list[str]]:
+    """Per date, the folders of its last compaction and of the increments since, in order.
+
+    A compaction that this epoch may have begun in an earlier attempt is not trusted.
+    """
+    found: dict[str, set[tuple[int, str]]] = {}
+    for file in files:
+        date, whole, number = _PART.search(unquote(file)).groups()
+        if whole == "false" or int(number) < epoch - 1:
+            found.setdefault(date, set()).add((int(number), whole))
+    standing = []
+    for date, parts in found.items():
+        start = max((part for part in parts if part[1] == "true"), default=min(parts))
+        since = sorted(part for part in parts if part >= start)
+        standing.append([f"{path}/{date}/whole={whole}/epoch={number}" for number, whole in since])
+    return standing
+
+
+@contextmanager
+def _state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """A query copies its session's settings as it starts. Those that the caller has set stay."""
+    with _STARTING:
+        unset = [key for key in _STATE_STORE if spark.conf.get(key, None) is None]
+        for key in unset:
+            spark.conf.set(key, _STATE_STORE[key])
+        try:
+            yield
+        finally:
+            for key in unset:
+                spark.conf.unset(key)
+
+
 def _configured(
     writer: DataStreamWriter, zones: Zones, job: str, every: str | None
 ) -> DataStreamWriter:

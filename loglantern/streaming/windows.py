@@ -1,9 +1,13 @@
 """Event-time monitoring of a stream of typed log rows that arrives roughly in time order.
 
 A period closes once a request `delay` past its end has arrived. Only closed periods give rows, and
-requests that arrive for one afterwards are dropped; `topic_to_alerts` revises its hours instead.
+requests that arrive for one afterwards are dropped, which `watch` counts; `topic_to_alerts` revises
+its hours instead. `replay` feeds a stored table in time order, so that none of its rows is late.
 """
 
+import logging
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -18,7 +22,7 @@ from loglantern.functions.metrics import (
     request_totals,
     summed,
 )
-from loglantern.functions.times import MINUTE, period_number
+from loglantern.functions.times import HOUR, MINUTE, hour_at, period_number
 from loglantern.operators.alerts import (
     DEFAULT_THRESHOLDS,
     Thresholds,
@@ -27,12 +31,14 @@ from loglantern.operators.alerts import (
 )
 from loglantern.operators.scaling import with_run_number
 from loglantern.operators.statistics import stats_of_hours
-from loglantern.session import cached
+from loglantern.schemas import LOG
+from loglantern.session import cached, scratch_path
 from loglantern.sources import tables
 from loglantern.sources.zones import Zones
 from loglantern.streaming.runtime import CarriedTable, start_appending, start_steps, write_epoch
 
 DELAY_MINUTES = 10
+ROWS_PER_MICRO_BATCH = 200_000_000
 
 HOURLY_STATS = "closed_hour_stats"
 HOURLY_ALERTS = "closed_hour_alerts"
@@ -55,6 +61,56 @@ _SCHEMAS = {
     CLOSED_BURSTS: _BURST,
     OPEN_BURSTS: _BURST,
 }
+_SECONDS_BETWEEN_REPORTS = 30
+
+_log = logging.getLogger(__name__)
+
+
+def replay(
+    logs: DataFrame,
+    start: Callable[[DataFrame, Zones], StreamingQuery],
+    zones: Zones,
+    batch_rows: int = ROWS_PER_MICRO_BATCH,
+) -> None:
+    """Runs a monitor over a stored table, whose rows may lie in any order.
+
+    Runs of whole hours, of about `batch_rows` each, are staged one after another and make a
+    micro-batch each. The watermark thus closes windows as it goes, and state stays bounded.
+    """
+    spark, time = logs.sparkSession, F.col("timestamp")
+    # The calendar bounds the number of hours.
+    hours = logs.where(present("timestamp")).groupBy(period_number(time, HOUR)).count().collect()
+    starts, size = [], batch_rows
+    for hour, count in sorted(hours):
+        if size + count > batch_rows:
+            starts.append(hour_at(F.lit(hour)))
+            size = 0
+        size += count
+    folder = scratch_path(spark, "replay")
+    for begin, end in zip(starts, [*starts[1:], None]):
+        due = time >= begin if end is None else (time >= begin) & (time < end)
+        logs.where(due).write.mode("append").parquet(folder)
+        start(tables.stream_table(spark, folder, LOG), zones).awaitTermination()
+
+
+def watch(query: StreamingQuery) -> int:
+    """Waits for a monitor to end, warns of late input as it goes and returns how much there was.
+
+    Spark counts after each task has added up its requests, so the unit is the late requests of
+    one endpoint and period in one task.
+    """
+    dropped: dict[int, int] = {}
+    ended = False
+    while not ended:
+        ended = query.awaitTermination(_SECONDS_BETWEEN_REPORTS)
+        for progress in query.recentProgress:
+            count = sum(state.numRowsDroppedByWatermark for state in progress.stateOperators)
+            if count and progress.batchId not in dropped:
+                dropped[progress.batchId] = count
+                _log.warning(
+                    "micro-batch %d dropped %d late groups of requests", progress.batchId, count
+                )
+    return sum(dropped.values())
 
 
 def read_monitor_table(spark: SparkSession, zones: Zones, name: str) -> DataFrame:

@@ -36,6 +36,9 @@ def test_from_a_log_table_through_the_topic_to_alerts(run, spark, logs, tmp_path
     run("publish", logs, topic)
     alerts = run("topic-to-alerts", topic, zones.root, "--max-error-rate", 40)
     assert [row[-1] for row in alerts] == ["HIGH ERROR RATE: /a has 50.0% error rate"]
+    assert run("health", zones.root, "--files") == [("zones", "2025-03-03-02-00", "HEALTHY", 0)]
+    verdicts = run("topic-to-health", topic, zones.root, "--max-avg-ms", 99)
+    assert verdicts == [("zones", "2025-03-03-02-00", "ALERT", 1)]
     run("ingest-topic", topic, tmp_path / "ingested")
     assert spark.read.json(str(tmp_path / "ingested" / "raw")).count() == 3
     for options in ([], ["--batch-id", BATCH]):
@@ -51,6 +54,10 @@ def test_commands_on_a_log_table(run, spark, logs, zones):
     assert ("overall_error_rate", 1, 3) in run("sql-reports", logs, zones.root)
     run("land", logs, zones.root, "--batch-id", BATCH)
     assert spark.read.json(f"{zones.raw()}/batch_id={BATCH}").count() == 3
+    message = "HIGH ERROR RATE: /a has 33.33% error rate"
+    assert [row[-1] for row in run("hourly-landed", zones.root)] == [message]
+    assert [row[-1] for row in run("check-alerts", zones.root, zones.root, "--files")] == [message]
+    assert run("land-to-alerts", logs, zones.root) == []
     run("monitor", "hourly-alerts", logs, zones.root)
     assert spark.read.parquet(zones.analytics("closed_hour_alerts")).count() == 1
 
@@ -82,6 +89,19 @@ def test_from_raw_batches_to_health_and_tables(run, spark, tmp_path, zones):
     assert (at().date(), 0, 1, 1, 0) in run("expire", zones.root, "--keep-days", 1)
 
 
+def test_commands_on_buckets_of_files(run, tmp_path, zones):
+    bucket, later = tmp_path / "sites" / "site", "2025-03-03-01-00"
+    (bucket / "raw").mkdir(parents=True)
+    (bucket / "raw" / f"logs_{BATCH}.json").write_text("[]")
+    run("hourly-batch", bucket, zones.root, "--files")
+    assert (bucket / "processed" / f"results_{BATCH}.json").read_text() == "[]"
+    # Cut off on purpose.
+    (bucket / "raw" / f"logs_{later}.json").write_text("[{}, {")
+    outcomes = run("catch-up", tmp_path / "sites" / "*", zones.root)
+    assert sorted((row[1], row[-1]) for row in outcomes) == [(BATCH, "SKIPPED"), (later, "FAILED")]
+    assert [row[-2:] for row in run("salvage", bucket, zones.root, "--files")] == [("CUT_OFF", 1)]
+
+
 def test_named_queries_are_listed_and_shown(spark, awkward_folder, capsys):
     main(["list-queries"])
     assert "client_sessions" in capsys.readouterr().out

@@ -1,10 +1,13 @@
 """What the batch jobs save, and what a rerun or a stop does to it."""
 
 import json
+import shutil
+from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
-from loglantern.operators import batches, snapshots
+from loglantern.operators import batches, delivery, oversight, snapshots
 from loglantern.operators.alerts import Thresholds
 from loglantern.operators.records import decode_messages, encode_messages
 from loglantern.operators.versions import SNAPSHOT, current_versions
@@ -92,6 +95,7 @@ def test_sending_twice_never_reuses_a_place(spark, tmp_path):
         topic.send_messages(encode_messages(logs), str(tmp_path / "topic"))
     messages = tables.read_table(spark, str(tmp_path / "topic"), MESSAGE)
     assert messages.select("msg_partition", "msg_offset").distinct().count() == 6
+    assert set(rows_of(delivery.topic_delivery_audit(messages).select("missing_offsets"))) == {(0,)}
     assert_same_rows(decode_messages(messages).select(*LOG_COLUMNS), logs.union(logs))
 
 
@@ -124,7 +128,7 @@ def test_hourly_chain_saves_snapshots_alerts_and_failures(spark, zones, caplog):
     raw = [batch(1, TEN, [FAILED]), batch(2, ELEVEN, []), batch(3, NOON, CUT_OFF)]
     hourly.run_hourly_chain(frame(spark, raw, OBJECT), zones)
     failing = {"endpoint": "/a", "total_requests": 1, "error_count": 1, "error_rate": 100.0}
-    expected = {TEN: [failing | {"avg_response_time_ms": None}], ELEVEN: [], NOON: None}
+    expected = {TEN: [failing | {"avg_response_time_ms": None}], ELEVEN: []}
     assert snapshot_bodies(spark, zones) == expected
     assert rows_of(hourly.saved_failures(spark, zones)) == [("site", NOON, 3)]
     assert "1 failed batches" in caplog.text
@@ -139,6 +143,46 @@ def test_hourly_chain_saves_snapshots_alerts_and_failures(spark, zones, caplog):
     assert hourly.saved_failures(spark, zones).count() == 0
 
 
+def test_a_failed_batch_stays_pending_and_reruns_store_nothing_twice(spark, zones):
+    raw = [batch(1, TEN, [FAILED]), batch(2, ELEVEN, CUT_OFF)]
+    for _ in range(2):
+        hourly.run_hourly_chain(frame(spark, raw, OBJECT), zones)
+    saved = hourly.saved_snapshots(spark, zones)
+    assert rows_of(saved.select("version_id")) == [(1,)]
+    assert spark.read.parquet(zones.analytics(hourly.BATCH_OUTCOMES)).count() == 2
+    pending = oversight.unprocessed_batches(frame(spark, raw, OBJECT), saved)
+    assert rows_of(pending.select("batch_id")) == [(ELEVEN,)]
+    health = snapshots.health_status(snapshots.parse_newest_snapshots(saved))
+    assert rows_of(health) == [("site", TEN, "ALERT", 1)]
+
+    hourly.run_hourly_chain(frame(spark, [batch(3, TEN, CUT_OFF)], OBJECT), zones)
+    assert hourly.saved_snapshots(spark, zones).isEmpty()
+
+
+def test_versions_are_chosen_without_sorting_or_reading_bodies(spark, tmp_path):
+    rows = [batch(1, TEN, []), batch(2, TEN, [GOOD]), snapshot(3, TEN, []), snapshot(4, NOON, [])]
+    write_file(tmp_path / "objects.parquet", rows, OBJECT)
+    zone = objects.read_objects(spark, str(tmp_path))
+    newest = snapshots.parse_newest_snapshots(zone)
+    for parsed in (batches.current_batches(zone), newest):
+        plan = parsed._jdf.queryExecution().executedPlan().toString()
+        assert "Window" not in plan and "Exchange hashpartitioning" not in plan
+    assert f">= processed/results_{NOON}.json" in plan
+    assert rows_of(newest.select("version_id")) == [(4,)]
+
+
+def test_a_hot_hour_of_one_repeated_row_is_written_in_even_files(spark, zones):
+    number = F.col("id")
+    time = F.timestamp_seconds(F.when(number % 3 == 0, 0).otherwise(3600 + number * 10))
+    fields = {name: F.lit(value).alias(name) for name, value in request().items()}
+    logs = spark.range(9000, numPartitions=30).select(
+        *(fields | {"timestamp": time.alias("timestamp")}).values()
+    )
+    write_raw_batches(logs, zones, file_rows=500)
+    sizes = [len(file.read_text().splitlines()) for file in Path(zones.raw()).glob("*/part-*")]
+    assert sum(sizes) == 9000 and max(sizes) <= 1000
+
+
 def test_plain_files_go_through_the_chain_and_back_out(spark, tmp_path, zones):
     bucket = tmp_path / "in" / "site a+b"
     (bucket / "raw").mkdir(parents=True)
@@ -218,6 +262,44 @@ def test_loading_a_batch_again_replaces_its_rows_on_every_date(spark, zones):
     log_table.load_log_table(frame(spark, [*raw, batch(4, TEN, [GOOD] * 2)], OBJECT), zones, TEN)
     assert_same_rows(table(), [(TEN, monday), (TEN, monday), (ELEVEN, monday)])
 
+    def quarantined():
+        return rows_of(
+            hourly.read_unparsed(spark, zones, hourly.MALFORMED_BATCHES).select("batch_id")
+        )
+
+    assert quarantined() == [(NOON,)]
+    log_table.load_log_table(frame(spark, [batch(5, NOON, [])], OBJECT), zones)
+    assert quarantined() == []
+
+
+def test_a_stop_inside_the_overwrite_loses_no_other_batch(spark, zones, monkeypatch):
+    raw = [batch(1, TEN, [GOOD]), batch(2, ELEVEN, [GOOD] * 2)]
+    log_table.load_log_table(frame(spark, raw, OBJECT), zones)
+
+    def stop_with_the_date_gone(_, path, *__):
+        shutil.rmtree(f"{path}/log_date=2025-03-03")
+        raise InterruptedError
+
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(tables, "overwrite_partitions", stop_with_the_date_gone)
+        log_table.load_log_table(frame(spark, raw, OBJECT), zones, TEN)
+    log_table.load_log_table(frame(spark, raw, OBJECT), zones, TEN)
+    table = log_table.read_log_table(spark, zones)
+    assert_same_rows(table.select("batch_id"), [(TEN,), (ELEVEN,), (ELEVEN,)])
+
+
+def test_the_years_0_and_10000_pass_through_reload_merge_and_retention(spark, zones):
+    times = ["0001-01-01T00:00:00+01:00", "9999-12-31T23:59:59-01:00"]
+    records = [request(timestamp=time) for time in times]
+    for _ in range(2):
+        log_table.load_log_table(frame(spark, [batch(1, TEN, records)], OBJECT), zones)
+    growth = log_table.merge_records(frame(spark, records * 2, RECORD), zones)
+    assert rows_of(growth.drop("log_date")) == [(1, 1, 2)] * 2
+    log_table.expire_old_logs(spark, zones)
+    retention = log_table.describe_retention(spark, zones)
+    kept = retention.selectExpr("string(log_date)", "rows_kept", "requests_summarised")
+    assert_same_rows(kept, [("0000-12-31", 0, 2), ("+10000-01-01", 2, 0)])
+
 
 def test_loading_a_new_batch_leaves_the_stored_files_alone(spark, zones):
     log_table.load_log_table(frame(spark, [batch(1, TEN, [GOOD])], OBJECT), zones)
@@ -227,10 +309,14 @@ def test_loading_a_new_batch_leaves_the_stored_files_alone(spark, zones):
 
 
 def test_a_load_that_stopped_before_its_rows_can_be_repeated(spark, zones, monkeypatch):
-    raw = frame(spark, [batch(1, TEN, [GOOD] * 2)], OBJECT)
+    raw, append = frame(spark, [batch(1, TEN, [GOOD] * 2)], OBJECT), tables.append_partitions
+
+    def stop_at_the_log_table(rows, path, column):
+        return 1 / 0 if path == zones.processed(log_table.LOG_TABLE) else append(rows, path, column)
+
     for _ in range(2):
         with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
-            patch.setattr(tables, "append_partitions", lambda *_: 1 / 0)
+            patch.setattr(tables, "append_partitions", stop_at_the_log_table)
             log_table.load_log_table(raw, zones)
         log_table.load_log_table(raw, zones)
         assert log_table.read_log_table(spark, zones).count() == 2
@@ -249,10 +335,10 @@ def test_loading_again_does_not_bring_back_expired_rows(spark, zones):
 def test_merging_keeps_the_larger_count_and_can_be_repeated(spark, zones):
     log_table.import_logs(frame(spark, [request()] * 2 + [request(endpoint=None)] * 3), zones)
     as_text = request(timestamp="2025-03-03T01:00:00+01:00")
-    delivery = [as_text] * 5 + [as_text | {"endpoint": None}, as_text | {"timestamp": "?"}]
-    growth = log_table.merge_records(frame(spark, delivery, RECORD), zones)
+    delivered = [as_text] * 5 + [as_text | {"endpoint": None}, as_text | {"timestamp": "?"}]
+    growth = log_table.merge_records(frame(spark, delivered, RECORD), zones)
     assert_same_rows(growth, [(at().date(), 5, 3, 8), (None, 0, 1, 1)])
-    growth = log_table.merge_records(frame(spark, delivery, RECORD), zones)
+    growth = log_table.merge_records(frame(spark, delivered, RECORD), zones)
     assert_same_rows(growth, [(at().date(), 8, 0, 8), (None, 1, 0, 1)])
 
 
