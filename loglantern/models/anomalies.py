@@ -13,8 +13,6 @@ from loglantern.session import materialize
 _MAD_TO_DEVIATION = 1.4826
 # From this many hours with requests on, an endpoint is judged by its own history alone.
 _ESTABLISHED_HOURS = 7 * 24
-# Imagined days without requests, so that a call or two do not make a habit.
-_PRIOR_SILENT_DAYS = 2
 
 
 def detect_anomalous_hours(logs: DataFrame) -> DataFrame:
@@ -132,12 +130,14 @@ def _with_usual_requests(periods: DataFrame, active: DataFrame) -> DataFrame:
     days = F.size(
         F.collect_set(floor_div(hour, 24)).over(Window.partitionBy("endpoint", "weekend"))
     )
+    # The days without a call come last. One call alone makes no habit.
+    middle = F.greatest((F.col("days") / 2).cast("int"), F.lit(1))
     slots = (
         active.withColumn("weekend", is_weekend(hour_at(hour)))
-        .withColumn("days", days + _PRIOR_SILENT_DAYS)
+        .withColumn("days", days)
         .groupBy("endpoint", "weekend", "days", F.pmod(hour, F.lit(24)).alias("hour_of_day"))
         .agg(F.sort_array(F.collect_list("requests"), asc=False).alias("counts"))
-        .withColumn("usual", F.get("counts", (F.col("days") / 2).cast("int")))
+        .withColumn("usual", F.get("counts", middle))
     )
     profile = F.collect_list(F.struct("weekend", "hour_of_day", "usual")).alias("profile")
     profiles = slots.where(present("usual")).groupBy("endpoint").agg(profile)
