@@ -4,8 +4,9 @@ A page is a sequence of tokens. Words score above zero and tags below, by how of
 in the main content of labelled pages, and one linear scan finds the run of greatest total.
 
 Pages label themselves: where an `article` or `main` element holds a fair share of the words, its
-tokens are content and all others are not. Each such token is counted under its plain kind, which
-serves the pages without such an element, and under its kind inside or outside of it.
+tokens are content and all others are not. Each token of such a page is counted under its kind
+inside or outside of that element, and under its plain kind, which serves the pages without one.
+A word's plain kind says whether it lies apart from the page's longest series of blocks.
 """
 
 import math
@@ -23,6 +24,7 @@ from loglantern.operators.scaling import spread
 _PRIOR_TOKENS = 50
 _PRIORS = {"word:link": 0.1, "word:li": 0.5, "word:div": 0.5, "tag:a": 0.3, "tag:li": 0.3}
 _PROSE = {"b", "blockquote", "br", "code", "em", "h1", "h2", "h3", "i", "p", "pre", "strong"}
+_APART, _APART_FACTOR = "+apart", 0.3
 _CERTAINTY = 0.999
 _LEAST_MARKED_SHARE = 0.25
 
@@ -63,9 +65,9 @@ def main_text(html: str, weights: dict[str, float]) -> str:
     """The text of one page's best run. Adds to `weights` the priors of kinds that it lacks."""
     tokens = [token for token in tokenize(html) if not token.hidden]
     region = _marked_region(tokens)
+    kinds = [_placed_kind(token, region) for token in tokens] if region else _plain_kinds(tokens)
     scores = []
-    for token in tokens:
-        kind = _placed_kind(token, region) if region else token.kind
+    for token, kind in zip(tokens, kinds):
         if kind not in weights:
             weights[kind] = _weight(kind, 0, 0)
         scores.append(weights[kind] * (1 if token.text is None else token.words))
@@ -101,6 +103,20 @@ def _marked_region(tokens: Sequence[Token]) -> int:
     return region if words[region] >= _LEAST_MARKED_SHARE * words.total() else 0
 
 
+def _plain_kinds(tokens: Sequence[Token]) -> list[str]:
+    words: Counter = Counter()
+    for token in tokens:
+        if token.words and not token.hidden and token.kind != "word:link":
+            words[token.container] += token.words
+    fullest = max(words, key=words.get, default=None)
+    places = [n for n, token in enumerate(tokens) if token.words and token.container == fullest]
+    series = range(places[0], places[-1] + 1) if places else range(0)
+    return [
+        token.kind + _APART if token.words and place not in series else token.kind
+        for place, token in enumerate(tokens)
+    ]
+
+
 def _placed_kind(token: Token, region: int) -> str:
     return f"{token.kind}@{'inside' if token.region == region else 'outside'}"
 
@@ -110,13 +126,12 @@ def _count_kinds(rows: Rows) -> Rows:
     for (html,) in rows:
         tokens = tokenize(html.decode(errors="replace"))
         region = _marked_region(tokens)
-        for token in tokens if region else ():
+        for token, plain in zip(tokens, _plain_kinds(tokens)) if region else ():
             # Marked menus show what unmarked ones look like, but a comment reads like an article.
             if token.hidden and token.kind.removeprefix("word:").removeprefix("tag:") in _PROSE:
                 continue
             count = 1 if token.text is None else token.words
-            kinds = [token.kind] if token.hidden else [token.kind, _placed_kind(token, region)]
-            for kind in kinds:
+            for kind in [plain] if token.hidden else [plain, _placed_kind(token, region)]:
                 seen[kind] += count
                 if token.region == region and not token.hidden:
                     inside[kind] += count
@@ -131,7 +146,10 @@ def _weight(kind: str, inside: int, count: int) -> float:
     if place:
         prior = _CERTAINTY if place == "inside" else 1 - _CERTAINTY
     else:
-        prior = _PRIORS.get(plain, 0.9 if is_word or plain.removeprefix("tag:") in _PROSE else 0.05)
+        name = plain.removesuffix(_APART)
+        prior = _PRIORS.get(name, 0.9 if is_word or name.removeprefix("tag:") in _PROSE else 0.05)
+        if name not in (plain, "word:h1"):
+            prior *= _APART_FACTOR
     share = (inside + _PRIOR_TOKENS * prior) / (count + _PRIOR_TOKENS)
     share = min(max(share, 1 - _CERTAINTY), _CERTAINTY)
     return share if is_word else math.log(share)

@@ -52,6 +52,8 @@ class Token(NamedTuple):
     hidden: bool
     # The number of the enclosing `article` or `main` element, or 0.
     region: int
+    # For words, the number of the element that holds their block.
+    container: int = 0
 
 
 class _Open(NamedTuple):
@@ -61,19 +63,22 @@ class _Open(NamedTuple):
     hidden: bool
     region: int
     in_article: bool
+    block_number: int
+    container: int
 
 
 def tokenize(html: str) -> list[Token]:
     """The page's tokens in order. Scripts, styles and comments give none; no input is an error."""
     tokens: list[Token] = []
-    stack = [_Open("", "body", False, False, 0, False)]
+    stack = [_Open("", "body", False, False, 0, False, 0, 0)]
     depths: dict[str, int] = {}
     for text, closes, name, attributes in _scan(html):
         top = stack[-1]
         if text:
             text = unescape(text)
             kind = "word:link" if top.linked else f"word:{top.block}"
-            tokens.append(Token(kind, text, len(text.split()), False, top.hidden, top.region))
+            words = len(text.split())
+            tokens.append(Token(kind, text, words, False, top.hidden, top.region, top.container))
         if not name:
             continue
         breaks = name not in _INLINE
@@ -106,6 +111,8 @@ def tokenize(html: str) -> list[Token]:
                 top.hidden or is_furniture,
                 len(tokens) if opens_region else top.region,
                 top.in_article or name == "article",
+                len(tokens) if breaks else top.block_number,
+                top.block_number if breaks else top.container,
             )
             stack.append(element)
             depths[name] = depths.get(name, 0) + 1

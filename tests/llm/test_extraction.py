@@ -38,7 +38,7 @@ def test_weights_learnt_on_marked_pages_carry_over_to_unmarked_ones(spark):
     marked = table(spark, [(n, None, page(n, "article")[0]) for n in range(10, 60)], PAGES)
     weights = learn_weights(marked)
     assert all((weight > 0) == kind.startswith("word:") for kind, weight in weights.items())
-    assert weights["word:p@inside"] > weights["word:link"] and weights["tag:h1"] > weights["tag:li"]
+    assert weights["word:p@inside"] > weights["word:link+apart"] and weights["tag:h1"] > weights["tag:li"]
     unseen = [
         page(70 + n, wrapper) for n, wrapper in enumerate(["article", "main", "div", "section"])
     ]
@@ -47,6 +47,14 @@ def test_weights_learnt_on_marked_pages_carry_over_to_unmarked_ones(spark):
     assert_same_rows(extract_main_text(pages, weights), expected)
 
 
+def test_comments_without_any_label_are_told_from_the_article_by_their_place():
+    article = [prose(number, 50) for number in range(3)]
+    comment = f"<div><div>reader</div><p>{prose('comment', 25)}</p></div>"
+    blocks = "".join(f"<p>{text}</p>" for text in article)
+    html = f"<div>{LINKS}</div><div><h1>Title</h1>{blocks}</div><div>{comment * 4}</div>"
+    assert main_text(html, {}) == " ".join(["Title", *article])
+
+
 @pytest.mark.parametrize(
     "html, text",
     [
