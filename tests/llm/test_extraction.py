@@ -38,7 +38,10 @@ def test_weights_learnt_on_marked_pages_carry_over_to_unmarked_ones(spark):
     marked = table(spark, [(n, None, page(n, "article")[0]) for n in range(10, 60)], PAGES)
     weights = learn_weights(marked)
     assert all((weight > 0) == kind.startswith("word:") for kind, weight in weights.items())
-    assert weights["word:p@inside"] > weights["word:link+apart"] and weights["tag:h1"] > weights["tag:li"]
+    assert (
+        weights["word:p@inside"] > weights["word:link+apart"]
+        and weights["tag:h1"] > weights["tag:li"]
+    )
     unseen = [
         page(70 + n, wrapper) for n, wrapper in enumerate(["article", "main", "div", "section"])
     ]
