@@ -134,8 +134,10 @@ def _objects(spark: SparkSession, args: Arguments, zone: str) -> DataFrame:
     return objects.read_objects(spark, location, missing_ok)
 
 
-def _locations(pattern: str) -> list[str]:
-    return files.bucket_locations(pattern[:-2]) if pattern.endswith("/*") else [pattern]
+def _newest_snapshots(spark: SparkSession, args: Arguments) -> DataFrame:
+    if args.files:
+        return buckets.newest_snapshot_files(spark, files.bucket_locations(args.processed))
+    return snapshots.parse_newest_snapshots(_objects(spark, args, "processed"))
 
 
 def _thresholds(args: Arguments) -> Thresholds:
@@ -178,7 +180,7 @@ def hourly_batch(spark: SparkSession, args: Arguments) -> DataFrame:
     """Turn raw batches into snapshots and alerts; plain files get snapshot files beside them."""
     raw, thresholds = _objects(spark, args, "raw"), _thresholds(args)
     if args.files:
-        locations = _locations(args.raw)
+        locations = files.bucket_locations(args.raw)
         buckets.process_batch_files(spark, locations, args.zones, args.batch_id, thresholds)
     else:
         hourly.run_hourly_chain(raw, args.zones, args.batch_id, thresholds)
@@ -188,7 +190,10 @@ def hourly_batch(spark: SparkSession, args: Arguments) -> DataFrame:
 @_takes("buckets", "zones", *_THRESHOLDS)
 def catch_up(spark: SparkSession, args: Arguments) -> DataFrame:
     """Write snapshot files for the raw batch files that are new or were rewritten."""
-    return buckets.catch_up(spark, _locations(args.buckets), args.zones, _thresholds(args))
+    locations = files.bucket_locations(args.buckets)
+    if not locations:
+        raise FileNotFoundError(f"no bucket at {args.buckets}")
+    return buckets.catch_up(spark, locations, args.zones, _thresholds(args))
 
 
 @_takes("zones", "--batch-id", *_THRESHOLDS)
@@ -221,14 +226,13 @@ def export_snapshots(spark: SparkSession, args: Arguments) -> None:
 @_takes("processed", "zones", "--files", *_THRESHOLDS)
 def check_alerts(spark: SparkSession, args: Arguments) -> DataFrame:
     """Word the alerts of each site's newest snapshot."""
-    return hourly.check_alerts(_objects(spark, args, "processed"), args.zones, _thresholds(args))
+    return hourly.check_newest(_newest_snapshots(spark, args), args.zones, _thresholds(args))
 
 
 @_takes("processed", "--files", *_THRESHOLDS)
 def health(spark: SparkSession, args: Arguments) -> DataFrame:
     """Give one verdict per site from its newest snapshot."""
-    newest = snapshots.parse_newest_snapshots(_objects(spark, args, "processed"))
-    return snapshots.health_status(newest, _thresholds(args))
+    return snapshots.health_status(_newest_snapshots(spark, args), _thresholds(args))
 
 
 @_takes("raw", "zones", "--files")

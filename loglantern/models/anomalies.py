@@ -127,14 +127,12 @@ def _with_usual_requests(periods: DataFrame, active: DataFrame) -> DataFrame:
     Medians are taken over the days on which the endpoint was called, so no outage becomes usual.
     """
     hour = F.col("hour")
-    days = F.size(
-        F.collect_set(floor_div(hour, 24)).over(Window.partitionBy("endpoint", "weekend"))
-    )
+    same_kind = Window.partitionBy("endpoint", "weekend")
     # The days without a call come last. One call alone makes no habit.
     middle = F.greatest((F.col("days") / 2).cast("int"), F.lit(1))
     slots = (
         active.withColumn("weekend", is_weekend(hour_at(hour)))
-        .withColumn("days", days)
+        .withColumn("days", F.size(F.collect_set(floor_div(hour, 24)).over(same_kind)))
         .groupBy("endpoint", "weekend", "days", F.pmod(hour, F.lit(24)).alias("hour_of_day"))
         .agg(F.sort_array(F.collect_list("requests"), asc=False).alias("counts"))
         .withColumn("usual", F.get("counts", middle))
@@ -148,13 +146,10 @@ def _with_usual_requests(periods: DataFrame, active: DataFrame) -> DataFrame:
         weekend_days = 2 * floor_div(days, 7) + F.greatest(F.pmod(days, F.lit(7)) - 5, F.lit(0))
         return slot["usual"] * F.when(slot["weekend"], weekend_days).otherwise(days - weekend_days)
 
-    due = F.aggregate(
-        "profile",
-        F.lit(0.0),
-        lambda total, slot: total + (
-            due_before(hour + F.col("hours"), slot) - due_before(hour, slot)
-        ),
-    )
+    def add_slot(total: Column, slot: Column) -> Column:
+        return total + due_before(hour + F.col("hours"), slot) - due_before(hour, slot)
+
+    due = F.aggregate("profile", F.lit(0.0), add_slot)
     joined = attach(periods, profiles, ["endpoint"], "left")
     return joined.withColumn("usual_requests", F.coalesce(due, F.lit(0.0))).drop("profile")
 

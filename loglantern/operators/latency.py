@@ -97,9 +97,13 @@ def latency_shift_dates(
         sides[f"{name}_after"] = F.sum(name).over(whole) - F.sum(name).over(earlier)
     before, after = F.col("requests_before"), F.col("requests_after")
     contrast = wide(F.col("slow_after")) * before - wide(F.col("slow_before")) * after
+    rough = F.pow(contrast.cast("double"), 2) / before / after
+    # Doubles single out the best split or a few near ties; only those are scored exactly.
     splits = (
         daily.withColumns(sides)
         .where((before >= min_requests) & (after >= min_requests) & (contrast != 0))
+        .withColumn("is_close", rough >= F.max(rough).over(whole) * (1 - 1e-9))
+        .where("is_close")
         .withColumn("score", _exact_score(contrast, wide(before) * after))
     )
     return first_per_group(splits, ["endpoint"], [F.desc("score"), F.asc("shift_date")], 1).select(

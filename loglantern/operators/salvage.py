@@ -13,9 +13,10 @@ from loglantern.session import send_with_tasks
 
 send_with_tasks(__name__)
 
-BAD_ELEMENT, LONE_OBJECT, CUT_OFF, UNREADABLE = (
-    "BAD_ELEMENT", "LONE_OBJECT", "CUT_OFF", "UNREADABLE"
-)
+BAD_ELEMENT = "BAD_ELEMENT"
+LONE_OBJECT = "LONE_OBJECT"
+CUT_OFF = "CUT_OFF"
+UNREADABLE = "UNREADABLE"
 
 # The tokens of JSON (RFC 8259), and the beginnings of them with which a cut-off text can end.
 _OPEN_STRING = r'"(?:[^"\\\x00-\x1f]|\\["\\/bfnrt]|\\u[0-9a-fA-F]{4})*'
@@ -40,9 +41,7 @@ def with_damage(failed: DataFrame) -> DataFrame:
     @F.pandas_udf("damage string, elements array<string>")
     def split(bodies: pd.Series) -> pd.DataFrame:
         texts = (body.decode(errors="surrogateescape") for body in bodies)
-        return pd.DataFrame(
-            [split_elements(text) for text in texts], columns=["damage", "elements"]
-        )
+        return pd.DataFrame(map(split_elements, texts), columns=["damage", "elements"])
 
     parts = failed.withColumn("parts", split(F.col("body").cast("binary")))
     return parts.select(*BATCH_KEY, "version_id", "parts.*")

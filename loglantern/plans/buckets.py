@@ -49,9 +49,8 @@ def process_batch_files(
     thresholds: Thresholds = DEFAULT_THRESHOLDS,
 ) -> None:
     """Writes the snapshot of one batch id, or of every batch, beside its raw file."""
-    _process_files(
-        RAW_BATCH.select(files.list_files(spark, locations, "raw"), batch_id), zones, thresholds
-    )
+    listing = RAW_BATCH.select(files.list_files(spark, locations, "raw"), batch_id)
+    _process_files(listing, zones, thresholds)
 
 
 def land_to_alerts(
@@ -84,9 +83,8 @@ def write_own_snapshots(stats: DataFrame, zones: Zones) -> None:
 
 def read_snapshot_files(spark: SparkSession, locations: Sequence[str]) -> DataFrame:
     """Every snapshot file of the buckets, parsed."""
-    return snapshots.with_elements(
-        files.with_bodies(SNAPSHOT.select(files.list_files(spark, locations, "processed")))
-    )
+    listing = SNAPSHOT.select(files.list_files(spark, locations, "processed"))
+    return snapshots.with_elements(files.with_bodies(listing))
 
 
 def newest_snapshot_files(spark: SparkSession, locations: Sequence[str]) -> DataFrame:
@@ -107,12 +105,10 @@ def check_own_alerts(
 
 def _process_files(listing: DataFrame, zones: Zones, thresholds: Thresholds) -> DataFrame:
     listing = materialize(listing, "due")
-    evaluated = batches.evaluate_batches(
-        batches.with_records(files.with_bodies(listing)), thresholds
-    )
-    evaluated = materialize(
-        evaluated.join(listing.select(*BATCH_KEY, "location"), BATCH_KEY), "evaluated"
-    )
+    parsed = batches.with_records(files.with_bodies(listing))
+    locations = listing.select(*BATCH_KEY, "location")
+    evaluated = batches.evaluate_batches(parsed, thresholds).join(locations, BATCH_KEY)
+    evaluated = materialize(evaluated, "evaluated")
     hourly.save_outcomes(evaluated, zones)
     _put_snapshots(evaluated.where(~F.col("failed")))
     return evaluated

@@ -90,8 +90,7 @@ def saved_snapshots(spark: SparkSession, zones: Zones) -> DataFrame:
     withdrawn = saved_failures(spark, zones).select("bucket", key)
     stored = read_objects(spark, zones.processed(SNAPSHOTS))
     standing = stored.join(withdrawn, withdrawn.columns, "anti").select(*OBJECT.fieldNames())
-    own_files = read_object_files(spark, zones.root, "processed")
-    return standing.union(own_files.where(SNAPSHOT.batch_id().isNotNull()))
+    return standing.union(read_object_files(spark, zones.root, "processed"))
 
 
 def saved_batch_alerts(spark: SparkSession, zones: Zones, batch_id: str | None = None) -> DataFrame:

@@ -25,12 +25,17 @@ _LISTED_AT_ONCE = 10_000
 _BYTES_PER_BATCH = 2**24
 
 
-def bucket_locations(root: str) -> list[str]:
-    """The folders directly under `root`, one per bucket."""
+def bucket_locations(pattern: str) -> list[str]:
+    """The buckets that exist at one location or, if that ends in `/*`, directly under it."""
+    root = pattern.removesuffix("/*")
     system, path = open_location(root)
+    if system.get_file_info(path).type != fs.FileType.Directory:
+        return []
+    if root == pattern:
+        return [root]
     entries = system.get_file_info(fs.FileSelector(path))
     names = sorted(entry.base_name for entry in entries if entry.type == fs.FileType.Directory)
-    return [f"{root.rstrip('/')}/{name}" for name in names]
+    return [f"{root}/{name}" for name in names]
 
 
 def list_files(spark: SparkSession, locations: Sequence[str], zone: str) -> DataFrame:

@@ -13,6 +13,8 @@ from loglantern.sources.files import absolute, put_files
 from loglantern.sources.tables import read_if_present, read_table
 
 _FILE = "path string, modificationTime timestamp, length bigint, content binary"
+# The processed zone may also hold tables, which must be neither listed nor read.
+_NAMES = {"raw": "", "processed": "/results_*.json"}
 _BUCKET_AND_KEY = r"([^/]+)/((?:raw|processed)/[^/]+)\z"
 
 
@@ -24,18 +26,16 @@ def read_objects(spark: SparkSession, path: str, missing_ok: bool = True) -> Dat
 def read_object_files(
     spark: SparkSession, buckets: str, zone: str, missing_ok: bool = True
 ) -> DataFrame:
-    """The files in the `raw` or `processed` folder of some buckets, as an object table.
+    """The `raw` files or the `processed` snapshots of some buckets, as an object table.
 
     `buckets` is one bucket, such as `s3a://site-logs`, or a pattern, such as `/data/sites/*`.
     Only a file's current content is visible; its modification time serves as `version_id`.
     """
-    folders = f"{buckets.rstrip('/')}/{zone}"
-    # Without this, Spark would take tables in sub-folders for partitions.
-    options = {"recursiveFileLookup": "true"}
+    folders = f"{buckets.rstrip('/')}/{zone}{_NAMES[zone]}"
     if missing_ok:
-        files = read_if_present(spark, folders, _FILE, "binaryFile", **options)
+        files = read_if_present(spark, folders, _FILE, "binaryFile")
     else:
-        files = spark.read.load(folders, format="binaryFile", **options)
+        files = spark.read.load(folders, format="binaryFile")
     # The path is a URI, in which a plus sign stands for itself.
     path = F.url_decode(F.replace("path", F.lit("+"), F.lit("%2B")))
     return files.select(
@@ -44,7 +44,7 @@ def read_object_files(
         F.regexp_extract(path, _BUCKET_AND_KEY, 2).alias("object_key"),
         F.col("modificationTime").alias("last_modified"),
         F.col("content").cast("string").alias("body"),
-    ).where(F.col("object_key") != "")
+    )
 
 
 def export_object_files(objects: DataFrame, root: str) -> None:

@@ -81,7 +81,7 @@ def read_partitions(
     """The rows of some dates of a date-partitioned table, without listing its other folders."""
     if not dates:
         return empty_table(spark, schema)
-    folders = ",".join(partition_name(column, date) for date in dates)
+    folders = ",".join(_partition_name(column, date) for date in dates)
     return read_if_present(spark, f"{path}/{{{folders}}}", schema, basePath=path)
 
 
@@ -90,10 +90,8 @@ def distinct_dates(rows: DataFrame, column: str) -> list[str | None]:
 
     They are Spark's own text, because Python has no dates for the years 0 and 10000.
     """
-    return [
-        row[0]
-        for row in rows.select(column).distinct().select(F.col(column).cast("string")).collect()
-    ]
+    dates = rows.select(column).distinct()
+    return [row[0] for row in dates.select(F.col(column).cast("string")).collect()]
 
 
 def write_report(report: DataFrame, path: str, single_file: bool = False) -> None:
@@ -135,7 +133,7 @@ def replace_dates(rows: DataFrame, path: str, column: str, dates: Iterable) -> N
 def vacate_dates(table: DataFrame, path: str, column: str, dates: Iterable) -> None:
     """Overwrites the given dates of a date-partitioned table with no rows."""
     nothing = empty_table(table.sparkSession, table.drop(column).schema)
-    folders = [f"{path}/{partition_name(column, date)}" for date in dates]
+    folders = [f"{path}/{_partition_name(column, date)}" for date in dates]
     run_together(table.sparkSession, *[partial(write_report, nothing, name) for name in folders])
 
 
@@ -170,6 +168,5 @@ def finish_replacement(spark: SparkSession, path: str, schema: StructType, colum
         write_report(empty_table(spark, schema), f"{path}{_STAGED}/rows")
 
 
-def partition_name(column: str, date: str | None) -> str:
-    """The name of a date's folder."""
+def _partition_name(column: str, date: str | None) -> str:
     return f"{column}={_NULL_PARTITION if date is None else date}"

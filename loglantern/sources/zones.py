@@ -66,9 +66,8 @@ def write_raw_batches(
     # A fixed number of tasks, which adaptive execution does not merge again by their bytes.
     cores = logs.sparkSession.sparkContext.defaultParallelism
     tasks = max(cores, math.ceil(_TASKS_PER_FILE * logs.count() / file_rows))
-    rows = rows.repartition(
-        tasks, "batch_id", "portion"
-    ).drop("portion").withColumn("batch_id", name)
+    rows = rows.repartition(tasks, "batch_id", "portion")
+    rows = rows.drop("portion").withColumn("batch_id", name)
     overwrite_partitions(_as_records(rows), zones.raw(), ["batch_id"], "json", rebalance=False)
 
 

@@ -108,9 +108,8 @@ def topic_to_alerts(
 
     def refresh_reports(logs: DataFrame, epoch: int) -> None:
         increments, of_clients = reports.report_totals(logs), F.col("dimension") == "client_ip"
-        totals = running_totals.add(
-            epoch, increments.where(~of_clients), reports.merge_report_totals
-        )
+        others = increments.where(~of_clients)
+        totals = running_totals.add(epoch, others, reports.merge_report_totals)
         clients = increments.where(of_clients).select("client_ip", *COUNTS)
         leaders = advance_leaders(clients, zones.state(job), epoch, reports.TOP_CLIENTS)
         leaders = leaders.withColumn("dimension", F.lit("client_ip"))

@@ -72,10 +72,8 @@ def track_status_distribution(
         keys = ["log_date", "status_code"]
         dated = decoded.where("accepted").withColumn("log_date", utc_date())
         increments = dated.groupBy(*keys).count()
-        merge = adding(keys, ["count"])
-        saved, _ = accumulate(
-            increments, merge, zones.state(f"{STATUS_DISTRIBUTION}/counts"), epoch
-        )
+        merge, path = adding(keys, ["count"]), zones.state(f"{STATUS_DISTRIBUTION}/counts")
+        saved, _ = accumulate(increments, merge, path, epoch)
         counts = merge(saved)
         daily = saved.groupBy("log_date").agg(F.sum("count").alias("all_requests"))
         share = reports.rounded_percentage(F.col("count"), F.col("all_requests"))

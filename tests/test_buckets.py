@@ -43,7 +43,7 @@ def test_catching_up_writes_only_what_is_due_and_survives_a_stop(
     outdated = put(site, f"processed/results_{ELEVEN}.json", "[]", 99)
 
     def outcomes() -> list[str]:
-        result = buckets.catch_up(spark, files.bucket_locations(str(site.parent)), zones)
+        result = buckets.catch_up(spark, files.bucket_locations(f"{site.parent}/*"), zones)
         return [row[0] for row in rows_of(result.orderBy("batch_id").select("outcome"))]
 
     with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
