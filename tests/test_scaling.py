@@ -8,7 +8,8 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loglantern.operators import clients, journeys, latency, scaling
+from loglantern.operators import clients, journeys, latency, scaling, snapshots
+from loglantern.operators.versions import SNAPSHOT
 from loglantern.queries import inputs
 from loglantern.queries.catalog import named_queries
 from loglantern.queries.definitions import sql_definitions
@@ -58,15 +59,29 @@ def test_json_is_parsed_once_and_in_the_jvm(spark, awkward_folder, capsys, name)
 
 
 @pytest.mark.parametrize(
-    "name", ["endpoint_transitions", "ingest_lag_by_hour", "alert_top_clients", "peak_concurrency"]
+    "name",
+    [
+        "endpoint_transitions",
+        "client_peak_rates",
+        "ingest_lag_by_hour",
+        "alert_top_clients",
+        "peak_concurrency",
+    ],
 )
 def test_branches_share_one_scan(spark, awkward_folder, capsys, name):
     assert final_plan(QUERIES[name](spark, awkward_folder), capsys).count("FileScan") == 1
 
 
-@pytest.mark.parametrize("name", ["slowest_requests_per_endpoint", "latest_results"])
-def test_groups_are_cut_to_their_first_rows_before_the_shuffle(spark, awkward_folder, capsys, name):
-    plan = final_plan(QUERIES[name](spark, awkward_folder), capsys)
+def newest_snapshot_keys(spark, folder: str) -> DataFrame:
+    objects = inputs.table(spark, folder, "snapshot_objects")
+    return snapshots.newest_listed(SNAPSHOT.select(objects.drop("body")))
+
+
+@pytest.mark.parametrize("query", [QUERIES["slowest_requests_per_endpoint"], newest_snapshot_keys])
+def test_groups_are_cut_to_their_first_rows_before_the_shuffle(
+    spark, awkward_folder, capsys, query
+):
+    plan = final_plan(query(spark, awkward_folder), capsys)
     assert re.search(r"Exchange.*\n.*WindowGroupLimit.*Partial", plan)
 
 
