@@ -8,13 +8,14 @@ from tests.support import dicts_of, rows_of
 
 DOCUMENTS = "doc_id bigint, text string, lang string, source string, n_chars bigint"
 PASSAGE, ITEM = prose("passage", 55), prose("item", 15)
+LEFT, RIGHT = prose("left", 30), prose("right", 30)
 CLEAN = {number: prose(number, 60) for number in range(200)}
 TOXIC = {1000 + number: f"{prose(-1 - number, 60)} grr" for number in range(60)}
 PLANTED = {
     2000: CLEAN[0],
     2001: f"{CLEAN[1]} more",
-    2002: f"left|{PASSAGE}<one",
-    2003: f"right:{PASSAGE}>two",
+    2002: f"{LEFT}|{PASSAGE}<one",
+    2003: f"{RIGHT}:{PASSAGE}>two",
     2004: f"{prose('leak', 30_000)} {ITEM}",
     2005: None,
     2006: "",
@@ -36,7 +37,10 @@ def test_each_stage_removes_its_case_and_nothing_else(spark, tmp_path):
     write_folder(spark, tmp_path, expected)
     docs = original = spark.read.parquet(f"{tmp_path}/documents.parquet")
     changes = [
-        (TOXIC, {}), ([2000, 2001], {}), ([], {2002: "left|<one", 2003: "right:>two"}), ([2004], {})
+        (TOXIC, {}),
+        ([2000, 2001], {}),
+        ([], {2002: f"{LEFT}|<one", 2003: f"{RIGHT}:>two"}),
+        ([2004], {}),
     ]
     for (name, stage), (dropped, cut) in zip(corpus_pipeline.STAGES, changes):
         stage(spark, docs, str(tmp_path)).write.parquet(f"{tmp_path}/{name}")
@@ -51,8 +55,8 @@ def test_each_stage_removes_its_case_and_nothing_else(spark, tmp_path):
     words = Counter()
     for row in mix:
         words[row["source"]] += len((row["text"] or "").split())
-    # Both sources have 6,001 words. Of 18,003, the first can take 12,002, which leaves 6,001.
-    assert words == {"a": 12_002, "b": 6001}
+    # Both sources have 6,030 words. Of 18,090, the first can take 12,060, which leaves 6,030.
+    assert words == {"a": 12_060, "b": 6030}
 
 
 def test_an_empty_corpus_gives_an_empty_mix(spark, tmp_path):
