@@ -31,6 +31,9 @@ from loglantern.llm.tasks import (
 )
 from loglantern.operators.scaling import attach, with_running_total
 
+# Each flight leaves a thousandth of its documents undecided.
+BLOCK_ROWS = 2000
+
 _SETTLED = 1e-9
 _SIZED = "source string, doc_id bigint, version int, size bigint"
 _UNIT = f"{_SIZED}, copies double"
@@ -53,7 +56,7 @@ def plan_mixture(
     budget: float = 1.0,
     max_repeats: float = 2.0,
     seed: int = 0,
-    block_rows: int = 50_000,
+    block_rows: int = BLOCK_ROWS,
 ) -> DataFrame:
     """Per row: `doc_id`, `source`, `size`, `source_size`, `target`, `copies` and `taken`.
 
@@ -76,7 +79,7 @@ def mix_documents(
     budget: float = 1.0,
     max_repeats: float = 2.0,
     seed: int = 0,
-    block_rows: int = 50_000,
+    block_rows: int = BLOCK_ROWS,
 ) -> DataFrame:
     """The rows of `docs`, with all columns, each as often as `plan_mixture` takes it."""
     keys = [*DOCUMENT_KEY, "source"]
