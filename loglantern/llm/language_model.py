@@ -29,7 +29,7 @@ _SMOOTHING = 0.5
 _LONGEST_COMMON_WORD = 64
 _COUNTED_AT_ONCE = 400_000
 _TEXTS_SCORED_AT_ONCE = 64
-_ROUND_GROWTH = 8
+_WAVE_GROWTH = 8
 
 
 @dataclass(frozen=True)
@@ -152,7 +152,7 @@ def _encode(rows: Rows, vocabulary: Broadcast) -> Rows:
 
 
 def _train(encoded: DataFrame, model: LogBilinear, tokens: int, settings: Settings) -> np.ndarray:
-    """Takes the shards in growing rounds: tasks that start from a trained model average well."""
+    """Takes the shards in growing waves: tasks that start from a trained model average well."""
 
     def fit_shard(key: tuple, rows: Rows, start: np.ndarray, epoch: int) -> Rows:
         texts = [np.frombuffer(classes, np.uint16) for (classes,) in rows]
@@ -167,7 +167,7 @@ def _train(encoded: DataFrame, model: LogBilinear, tokens: int, settings: Settin
     for epoch in range(settings.epochs):
         first = 0
         while first < shards:
-            end = max(1, first * _ROUND_GROWTH)
+            end = max(1, first * _WAVE_GROWTH)
             fit = partial(fit_shard, start=parameters, epoch=epoch)
             chosen = dealt.where(F.col("shard").between(first, end - 1))
             schema = "n bigint, fitted array<float>"

@@ -64,7 +64,7 @@ def test_counts_and_base_are_exact_for_broadcast_and_joined_words(spark, max_com
     assert_same_rows([(*row[:5], round(row[5], 5)) for row in rows_of(scores)], expected)
 
 
-def test_word_order_is_learnt_across_shards_and_rounds(spark):
+def test_word_order_is_learnt_across_shards_and_waves(spark):
     chance = random.Random(3)
     texts = [
         " ".join(f"w{(first + n) % 20}" for n in range(60))
