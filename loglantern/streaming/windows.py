@@ -62,6 +62,7 @@ _SCHEMAS = {
     OPEN_BURSTS: _BURST,
 }
 _SECONDS_BETWEEN_REPORTS = 30
+_ROWS_PER_STATE_STORE = 200_000
 
 _log = logging.getLogger(__name__)
 
@@ -87,10 +88,11 @@ def replay(
             size = 0
         size += count
     folder = scratch_path(spark, "replay")
+    session = _sized_session(spark, min(batch_rows, sum(count for _, count in hours)))
     for begin, end in zip(starts, [*starts[1:], None]):
         due = time >= begin if end is None else (time >= begin) & (time < end)
         logs.where(due).write.mode("append").parquet(folder)
-        start(tables.stream_table(spark, folder, LOG), zones).awaitTermination()
+        start(tables.stream_table(session, folder, LOG), zones).awaitTermination()
 
 
 def watch(query: StreamingQuery) -> int:
@@ -277,5 +279,16 @@ def read_error_bursts(spark: SparkSession, zones: Zones) -> DataFrame:
     return closed.union(read_monitor_table(spark, zones, OPEN_BURSTS))
 
 
+def _sized_session(spark: SparkSession, rows: int) -> SparkSession:
+    """A like session with no more state stores, one per shuffle partition, than `rows` call for."""
+    session, setting = spark.newSession(), "spark.sql.shuffle.partitions"
+    for key, value in spark.conf.getAll.items():
+        if spark.conf.isModifiable(key):
+            session.conf.set(key, value)
+    needed = max(spark.sparkContext.defaultParallelism, rows // _ROWS_PER_STATE_STORE)
+    session.conf.set(setting, min(needed, int(spark.conf.get(setting))))
+    return session
+
+
 def _watermarked(logs: DataFrame, delay_minutes: int) -> DataFrame:
     return logs.where(present("timestamp")).withWatermark("timestamp", f"{delay_minutes} minutes")
