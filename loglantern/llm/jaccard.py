@@ -13,13 +13,14 @@ blocks such that every linked pair shares one:
    its most typical member, and only nodes left outside that member's group are then searched for
    in the other portions.
 
-A search skips the nodes that are already connected to the query, so it reports a spanning forest
-and never all pairs of a group.
+For groups, a search skips the nodes that are already connected to the query, so it reports a
+spanning forest. For the links themselves, every two portions of a block meet in a task instead.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -39,7 +40,7 @@ from loglantern.llm.tasks import (
     texts_of,
     whole_rows,
 )
-from loglantern.llm.words import distinct, shingles, spaced_words
+from loglantern.llm.words import distinct, found_in, shingles, spaced_words
 from loglantern.operators.components import connected_components, relabel
 from loglantern.operators.scaling import attach
 
@@ -70,6 +71,17 @@ class Similarity:
         return -(-self.percent * (size + others) // (100 + self.percent))
 
 
+class Links(NamedTuple):
+    """A whole join, in which one representative stands for all documents of the same set.
+
+    `documents` has `doc_id`, `n_shingles`, `representative` and `n_links`, the other rows that a
+    row links to. `pairs` has `left_id`, `right_id` and `jaccard` for every two linked sets.
+    """
+
+    documents: DataFrame
+    pairs: DataFrame
+
+
 def similar_groups(
     docs: DataFrame, similarity: Similarity = Similarity(), block_shingles: int = 500_000
 ) -> DataFrame:
@@ -100,16 +112,59 @@ def keep_one_per_group(
     return kept.dropDuplicates(["key"]).select("row.*")
 
 
-def _grouped(docs: DataFrame, similarity: Similarity, block_shingles: int) -> DataFrame:
+def similar_links(
+    docs: DataFrame, similarity: Similarity = Similarity(), block_shingles: int = 500_000
+) -> Links:
+    """Every link that `similar_groups` rests on, and the number of links of each row.
+
+    A representative is the least id of its set, or null if the set has no other; a pair has the
+    lesser one on the left. A null or wordless text represents itself and has no links. Repeated
+    rows link to each other. Other columns are ignored, and no rows give no rows.
+
+    Copies cost nothing, but `n` different texts that are all alike have `n * (n - 1) / 2` links.
+    Where the groups are enough, `similar_groups` avoids that work.
+    """
+    texts, sketches, nodes = _sketched(docs, similarity)
+    distinct_sets = sketches.join(per_document(nodes), "node", "semi")
+    members, _, texts = _candidates(distinct_sets, texts, similarity, block_shingles)
+    search = partial(_pair_tile, similarity=similarity)
+    schema = "low bigint, high bigint, jaccard double"
+    links = save(_in_tiles(_pair_tiles(members), texts, search, schema).distinct(), "pairs")
+
+    facts = [F.min("node").alias("node"), F.min("doc_id").alias("id"), F.count("*").alias("n")]
+    sets = save(sketches.where("size > 0").groupBy("digest").agg(*facts), "sets")
+    for end in ("low", "high"):
+        named = sets.select(F.col("node").alias(end), F.struct("id", "n").alias(f"{end}_set"))
+        links = links.join(per_document(named), end)
+    ids = F.sort_array(F.array("low_set.id", "high_set.id"))
+    pairs = links.select(ids[0].alias("left_id"), ids[1].alias("right_id"), "jaccard")
+
+    partners = links.select("low", "high_set.n").union(links.select("high", "low_set.n"))
+    partners = partners.groupBy(F.col("low").alias("node")).agg(F.sum("n").alias("partners"))
+    totals = save(sets.join(partners, "node", "left").fillna(0, ["partners"]), "totals")
+    documents = sketches.join(per_document(totals), "digest", "left").select(
+        "doc_id",
+        F.col("size").alias("n_shingles"),
+        F.coalesce("id", "doc_id").alias("representative"),
+        F.coalesce(F.col("n") - 1 + F.col("partners"), F.lit(0)).alias("n_links"),
+    )
+    return Links(documents, pairs)
+
+
+def _sketched(docs: DataFrame, similarity: Similarity) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The texts, the sketch of each with a `node` of its own, and the first node of each set."""
     texts = texts_of(docs, document_key()[1]).select(*DOCUMENT_KEY, "text")
     # The sample is a tenth of a set more than a prefix, so a prefix can avoid frequent shingles.
     share = min(1, (110 - similarity.percent) / 100)
     sketch = partial(_sketch, similarity=similarity, share=share)
     sketches = map_rows(texts, sketch, f"doc_id bigint, version int, {_SKETCH}")
     sketches = save(sketches.withColumn("node", F.monotonically_increasing_id()), "sketches")
-
     nodes = sketches.where("size > 0").groupBy("digest").agg(F.min("node").alias("node"))
-    nodes = save(nodes, "nodes")
+    return texts, sketches, save(nodes, "nodes")
+
+
+def _grouped(docs: DataFrame, similarity: Similarity, block_shingles: int) -> DataFrame:
+    texts, sketches, nodes = _sketched(docs, similarity)
     distinct_sets = sketches.join(per_document(nodes), "node", "semi")
     components = _components(distinct_sets, texts, similarity, block_shingles)
 
@@ -137,10 +192,10 @@ def _sketch(rows: Rows, similarity: Similarity, share: float) -> Rows:
         yield *key, len(elements), xxh3_128_digest(elements.tobytes()), len(sample), sample
 
 
-def _components(
+def _candidates(
     sets: DataFrame, texts: DataFrame, similarity: Similarity, block_shingles: int
-) -> DataFrame:
-    """`node` and `component` of the distinct sets that link to another."""
+) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The members of all blocks, those of the blocks that stay crowded, and each member's text."""
     members = _blocks(sets, similarity, block_shingles)
     wanted = save(sets.select("node", *DOCUMENT_KEY).join(members, "node", "semi"), "wanted")
     texts = attach(texts, per_document(wanted), DOCUMENT_KEY).select("node", "text")
@@ -154,7 +209,14 @@ def _components(
         crowded = crowded.withColumn("block", -1 - F.col("block"))
         members = members.where("portions = 1").unionByName(crowded)
         crowded = crowded.where("portions > 1")
+    return members, crowded, texts
+
 
+def _components(
+    sets: DataFrame, texts: DataFrame, similarity: Similarity, block_shingles: int
+) -> DataFrame:
+    """`node` and `component` of the distinct sets that link to another."""
+    members, crowded, texts = _candidates(sets, texts, similarity, block_shingles)
     portions = F.when(F.col("node") == F.col("pivot"), _all("portions")).otherwise(
         F.array(_one("portions"))
     )
@@ -223,6 +285,20 @@ def _outsider_tiles(crowded: DataFrame, components: DataFrame, block_shingles: i
     return answering.unionByName(asking)
 
 
+def _pair_tiles(members: DataFrame) -> DataFrame:
+    """Sets each portion of a block against itself and against each later one."""
+    own, other = _one("portions"), F.col("other")
+    return members.withColumn("other", F.explode(_all("portions"))).withColumns(
+        {
+            "portion": F.least(own, other),
+            "part": F.greatest(own, other),
+            "label": F.col("node"),
+            "asks": own >= other,
+            "answers": own <= other,
+        }
+    )
+
+
 def _one(count: str) -> Column:
     return F.pmod(F.xxhash64("node"), F.col(count))
 
@@ -233,24 +309,22 @@ def _all(count: str) -> Column:
 
 def _search(tiles: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
     """The links that the search in each tile finds between labels."""
+    search = partial(_link_tile, similarity=similarity)
+    return save(_in_tiles(tiles, texts, search, "low bigint, high bigint"), "links")
+
+
+def _in_tiles(tiles: DataFrame, texts: DataFrame, search: partial, schema: str) -> DataFrame:
+    """Runs `search` on each tile's rows, of which those that answer come first."""
     keys = ["block", "portion", "part"]
     rows = per_document(tiles).join(texts, "node").select(*keys, "label", "asks", "answers", "text")
-    order = [F.desc("answers"), F.length("text"), "label"]
-    search = partial(_link_tile, similarity=similarity)
-    return save(map_groups(rows, keys, order, search, "low bigint, high bigint"), "links")
+    return map_groups(rows, keys, [F.desc("answers"), F.length("text"), "label"], search, schema)
 
 
 def _link_tile(_: tuple, rows: Rows, similarity: Similarity) -> Rows:
-    """Searches, for each row that asks, the earlier rows that answer."""
+    """Enough links to connect each row that asks with all its matches."""
     names, asks, answers, sets = zip(*[(*row[:3], similarity.shingle_set(row[3])) for row in rows])
-    index, bitmaps = InvertedIndex(sets), _bitmaps(sets)
-    labels, n_answering = np.array(names), sum(answers)
-    for query in np.flatnonzero(asks).tolist():
-        size, sizes = index.sizes[query], index.sizes[: min(query, n_answering)]
-        needed = similarity.overlap_needed(size, sizes)
-        differing = np.bitwise_count(bitmaps[: len(sizes)] ^ bitmaps[query]).sum(1, np.int64)
-        most_shared = np.minimum(np.minimum(sizes, size), (sizes + size - differing) // 2)
-        fits = np.flatnonzero(needed <= most_shared)
+    index, labels = InvertedIndex(sets), np.array(names)
+    for query, needed, fits in _queries(sets, asks, sum(answers), similarity):
         wanted = fits[labels[fits] != labels[query]].tolist()
         for match in index.search(query, needed, wanted) if wanted else ():
             low, high = sorted(labels[[query, match]])
@@ -259,6 +333,30 @@ def _link_tile(_: tuple, rows: Rows, similarity: Similarity) -> Rows:
     yield from {(name, label) for name, label in zip(names, labels.tolist()) if name != label}
 
 
+def _pair_tile(_: tuple, rows: Rows, similarity: Similarity) -> Rows:
+    """Every match of each row that asks, with its similarity."""
+    names, asks, answers, sets = zip(*[(*row[:3], similarity.shingle_set(row[3])) for row in rows])
+    index = InvertedIndex(sets)
+    for query, needed, fits in _queries(sets, asks, sum(answers), similarity):
+        for match in index.search(query, needed, fits.tolist()) if len(fits) else ():
+            shared = int(found_in(sets[query], sets[match]).sum())
+            union = len(sets[query]) + len(sets[match]) - shared
+            yield *sorted([names[query], names[match]]), shared / union
+
+
+def _queries(
+    sets: Sequence[np.ndarray], asks: Sequence[bool], n_answering: int, similarity: Similarity
+) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """Each asking set, the overlap it needs with each earlier answer, and which may have that."""
+    all_sizes, bitmaps = np.array([len(elements) for elements in sets]), _bitmaps(sets)
+    for query in np.flatnonzero(asks).tolist():
+        size, sizes = all_sizes[query], all_sizes[: min(query, n_answering)]
+        needed = similarity.overlap_needed(size, sizes)
+        differing = np.bitwise_count(bitmaps[: len(sizes)] ^ bitmaps[query]).sum(1, np.int64)
+        most_shared = np.minimum(np.minimum(sizes, size), (sizes + size - differing) // 2)
+        yield query, needed, np.flatnonzero(needed <= most_shared)
+
+
 def _bitmaps(sets: Sequence[np.ndarray]) -> np.ndarray:
     """Each set folded into bits by exclusive or, about two bits to a shingle.
 

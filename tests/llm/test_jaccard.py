@@ -1,6 +1,7 @@
 """The similarity join and its list search, against brute force."""
 
 import random
+from collections import Counter
 from itertools import combinations
 
 import numpy as np
@@ -9,22 +10,33 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from loglantern.llm.divide_skip import InvertedIndex
-from loglantern.llm.jaccard import Similarity, keep_one_per_group, similar_groups
+from loglantern.llm.jaccard import Similarity, keep_one_per_group, similar_groups, similar_links
 from tests.llm.support import DOCUMENTS, carries_extras, documents, prose, table
 from tests.support import assert_same_rows, rows_of
 
 
-def brute_force(texts: list[str | None], similarity: Similarity) -> list[tuple]:
+def shingle_sets(texts: list[str | None], similarity: Similarity) -> list[set]:
     sets = []
     for text in texts:
         words = (text or "").encode().lower().split()
         starts = range(max(1, len(words) - similarity.width + 1)) if words else ()
         sets.append({tuple(words[at : at + similarity.width]) for at in starts})
-    labels = list(range(len(texts)))
-    for (a, one), (b, other) in combinations(enumerate(sets), 2):
-        if one and 100 * len(one & other) >= similarity.percent * len(one | other):
-            low, high = sorted((labels[a], labels[b]))
-            labels = [low if label == high else label for label in labels]
+    return sets
+
+
+def all_links(sets: list[set], similarity: Similarity) -> list[tuple]:
+    return [
+        (a, b, len(one & other) / len(one | other))
+        for (a, one), (b, other) in combinations(enumerate(sets), 2)
+        if one and 100 * len(one & other) >= similarity.percent * len(one | other)
+    ]
+
+
+def brute_force(texts: list[str | None], similarity: Similarity) -> list[tuple]:
+    sets, labels = shingle_sets(texts, similarity), list(range(len(texts)))
+    for a, b, _ in all_links(sets, similarity):
+        low, high = sorted((labels[a], labels[b]))
+        labels = [low if label == high else label for label in labels]
     return [(number, len(sets[number]), label) for number, label in enumerate(labels)]
 
 
@@ -45,11 +57,9 @@ def test_the_search_finds_exactly_the_sets_with_enough_overlap(sets, least):
     assert list(index.search(len(sets) - 1, needed, wanted)) == expected
 
 
-@pytest.mark.parametrize(
-    "similarity, block_shingles",
-    [(Similarity(4, 85), 500_000), (Similarity(4, 85), 600), (Similarity(2, 50), 300)],
-)
-def test_groups_are_exact_however_blocks_are_cut(spark, similarity, block_shingles):
+@pytest.fixture(scope="module")
+def texts() -> list[str | None]:
+    """A family of near copies, quotations of one passage, a chain of edits, and odd texts."""
     chance = random.Random(5)
     texts = [edited(prose("family", 90), chance.randrange(4), chance) for _ in range(70)]
     texts += [f"{prose('quoted', 40)} {prose(n, chance.randrange(2, 40))}" for n in range(40)]
@@ -59,10 +69,35 @@ def test_groups_are_exact_however_blocks_are_cut(spark, similarity, block_shingl
     texts += [prose(n, chance.randrange(1, 12), vocabulary=2) for n in range(40)]
     texts += [None, "", " \t", "", "A  b", "a\vB", "É", "é", "a b"]
     chance.shuffle(texts)
+    return texts
+
+
+@pytest.mark.parametrize(
+    "similarity, block_shingles",
+    [(Similarity(4, 85), 500_000), (Similarity(4, 85), 600), (Similarity(2, 50), 300)],
+)
+def test_groups_are_exact_however_blocks_are_cut(spark, texts, similarity, block_shingles):
     groups = similar_groups(documents(spark, texts), similarity, block_shingles)
     assert_same_rows(groups, brute_force(texts, similarity))
 
 
+@pytest.mark.parametrize(
+    "similarity, block_shingles", [(Similarity(4, 85), 500_000), (Similarity(2, 50), 600)]
+)
+def test_no_link_is_lost_however_blocks_are_cut(spark, texts, similarity, block_shingles):
+    sets = shingle_sets(texts, similarity)
+    links = all_links(sets, similarity)
+    first = [sets.index(elements) if elements else n for n, elements in enumerate(sets)]
+    counts = Counter(end for link in links for end in link[:2])
+    found = similar_links(documents(spark, texts), similarity, block_shingles)
+    assert_same_rows(
+        found.pairs, [(a, b, share) for a, b, share in links if (first[a], first[b]) == (a, b)]
+    )
+    assert_same_rows(
+        found.documents, [(n, len(sets[n]), first[n], counts[n]) for n in range(len(texts))]
+    )
+
+
 def test_the_threshold_itself_links_and_long_texts_count_whole(spark):
     words, long = [f"w{n}" for n in range(20)], prose("long", 30_000, 10**6)
     texts = [" ".join(words), " ".join(words[:17]), " ".join(words[4:])]
@@ -80,6 +115,12 @@ def test_odd_rows_are_answered_and_one_of_each_group_stays(spark):
         (7, 46, 7), (7, 46, 7), (None, 46, 7), (9, 47, 7), (None, 1, None), (3, 0, 3), (4, 0, 4)
     ]
     assert_same_rows(similar_groups(docs), expected)
+    links = similar_links(docs)
+    assert_same_rows(links.pairs, [(7, 9, 46 / 47)])
+    assert_same_rows(
+        links.documents.drop("n_shingles"),
+        [(7, 7, 3), (7, 7, 3), (None, 7, 3), (9, 9, 3), (None, None, 0), (3, 3, 0), (4, 4, 0)],
+    )
     kept = keep_one_per_group(docs)
     assert_same_rows(
         kept.select("doc_id", "text"), [(7, text), (None, "alone"), (3, None), (4, "")]
@@ -89,3 +130,4 @@ def test_odd_rows_are_answered_and_one_of_each_group_stays(spark):
 
 def test_no_rows_give_no_rows(spark):
     assert rows_of(similar_groups(documents(spark, []))) == []
+    assert [rows_of(part) for part in similar_links(documents(spark, []))] == [[], []]
