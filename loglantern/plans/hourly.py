@@ -49,7 +49,7 @@ def run_hourly_chain(
     spark, path = raw_objects.sparkSession, zones.processed(SNAPSHOTS)
     evaluated = batches.evaluate_batches(batches.parse_batches(raw_objects, batch_id), thresholds)
     with cached(evaluated.withColumn(_DATE, _batch_date())) as dated:
-        dates = tables.distinct_dates(dated, _DATE)
+        failures = tables.count_per_date(dated, _DATE, F.col("failed"))
         objects = dated.where(~F.col("failed")).select(
             "version_id",
             "bucket",
@@ -58,26 +58,19 @@ def run_hourly_chain(
             to_json(F.col("elements")).alias("body"),
             _DATE,
         )
-        stored = tables.read_partitions(spark, path, OBJECT, _DATE, dates)
+        stored = tables.read_partitions(spark, path, OBJECT, _DATE, list(failures))
         new = objects.join(stored, ["bucket", "object_key", "version_id"], "anti")
         run_together(
             spark,
             partial(tables.append_partitions, new, path, _DATE),
-            partial(save_outcomes, dated, zones, dates),
+            partial(_save_outcomes, dated, zones, failures),
         )
 
 
-def save_outcomes(evaluated: DataFrame, zones: Zones, dates: list | None = None) -> None:
+def save_outcomes(evaluated: DataFrame, zones: Zones) -> None:
     """Notes the alerts and failures of evaluated batches, unless they are noted just so already."""
-    path = zones.analytics(BATCH_OUTCOMES)
-    outcomes = evaluated.withColumns(
-        {"last_modified": F.current_timestamp(), "alerts": F.sort_array("alerts")}
-    ).select(*BATCH_OUTCOME.fieldNames(), _batch_date().alias(_DATE))
-    dates = tables.distinct_dates(outcomes, _DATE) if dates is None else dates
-    stored = tables.read_partitions(evaluated.sparkSession, path, BATCH_OUTCOME, _DATE, dates)
-    new = outcomes.join(current_versions(stored), [*BATCH_KEY, "version_id", "alerts"], "anti")
-    tables.append_partitions(new, path, _DATE)
-    _warn(evaluated.where("failed").count(), "failed batches", path)
+    dated = evaluated.withColumn(_DATE, _batch_date())
+    _save_outcomes(dated, zones, tables.count_per_date(dated, _DATE, F.col("failed")))
 
 
 def saved_snapshots(spark: SparkSession, zones: Zones) -> DataFrame:
@@ -149,11 +142,8 @@ def read_unparsed(spark: SparkSession, zones: Zones, name: str) -> DataFrame:
 
 def replace_batches(rows: DataFrame, examined: DataFrame, path: str) -> None:
     """Puts `rows` in place of what a table holds of the `examined` batches, and of no others."""
-    spark, rows = rows.sparkSession, rows.withColumn(_DATE, _batch_date())
-    tables.finish_replacement(spark, path, rows.schema, _DATE)
     dates = tables.distinct_dates(examined.withColumn(_DATE, _batch_date()), _DATE)
-    held = tables.read_partitions(spark, path, rows.schema, _DATE, dates)
-    tables.replace_by_key(rows, examined.select(*BATCH_KEY), held, path, _DATE)
+    _replace_on_dates(rows, examined, path, dates)
 
 
 def read_batch_table(spark: SparkSession, path: str, schema: str) -> DataFrame:
@@ -175,6 +165,24 @@ def _batch_date() -> Column:
     return utc_date(batch_time())
 
 
+def _save_outcomes(dated: DataFrame, zones: Zones, failures: dict[str | None, int]) -> None:
+    spark, path = dated.sparkSession, zones.analytics(BATCH_OUTCOMES)
+    outcomes = dated.withColumns(
+        {"last_modified": F.current_timestamp(), "alerts": F.sort_array("alerts")}
+    ).select(*BATCH_OUTCOME.fieldNames(), _DATE)
+    stored = tables.read_partitions(spark, path, BATCH_OUTCOME, _DATE, list(failures))
+    new = outcomes.join(current_versions(stored), [*BATCH_KEY, "version_id", "alerts"], "anti")
+    tables.append_partitions(new, path, _DATE)
+    _warn(sum(failures.values()), "failed batches", path)
+
+
+def _replace_on_dates(rows: DataFrame, examined: DataFrame, path: str, dates: list) -> None:
+    spark, rows = rows.sparkSession, rows.withColumn(_DATE, _batch_date())
+    tables.finish_replacement(spark, path, rows.schema, _DATE)
+    held = tables.read_partitions(spark, path, rows.schema, _DATE, dates)
+    tables.replace_by_key(rows, examined.select(*BATCH_KEY), held, path, _DATE)
+
+
 def _examined(parsed: DataFrame, content: str, *facts: Column) -> DataFrame:
     readable = F.col(content).isNotNull().alias("readable")
     listed = parsed.select(*BATCH_KEY, "version_id", "object_key", readable, *facts)
@@ -182,9 +190,11 @@ def _examined(parsed: DataFrame, content: str, *facts: Column) -> DataFrame:
 
 
 def _report_unparsed(examined: DataFrame, path: str) -> None:
-    unparsed = examined.where(~F.col("readable")).select(*BATCH_KEY, "version_id", "object_key")
-    replace_batches(unparsed, examined, path)
-    _warn(unparsed.count(), "broken objects", path)
+    is_broken = ~F.col("readable")
+    broken = tables.count_per_date(examined.withColumn(_DATE, _batch_date()), _DATE, is_broken)
+    unparsed = examined.where(is_broken).select(*BATCH_KEY, "version_id", "object_key")
+    _replace_on_dates(unparsed, examined, path, list(broken))
+    _warn(sum(broken.values()), "broken objects", path)
 
 
 def _current_outcomes(spark: SparkSession, zones: Zones) -> DataFrame:

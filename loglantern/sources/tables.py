@@ -7,7 +7,7 @@ from collections.abc import Iterable, Sequence
 from functools import partial
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -94,6 +94,12 @@ def distinct_dates(rows: DataFrame, column: str) -> list[str | None]:
     return [row[0] for row in dates.select(F.col(column).cast("string")).collect()]
 
 
+def count_per_date(rows: DataFrame, column: str, condition: Column) -> dict[str | None, int]:
+    """The `distinct_dates`, each with its number of rows that meet `condition`."""
+    counts = rows.groupBy(column).agg(F.count_if(condition).alias("count"))
+    return dict(counts.select(F.col(column).cast("string"), "count").collect())
+
+
 def write_report(report: DataFrame, path: str, single_file: bool = False) -> None:
     """Replaces the Parquet report at `path`. Ask for a single file only for a small report."""
     if single_file:
