@@ -7,8 +7,10 @@ The folder holds `documents`, `labels`, `benchmark`, `pages` and `embeddings`, e
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from loglantern.llm.clustering import Clustering, cluster_vectors
 from loglantern.llm.contamination import find_contamination
 from loglantern.llm.extraction import extract_main_text, learn_weights
+from loglantern.llm.filter_audit import audit_filters, quality_filters
 from loglantern.llm.jaccard import Similarity, similar_groups
 from loglantern.llm.language_model import score_documents
 from loglantern.llm.mixing import cyclic_weights, plan_mixture
@@ -80,6 +82,42 @@ SELECT page_id, payload_bytes, payload_digest,
 FROM firsts
 """
 
+FILTER_INTERACTIONS_SQL = r"""
+WITH texts AS (
+    SELECT doc_id, coalesce(lang, '') AS part, coalesce(text, '') AS t,
+           regexp_extract_all(t, '[^\x20\x09-\x0D]+') AS w
+    FROM documents
+), verdicts AS (
+    SELECT part, quality, toxic, concat(
+        if(len(w) < 100, 'A', ''),
+        if(100 * len(list_distinct(w)) < 80 * len(w), 'B', ''),
+        if(100 * len(regexp_extract_all(t, '[A-Z]')) > 10 * length(t), 'C', ''),
+        if(regexp_matches(t, '[#$%&*|]'), 'D', ''),
+        if(doc_id > min(doc_id) OVER (PARTITION BY t), 'E', '')) AS failed
+    FROM texts LEFT JOIN labels USING (doc_id)
+), letters AS (
+    SELECT unnest(['A', 'B', 'C', 'D', 'E']) AS x
+), steps AS (
+    SELECT a.x || b.x || c.x || d.x || e.x AS filter_order, step::INT AS step,
+           filter_order[step] AS own, filter_order[:step - 1] AS earlier
+    FROM letters a, letters b, letters c, letters d, letters e, range(1, 6) numbers(step)
+    WHERE len(list_distinct([a.x, b.x, c.x, d.x, e.x])) = 5
+), counts AS (
+    SELECT part, filter_order, step, own,
+           count(*) FILTER (NOT gone AND NOT fails) AS kept,
+           count(*) FILTER (NOT gone AND fails) AS removed,
+           count(*) FILTER (gone AND fails) AS redundant,
+           count(*) FILTER (failed = own) AS unique_fails,
+           count(*) FILTER (NOT gone AND fails AND quality = 1) AS good_lost,
+           count(*) FILTER (NOT gone AND fails AND toxic = 1) AS toxic_lost
+    FROM (
+        SELECT *, contains(failed, own) AS fails, translate(failed, earlier, '') <> failed AS gone
+        FROM verdicts, steps
+    ) GROUP BY ALL
+)
+SELECT * EXCLUDE (own), (sum(removed) OVER (PARTITION BY part, own))::BIGINT AS shapley FROM counts
+"""
+
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """One of the folder's tables."""
@@ -151,5 +189,18 @@ def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
     return score_documents(table(spark, folder, "documents"), held_out=_in_fold(1, 5))
 
 
+def embedding_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """Each embedding's place among eight clusters after ten rounds, and how tight they are."""
+    clustering = Clustering(clusters=8, dimensions=64, rounds=10, scale=1024, seed=3)
+    return cluster_vectors(table(spark, folder, "embeddings"), clustering).drop("centroid")
+
+
+def filter_interactions(spark: SparkSession, folder: str) -> DataFrame:
+    """Per language, what each of five quality filters removes in each of their 120 orders."""
+    docs, labels = table(spark, folder, "documents"), table(spark, folder, "labels")
+    tracked = {"good": F.col("quality") == 1, "toxic": F.col("toxic") == 1}
+    return audit_filters(spread(docs, "doc_id"), quality_filters(), F.col("lang"), labels, tracked)
+
+
 def _in_fold(fold: int, folds: int) -> Column:
     return F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds == fold

@@ -21,12 +21,13 @@ def folder(data_root) -> str:
         (queries.nearest_vectors, queries.NEAREST_VECTORS_SQL),
         (queries.near_duplicate_groups, queries.NEAR_DUPLICATE_GROUPS_SQL),
         (queries.archived_pages, queries.ARCHIVED_PAGES_SQL),
+        (queries.filter_interactions, queries.FILTER_INTERACTIONS_SQL),
     ],
-    ids=["vectors", "groups", "archives"],
+    ids=["vectors", "groups", "archives", "filters"],
 )
 def test_a_query_matches_its_statement(spark, folder, query, statement):
     with duckdb.connect() as connection:
-        for name in ("documents", "embeddings", "pages"):
+        for name in ("documents", "embeddings", "labels", "pages"):
             connection.read_parquet(f"{folder}/{name}.parquet").create_view(name)
         expected = connection.sql(statement).to_arrow_table()
     result = query(spark, folder).toArrow()
