@@ -5,7 +5,9 @@ minutes; each block is worked on by itself, and only one summary row per block m
 That takes further shuffles, so the keys that do not need it can be told apart first.
 """
 
+import operator
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -14,6 +16,8 @@ from loglantern.session import materialize
 
 # A key with more rows than this is busy: its rows are not sent to one task.
 BUSY_ROWS = 20_000
+# The most values that `look_up` turns into a filter.
+LOOKUP_VALUES = 100
 
 _MAX_BUSY_KEYS = 1_000_000
 _COPIES_PER_TASK = 100_000
@@ -40,6 +44,18 @@ def only_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
     return rows.join(materialize(keys, "keys"), keys.columns, "semi")
 
 
+def look_up(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """The rows whose `key`, null included, is among the `wanted`.
+
+    A few values become equalities, with which Parquet skips the other pages of sorted files. More
+    are joined.
+    """
+    values = [row[0] for row in wanted.select(key).take(LOOKUP_VALUES + 1)]
+    if len(values) > LOOKUP_VALUES:
+        return attach(rows, materialize(wanted.select(key), "wanted"), [key], "semi")
+    return rows.where(reduce(operator.or_, map(F.col(key).eqNullSafe, values), F.lit(False)))
+
+
 def with_busy_flag(
     rows: DataFrame, key: str, busy_rows: int = BUSY_ROWS, weight: Column | None = None
 ) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from loglantern.functions.times import batch_time
 from loglantern.operators.scaling import first_per_group
 from loglantern.schemas import BATCH_KEY
-from loglantern.session import materialize
+from loglantern.session import pinned
 
 
 @dataclass(frozen=True)
@@ -51,11 +51,27 @@ def current_versions(versions: DataFrame) -> DataFrame:
 def without_superseded(objects: DataFrame, keys: Sequence[str] = tuple(BATCH_KEY)) -> DataFrame:
     """Of the objects that agree in `keys`, that of the greatest batch id and version.
 
-    The few others are found from the narrow columns and saved. Spark then knows their size, and
+    The few others are found from the narrow columns beforehand. Spark then knows their size, and
     filters the bodies where they lie if that allows a broadcast.
     """
     identity = [*BATCH_KEY, "version_id"]
     newest_first = Window.partitionBy(*keys).orderBy(F.desc("batch_id"), F.desc("version_id"))
     ranked = objects.select(*identity, F.rank().over(newest_first).alias("place"))
-    superseded = materialize(ranked.where("place > 1").drop("place"), "superseded")
+    superseded = pinned(ranked.where("place > 1").drop("place"), "superseded")
     return objects.join(superseded, identity, "anti")
+
+
+def versions_as_of(objects: DataFrame, moment: Column) -> DataFrame:
+    """Per bucket and key, the greatest `version_id` written by `moment`; no body is read.
+
+    Its `outcome` is ABSENT if there is none, ROLLED_BACK if a greater one exists, else CURRENT.
+    """
+    by_then = F.max(F.when(F.col("last_modified") <= moment, F.col("version_id")))
+    outcome = (
+        F.when(by_then.isNull(), "ABSENT")
+        .when(by_then < F.max("version_id"), "ROLLED_BACK")
+        .otherwise("CURRENT")
+    )
+    return objects.groupBy("bucket", "object_key").agg(
+        outcome.alias("outcome"), by_then.alias("version_id")
+    )

@@ -3,15 +3,20 @@
 import sys
 import tempfile
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from functools import cache
 
+import pyarrow as pa
 from pyspark import cloudpickle, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+# The most rows that `pinned` holds on the driver.
+PINNED_ROWS = 20_000
 
 _JOBS_AT_ONCE = 8
 
@@ -55,6 +60,33 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def pinned(rows: DataFrame, label: str) -> DataFrame:
+    """`materialize` for narrow rows that are mostly few; up to `PINNED_ROWS` stay in the plan."""
+    head = rows.limit(PINNED_ROWS + 1).toArrow()
+    if len(head) > PINNED_ROWS:
+        return materialize(rows, label)
+    return rows.sparkSession.createDataFrame(head, rows.schema)
+
+
+def local_table(spark: SparkSession, rows: Sequence[tuple], schema: StructType) -> DataFrame:
+    """Rows of the driver as a table that needs no Python worker."""
+    named = [dict(zip(schema.names, row)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(named, to_arrow_schema(schema)), schema)
+
+
+@contextmanager
+def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Applies settings for the length of a `with` block. Those that the caller has set stay."""
+    unset = [key for key in settings if spark.conf.get(key, None) is None]
+    for key in unset:
+        spark.conf.set(key, settings[key])
+    try:
+        yield
+    finally:
+        for key in unset:
+            spark.conf.unset(key)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keeps `rows` cached for the length of a `with` block."""
@@ -65,15 +97,14 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
-def run_together(spark: SparkSession, *actions: Callable[[], object]) -> None:
-    """Submits independent Spark actions side by side, waits for all and raises the first error.
+def run_together(spark: SparkSession, *actions: Callable[[], object]) -> list:
+    """Runs independent Spark actions side by side; gives their results or the first error.
 
     Fill a cache that they share beforehand, or each may compute it anew on other executors.
     """
     with ThreadPoolExecutor(max_workers=_JOBS_AT_ONCE) as pool:
         results = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
-    for result in results:
-        result.result()
+    return [result.result() for result in results]
 
 
 def send_with_tasks(module: str) -> None:

@@ -81,7 +81,7 @@ def read_partitions(
     """The rows of some dates of a date-partitioned table, without listing its other folders."""
     if not dates:
         return empty_table(spark, schema)
-    folders = ",".join(_partition_name(column, date) for date in dates)
+    folders = ",".join(partition_name(column, date) for date in dates)
     return read_if_present(spark, f"{path}/{{{folders}}}", schema, basePath=path)
 
 
@@ -118,12 +118,16 @@ def overwrite_partitions(
     columns: Sequence[str],
     file_format: str = "parquet",
     rebalance: bool = True,
+    order: Sequence[str] = (),
 ) -> None:
     """Replaces the partitions for which `rows` has rows and leaves all others.
 
     Rebalancing gives a small partition one file and spreads one of many bytes over many tasks.
+    Within a file the rows lie in `order`.
     """
     balanced = rows.hint("rebalance", *columns) if rebalance else rows
+    if order:
+        balanced = balanced.sortWithinPartitions(*columns, *order)
     writer = balanced.write.option("partitionOverwriteMode", "dynamic")
     writer.save(path, format=file_format, mode="overwrite", partitionBy=list(columns))
 
@@ -139,7 +143,7 @@ def replace_dates(rows: DataFrame, path: str, column: str, dates: Iterable) -> N
 def vacate_dates(table: DataFrame, path: str, column: str, dates: Iterable) -> None:
     """Overwrites the given dates of a date-partitioned table with no rows."""
     nothing = empty_table(table.sparkSession, table.drop(column).schema)
-    folders = [f"{path}/{_partition_name(column, date)}" for date in dates]
+    folders = [f"{path}/{partition_name(column, date)}" for date in dates]
     run_together(table.sparkSession, *[partial(write_report, nothing, name) for name in folders])
 
 
@@ -174,5 +178,12 @@ def finish_replacement(spark: SparkSession, path: str, schema: StructType, colum
         write_report(empty_table(spark, schema), f"{path}{_STAGED}/rows")
 
 
-def _partition_name(column: str, date: str | None) -> str:
+def partition_name(column: str, date: str | None) -> str:
+    """The name of the folder that holds a date."""
     return f"{column}={_NULL_PARTITION if date is None else date}"
+
+
+def partition_of(column: str) -> Column:
+    """The `partition_name` of each row's date."""
+    date = F.coalesce(F.col(column).cast("string"), F.lit(_NULL_PARTITION))
+    return F.concat(F.lit(f"{column}="), date)

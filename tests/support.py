@@ -2,7 +2,8 @@
 
 import datetime as dt
 import math
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
@@ -57,6 +58,23 @@ def write_folder(folder: Path, **tables: Iterable[Mapping]) -> str:
     return str(folder)
 
 
+@contextmanager
+def configured(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name in settings:
+            spark.conf.unset(name)
+
+
+def bytes_read(spark: SparkSession) -> int:
+    """All that a local session has read from files so far."""
+    counters = spark._jvm.org.apache.hadoop.fs.FileSystem.getAllStatistics()
+    return sum(counter.getBytesRead() for counter in counters)
+
+
 def sql_result(statement: str, folder: str) -> pa.Table:
     """Runs a statement in DuckDB over the tables of a data folder."""
     with duckdb.connect() as connection:
@@ -93,7 +111,14 @@ def assert_matches_sql(
     result: DataFrame | pa.Table, statement: str, folder: str, ordered: bool = False
 ) -> None:
     """Names, types and rows must be those of the statement's result."""
-    actual, expected = _in_utc(result), _in_utc(sql_result(statement, folder))
+    assert_same_tables(result, sql_result(statement, folder), ordered)
+
+
+def assert_same_tables(
+    result: DataFrame | pa.Table, wanted: pa.Table, ordered: bool = False
+) -> None:
+    """Names, types and rows must agree."""
+    actual, expected = _in_utc(result), _in_utc(wanted)
     assert actual.column_names == expected.column_names
     assert actual.schema.types == expected.schema.types
     assert_same_rows(rows_of(actual), rows_of(expected), ordered)

@@ -1,7 +1,6 @@
 """Properties of the plans that matter at scale, and the use of shared scratch space."""
 
 import re
-from contextlib import contextmanager
 from types import SimpleNamespace
 
 import pytest
@@ -14,22 +13,11 @@ from loglantern.queries import inputs
 from loglantern.queries.catalog import named_queries
 from loglantern.queries.definitions import sql_definitions
 from loglantern.session import CHECKPOINT_SETTING, materialize, run_together, scratch_path
-from tests.support import assert_matches_sql, at, frame, request, rows_of
+from tests.support import assert_matches_sql, at, configured, frame, request, rows_of
 
 QUERIES = named_queries()
 
 
-@contextmanager
-def configured(spark, settings: dict[str, str]):
-    for name, value in settings.items():
-        spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        for name in settings:
-            spark.conf.unset(name)
-
-
 def final_plan(rows: DataFrame, capsys) -> str:
     """The physical plan as it was run."""
     rows.collect()
