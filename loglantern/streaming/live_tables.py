@@ -1,5 +1,7 @@
 """Tables that are kept current from the topic. Messages may come in any order; none is too late."""
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -15,13 +17,19 @@ from loglantern.functions.metrics import (
 from loglantern.functions.times import HOUR, MINUTE, hour_start, micros_between, utc_date
 from loglantern.operators import reports
 from loglantern.operators.latency import latency_limits
-from loglantern.operators.scaling import attach, numbered_top
+from loglantern.operators.scaling import attach, look_up, numbered_top
 from loglantern.schemas import LOG_COLUMNS, MESSAGE_KEY
-from loglantern.session import cached, materialize
+from loglantern.session import cached
 from loglantern.sources import tables
 from loglantern.sources.zones import Zones
 from loglantern.streaming.once import start_on_new_messages
-from loglantern.streaming.runtime import CarriedTable, accumulate, adding, write_epoch
+from loglantern.streaming.runtime import (
+    COMPACT_AFTER,
+    CarriedTable,
+    accumulate,
+    adding,
+    write_epoch,
+)
 
 SLOW_REQUESTS = "live_slow_requests"
 STATUS_DISTRIBUTION = "live_status_distribution"
@@ -102,19 +110,23 @@ def advance_leaders(increments: DataFrame, path: str, epoch: int, n: int) -> Dat
     """Adds a micro-batch's counts per client; returns the totals of the `n` with the most errors.
 
     Counts only grow, so the new leaders are among the old ones and the clients that have just
-    failed. Only their saved increments are added up, and those of the others are not rewritten.
+    failed. Such a client must also reach the last leader, so one of the few parts in which the
+    counts are kept holds a fair share of that figure. Both tests reach the files as filters, and
+    the files are sorted by client, so only the pages around the contenders are read.
     """
     leaders, merge = CarriedTable(f"{path}/leaders"), adding(["log_date", "client_ip"], COUNTS)
     undated = increments.withColumn("log_date", F.lit(None).cast("date"))
-    saved, _ = accumulate(undated, merge, f"{path}/clients", epoch)
-    before = leaders.before(epoch, increments)
-    if saved.isEmpty():
+    saved, touched = accumulate(undated, merge, f"{path}/clients", epoch, order=["client_ip"])
+    before, errors = leaders.before(epoch, increments), F.col("error_count")
+    if not touched:
         return leaders.save(epoch, before)
+    standing = [row[0] for row in before.select(errors).collect()]
     # A list that is not full may come from a run with a smaller `n`, so it narrows nothing down.
-    if epoch > 0 and before.count() >= n:
-        failing_now = saved.where((F.col("epoch") == epoch) & (F.col("error_count") > 0))
-        contenders = before.select("client_ip").union(failing_now.select("client_ip"))
-        saved = attach(saved, materialize(contenders, "contenders"), ["client_ip"], "semi")
+    if len(standing) >= n:
+        failing_now = saved.where((F.col("epoch") == epoch) & (errors > 0)).select("client_ip")
+        heavy = saved.where(errors >= math.ceil(min(standing) / COMPACT_AFTER)).select("client_ip")
+        contenders = before.select("client_ip").union(failing_now.intersect(heavy))
+        saved = look_up(saved, contenders, "client_ip")
     failing = merge(saved).where(F.col("error_count") > 0).select(*increments.columns)
     return leaders.save(epoch, failing.orderBy(*reports.most_errors_first()).limit(n))
 

@@ -3,18 +3,26 @@
 A watermark would drop late messages, and `dropDuplicates` without one keeps every offset in
 executor state for ever. Instead a ledger in the state zone holds one bit per message, by date of
 receipt. A redelivery has the date of the original, so a micro-batch consults only its own dates.
+
+Redeliveries are found from partitions and offsets alone, and then marked where they lie. A payload
+is shuffled only if it comes more than once within one micro-batch, to choose among its copies.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from loglantern.functions.times import utc_date
 from loglantern.operators.delivery import offset_bit, offset_word, unique_messages
 from loglantern.operators.records import decode_messages
+from loglantern.schemas import MESSAGE_KEY
+from loglantern.session import pinned
 from loglantern.sources.zones import Zones
 from loglantern.streaming.runtime import Step, accumulate, start_steps
 
+# Marks of 32 bytes for 256 million consecutive messages, which is more than a micro-batch takes.
+MAX_BROADCAST_MARKS = 4_000_000
+
 _WORD_KEY = ["msg_partition", "word"]
 
 
@@ -29,29 +37,50 @@ def start_on_new_messages(
     ledger = zones.state(f"{job}/delivered")
 
     def deliver(arrivals: DataFrame, epoch: int) -> None:
-        bits = {
-            "received_date": utc_date("received_at"), "word": offset_word(), "seen": offset_bit()
-        }
-        entries = _merged(arrivals.withColumns(bits))
-        saved, _ = accumulate(entries, _merged, ledger, epoch, "received_date")
-        unseen = unique_messages(arrivals)
-        if epoch > 0:
-            unseen = _without(unseen, saved.where(F.col("epoch") < epoch))
-        step(decode_messages(unseen), epoch)
+        step(decode_messages(first_deliveries(arrivals, ledger, epoch)), epoch)
 
     return start_steps(messages, deliver, zones, job, every)
 
 
+def first_deliveries(arrivals: DataFrame, ledger: str, epoch: int) -> DataFrame:
+    """Enters a micro-batch in the ledger at a path; returns one copy of each message new to it."""
+    deliveries = arrivals.groupBy(utc_date("received_at").alias("received_date"), *MESSAGE_KEY)
+    bits = deliveries.count().withColumns(
+        {
+            "word": offset_word(),
+            "seen": offset_bit(),
+            "repeated": F.when(F.col("count") > 1, offset_bit()).otherwise(0),
+        }
+    )
+    entries, _ = accumulate(_merged(bits), _merged, ledger, epoch, "received_date")
+    marks = pinned(_marks(entries, epoch), "marks")
+    if not marks.inputFiles() or marks.count() <= MAX_BROADCAST_MARKS:
+        marks = F.broadcast(marks)
+    marked = arrivals.withColumn("word", offset_word()).join(marks, _WORD_KEY, "left")
+    new = marked.where(~_is_marked("stale"))
+    single = new.where(~_is_marked("repeated")).select(*arrivals.columns)
+    copies = new.where(_is_marked("repeated")).select(*arrivals.columns)
+    return single.union(unique_messages(copies))
+
+
 def _merged(entries: DataFrame) -> DataFrame:
-    return entries.groupBy("received_date", *_WORD_KEY).agg(F.bit_or("seen").alias("seen"))
+    words = [F.bit_or(name).alias(name) for name in ("seen", "repeated")]
+    return entries.groupBy("received_date", *_WORD_KEY).agg(*words)
+
+
+def _marks(entries: DataFrame, epoch: int) -> DataFrame:
+    """The bits of this epoch's messages that are `stale` from an earlier one, or `repeated`."""
 
+    def bits(name: str, chosen: Column) -> Column:
+        return F.bit_or(F.when(chosen, F.col(name)).otherwise(0))
 
-def _without(messages: DataFrame, entries: DataFrame) -> DataFrame:
-    """The messages whose bit is set in none of the ledger's entries."""
-    seen = entries.groupBy(*_WORD_KEY).agg(F.bit_or("seen").alias("seen"))
-    return (
-        messages.withColumn("word", offset_word())
-        .join(seen, _WORD_KEY, "left")
-        .where(F.coalesce("seen", F.lit(0)).bitwiseAND(offset_bit()) == 0)
-        .select(*messages.columns)
+    now = F.col("epoch") == epoch
+    marks = entries.groupBy(*_WORD_KEY).agg(
+        bits("seen", now).bitwiseAND(bits("seen", ~now)).alias("stale"),
+        bits("repeated", now).alias("repeated"),
     )
+    return marks.where("stale != 0 OR repeated != 0")
+
+
+def _is_marked(name: str) -> Column:
+    return F.coalesce(name, F.lit(0)).bitwiseAND(offset_bit()) != 0

@@ -5,25 +5,25 @@ epoch. Everything here is addressed by that number, so the repeat replaces what
 wrote instead of adding to it.
 """
 
-import re
+import json
 import threading
-from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
-from urllib.parse import unquote
+from collections.abc import Callable, Sequence
+from itertools import count
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from loglantern.functions.metrics import summed
-from loglantern.session import cached
+from loglantern.session import cached, default_settings
 from loglantern.sources import tables
+from loglantern.sources.hadoop import Storage
 from loglantern.sources.zones import Zones
 
 Step = Callable[[DataFrame, int], None]
 Merge = Callable[[DataFrame], DataFrame]
 
-# A date's increments are merged into one once there are this many.
+# The most parts in which a date's state is kept.
 COMPACT_AFTER = 8
 
 # Keeps the state of open windows off the executors' heap, and uploads only its changes.
@@ -33,8 +33,8 @@ _STATE_STORE = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+# A query copies its session's settings as it starts.
 _STARTING = threading.Lock()
-_PART = re.compile(r"/(\w+=[^/]+)/whole=(true|false)/epoch=(\d+)/[^/]+$")
 
 
 def start_steps(
@@ -44,7 +44,7 @@ def start_steps(
 
     The query runs at intervals such as `every="1 hour"`, or else until it has caught up.
     """
-    with _state_on_disk(stream.sparkSession):
+    with _STARTING, default_settings(stream.sparkSession, _STATE_STORE):
         return _configured(stream.writeStream.foreachBatch(step), zones, job, every).start()
 
 
@@ -52,17 +52,25 @@ def start_appending(
     stream: DataFrame, path: str, zones: Zones, job: str, every: str | None = None
 ) -> StreamingQuery:
     """Appends each row of a stream to a Parquet table exactly once."""
-    with _state_on_disk(stream.sparkSession):
+    with _STARTING, default_settings(stream.sparkSession, _STATE_STORE):
         return _configured(stream.writeStream.format("parquet"), zones, job, every).start(path)
 
 
-def write_epoch(rows: DataFrame, path: str, epoch: int, *partitions: str) -> None:
-    """Adds a micro-batch's rows to a table, under its `partitions` and then the epoch."""
-    if partitions:
-        numbered = rows.withColumn("epoch", F.lit(epoch))
-        tables.overwrite_partitions(numbered, path, [*partitions, "epoch"])
-    else:
-        tables.write_report(rows.hint("rebalance"), f"{path}/epoch={epoch}")
+def with_ticks(stream: DataFrame, now: Column | None = None) -> DataFrame:
+    """Adds rows that hold nothing but a `tick`: the time by the wall clock, or `now`.
+
+    A running query gets one in every micro-batch, so it never idles; a query that only catches up
+    gets one in its first. A repeated micro-batch has the time of its first attempt.
+    """
+    reader = stream.sparkSession.readStream.format("rate-micro-batch")
+    beats = reader.options(rowsPerBatch=1, numPartitions=1).load()
+    ticks = beats.select((F.current_timestamp() if now is None else now).alias("tick"))
+    return stream.unionByName(ticks, allowMissingColumns=True)
+
+
+def write_epoch(rows: DataFrame, path: str, epoch: int) -> None:
+    """Adds a micro-batch's rows to a table, in a folder of their own."""
+    tables.write_report(rows.hint("rebalance"), f"{path}/epoch={epoch}")
 
 
 def adding(keys: Sequence[str], figures: Sequence[str]) -> Merge:
@@ -71,33 +79,78 @@ def adding(keys: Sequence[str], figures: Sequence[str]) -> Merge:
 
 
 def accumulate(
-    increments: DataFrame, merge: Merge, path: str, epoch: int, column: str = "log_date"
+    increments: DataFrame,
+    merge: Merge,
+    path: str,
+    epoch: int,
+    column: str = "log_date",
+    order: Sequence[str] = (),
 ) -> tuple[DataFrame, list]:
     """Saves increments by date; returns all that counts for the dates they touch, and those dates.
 
     A late record so revises its own date, however old, and no other date is read. The rows have
-    their `epoch`. Every `COMPACT_AFTER` increments, `merge` folds those of earlier epochs into one
-    that stands for them from then on, so a date's cost does not grow with its micro-batches.
+    their `epoch`, and lie in `order` within their files. Call this once in every epoch.
+
+    A date is kept in at most `COMPACT_AFTER` parts, each in a numbered folder. When they are all
+    taken, `merge` folds the small, recent ones into one. An index names the folders that count, and
+    an epoch writes only to those that its predecessor's index leaves free. So it can be repeated,
+    superseded parts are overwritten in turn, and space does not grow with the number of epochs.
     """
-    spark, schema = increments.sparkSession, increments.schema
-    with cached(increments):
-        dates = tables.distinct_dates(increments, column)
-        write_epoch(increments.withColumn("whole", F.lit(False)), path, epoch, column, "whole")
+    spark, index = increments.sparkSession, CarriedNote(f"{path}/_index", {})
+    numbered = increments.withColumn("epoch", F.lit(epoch).cast("bigint"))
+    # By date, the slot and the number of rows of each part, oldest first.
+    parts = index.before(spark, epoch)
 
-    def read(folders: list[str]) -> DataFrame:
-        numbered = increments.withColumn("epoch", F.lit(epoch)).schema
+    def read(chosen: dict[str, list]) -> DataFrame:
+        folders = [f"{path}/{date}/slot={slot}" for date in chosen for slot, _ in chosen[date]]
         if not folders:
-            return tables.empty_table(spark, numbered)
-        rows = spark.read.schema(numbered).option("basePath", path).parquet(*folders)
-        return rows.select(*numbered.fieldNames())
+            return tables.empty_table(spark, numbered.schema)
+        rows = spark.read.schema(numbered.schema).option("basePath", path).parquet(*folders)
+        return rows.select(*numbered.columns)
+
+    def placed(rows: DataFrame, slots: dict[str, int]) -> DataFrame:
+        by_date = F.from_json(F.lit(json.dumps(slots)), "map<string,int>")
+        return rows.select(*numbered.columns, by_date[tables.partition_of(column)].alias("slot"))
+
+    with cached(numbered):
+        sizes = tables.count_per_date(numbered, column, F.lit(True))
+        added, compacted, superseded = {}, {}, {}
+        for day, size in sizes.items():
+            date = tables.partition_name(column, day)
+            standing = parts.setdefault(date, [])
+            taken = {slot for slot, _ in standing}
+            free = (slot for slot in count() if slot not in taken)
+            if len(standing) >= COMPACT_AFTER:
+                kept = _left_alone([rows for _, rows in standing])
+                superseded[date], compacted[date] = standing[kept:], next(free)
+                standing[kept:] = [[compacted[date], sum(rows for _, rows in standing[kept:])]]
+            added[date] = next(free)
+            standing.append([added[date], size])
+        rows = placed(numbered, added)
+        if superseded:
+            folded = merge(read(superseded)).withColumn("epoch", F.lit(epoch - 1))
+            rows = rows.union(placed(folded, compacted))
+        if added:
+            tables.overwrite_partitions(rows, path, [column, "slot"], order=order)
+    index.save(spark, epoch, parts)
+    return read({date: parts[date] for date in added}), list(sizes)
+
+
+class CarriedNote:
+    """A little JSON that each micro-batch hands to the next, in two files that take turns."""
+
+    def __init__(self, path: str, first: dict) -> None:
+        self._path, self._first = path, first
+
+    def before(self, spark: SparkSession, epoch: int) -> dict:
+        """What the previous epoch saved, or else `first`."""
+        if epoch == 0:
+            return dict(self._first)
+        return json.loads(Storage(spark).read_text(f"{_turn(self._path, epoch - 1)}.json"))
 
-    saved = tables.read_partitions(spark, path, schema, column, dates)
-    parts = _standing_parts(saved.inputFiles(), path, epoch)
-    crowded = [name for folders in parts if len(folders) > COMPACT_AFTER for name in folders[:-1]]
-    if crowded:
-        whole = merge(read(crowded)).select(*schema.fieldNames()).withColumn("whole", F.lit(True))
-        write_epoch(whole, path, epoch - 1, column, "whole")
-    return read([name for folders in parts for name in folders]), dates
+    def save(self, spark: SparkSession, epoch: int, note: dict) -> None:
+        """Saves this epoch's note."""
+        Storage(spark).write_text(f"{_turn(self._path, epoch)}.json", json.dumps(note))
 
 
 class CarriedTable:
@@ -114,51 +167,28 @@ class CarriedTable:
         """The state that the previous epoch left, with the columns of `like`."""
         if epoch == 0:
             return tables.empty_table(like.sparkSession, like.schema)
-        return tables.read_table(like.sparkSession, self._folder(epoch - 1), like.schema)
+        return tables.read_table(like.sparkSession, _turn(self._path, epoch - 1), like.schema)
 
     def save(self, epoch: int, state: DataFrame) -> DataFrame:
         """Saves this epoch's state and returns it as saved."""
-        tables.write_report(state, self._folder(epoch))
-        return tables.read_table(state.sparkSession, self._folder(epoch), state.schema)
+        tables.write_report(state, _turn(self._path, epoch))
+        return tables.read_table(state.sparkSession, _turn(self._path, epoch), state.schema)
 
     def add(self, epoch: int, rows: DataFrame, merge: Merge) -> DataFrame:
         """Saves and returns `merge` of the previous state together with `rows`."""
         return self.save(epoch, merge(self.before(epoch, rows).unionByName(rows)))
 
-    def _folder(self, epoch: int) -> str:
-        return f"{self._path}/{'odd' if epoch % 2 else 'even'}"
 
+def _turn(path: str, epoch: int) -> str:
+    return f"{path}/{'odd' if epoch % 2 else 'even'}"
 
-def _standing_parts(files: list[str], path: str, epoch: int) -> list[list[str]]:
-    """Per date, the folders of its last compaction and of the increments since, in order.
 
-    A compaction that this epoch may have begun in an earlier attempt is not trusted.
-    """
-    found: dict[str, set[tuple[int, str]]] = {}
-    for file in files:
-        date, whole, number = _PART.search(unquote(file)).groups()
-        if whole == "false" or int(number) < epoch - 1:
-            found.setdefault(date, set()).add((int(number), whole))
-    standing = []
-    for date, parts in found.items():
-        start = max((part for part in parts if part[1] == "true"), default=min(parts))
-        since = sorted(part for part in parts if part >= start)
-        standing.append([f"{path}/{date}/whole={whole}/epoch={number}" for number, whole in since])
-    return standing
-
-
-@contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """A query copies its session's settings as it starts. Those that the caller has set stay."""
-    with _STARTING:
-        unset = [key for key in _STATE_STORE if spark.conf.get(key, None) is None]
-        for key in unset:
-            spark.conf.set(key, _STATE_STORE[key])
-        try:
-            yield
-        finally:
-            for key in unset:
-                spark.conf.unset(key)
+def _left_alone(sizes: list[int]) -> int:
+    """How many of the oldest parts a compaction spares: up to the last that outweighs all newer."""
+    kept = len(sizes) - 2
+    while kept > 0 and sizes[kept - 1] <= sum(sizes[kept:]):
+        kept -= 1
+    return kept
 
 
 def _configured(
