@@ -8,17 +8,28 @@ from collections.abc import Callable, Sequence
 from contextlib import suppress
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from loglantern.operators import records, reports, snapshots
 from loglantern.operators.alerts import DEFAULT_THRESHOLDS, Thresholds
 from loglantern.operators.versions import SNAPSHOT, current_versions
-from loglantern.plans import buckets, history, hourly, log_table, recovery, reporting
+from loglantern.plans import (
+    buckets,
+    history,
+    hourly,
+    log_table,
+    recovery,
+    reporting,
+    snapshot_files,
+)
+from loglantern.plans.restore import restore_buckets
 from loglantern.queries.catalog import named_queries
-from loglantern.schemas import LOG, OBJECT
+from loglantern.schemas import LOG, MESSAGE, OBJECT
 from loglantern.session import build_session
 from loglantern.sources import files, objects, tables, topic
+from loglantern.sources.json_arrays import Arrays
 from loglantern.sources.zones import Zones, write_raw_batches
-from loglantern.streaming import ingest, live_tables, windows
+from loglantern.streaming import clocked, ingest, live_tables, windows
 
 Arguments = argparse.Namespace
 Command = Callable[[SparkSession, Arguments], DataFrame | None]
@@ -46,6 +57,11 @@ def _batch_id(text: str) -> str:
     raise argparse.ArgumentTypeError(f"{text!r} is not a time of the form yyyy-MM-dd-HH-mm")
 
 
+def _moment(text: str) -> datetime.datetime:
+    moment = datetime.datetime.fromisoformat(text)
+    return moment if moment.tzinfo else moment.replace(tzinfo=datetime.timezone.utc)
+
+
 _ARGUMENTS = {
     "records": {"help": "raw log records, with timestamps as text"},
     "logs": {"help": "a typed log table in Parquet"},
@@ -55,6 +71,8 @@ _ARGUMENTS = {
     "zones": {"type": Zones, "help": "the root of the storage zones"},
     "buckets": {"help": "one bucket of plain files, or FOLDER/* for all in a folder"},
     "target": {"help": "the folder that holds one folder per bucket"},
+    "statistics": {"help": "endpoint statistics in Parquet, each with its bucket and batch_id"},
+    "moment": {"type": _moment, "help": "an ISO-8601 date and time, UTC unless it has an offset"},
     "statement": {"help": "a Spark SQL statement over the table api_logs"},
     "query": {"choices": sorted(named_queries()), "metavar": "query", "help": "see list-queries"},
     "folder": {"help": "a data folder with the five tables"},
@@ -63,6 +81,9 @@ _ARGUMENTS = {
     "--format": {"choices": ["parquet", "json"], "default": "parquet", "help": "of the records"},
     "--files": {"action": "store_true", "help": "read plain files instead of an object table"},
     "--batch-id": {"type": _batch_id, "help": "one batch, as yyyy-MM-dd-HH-mm (default: all)"},
+    "--period": {"default": "", "help": "the start of the batch ids, such as 2025-03"},
+    "--clock": {"action": "store_true", "help": "let the wall clock close periods too"},
+    "--replay": {"action": "store_true", "help": "take a folder of messages in order, then end"},
     "--max-error-rate": {"type": float, "default": DEFAULT_THRESHOLDS.max_error_rate},
     "--max-avg-ms": {"type": float, "default": DEFAULT_THRESHOLDS.max_avg_ms},
     "--keep-days": {"type": int, "default": log_table.RETENTION_DAYS},
@@ -134,10 +155,15 @@ def _objects(spark: SparkSession, args: Arguments, zone: str) -> DataFrame:
     return objects.read_objects(spark, location, missing_ok)
 
 
-def _newest_snapshots(spark: SparkSession, args: Arguments) -> DataFrame:
-    if args.files:
-        return buckets.newest_snapshot_files(spark, files.bucket_locations(args.processed))
-    return snapshots.parse_newest_snapshots(_objects(spark, args, "processed"))
+def _buckets(spark: SparkSession, pattern: str) -> list[str]:
+    locations = files.bucket_locations(spark, pattern)
+    if not locations:
+        raise FileNotFoundError(f"no bucket at {pattern}")
+    return locations
+
+
+def _newest_files(spark: SparkSession, args: Arguments) -> Arrays:
+    return snapshot_files.read_newest(spark, files.bucket_locations(spark, args.processed))
 
 
 def _thresholds(args: Arguments) -> Thresholds:
@@ -180,27 +206,34 @@ def hourly_batch(spark: SparkSession, args: Arguments) -> DataFrame:
     """Turn raw batches into snapshots and alerts; plain files get snapshot files beside them."""
     raw, thresholds = _objects(spark, args, "raw"), _thresholds(args)
     if args.files:
-        locations = files.bucket_locations(args.raw)
+        locations = files.bucket_locations(spark, args.raw)
         buckets.process_batch_files(spark, locations, args.zones, args.batch_id, thresholds)
     else:
         hourly.run_hourly_chain(raw, args.zones, args.batch_id, thresholds)
     return hourly.saved_batch_alerts(spark, args.zones, args.batch_id)
 
 
-@_takes("buckets", "zones", *_THRESHOLDS)
+@_takes("buckets", "zones", "--period", *_THRESHOLDS)
 def catch_up(spark: SparkSession, args: Arguments) -> DataFrame:
     """Write snapshot files for the raw batch files that are new or were rewritten."""
-    locations = files.bucket_locations(args.buckets)
-    if not locations:
-        raise FileNotFoundError(f"no bucket at {args.buckets}")
-    return buckets.catch_up(spark, locations, args.zones, _thresholds(args))
+    locations = _buckets(spark, args.buckets)
+    return buckets.catch_up(spark, locations, args.zones, _thresholds(args), args.period)
+
+
+@_takes("raw", "zones", "--files", "--batch-id")
+def read_batches(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Read raw batches into typed log rows, and report the malformed ones."""
+    if args.files:
+        locations = _buckets(spark, args.raw)
+        return buckets.read_batch_files(spark, locations, args.zones, args.batch_id or "")
+    return hourly.read_batches(_objects(spark, args, "raw"), args.zones, args.batch_id)
 
 
 @_takes("zones", "--batch-id", *_THRESHOLDS)
 def hourly_landed(spark: SparkSession, args: Arguments) -> DataFrame:
     """Write snapshot files for the batches landed or ingested into the zones; check the newest."""
     buckets.snapshot_landed(spark, args.zones, args.batch_id and [args.batch_id])
-    return buckets.check_own_alerts(spark, args.zones, _thresholds(args))
+    return snapshot_files.check_own_alerts(spark, args.zones, _thresholds(args))
 
 
 @_takes("logs", "zones", *_THRESHOLDS)
@@ -223,16 +256,41 @@ def export_snapshots(spark: SparkSession, args: Arguments) -> None:
     objects.export_object_files(current_versions(saved), args.target)
 
 
+@_takes("statistics", "target")
+def write_snapshots(spark: SparkSession, args: Arguments) -> None:
+    """Save a table of endpoint statistics as snapshot files, one per site and batch."""
+    snapshot_files.write_snapshots(spark.read.parquet(args.statistics), args.target)
+
+
+@_takes("buckets", "--period")
+def list_snapshots(spark: SparkSession, args: Arguments) -> DataFrame:
+    """List each bucket's snapshot files, newest first, without opening them."""
+    return snapshot_files.list_snapshots(spark, _buckets(spark, args.buckets), args.period)
+
+
+@_takes("raw", "processed", "moment", "target")
+def restore(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Write the batches and snapshots of two object tables as they stood at a moment."""
+    zones = [objects.read_objects(spark, path, False) for path in (args.raw, args.processed)]
+    return restore_buckets(*zones, F.lit(args.moment), args.target)
+
+
 @_takes("processed", "zones", "--files", *_THRESHOLDS)
 def check_alerts(spark: SparkSession, args: Arguments) -> DataFrame:
     """Word the alerts of each site's newest snapshot."""
-    return hourly.check_newest(_newest_snapshots(spark, args), args.zones, _thresholds(args))
+    thresholds = _thresholds(args)
+    if args.files:
+        return snapshot_files.check_alerts(_newest_files(spark, args), args.zones, thresholds)
+    return hourly.check_alerts(_objects(spark, args, "processed"), args.zones, thresholds)
 
 
 @_takes("processed", "--files", *_THRESHOLDS)
 def health(spark: SparkSession, args: Arguments) -> DataFrame:
     """Give one verdict per site from its newest snapshot."""
-    return snapshots.health_status(_newest_snapshots(spark, args), _thresholds(args))
+    if args.files:
+        return snapshot_files.health_status(_newest_files(spark, args), _thresholds(args))
+    newest = snapshots.parse_newest_snapshots(_objects(spark, args, "processed"))
+    return snapshots.health_status(newest, _thresholds(args))
 
 
 @_takes("raw", "zones", "--files")
@@ -312,6 +370,18 @@ def topic_to_health(spark: SparkSession, args: Arguments) -> DataFrame:
     return ingest.topic_to_health(messages, args.zones, _thresholds(args))
 
 
+@_takes("topic", "zones", "--replay", *_THRESHOLDS)
+def clocked_alerts(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Keep checking the topic at the end of every hour, also while it is silent."""
+    if args.replay:
+        stored = tables.read_table(spark, args.topic, MESSAGE)
+        clocked.replay_checks(stored, args.zones, _thresholds(args))
+    else:
+        messages = topic.stream_messages(spark, args.topic)
+        clocked.check_by_clock(messages, args.zones, _thresholds(args)).awaitTermination()
+    return clocked.read_checks(spark, args.zones)
+
+
 @_takes("table", "topic", "zones", "--every")
 def live_table(spark: SparkSession, args: Arguments) -> None:
     """Keep one table current from the topic."""
@@ -326,10 +396,12 @@ def flag_outliers(spark: SparkSession, args: Arguments) -> None:
     live_tables.flag_latency_outliers(messages, past, args.zones, args.every).awaitTermination()
 
 
-@_takes("monitor", "logs", "zones", "--every")
+@_takes("monitor", "logs", "zones", "--every", "--clock")
 def monitor(spark: SparkSession, args: Arguments) -> None:
     """Watch a growing log table in event time, and warn of requests that come too late."""
     logs = tables.stream_table(spark, args.logs, LOG)
+    if args.clock:
+        logs = windows.with_clock(logs)
     windows.watch(_MONITORS[args.monitor](logs, args.zones, every=args.every))
 
 

@@ -4,7 +4,8 @@ The newest snapshot of a site is the one with the greatest batch id, whenever it
 empty or unreadable snapshot still counts as the newest; an older one never stands in.
 """
 
-from collections.abc import Callable
+import operator
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 from loglantern.functions.metrics import error_percentage
 from loglantern.functions.numbers import ratio
 from loglantern.functions.strict_json import with_object_array
-from loglantern.functions.times import DAY, batch_time, hour_start, period_number, utc_date
+from loglantern.functions.times import DAY, HOUR, batch_time, hour_start, period_number, utc_date
 from loglantern.operators.alerts import (
     ALERT_COLUMNS,
     DEFAULT_THRESHOLDS,
@@ -22,8 +23,13 @@ from loglantern.operators.alerts import (
 )
 from loglantern.operators.scaling import first_per_group, spread, with_running_total
 from loglantern.operators.versions import SNAPSHOT, without_superseded
-from loglantern.schemas import BATCH_KEY, ENDPOINT_STATS
-from loglantern.session import materialize
+from loglantern.schemas import BATCH_KEY, ENDPOINT_STATS, STATS_COLUMNS
+from loglantern.session import pinned
+
+# The most key ranges that the scan for the newest snapshots is given.
+MAX_RANGES = 32
+
+_IDENTITY = ["bucket", "object_key", "version_id"]
 
 
 def list_result_snapshots(objects: DataFrame) -> DataFrame:
@@ -36,38 +42,47 @@ def list_result_snapshots(objects: DataFrame) -> DataFrame:
         .groupBy(*BATCH_KEY)
         .agg(F.count("*").alias("version_count"), F.max(version).alias("current"))
     )
-    day = period_number(batch_time(), DAY)
-    ranked = with_running_total(listing, ["bucket"], F.col("batch_id"), F.lit(1), block=day)
-    return ranked.select(
+    return with_recency(listing).select(
         *BATCH_KEY,
         "current.version_id",
         "version_count",
         "current.last_modified",
         "current.size_bytes",
-        (F.col("group_total") - F.col("running_total") + 1).cast("int").alias("recency"),
+        "recency",
     ).orderBy("bucket", "recency")
 
 
+def with_recency(listing: DataFrame) -> DataFrame:
+    """Numbers each bucket's batch ids from the newest, a day at a time."""
+    day = period_number(batch_time(), DAY)
+    ranked = with_running_total(listing, ["bucket"], F.col("batch_id"), F.lit(1), block=day)
+    recency = (F.col("group_total") - F.col("running_total") + 1).cast("int")
+    return ranked.select(*listing.columns, recency.alias("recency"))
+
+
 def parse_snapshots(objects: DataFrame, batch_id: str | None = None) -> DataFrame:
     """One row per current snapshot with its `elements`, which are null if it is unreadable."""
     return with_elements(spread(without_superseded(SNAPSHOT.select(objects, batch_id)), *BATCH_KEY))
 
 
+def snapshot_pointers(objects: DataFrame) -> DataFrame:
+    """Per site, the `batch_id`, `object_key` and `version_id` of its newest snapshot, or nulls."""
+    newest = newest_listed(objects.select(*_IDENTITY, SNAPSHOT.batch_id().alias("batch_id")))
+    exists = F.col("batch_id").isNotNull()
+    return newest.select(*BATCH_KEY, *[F.when(exists, F.col(c)).alias(c) for c in _IDENTITY[1:]])
+
+
 def parse_newest_snapshots(objects: DataFrame) -> DataFrame:
     """One row per site with its newest snapshot parsed; `batch_id` is null if it has none.
 
-    The choice is made from the listing. The least chosen key and time then reach the scan of the
-    bodies as filters, so files and row groups that hold only older objects are not read.
+    The `snapshot_pointers` reach the scan of the bodies as narrow ranges, so only the files and row
+    groups that they point into are read. A retired site adds one such range, and nothing that was
+    written since its last snapshot.
     """
-    identity = ["bucket", "object_key", "version_id"]
-    listing = objects.select(*identity, "last_modified", SNAPSHOT.batch_id().alias("batch_id"))
-    newest = materialize(newest_listed(listing), "newest")
-    chosen = newest.where(F.col("batch_id").isNotNull())
-    key, time = chosen.agg(F.min("object_key"), F.unix_micros(F.min("last_modified"))).first()
-    since = F.timestamp_micros(F.lit(time).cast("bigint"))
-    recent = objects.where((F.col("object_key") >= key) & (F.col("last_modified") >= since))
-    found = recent.select(*identity, "body").join(chosen, identity)
-    without = newest.where(F.col("batch_id").isNull())
+    pointers = pinned(snapshot_pointers(objects), "pointers")
+    chosen = pointers.where(F.col("batch_id").isNotNull())
+    found = objects.where(_around(chosen)).select(*_IDENTITY, "body").join(chosen, _IDENTITY)
+    without = pointers.where(F.col("batch_id").isNull())
     return with_elements(found.unionByName(without, allowMissingColumns=True))
 
 
@@ -102,33 +117,36 @@ def health_status(newest: DataFrame, thresholds: Thresholds = DEFAULT_THRESHOLDS
     """One verdict per row of `parse_newest_snapshots`: NO_DATA, UNREADABLE, ALERT or HEALTHY."""
     zero = F.lit(0).cast("long")
     alerts = F.aggregate("elements", zero, lambda n, stats: n + alert_count(stats, thresholds))
+    facts = {"readable": F.col("elements").isNotNull(), "alert_count": alerts}
+    return site_verdicts(newest.withColumns(facts))
+
+
+def site_verdicts(newest: DataFrame) -> DataFrame:
+    """The verdicts on one snapshot per site, given whether it is `readable` and its alerts."""
     status = (
         F.when(F.col("batch_id").isNull(), "NO_DATA")
-        .when(F.col("elements").isNull(), "UNREADABLE")
+        .when(~F.col("readable"), "UNREADABLE")
         .when(F.col("alert_count") > 0, "ALERT")
         .otherwise("HEALTHY")
     )
-    return newest.withColumn("alert_count", F.coalesce(alerts, zero)).select(
-        *BATCH_KEY, status.alias("status"), "alert_count"
-    )
+    alerts = F.coalesce("alert_count", F.lit(0)).alias("alert_count")
+    return newest.select(*BATCH_KEY, status.alias("status"), alerts)
 
 
 def snapshot_summaries(
-    snapshots: DataFrame, thresholds: Thresholds = DEFAULT_THRESHOLDS
+    listed: DataFrame, stats: DataFrame, thresholds: Thresholds = DEFAULT_THRESHOLDS
 ) -> DataFrame:
-    """The endpoints, requests, errors and alerts that each parsed snapshot holds."""
-
-    def total(figure: Callable[[Column], Column]) -> Column:
-        zero = F.lit(0).cast("long")
-        return F.aggregate("elements", zero, lambda n, stats: n + F.coalesce(figure(stats), zero))
-
-    return snapshots.select(
-        *BATCH_KEY,
-        "object_key",
-        F.array_size("elements").cast("long").alias("endpoint_count"),
-        total(lambda stats: stats["total_requests"]).alias("total_requests"),
-        total(lambda stats: stats["error_count"]).alias("error_count"),
-        total(lambda stats: alert_count(stats, thresholds)).alias("alert_count"),
+    """The endpoints, requests, errors and alerts in each listed snapshot, if it is `readable`."""
+    figures = {
+        "endpoint_count": F.count("*"),
+        "total_requests": F.sum("total_requests"),
+        "error_count": F.sum("error_count"),
+        "alert_count": F.sum(alert_count(F.struct(*STATS_COLUMNS), thresholds)),
+    }
+    totals = stats.groupBy(*BATCH_KEY).agg(*[total.alias(name) for name, total in figures.items()])
+    counts = [F.when(F.col("readable"), F.coalesce(name, F.lit(0))).alias(name) for name in figures]
+    return listed.join(totals, BATCH_KEY, "left").select(
+        *BATCH_KEY, "object_key", "readable", *counts
     )
 
 
@@ -161,3 +179,24 @@ def snapshot_daily_rollup(objects: DataFrame) -> DataFrame:
         error_percentage().alias("error_rate"),
         F.col("mean").alias("avg_response_time_ms"),
     )
+
+
+def _around(pointers: DataFrame) -> Column:
+    """A condition that Parquet can test on its statistics and that the objects pointed at meet.
+
+    The pointers of an hour share a range, and the calendar bounds the hours. If those are too
+    many, the closest share one too, so that only the widest gaps between them are skipped.
+    """
+    bounds = [F.array(F.min(name), F.max(name)).alias(name) for name in _IDENTITY]
+    hours = sorted(pointers.groupBy(period_number(batch_time(), HOUR)).agg(*bounds).collect())
+    if not hours:
+        return F.lit(False)
+    by_gap = sorted(range(1, len(hours)), key=lambda place: hours[place - 1][0] - hours[place][0])
+    cuts = [0, *sorted(by_gap[: MAX_RANGES - 1]), len(hours)]
+
+    def within(first: int, end: int) -> Column:
+        seen = {name: [x for hour in hours[first:end] for x in hour[name]] for name in _IDENTITY}
+        tests = [F.col(name).between(min(values), max(values)) for name, values in seen.items()]
+        return reduce(operator.and_, tests)
+
+    return reduce(operator.or_, map(within, cuts, cuts[1:]))

@@ -1,4 +1,4 @@
-"""The hourly chain on buckets of plain files, where a snapshot is `processed/results_<id>.json`.
+"""The hourly chain on buckets of plain files: from `raw/logs_<batch id>.json` to its snapshot.
 
 The zones' root is such a bucket itself. Landed batches and the topic flow put their snapshots
 there, so the alert check and the health verdict work on it as on any other.
@@ -9,35 +9,53 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loglantern.functions.strict_json import to_json
-from loglantern.operators import batches, oversight, snapshots, statistics
 from loglantern.operators.alerts import DEFAULT_THRESHOLDS, Thresholds
-from loglantern.operators.versions import RAW_BATCH, SNAPSHOT
-from loglantern.plans import hourly
-from loglantern.schemas import BATCH_KEY, STATS_COLUMNS
-from loglantern.session import materialize
+from loglantern.operators.records import parse_timestamps
+from loglantern.operators.statistics import batch_endpoint_stats
+from loglantern.operators.versions import RAW_BATCH
+from loglantern.plans import hourly, manifest, snapshot_files
+from loglantern.schemas import BATCH_KEY, LOG_COLUMNS, RECORD
+from loglantern.session import materialize, pinned
 from loglantern.sources import files
+from loglantern.sources.json_arrays import read_arrays
 from loglantern.sources.zones import UNDATED, Zones, landed_batch_id, read_landed, write_raw_batches
 
 
+def find_batches(spark: SparkSession, locations: Sequence[str], period: str = "") -> DataFrame:
+    """The listing of the batches whose id begins with `period`, such as `2025-03` or a whole id."""
+    return RAW_BATCH.select(files.list_files(spark, locations, RAW_BATCH.prefix + period))
+
+
+def read_batch_files(
+    spark: SparkSession, locations: Sequence[str], zones: Zones, period: str = ""
+) -> DataFrame:
+    """The typed log rows of the batch files, which may be of any size; reports malformed ones."""
+    batches = read_arrays(find_batches(spark, locations, period), RECORD)
+    hourly.report_unparsed(batches.files, zones.quarantine(hourly.MALFORMED_BATCHES))
+    return parse_timestamps(batches.elements.select(*BATCH_KEY, *LOG_COLUMNS))
+
+
 def catch_up(
     spark: SparkSession,
     locations: Sequence[str],
     zones: Zones,
     thresholds: Thresholds = DEFAULT_THRESHOLDS,
+    period: str = "",
 ) -> DataFrame:
-    """Gives a snapshot to each raw batch file that has none or was rewritten since.
+    """Gives a snapshot to each raw batch file that has none or is not the one it was made from.
 
-    Returns every batch with its `outcome`: SKIPPED, PROCESSED or FAILED. Skipped files are not
-    opened, and a failed batch stays pending. Alerts and failures are saved in `zones` before any
-    snapshot, so a stop loses none of them and a rerun finishes the rest.
+    Returns every batch with the `reason` why it was due and its `outcome`: SKIPPED, PROCESSED or
+    FAILED. Skipped files are not opened, and a failed batch stays pending. Alerts and failures are
+    saved in `zones` before any snapshot, so a stop loses none of them and a rerun finishes the
+    rest. A batch that is rewritten during a run is processed by the next.
     """
-    raw = materialize(RAW_BATCH.select(files.list_files(spark, locations, "raw")), "listing")
-    due = oversight.unprocessed_batches(raw, files.list_files(spark, locations, "processed"))
-    evaluated = _process_files(raw.join(due, BATCH_KEY, "semi"), zones, thresholds)
-    outcome = F.when(F.col("failed"), "FAILED").when(~F.col("failed"), "PROCESSED")
-    return raw.join(evaluated.select(*BATCH_KEY, "failed"), BATCH_KEY, "left").select(
-        *BATCH_KEY, "location", F.coalesce(outcome, F.lit("SKIPPED")).alias("outcome")
+    stored = snapshot_files.find_snapshots(spark, locations, period)
+    batches = manifest.with_reason(find_batches(spark, locations, period), stored, zones)
+    batches = pinned(batches, "batches")
+    examined = _process_files(batches.where("reason IS NOT NULL"), locations, zones, thresholds)
+    outcome = F.when(F.col("readable"), "PROCESSED").when(~F.col("readable"), "FAILED")
+    return batches.join(examined.select("path", "readable"), "path", "left").select(
+        *BATCH_KEY, "location", "reason", F.coalesce(outcome, F.lit("SKIPPED")).alias("outcome")
     )
 
 
@@ -49,8 +67,7 @@ def process_batch_files(
     thresholds: Thresholds = DEFAULT_THRESHOLDS,
 ) -> None:
     """Writes the snapshot of one batch id, or of every batch, beside its raw file."""
-    listing = RAW_BATCH.select(files.list_files(spark, locations, "raw"), batch_id)
-    _process_files(listing, zones, thresholds)
+    _process_files(find_batches(spark, locations, batch_id or ""), locations, zones, thresholds)
 
 
 def land_to_alerts(
@@ -61,7 +78,7 @@ def land_to_alerts(
     # The calendar bounds the number of hours.
     hours = [row[0] for row in logs.select(landed_batch_id()).distinct().collect()]
     snapshot_landed(logs.sparkSession, zones, hours)
-    return check_own_alerts(logs.sparkSession, zones, thresholds)
+    return snapshot_files.check_own_alerts(logs.sparkSession, zones, thresholds)
 
 
 def snapshot_landed(
@@ -71,49 +88,20 @@ def snapshot_landed(
     landed = read_landed(spark, zones).where(F.col("batch_id") != UNDATED)
     if batch_ids is not None:
         landed = landed.where(F.col("batch_id").isin(list(batch_ids)))
-    write_own_snapshots(statistics.batch_endpoint_stats(landed), zones)
-
-
-def write_own_snapshots(stats: DataFrame, zones: Zones) -> None:
-    """Replaces the snapshot of each `batch_id` in `stats`, under the zones' root."""
-    elements = F.sort_array(F.collect_list(F.struct(*STATS_COLUMNS))).alias("elements")
-    whole = stats.groupBy("batch_id").agg(elements)
-    _put_snapshots(whole.withColumn("location", F.lit(files.absolute(zones.root))))
-
+    snapshot_files.write_own_snapshots(batch_endpoint_stats(landed), zones)
 
-def read_snapshot_files(spark: SparkSession, locations: Sequence[str]) -> DataFrame:
-    """Every snapshot file of the buckets, parsed."""
-    listing = SNAPSHOT.select(files.list_files(spark, locations, "processed"))
-    return snapshots.with_elements(files.with_bodies(listing))
 
-
-def newest_snapshot_files(spark: SparkSession, locations: Sequence[str]) -> DataFrame:
-    """One row per bucket with its newest snapshot parsed, which is the only file that is opened."""
-    listing = SNAPSHOT.select(files.list_files(spark, locations, "processed"))
-    newest = snapshots.with_elements(files.with_bodies(snapshots.newest_listed(listing)))
-    names = [files.absolute(location).rpartition("/")[2] for location in locations]
-    buckets = spark.range(1).select(F.explode(F.lit(names).cast("array<string>")).alias("bucket"))
-    return buckets.join(newest, "bucket", "left")
-
-
-def check_own_alerts(
-    spark: SparkSession, zones: Zones, thresholds: Thresholds = DEFAULT_THRESHOLDS
+def _process_files(
+    listing: DataFrame, locations: Sequence[str], zones: Zones, thresholds: Thresholds
 ) -> DataFrame:
-    """Saves and returns the alerts of the newest snapshot under the zones' root."""
-    return hourly.check_newest(newest_snapshot_files(spark, [zones.root]), zones, thresholds)
-
-
-def _process_files(listing: DataFrame, zones: Zones, thresholds: Thresholds) -> DataFrame:
-    listing = materialize(listing, "due")
-    parsed = batches.with_records(files.with_bodies(listing))
-    locations = listing.select(*BATCH_KEY, "location")
-    evaluated = batches.evaluate_batches(parsed, thresholds).join(locations, BATCH_KEY)
-    evaluated = materialize(evaluated, "evaluated")
-    hourly.save_outcomes(evaluated, zones)
-    _put_snapshots(evaluated.where(~F.col("failed")))
-    return evaluated
-
-
-def _put_snapshots(rows: DataFrame) -> None:
-    key, body = SNAPSHOT.key(F.col("batch_id")), to_json(F.col("elements"))
-    files.put_files(rows.select("location", key.alias("object_key"), body.alias("body")))
+    """Saves the outcomes and then the snapshots of the listed batches; adds `readable`."""
+    batches = read_arrays(listing, RECORD, ["endpoint", "status_code", "response_time_ms"])
+    if batches.files.isEmpty():
+        return batches.files
+    stats = materialize(batch_endpoint_stats(batches.elements, [*BATCH_KEY, "location"]), "stats")
+    hourly.save_outcomes(batches.files, stats, zones, thresholds)
+    readable = batches.files.where("readable")
+    if not readable.isEmpty():
+        with manifest.replacing_snapshots(readable, zones):
+            snapshot_files.write_snapshots(stats, locations[0], readable, F.col("location"))
+    return batches.files

@@ -6,13 +6,19 @@ Broken input never stops a job. It is listed in the quarantine zone and counted
 import logging
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from loglantern.functions.strict_json import to_json
 from loglantern.functions.times import batch_time, utc_date
 from loglantern.operators import batches, snapshots
-from loglantern.operators.alerts import DEFAULT_THRESHOLDS, Thresholds
+from loglantern.operators.alerts import (
+    ALERT_COLUMNS,
+    DEFAULT_THRESHOLDS,
+    Thresholds,
+    alert_candidates,
+    endpoint_alerts,
+)
 from loglantern.operators.versions import SNAPSHOT, current_versions
 from loglantern.schemas import BATCH_KEY, BATCH_OUTCOME, OBJECT
 from loglantern.session import cached, materialize, run_together
@@ -67,10 +73,27 @@ def run_hourly_chain(
         )
 
 
-def save_outcomes(evaluated: DataFrame, zones: Zones) -> None:
-    """Notes the alerts and failures of evaluated batches, unless they are noted just so already."""
-    dated = evaluated.withColumn(_DATE, _batch_date())
-    _save_outcomes(dated, zones, tables.count_per_date(dated, _DATE, F.col("failed")))
+def save_outcomes(
+    examined: DataFrame, stats: DataFrame, zones: Zones, thresholds: Thresholds = DEFAULT_THRESHOLDS
+) -> None:
+    """Notes which batches are `readable`, and the alerts that their statistics raise.
+
+    The alerts take a row per endpoint, so a batch may have any number. A failure that is noted
+    already is not noted again.
+    """
+    spark, path = examined.sparkSession, zones.analytics(BATCH_OUTCOMES)
+    verdicts = examined.select(
+        *BATCH_KEY, "version_id", (~F.col("readable")).alias("failed"), _batch_date().alias(_DATE)
+    )
+    failures = tables.count_per_date(verdicts, _DATE, F.col("failed"))
+    stored = tables.read_partitions(spark, path, BATCH_OUTCOME, _DATE, list(failures))
+    known = current_versions(stored).where("failed")
+    new = verdicts.join(known, [*BATCH_KEY, "version_id", "failed"], "anti")
+    alerts = F.array_compact(alert_candidates(thresholds, "endpoint", "total_requests"))
+    raised = stats.select(*BATCH_KEY, alerts.alias("alerts")).where(F.size("alerts") > 0)
+    outcomes = new.join(raised, BATCH_KEY, "left").withColumn("last_modified", F.now())
+    tables.append_partitions(outcomes.select(*BATCH_OUTCOME.fieldNames(), _DATE), path, _DATE)
+    _warn(sum(failures.values()), "failed batches", path)
 
 
 def saved_snapshots(spark: SparkSession, zones: Zones) -> DataFrame:
@@ -103,38 +126,57 @@ def check_alerts(
     snapshot_objects: DataFrame, zones: Zones, thresholds: Thresholds = DEFAULT_THRESHOLDS
 ) -> DataFrame:
     """Saves and returns the alerts of each site's newest snapshot. Alerts are no failure."""
-    return check_newest(snapshots.parse_newest_snapshots(snapshot_objects), zones, thresholds)
+    with cached(snapshots.parse_newest_snapshots(snapshot_objects)) as newest:
+        stats = snapshots.snapshot_stats(newest)
+        return save_check(_examined(newest, "elements"), stats, zones, thresholds)
 
 
-def check_newest(
-    newest: DataFrame, zones: Zones, thresholds: Thresholds = DEFAULT_THRESHOLDS
+def save_check(
+    examined: DataFrame, stats: DataFrame, zones: Zones, thresholds: Thresholds = DEFAULT_THRESHOLDS
 ) -> DataFrame:
-    """Saves and returns the alerts of one parsed snapshot per site; reports unreadable ones."""
-    path = zones.analytics(CURRENT_ALERTS)
-    with cached(newest):
-        alerts = snapshots.snapshot_alerts(newest, thresholds)
-        tables.write_report(alerts, path)
-        _report_unparsed(_examined(newest, "elements"), zones.quarantine(UNREADABLE_SNAPSHOTS))
-    return tables.read_table(alerts.sparkSession, path, alerts.schema)
+    """Saves and returns the alerts of `stats`, and reports the snapshots that were unreadable."""
+    spark, path = stats.sparkSession, zones.analytics(CURRENT_ALERTS)
+    alerts = endpoint_alerts(stats, thresholds).select(*BATCH_KEY, *ALERT_COLUMNS)
+    run_together(
+        spark,
+        partial(tables.write_report, alerts, path),
+        partial(report_unparsed, examined, zones.quarantine(UNREADABLE_SNAPSHOTS)),
+    )
+    return tables.read_table(spark, path, alerts.schema)
 
 
-def examine_batches(parsed: DataFrame, zones: Zones, *facts: Column) -> DataFrame:
-    """Reports the malformed ones of parsed batches; lists all with `readable` and `facts`.
+def read_batches(raw_objects: DataFrame, zones: Zones, batch_id: str | None = None) -> DataFrame:
+    """The typed log rows of one batch id, or of all; malformed batches are reported.
 
-    Only this short list is saved. Parsing the batches again costs less than copying their records.
+    One pass parses each body and saves both its verdict and its records.
     """
+    parsed = batches.parse_batches(raw_objects, batch_id)
+    return batches.batch_logs(examine_batches(parsed, zones, F.col("records")))
+
+
+def examine_batches(parsed: DataFrame, zones: Zones, *facts: Column) -> DataFrame:
+    """Reports the malformed ones of parsed batches; saves all with `readable` and `facts`."""
     examined = materialize(_examined(parsed, "records", *facts), "batches")
-    _report_unparsed(examined, zones.quarantine(MALFORMED_BATCHES))
+    report_unparsed(examined, zones.quarantine(MALFORMED_BATCHES))
     return examined
 
 
 def examine_snapshots(parsed: DataFrame, zones: Zones) -> DataFrame:
     """Reports the unreadable ones of parsed snapshots; lists all with `readable`."""
     examined = materialize(_examined(parsed, "elements"), "snapshots")
-    _report_unparsed(examined, zones.quarantine(UNREADABLE_SNAPSHOTS))
+    report_unparsed(examined, zones.quarantine(UNREADABLE_SNAPSHOTS))
     return examined
 
 
+def report_unparsed(examined: DataFrame, path: str) -> None:
+    """Lists the objects that are not `readable`, and takes those that are off the list."""
+    examined, is_broken = examined.where(F.col("batch_id").isNotNull()), ~F.col("readable")
+    broken = tables.count_per_date(examined.withColumn(_DATE, _batch_date()), _DATE, is_broken)
+    unparsed = examined.where(is_broken).select(*BATCH_KEY, "version_id", "object_key")
+    _replace_on_dates(unparsed, examined, path, list(broken))
+    _warn(sum(broken.values()), "broken objects", path)
+
+
 def read_unparsed(spark: SparkSession, zones: Zones, name: str) -> DataFrame:
     """The quarantine's list `MALFORMED_BATCHES` or `UNREADABLE_SNAPSHOTS`."""
     return read_batch_table(spark, zones.quarantine(name), _UNPARSED)
@@ -185,21 +227,14 @@ def _replace_on_dates(rows: DataFrame, examined: DataFrame, path: str, dates: li
 
 def _examined(parsed: DataFrame, content: str, *facts: Column) -> DataFrame:
     readable = F.col(content).isNotNull().alias("readable")
-    listed = parsed.select(*BATCH_KEY, "version_id", "object_key", readable, *facts)
-    return listed.where(F.col("batch_id").isNotNull())
-
-
-def _report_unparsed(examined: DataFrame, path: str) -> None:
-    is_broken = ~F.col("readable")
-    broken = tables.count_per_date(examined.withColumn(_DATE, _batch_date()), _DATE, is_broken)
-    unparsed = examined.where(is_broken).select(*BATCH_KEY, "version_id", "object_key")
-    _replace_on_dates(unparsed, examined, path, list(broken))
-    _warn(sum(broken.values()), "broken objects", path)
+    return parsed.select(*BATCH_KEY, "version_id", "object_key", readable, *facts)
 
 
 def _current_outcomes(spark: SparkSession, zones: Zones) -> DataFrame:
-    path = zones.analytics(BATCH_OUTCOMES)
-    return current_versions(tables.read_if_present(spark, path, BATCH_OUTCOME))
+    """All rows that the latest run over each batch's greatest version has left."""
+    outcomes = tables.read_if_present(spark, zones.analytics(BATCH_OUTCOMES), BATCH_OUTCOME)
+    latest = Window.partitionBy(*BATCH_KEY).orderBy(F.desc("version_id"), F.desc("last_modified"))
+    return outcomes.withColumn("place", F.rank().over(latest)).where("place = 1").drop("place")
 
 
 def _warn(count: int, what: str, path: str) -> None:

@@ -3,11 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from loglantern.functions.times import HOUR
 from loglantern.operators import alerts, batches, oversight, snapshots, statistics
-from loglantern.plans import buckets, history, hourly, log_table, recovery
+from loglantern.plans import buckets, history, hourly, log_table, recovery, restore, snapshot_files
 from loglantern.queries import inputs
 from loglantern.schemas import BATCH_KEY
-from loglantern.session import materialize
+from loglantern.session import materialize, scratch_path
 from loglantern.sources.objects import read_objects
 from loglantern.sources.zones import read_landed, write_raw_batches
 
@@ -24,7 +25,7 @@ def land_to_alerts_job(spark: SparkSession, folder: str) -> DataFrame:
     zones = inputs.scratch_zones(spark)
     checked = buckets.land_to_alerts(inputs.logs(spark, folder), zones)
     landed = read_landed(spark, zones).groupBy("batch_id").agg(F.count("*").alias("landed_records"))
-    saved = snapshots.snapshot_summaries(buckets.read_snapshot_files(spark, [zones.root]))
+    saved = snapshots.snapshot_summaries(*snapshot_files.read_snapshots(spark, [zones.root]))
     saved = materialize(saved, "summaries")
     is_newest = F.col("batch_id") == saved.agg(F.max("batch_id")).scalar()
     return landed.join(saved, "batch_id", "left").select(
@@ -45,9 +46,8 @@ def salvage_failed_batches(spark: SparkSession, folder: str) -> DataFrame:
 
 def read_raw_batches(spark: SparkSession, folder: str) -> DataFrame:
     """The typed rows of all current raw batches; malformed batches are reported."""
-    parsed = batches.parse_batches(inputs.table(spark, folder, "raw_objects"))
-    hourly.examine_batches(parsed, inputs.scratch_zones(spark))
-    return batches.batch_logs(parsed)
+    objects = inputs.table(spark, folder, "raw_objects")
+    return hourly.read_batches(objects, inputs.scratch_zones(spark))
 
 
 def batch_endpoint_stats(spark: SparkSession, folder: str) -> DataFrame:
@@ -106,6 +106,26 @@ def read_result_snapshots(spark: SparkSession, folder: str) -> DataFrame:
     return snapshots.snapshot_stats(parsed)
 
 
+def write_result_snapshots(spark: SparkSession, folder: str) -> DataFrame:
+    """Saves the current snapshots as named files; returns what each holds when read back."""
+    objects, zones = inputs.table(spark, folder, "snapshot_objects"), inputs.scratch_zones(spark)
+    return snapshot_files.write_stored_snapshots(objects, scratch_path(spark, "buckets"), zones)
+
+
+def restore_buckets_as_of(spark: SparkSession, folder: str) -> DataFrame:
+    """Restores all batches and snapshots as they stood an hour before the last write."""
+    raw = inputs.table(spark, folder, "raw_objects")
+    processed = inputs.table(spark, folder, "snapshot_objects")
+    latest = raw.union(processed).agg(F.max(F.unix_micros("last_modified"))).first()[0] or 0
+    moment = F.timestamp_micros(F.lit(latest - HOUR))
+    return restore.restore_buckets(raw, processed, moment, scratch_path(spark, "buckets"))
+
+
+def newest_snapshot_pointers(spark: SparkSession, folder: str) -> DataFrame:
+    """The key and version of each site's newest snapshot, found without reading a body."""
+    return snapshots.snapshot_pointers(inputs.table(spark, folder, "snapshot_objects"))
+
+
 def latest_results(spark: SparkSession, folder: str) -> DataFrame:
     """The statistics in each site's newest snapshot."""
     return snapshots.latest_results(inputs.table(spark, folder, "snapshot_objects"))

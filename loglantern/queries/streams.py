@@ -3,14 +3,16 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from loglantern.functions.times import HOUR
 from loglantern.operators import delivery, records, snapshots
-from loglantern.plans import buckets, hourly
+from loglantern.plans import hourly, snapshot_files
 from loglantern.queries import inputs
-from loglantern.schemas import BATCH_KEY, MESSAGE, RECORD
+from loglantern.schemas import BATCH_KEY, LOG, MESSAGE, RECORD
 from loglantern.session import scratch_path
-from loglantern.sources.tables import read_table
+from loglantern.sources.tables import read_table, stream_table
 from loglantern.sources.topic import DEFAULT_TOPIC, send_messages
-from loglantern.streaming import ingest, live_tables, windows
+from loglantern.streaming import clocked, ingest, live_tables, windows
+from loglantern.streaming.replay import replay
 
 
 def publish_log_messages(spark: SparkSession, folder: str) -> DataFrame:
@@ -66,7 +68,7 @@ def topic_to_health_job(spark: SparkSession, folder: str) -> DataFrame:
     """Runs the topic flow and the alert check on one root; returns each snapshot's verdict."""
     zones = inputs.scratch_zones(spark)
     verdict = ingest.topic_to_health(inputs.topic(spark, folder), zones)
-    saved = snapshots.snapshot_summaries(buckets.read_snapshot_files(spark, [zones.root]))
+    saved = snapshots.snapshot_summaries(*snapshot_files.read_snapshots(spark, [zones.root]))
     current = verdict.select("batch_id", "status", F.lit(True).alias("is_current"))
     by_alerts = F.when(F.col("alert_count") > 0, "ALERT").otherwise("HEALTHY")
     return saved.join(current, "batch_id", "full").fillna(0).select(
@@ -118,33 +120,55 @@ def stream_latency_outliers(spark: SparkSession, folder: str) -> DataFrame:
 def stream_hourly_endpoint_stats(spark: SparkSession, folder: str) -> DataFrame:
     """Statistics per endpoint for every hour of the log stream that has closed."""
     zones = inputs.scratch_zones(spark)
-    windows.replay(inputs.logs(spark, folder), windows.emit_hourly_stats, zones)
+    logs = inputs.logs(spark, folder).select(*windows.ENDPOINT_COLUMNS)
+    replay(logs, windows.emit_hourly_stats, zones)
     return windows.read_monitor_table(spark, zones, windows.HOURLY_STATS)
 
 
 def stream_endpoint_alerts(spark: SparkSession, folder: str) -> DataFrame:
     """The alerts of every closed hour of the log stream."""
     zones = inputs.scratch_zones(spark)
-    windows.replay(inputs.logs(spark, folder), windows.emit_hourly_alerts, zones)
+    logs = inputs.logs(spark, folder).select(*windows.ENDPOINT_COLUMNS)
+    replay(logs, windows.emit_hourly_alerts, zones)
     return windows.read_monitor_table(spark, zones, windows.HOURLY_ALERTS)
 
 
+def stream_alerts_into_outage(spark: SparkSession, folder: str) -> DataFrame:
+    """The alerts of every hour of a log stream that stops, the last hour's by the clock."""
+    zones, logs = inputs.scratch_zones(spark), inputs.logs(spark, folder)
+    latest = logs.agg(F.max(F.unix_micros("timestamp"))).first()[0] or 0
+    stream = stream_table(spark, inputs.table_path(folder, "api_logs"), LOG)
+    silent = windows.with_clock(stream, now=F.timestamp_micros(F.lit(latest + 2 * HOUR)))
+    windows.emit_hourly_alerts(silent, zones).awaitTermination()
+    return windows.read_monitor_table(spark, zones, windows.HOURLY_ALERTS)
+
+
+def clocked_alerts_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Checks the topic at the end of every hour, silent ones too; returns the saved checks."""
+    zones = inputs.scratch_zones(spark)
+    clocked.replay_checks(inputs.table(spark, folder, "log_messages"), zones)
+    return clocked.read_checks(spark, zones).drop("threshold", "message")
+
+
 def stream_sliding_error_rate(spark: SparkSession, folder: str) -> DataFrame:
     """Breaches of the error rule in an endpoint's last hour, tested every ten minutes."""
     zones = inputs.scratch_zones(spark)
-    windows.replay(inputs.logs(spark, folder), windows.emit_early_warnings, zones)
+    logs = inputs.logs(spark, folder).select(*windows.ENDPOINT_COLUMNS)
+    replay(logs, windows.emit_early_warnings, zones)
     return windows.read_monitor_table(spark, zones, windows.EARLY_WARNINGS)
 
 
 def stream_alert_transitions(spark: SparkSession, folder: str) -> DataFrame:
     """The hours in which an alert started or cleared."""
     zones = inputs.scratch_zones(spark)
-    windows.replay(inputs.logs(spark, folder), windows.emit_alert_transitions, zones)
+    logs = inputs.logs(spark, folder).select(*windows.ENDPOINT_COLUMNS)
+    replay(logs, windows.emit_alert_transitions, zones)
     return windows.read_monitor_table(spark, zones, windows.ALERT_TRANSITIONS)
 
 
 def stream_client_error_bursts(spark: SparkSession, folder: str) -> DataFrame:
     """Runs of ten or more errors of one client, each within a minute of the last."""
     zones = inputs.scratch_zones(spark)
-    windows.replay(inputs.logs(spark, folder), windows.detect_error_bursts, zones)
+    logs = inputs.logs(spark, folder).select(*windows.CLIENT_COLUMNS)
+    replay(logs, windows.detect_error_bursts, zones)
     return windows.read_error_bursts(spark, zones)

@@ -1,138 +1,147 @@
-"""Buckets as folders of plain files, listed, read and written by the executors.
+"""Buckets as folders of plain files, on any file system that the session can reach.
 
-Spark's own sources cannot give a file a name, and they overlook empty files. A bucket's `location`
-is an absolute path or a URI that `pyarrow.fs` knows; `s3a://` is taken for `s3://`.
+A *listing* is an object table without bodies: `bucket`, its `location`, `object_key`, the file's
+`path`, `size_bytes` and `last_modified`, which in microseconds also serves as `version_id`.
 """
 
-import os
+import re
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from functools import partial
+from itertools import islice
+from urllib.parse import unquote
 
-import pyarrow as pa
-from pyarrow import fs
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BinaryType, StructField, StructType
+from pyspark.sql.types import LongType, StringType, StructType
 
-from loglantern.session import send_with_tasks
+from loglantern.schemas import struct_of
+from loglantern.session import default_settings, local_table, run_together, scratch_path
+from loglantern.sources.hadoop import Storage
+from loglantern.sources.tables import read_if_present
 
-send_with_tasks(__name__)
+# The most names that one thread of the driver, or one task, holds at a time.
+FILES_PER_PAGE = 20_000
 
-Batches = Iterator[pa.RecordBatch]
+_LISTERS = 8
+_UNNAMED = "%"
+_ENTRY = struct_of(
+    bucket=StringType(),
+    location=StringType(),
+    object_key=StringType(),
+    size_bytes=LongType(),
+    version_id=LongType(),
+)
 
-_LISTING = "location string, object_key string, version_id bigint"
-_LISTED_AT_ONCE = 10_000
-_BYTES_PER_BATCH = 2**24
 
-
-def bucket_locations(pattern: str) -> list[str]:
+def bucket_locations(spark: SparkSession, pattern: str) -> list[str]:
     """The buckets that exist at one location or, if that ends in `/*`, directly under it."""
-    root = pattern.removesuffix("/*")
-    system, path = open_location(root)
-    if system.get_file_info(path).type != fs.FileType.Directory:
-        return []
-    if root == pattern:
-        return [root]
-    entries = system.get_file_info(fs.FileSelector(path))
-    names = sorted(entry.base_name for entry in entries if entry.type == fs.FileType.Directory)
-    return [f"{root}/{name}" for name in names]
+    storage = Storage(spark)
+    root = storage.qualified(pattern.removesuffix("/*"))
+    if not pattern.endswith("/*"):
+        return [root] if storage.is_folder(root) else []
+    return [f"{root}/{name}" for name in sorted(storage.folders(root)) if name[0] not in "._"]
 
 
-def list_files(spark: SparkSession, locations: Sequence[str], zone: str) -> DataFrame:
-    """The files in the folder `zone` of some buckets: an object table without bodies.
+def bucket_folder(root: str) -> Column:
+    """The location of each `bucket` under `root`.
 
-    The bucket is named after its `location`, and the modification time serves as `version_id`.
+    A name that could leave the root, hide its folder or upset a file system is percent-encoded.
     """
+    bucket = F.col("bucket")
+    encoded = F.regexp_replace(F.hex(bucket), "..", "%$0")
+    is_plain = bucket.rlike(r"\A[A-Za-z0-9][A-Za-z0-9 +._-]*\z")
+    name = F.when(is_plain, bucket).when(bucket == "", _UNNAMED).otherwise(encoded)
+    return F.concat(F.lit(f"{root.rstrip('/')}/"), name)
 
-    def list_buckets(batches: Batches) -> Batches:
-        for location in (value for batch in batches for value in batch[0].to_pylist()):
-            system, path = open_location(location)
-            entries = system.get_file_info(fs.FileSelector(f"{path}/{zone}", allow_not_found=True))
-            files = [entry for entry in entries if entry.is_file]
-            for first in range(0, len(files), _LISTED_AT_ONCE):
-                part = files[first : first + _LISTED_AT_ONCE]
-                keys = [f"{zone}/{file.base_name}" for file in part]
-                times = [file.mtime_ns // 1000 for file in part]
-                columns = {"location": [location] * len(part), "object_key": keys}
-                yield pa.record_batch(columns | {"version_id": times})
-
-    names = pa.table({"location": pa.array([absolute(name) for name in locations], pa.string())})
-    return (
-        spark.createDataFrame(names)
-        .mapInArrow(list_buckets, _LISTING)
-        .withColumn("bucket", F.substring_index("location", "/", -1))
-        .withColumn("last_modified", F.timestamp_micros("version_id"))
-    )
+
+def bucket_name(location: str) -> str:
+    """The name of the bucket at a location."""
+    folder = location.rstrip("/").rpartition("/")[2]
+    return "" if folder == _UNNAMED else unquote(folder)
 
 
-def with_bodies(listing: DataFrame) -> DataFrame:
-    """Adds the `body` of each listed file. No other file is opened."""
+def list_files(spark: SparkSession, locations: Sequence[str], prefix: str) -> DataFrame:
+    """The listing of the buckets' files whose key begins with `prefix`, empty files included.
 
-    def read_files(batches: Batches) -> Batches:
-        systems: dict[str, tuple] = {}
-        for batch in batches:
-            bodies, first, size = [], 0, 0
-            for row in batch.select(["location", "object_key"]).to_pylist():
-                system, path = _opened(systems, row["location"])
-                with system.open_input_stream(f"{path}/{row['object_key']}", None) as file:
-                    bodies.append(file.read())
-                size += len(bodies[-1])
-                if size >= _BYTES_PER_BATCH or first + len(bodies) == len(batch):
-                    rows = batch.slice(first, len(bodies))
-                    yield rows.append_column("body", pa.array(bodies, pa.binary()))
-                    bodies, first, size = [], first + len(bodies), 0
+    A prefix names a folder and the start of a name, such as `raw/logs_2025-03` for one month.
+    Several buckets are listed at once. Each full page goes to scratch space as it comes in, so
+    neither the driver nor a task ever holds the whole listing of a large bucket.
+    """
+    storage, pages = Storage(spark), scratch_path(spark, "listing")
+    folder, _, start = prefix.rpartition("/")
+    named = [(bucket_name(place), place) for place in map(storage.qualified, locations)]
+    if len(dict(named)) < len(named):
+        raise ValueError("two of the buckets have the same name")
+
+    def last_page_of(buckets: list[tuple[str, str]]) -> list[tuple]:
+        entries = (
+            (bucket, location, f"{folder}/{file.name}", file.size, file.modified * 1000)
+            for bucket, location in buckets
+            for file in storage.files(f"{location}/{folder}", start)
+        )
+        for page in in_pages(entries):
+            if len(page) < FILES_PER_PAGE:
+                return page
+            saved = f"{pages}/{uuid.uuid4().hex}"
+            local_table(spark, page, _ENTRY).coalesce(1).write.parquet(saved)
+        return []
 
-    schema = StructType([*listing.schema, StructField("body", BinaryType())])
-    # The rows are tiny until their files are read, so their bytes must not decide on the tasks.
-    tasks = int(listing.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    files = listing.repartition(tasks, "location", "object_key").mapInArrow(read_files, schema)
-    return files.withColumn("body", F.col("body").cast("string"))
+    shares = [named[first::_LISTERS] for first in range(min(_LISTERS, len(named)))]
+    unsaved = run_together(spark, *[partial(last_page_of, share) for share in shares])
+    entries = local_table(spark, [entry for page in unsaved for entry in page], _ENTRY)
+    if storage.is_folder(pages):
+        entries = entries.union(spark.read.schema(_ENTRY).parquet(f"{pages}/*"))
+    return entries.withColumns(
+        {
+            "path": F.concat_ws("/", "location", "object_key"),
+            "last_modified": F.timestamp_micros("version_id"),
+        }
+    )
 
 
-def put_files(objects: DataFrame) -> None:
-    """Writes each `body` to `<location>/<object_key>`, which must not repeat.
+def read_listed(
+    listing: DataFrame, read: Callable[[list[Row]], DataFrame], schema: StructType
+) -> DataFrame:
+    """Saves and returns what `read` makes of the listed files. No other file is opened.
 
-    A file is written under a hidden name and then renamed, so it is never seen in part. A retried
-    task writes the same bytes again.
+    Spark's readers take their files from the driver, so `read` gets one page of `path` and
+    `size_bytes` at a time. Empty files are left out, because those readers overlook them.
     """
-
-    def write_files(batches: Batches) -> Batches:
-        systems: dict[str, tuple] = {}
-        folders = set()
-        for row in (row for batch in batches for row in batch.to_pylist()):
-            parts = row["object_key"].split("/")
-            if {"", ".", ".."} & set(parts):
-                raise ValueError(f"not a safe file name: {row['object_key']!r}")
-            system, path = _opened(systems, row["location"])
-            folder = "/".join([path, *parts[:-1]])
-            if folder not in folders:
-                system.create_dir(folder)
-                folders.add(folder)
-            draft = f"{folder}/.{uuid.uuid4().hex}.tmp"
-            with system.open_output_stream(draft, None) as file:
-                file.write(row["body"].encode())
-            system.move(draft, f"{folder}/{parts[-1]}")
-        yield from ()
-
-    files = objects.select("location", "object_key", "body")
-    files.mapInArrow(write_files, "unused int").write.format("noop").mode("overwrite").save()
-
-
-def absolute(location: str) -> str:
-    """The location in a form that means the same on every machine."""
-    location = location.removeprefix("file://").removeprefix("file:").rstrip("/")
-    return location if "://" in location else os.path.abspath(location)
-
-
-def open_location(location: str) -> tuple[fs.FileSystem, str]:
-    """The file system of a location, and the path within it."""
-    location = absolute(location)
-    if "://" not in location:
-        return fs.LocalFileSystem(), location
-    return fs.FileSystem.from_uri(location.replace("s3a://", "s3://", 1))
-
-
-def _opened(systems: dict[str, tuple], location: str) -> tuple[fs.FileSystem, str]:
-    if location not in systems:
-        systems[location] = open_location(location)
-    return systems[location]
+    spark, saved = listing.sparkSession, scratch_path(listing.sparkSession, "read")
+    cores = spark.sparkContext.defaultParallelism
+    settings = {
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(cores),
+        # Two scans of a file then split it alike, even if the cluster grows between them.
+        "spark.sql.files.minPartitionNum": str(cores),
+    }
+    filled = listing.where("size_bytes > 0").select("path", "size_bytes")
+    for number, page in enumerate(in_pages(filled.hint("rebalance").toLocalIterator())):
+        with default_settings(spark, settings):
+            read(page).write.parquet(f"{saved}/{number}")
+    return read_if_present(spark, saved, schema, recursiveFileLookup="true")
+
+
+def scan(spark: SparkSession, page: Sequence[Row], file_format: str, **options: str) -> DataFrame:
+    """Just the files of a page, even if their names hold the characters of a pattern."""
+    paths = [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", file.path) for file in page]
+    return spark.read.load(paths, format=file_format, **options)
+
+
+def with_digests(listing: DataFrame) -> DataFrame:
+    """Adds the `sha256` of each listed file."""
+
+    def digests(page: list[Row]) -> DataFrame:
+        files = scan(listing.sparkSession, page, "binaryFile")
+        return files.select("path", F.sha2("content", 256).alias("sha256"))
+
+    found = read_listed(listing, digests, struct_of(path=StringType(), sha256=StringType()))
+    digest = F.when(F.col("size_bytes") == 0, F.sha2(F.lit(""), 256)).otherwise(F.col("sha256"))
+    return listing.join(found, "path", "left").withColumn("sha256", digest)
+
+
+def in_pages(items: Iterable) -> Iterator[list]:
+    """The items in lists of `FILES_PER_PAGE`; only the last may be shorter."""
+    remaining = iter(items)
+    while page := list(islice(remaining, FILES_PER_PAGE)):
+        yield page

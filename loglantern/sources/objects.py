@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loglantern.schemas import OBJECT
-from loglantern.sources.files import absolute, put_files
+from loglantern.sources.named_files import write_bodies
 from loglantern.sources.tables import read_if_present, read_table
 
 _FILE = "path string, modificationTime timestamp, length bigint, content binary"
@@ -50,10 +50,10 @@ def read_object_files(
 def export_object_files(objects: DataFrame, root: str) -> None:
     """Writes each object to the file `<root>/<bucket>/<object_key>`, from the executors.
 
-    `objects` holds one version per key. See `put_files` for the locations that can be written.
+    `objects` holds one version per key. A name that would lead out of `root` fails the job.
     """
-    bucket = F.col("bucket")
-    unsafe = bucket.isin("", ".", "..") | bucket.contains("/")
-    refusal = F.raise_error(F.concat(F.lit("not a safe file name: "), bucket))
-    location = F.when(unsafe, refusal).otherwise(F.concat(F.lit(f"{absolute(root)}/"), bucket))
-    put_files(objects.withColumn("location", location))
+    name = F.concat_ws("/", "bucket", "object_key")
+    unsafe = F.col("bucket").contains("/") | name.rlike(r"(\A|/)\.{0,2}(/|\z)")
+    refusal = F.raise_error(F.concat(F.lit("not a safe file name: "), name))
+    path = F.when(unsafe, refusal).otherwise(F.concat_ws("/", F.lit(root), name))
+    write_bodies(objects.select(path.alias("path"), "body"), root)

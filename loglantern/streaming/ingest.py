@@ -9,14 +9,14 @@ from pyspark.sql.types import DoubleType, StringType, StructType
 
 from loglantern.functions.metrics import COUNTS, TOTALS, request_totals
 from loglantern.functions.times import batch_time, utc_date
-from loglantern.operators import reports, snapshots
+from loglantern.operators import reports
 from loglantern.operators.alerts import DEFAULT_THRESHOLDS, Thresholds, endpoint_alerts
 from loglantern.operators.statistics import endpoint_stats
-from loglantern.plans.buckets import newest_snapshot_files, write_own_snapshots
-from loglantern.plans.hourly import check_newest, run_hourly_chain
+from loglantern.plans import snapshot_files
+from loglantern.plans.hourly import run_hourly_chain
 from loglantern.plans.reporting import publish_reports
 from loglantern.schemas import ENDPOINT_STATS, LOG_COLUMNS, MESSAGE, MESSAGE_KEY, RECORD, struct_of
-from loglantern.session import cached, materialize, run_together
+from loglantern.session import cached, run_together
 from loglantern.sources import tables
 from loglantern.sources.zones import Zones, read_landed, write_landed
 from loglantern.streaming.live_tables import advance_leaders
@@ -104,7 +104,7 @@ def topic_to_alerts(
         with cached(endpoint_stats(merge(saved), *keys)) as stats:
             alerts = endpoint_alerts(stats, thresholds)
             tables.replace_dates(alerts, zones.analytics(HOURLY_ALERTS), "log_date", dates)
-            write_own_snapshots(stats.join(touched, "batch_id", "semi"), zones)
+            snapshot_files.write_own_snapshots(stats.join(touched, "batch_id", "semi"), zones)
 
     def refresh_reports(logs: DataFrame, epoch: int) -> None:
         increments, of_clients = reports.report_totals(logs), F.col("dimension") == "client_ip"
@@ -135,9 +135,9 @@ def topic_to_health(
 ) -> DataFrame:
     """Catches up with the topic, saves the newest snapshot's alerts and returns its verdict."""
     topic_to_alerts(messages, zones, thresholds).awaitTermination()
-    newest = materialize(newest_snapshot_files(messages.sparkSession, [zones.root]), "newest")
-    check_newest(newest, zones, thresholds)
-    return snapshots.health_status(newest, thresholds)
+    newest = snapshot_files.read_newest(messages.sparkSession, [zones.root])
+    snapshot_files.check_alerts(newest, zones, thresholds)
+    return snapshot_files.health_status(newest, thresholds)
 
 
 def read_hourly_alerts(spark: SparkSession, zones: Zones) -> DataFrame:

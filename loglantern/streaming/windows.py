@@ -2,13 +2,12 @@
 
 A period closes once a request `delay` past its end has arrived. Only closed periods give rows, and
 requests that arrive for one afterwards are dropped, which `watch` counts; `topic_to_alerts` revises
-its hours instead. `replay` feeds a stored table in time order, so that none of its rows is late.
+its hours instead. On a stream that has been through `with_clock`, time alone closes periods too.
 """
 
 import logging
-from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -22,7 +21,7 @@ from loglantern.functions.metrics import (
     request_totals,
     summed,
 )
-from loglantern.functions.times import HOUR, MINUTE, hour_at, period_number
+from loglantern.functions.times import MINUTE, period_number
 from loglantern.operators.alerts import (
     DEFAULT_THRESHOLDS,
     Thresholds,
@@ -31,14 +30,21 @@ from loglantern.operators.alerts import (
 )
 from loglantern.operators.scaling import with_run_number
 from loglantern.operators.statistics import stats_of_hours
-from loglantern.schemas import LOG
-from loglantern.session import cached, scratch_path
+from loglantern.session import cached
 from loglantern.sources import tables
 from loglantern.sources.zones import Zones
-from loglantern.streaming.runtime import CarriedTable, start_appending, start_steps, write_epoch
+from loglantern.streaming.runtime import (
+    CarriedTable,
+    start_appending,
+    start_steps,
+    with_ticks,
+    write_epoch,
+)
 
 DELAY_MINUTES = 10
-ROWS_PER_MICRO_BATCH = 200_000_000
+# The columns that the monitors of endpoints read, and those that the one of clients reads.
+ENDPOINT_COLUMNS = ["timestamp", "endpoint", "status_code", "response_time_ms"]
+CLIENT_COLUMNS = ["timestamp", "client_ip", "status_code"]
 
 HOURLY_STATS = "closed_hour_stats"
 HOURLY_ALERTS = "closed_hour_alerts"
@@ -62,37 +68,17 @@ _SCHEMAS = {
     OPEN_BURSTS: _BURST,
 }
 _SECONDS_BETWEEN_REPORTS = 30
-_ROWS_PER_STATE_STORE = 200_000
 
 _log = logging.getLogger(__name__)
 
 
-def replay(
-    logs: DataFrame,
-    start: Callable[[DataFrame, Zones], StreamingQuery],
-    zones: Zones,
-    batch_rows: int = ROWS_PER_MICRO_BATCH,
-) -> None:
-    """Runs a monitor over a stored table, whose rows may lie in any order.
+def with_clock(logs: DataFrame, now: Column | None = None) -> DataFrame:
+    """Lets the wall clock, or `now`, close a monitor's periods as a request of that time would.
 
-    Runs of whole hours, of about `batch_rows` each, are staged one after another and make a
-    micro-batch each. The watermark thus closes windows as it goes, and state stays bounded.
+    The last hour before an outage then raises its alerts. The source must deliver all that is
+    waiting in each micro-batch, or the clock would overtake its backlog.
     """
-    spark, time = logs.sparkSession, F.col("timestamp")
-    # The calendar bounds the number of hours.
-    hours = logs.where(present("timestamp")).groupBy(period_number(time, HOUR)).count().collect()
-    starts, size = [], batch_rows
-    for hour, count in sorted(hours):
-        if size + count > batch_rows:
-            starts.append(hour_at(F.lit(hour)))
-            size = 0
-        size += count
-    folder = scratch_path(spark, "replay")
-    session = _sized_session(spark, min(batch_rows, sum(count for _, count in hours)))
-    for begin, end in zip(starts, [*starts[1:], None]):
-        due = time >= begin if end is None else (time >= begin) & (time < end)
-        logs.where(due).write.mode("append").parquet(folder)
-        start(tables.stream_table(session, folder, LOG), zones).awaitTermination()
+    return with_ticks(logs, now).withColumn("timestamp", F.coalesce("timestamp", "tick"))
 
 
 def watch(query: StreamingQuery) -> int:
@@ -279,16 +265,9 @@ def read_error_bursts(spark: SparkSession, zones: Zones) -> DataFrame:
     return closed.union(read_monitor_table(spark, zones, OPEN_BURSTS))
 
 
-def _sized_session(spark: SparkSession, rows: int) -> SparkSession:
-    """A like session with no more state stores, one per shuffle partition, than `rows` call for."""
-    session, setting = spark.newSession(), "spark.sql.shuffle.partitions"
-    for key, value in spark.conf.getAll.items():
-        if spark.conf.isModifiable(key):
-            session.conf.set(key, value)
-    needed = max(spark.sparkContext.defaultParallelism, rows // _ROWS_PER_STATE_STORE)
-    session.conf.set(setting, min(needed, int(spark.conf.get(setting))))
-    return session
-
-
 def _watermarked(logs: DataFrame, delay_minutes: int) -> DataFrame:
-    return logs.where(present("timestamp")).withWatermark("timestamp", f"{delay_minutes} minutes")
+    timed = logs.where(present("timestamp")).withWatermark("timestamp", f"{delay_minutes} minutes")
+    if "tick" not in logs.columns:
+        return timed
+    # A filter on the event time is the one kind that Spark does not move ahead of the watermark.
+    return timed.where(~F.col("tick").eqNullSafe(F.col("timestamp")))

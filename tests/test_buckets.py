@@ -2,6 +2,7 @@
 
 import json
 import os
+from contextlib import suppress
 from pathlib import Path
 
 import pytest
@@ -11,7 +12,7 @@ from hypothesis import strategies as st
 from loglantern.operators.salvage import split_elements
 from loglantern.plans import buckets, hourly, recovery
 from loglantern.schemas import OBJECT
-from loglantern.sources import files
+from loglantern.sources import files, named_files
 from tests.support import assert_same_rows, at, frame, request, rows_of
 from tests.test_jobs import ELEVEN, FAILED, GOOD, NOON, TEN, batch
 
@@ -43,11 +44,11 @@ def test_catching_up_writes_only_what_is_due_and_survives_a_stop(
     outdated = put(site, f"processed/results_{ELEVEN}.json", "[]", 99)
 
     def outcomes() -> list[str]:
-        result = buckets.catch_up(spark, files.bucket_locations(f"{site.parent}/*"), zones)
+        result = buckets.catch_up(spark, files.bucket_locations(spark, f"{site.parent}/*"), zones)
         return [row[0] for row in rows_of(result.orderBy("batch_id").select("outcome"))]
 
     with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
-        patch.setattr(files, "put_files", lambda _: 1 / 0)
+        patch.setattr(named_files, "write_arrays", lambda *_: 1 / 0)
         outcomes()
     assert outcomes() == ["SKIPPED", "PROCESSED", "PROCESSED", "FAILED"]
     assert (untouched.read_text(), untouched.stat().st_mtime) == ("", 100)
@@ -60,6 +61,35 @@ def test_catching_up_writes_only_what_is_due_and_survives_a_stop(
     assert outcomes() == ["SKIPPED", "SKIPPED", "SKIPPED", "PROCESSED"]
 
 
+@pytest.mark.parametrize("stops", [False, True], ids=["the run ends", "the run is stopped"])
+def test_a_batch_rewritten_during_a_run_is_processed_by_the_next(
+    spark, tmp_path, zones, monkeypatch, stops
+):
+    site, key, write = tmp_path / "site", f"raw/logs_{TEN}.json", named_files.write_arrays
+    put(site, key, json.dumps([GOOD, GOOD]), 100)
+
+    def rewrite_and_write(*arguments):
+        put(site, key, json.dumps([FAILED, FAILED | {"endpoint": "/b"}]), 101)
+        write(*arguments)
+        if stops:
+            raise InterruptedError
+
+    def run() -> list[tuple]:
+        return rows_of(buckets.catch_up(spark, [str(site)], zones).select("reason", "outcome"))
+
+    def errors() -> int:
+        elements = json.loads((site / f"processed/results_{TEN}.json").read_text())
+        return sum(element["error_count"] for element in elements)
+
+    with monkeypatch.context() as patch, suppress(InterruptedError):
+        patch.setattr(named_files, "write_arrays", rewrite_and_write)
+        run()
+    assert errors() == 0
+    assert run() == [("UNFINISHED" if stops else "REWRITTEN", "PROCESSED")]
+    assert errors() == 2 and hourly.saved_batch_alerts(spark, zones).count() == 2
+    assert run() == [(None, "SKIPPED")]
+
+
 def test_landing_again_replaces_its_own_snapshots_and_leaves_the_others(spark, zones):
     first = [
         request(timestamp=at(hours=10)), request(timestamp=at(hours=11)), request(timestamp=None)

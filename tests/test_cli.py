@@ -60,6 +60,8 @@ def test_commands_on_a_log_table(run, spark, logs, zones):
     assert run("land-to-alerts", logs, zones.root) == []
     run("monitor", "hourly-alerts", logs, zones.root)
     assert spark.read.parquet(zones.analytics("closed_hour_alerts")).count() == 1
+    run("monitor", "hourly-stats", logs, zones.root, "--clock")
+    assert spark.read.parquet(zones.analytics("closed_hour_stats")).count() == 2
 
 
 def test_from_raw_batches_to_health_and_tables(run, spark, tmp_path, zones):
@@ -94,7 +96,7 @@ def test_commands_on_buckets_of_files(run, tmp_path, zones):
     (bucket / "raw").mkdir(parents=True)
     (bucket / "raw" / f"logs_{BATCH}.json").write_text("[]")
     run("hourly-batch", bucket, zones.root, "--files")
-    assert (bucket / "processed" / f"results_{BATCH}.json").read_text() == "[]"
+    assert (bucket / "processed" / f"results_{BATCH}.json").read_text() == "[]\n"
     # Cut off on purpose.
     (bucket / "raw" / f"logs_{later}.json").write_text("[{}, {")
     outcomes = run("catch-up", tmp_path / "sites" / "*", zones.root)
@@ -102,6 +104,28 @@ def test_commands_on_buckets_of_files(run, tmp_path, zones):
     assert [row[-2:] for row in run("salvage", bucket, zones.root, "--files")] == [("CUT_OFF", 1)]
 
 
+def test_commands_that_write_list_and_restore_files(run, spark, tmp_path, zones):
+    figures = "2L total_requests, 1L error_count, 50D error_rate, 9D avg_response_time_ms"
+    stats = spark.sql(f"SELECT 'site' bucket, '{BATCH}' batch_id, '/a' endpoint, {figures}")
+    stats.write.parquet(str(tmp_path / "stats"))
+    run("write-snapshots", tmp_path / "stats", tmp_path / "sites")
+    listed = run("list-snapshots", tmp_path / "sites" / "*", "--period", "2025")
+    assert [(*row[:2], row[-1]) for row in listed] == [("site", BATCH, 1)]
+
+    place = {"version_id": 1, "bucket": "site", "object_key": f"raw/logs_{BATCH}.json"}
+    stored = tmp_path / "stored.parquet"
+    write_file(stored, [place | {"last_modified": at(), "body": "[{}, {}]"}], OBJECT)
+    for moment, outcome in {"2025-03-03T00:59+01:00": "ABSENT", "2025-03-03": "CURRENT"}.items():
+        assert run("restore", stored, stored, moment, tmp_path / "past")[0][2] == outcome
+    assert len(run("read-batches", tmp_path / "past" / "*", zones.root, "--files")) == 2
+
+
+def test_a_published_topic_is_checked_by_the_clock(run, logs, tmp_path, zones):
+    run("publish", logs, tmp_path / "topic")
+    checks = sorted(run("clocked-alerts", tmp_path / "topic", zones.root, "--replay"))
+    assert [(row[1], row[3]) for row in checks] == [(3, "HIGH_ERROR_RATE"), (0, None)]
+
+
 def test_named_queries_are_listed_and_shown(spark, awkward_folder, capsys):
     main(["list-queries"])
     assert "client_sessions" in capsys.readouterr().out

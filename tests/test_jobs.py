@@ -1,6 +1,7 @@
 """What the batch jobs save, and what a rerun or a stop does to it."""
 
 import json
+import random
 import shutil
 from pathlib import Path
 
@@ -19,6 +20,7 @@ from loglantern.sources.zones import read_landed, write_raw_batches
 from tests.support import (
     assert_same_rows,
     at,
+    bytes_read,
     dicts_of,
     frame,
     request,
@@ -171,6 +173,23 @@ def test_versions_are_chosen_without_sorting_or_reading_bodies(spark, tmp_path):
     assert rows_of(newest.select("version_id")) == [(4,)]
 
 
+@pytest.mark.parametrize("max_ranges", [2, 32])
+def test_a_retired_site_does_not_widen_the_scan(spark, tmp_path, monkeypatch, max_ranges):
+    monkeypatch.setattr(snapshots, "MAX_RANGES", max_ranges)
+    chance, ids = random.Random(0), [f"2025-03-{day:02}-00-00" for day in range(1, 31)]
+    for day, batch_id in enumerate(ids):
+        elements = [{"endpoint": chance.randbytes(200_000).hex()}]
+        rows = [snapshot(10 * day, batch_id, elements, "busy")]
+        rows += [snapshot(10 * day + 1, batch_id, [], "lagging")] * (day < 29)
+        rows += [snapshot(10 * day + 2, batch_id, [], "retired")] * (day == 0)
+        write_file(tmp_path / f"{day}.parquet", rows, OBJECT)
+    zone, before = objects.read_objects(spark, str(tmp_path)), bytes_read(spark)
+    verdicts = snapshots.health_status(snapshots.parse_newest_snapshots(zone))
+    newest = {"busy": ids[29], "lagging": ids[28], "retired": ids[0]}
+    assert_same_rows(verdicts, [(*pointer, "HEALTHY", 0) for pointer in newest.items()])
+    assert bytes_read(spark) - before < 4 * (tmp_path / "0.parquet").stat().st_size
+
+
 def test_a_hot_hour_of_one_repeated_row_is_written_in_even_files(spark, zones):
     number = F.col("id")
     time = F.timestamp_seconds(F.when(number % 3 == 0, 0).otherwise(3600 + number * 10))
