@@ -1,57 +1,84 @@
 """Main-text extraction by the maximum-scoring subsequence (Pasternack and Roth, 2009).
 
-A page is a sequence of tokens. Words score above zero and tags below, by how often their kind lies
-in the main content of labelled pages, and one linear scan finds the run of greatest total.
-
-Pages label themselves: where an `article` or `main` element holds a fair share of the words, its
-tokens are content and all others are not. Each token of such a page is counted under its kind
-inside or outside of that element, and under its plain kind, which serves the pages without one.
-A word's plain kind says whether it lies apart from the page's longest series of blocks.
+A page is a sequence of tokens. A word scores the share of its kind that lies in the content region
+of labelled pages, and a tag the logarithm of that share. So words are positive, tags are negative,
+and one linear scan finds the run of greatest total.
+
+A token's kind depends on whether it lies in *furniture*, such as a menu or a comment. A logistic
+model of tags and class words, learnt from the same pages, decides that. Furniture around the text
+is scored like all else. Only where it interrupts the text is it passed over, since no contiguous
+run could leave it out.
 """
 
 import math
 from collections import Counter
 from collections.abc import Iterable, Mapping, Sequence
+from functools import cache, partial
+from typing import NamedTuple
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loglantern.llm.markup import Token, tokenize
-from loglantern.llm.tasks import Rows, map_rows, utf8
+from loglantern.llm.markup import Page, Token, attributes_of, parse
+from loglantern.llm.page_features import FURNITURE, element_features, read
+from loglantern.llm.sample_pages import LABEL, sample_pages
+from loglantern.llm.tasks import Rows, map_rows, save, utf8
 from loglantern.operators.scaling import spread
 
-# The share of content that is assumed for a kind before any page is seen, worth this many tokens.
-_PRIOR_TOKENS = 50
-_PRIORS = {"word:link": 0.1, "word:li": 0.5, "word:div": 0.5, "tag:a": 0.3, "tag:li": 0.3}
-_PROSE = {"b", "blockquote", "br", "code", "em", "h1", "h2", "h3", "i", "p", "pre", "strong"}
-_APART, _APART_FACTOR = "+apart", 0.3
-_CERTAINTY = 0.999
-_LEAST_MARKED_SHARE = 0.25
+# A kind's share is drawn towards that of its place, with the weight of this many tokens.
+_PRIOR_TOKENS = 5
+_DOUBT = 1e-9
+# A run must amount to this many words of content, or the page has none.
+_LEAST_SCORE = 0.5
+_PATTERNS_COUNTED_AT_ONCE = 100_000
+_FITTING_STEPS, _RATE, _L2 = 400, 1.5, 0.003
+
+
+class Weights(NamedTuple):
+    """Per feature of an element the log `odds` of furniture; per kind the `shares` of content."""
+
+    odds: Mapping[str, float]
+    shares: Mapping[str, float]
 
 
-def learn_weights(pages: DataFrame) -> dict[str, float]:
-    """The score of each kind of token, from all pages whose `html` marks its own main content.
+def learn_weights(pages: DataFrame, max_patterns: int = 50_000) -> Weights:
+    """Learns from the `sample_pages` and from every page of the table whose `html` is labelled.
 
-    The kinds are a fixed list of a few hundred, whatever the pages hold. Kinds that are not seen,
-    and so all kinds if no page is marked, keep a built-in prior.
+    A page is labelled by hand as the samples are, or else by its own `article` or `main` element,
+    less the furniture that the samples teach. Others, and null html, are passed over. Tokens are
+    counted over all pages. The logistic model is fitted to the `max_patterns` most frequent
+    combinations of an element's features.
     """
-    html = spread(pages.select(utf8("html")))
-    counts = map_rows(html, _count_kinds, "kind string, inside bigint, n bigint")
-    totals = counts.groupBy("kind").agg(F.sum("inside"), F.sum("n")).collect()
-    return {kind: _weight(kind, inside, count) for kind, inside, count in totals}
+    sample_counts, sample = _from_samples()
+    count = partial(_count_pages, odds=sample.odds)
+    schema = "is_token boolean, pattern array<string>, content boolean, n bigint"
+    counts = map_rows(spread(pages.select(utf8("html"))), count, schema)
+    keys = counts.columns[:3]
+    counts = save(counts.groupBy(*keys).agg(F.sum("n").alias("n")), "patterns")
+    frequent = counts.where("NOT is_token").orderBy(F.desc("n"), *keys).limit(max_patterns)
+    # The kinds of tokens are a fixed list of under a thousand, whatever the pages hold.
+    found = counts.where("is_token").union(frequent).collect()
+    return _fit(sample_counts + Counter({(t, tuple(p), c): n for t, p, c, n in found}))
 
 
-def extract_main_text(pages: DataFrame, weights: Mapping[str, float]) -> DataFrame:
+def sample_weights() -> Weights:
+    """The weights that the `sample_pages` alone give."""
+    return _from_samples()[1]
+
+
+def extract_main_text(pages: DataFrame, weights: Weights) -> DataFrame:
     """Per row: `page_id`, `url`, the main `text` of the whole `html`, and its `n_chars`.
 
-    Menus, adverts, forms, comments and the like are left out even within the best run. Character
-    references are decoded, ASCII white space becomes one space, and blocks are joined by one.
-    Null html or a page without content gives empty text, and of runs that tie the first wins.
-    Each row stands alone, repeated or not; other columns are ignored and nothing is shuffled.
+    Character references are decoded, ASCII white space becomes one space, and blocks are joined by
+    one. Null html or a page without content gives empty text, and of runs that tie the first wins.
+    Each row stands alone, repeated or not, other columns are ignored, and no rows give no rows.
+    Pages are shuffled only to share out a table of fewer files than there are cores.
     """
+    shared = pages.sparkSession.sparkContext.broadcast(tuple(weights))
 
     def extract(rows: Rows) -> Rows:
-        known = dict(weights)
+        known = Weights(*shared.value)
         for page_id, url, html in rows:
             text = main_text(html.decode(errors="replace"), known)
             yield page_id, url, text, len(text)
@@ -61,26 +88,37 @@ def extract_main_text(pages: DataFrame, weights: Mapping[str, float]) -> DataFra
     return map_rows(spread(rows), extract, schema)
 
 
-def main_text(html: str, weights: dict[str, float]) -> str:
-    """The text of one page's best run. Adds to `weights` the priors of kinds that it lacks."""
-    tokens = [token for token in tokenize(html) if not token.hidden]
-    region = _marked_region(tokens)
-    kinds = [_placed_kind(token, region) for token in tokens] if region else _plain_kinds(tokens)
-    scores = []
-    for token, kind in zip(tokens, kinds):
-        if kind not in weights:
-            weights[kind] = _weight(kind, 0, 0)
-        scores.append(weights[kind] * (1 if token.text is None else token.words))
+def main_text(html: str, weights: Weights) -> str:
+    """The text of one page's best run."""
+    page = parse(html)
+    tokens, kinds = page.tokens, read(page, element_features(page), weights.odds).kinds
+    worth = {kind: token_score(kind, weights) if kind else 0.0 for kind in set(kinds)}
+    scores = [worth[kind] * _size(token) for token, kind in zip(tokens, kinds)]
     begin, end = best_run(scores)
-    # A region starts and ends with words; the rest of their blocks belongs to it too.
-    while 0 < begin < end and not tokens[begin - 1].breaks:
+    if sum(scores[begin:end]) < _LEAST_SCORE:
+        return ""
+
+    def continues(at: int) -> bool:
+        in_block = 0 <= at < len(tokens) and not tokens[at].breaks
+        return in_block and FURNITURE not in (kinds[at] or "")
+
+    # A run starts and ends with words; the rest of their blocks belongs to it too.
+    while continues(begin - 1):
         begin -= 1
-    while begin < end < len(tokens) and not tokens[end].breaks:
+    while continues(end):
         end += 1
-    text = "".join(" " if token.breaks else token.text or "" for token in tokens[begin:end])
+    run = zip(tokens[begin:end], kinds[begin:end])
+    text = "".join(" " if token.breaks else (kind and token.text) or "" for token, kind in run)
     return b" ".join(text.encode(errors="replace").split()).decode()
 
 
+def token_score(kind: str, weights: Weights) -> float:
+    """What one word or tag of a kind adds to a run. An unknown kind goes by its place."""
+    share = weights.shares.get(kind, weights.shares.get(_place(kind), 0.5))
+    share = min(max(share, _DOUBT), 1 - _DOUBT)
+    return share if kind.startswith("word") else math.log(share)
+
+
 def best_run(scores: Iterable[float]) -> tuple[int, int]:
     """Begin and exclusive end of the first run of greatest positive total, by Kadane's scan."""
     best, run, total, begin = 0.0, (0, 0), 0.0, 0
@@ -93,63 +131,94 @@ def best_run(scores: Iterable[float]) -> tuple[int, int]:
     return run
 
 
-def _marked_region(tokens: Sequence[Token]) -> int:
-    """The marked element with the most words, or 0 if it has too few to be the page's content."""
-    words: Counter = Counter()
-    for token in tokens:
-        if token.words and not token.hidden:
-            words[token.region] += token.words
-    region = max((number for number in words if number), key=words.get, default=0)
-    return region if words[region] >= _LEAST_MARKED_SHARE * words.total() else 0
+@cache
+def _from_samples() -> tuple[Counter, Weights]:
+    """The kinds of tokens depend on the model of furniture, so that is fitted first."""
+    pages, odds = [parse(html) for html in sample_pages()], {}
+    for _ in range(2):
+        counts: Counter = Counter()
+        for page in pages:
+            _count_page(page, odds, counts)
+        odds = odds or _fit(counts).odds
+    return counts, Weights(odds, _shares(counts))
 
 
-def _plain_kinds(tokens: Sequence[Token]) -> list[str]:
-    words: Counter = Counter()
-    for token in tokens:
-        if token.words and not token.hidden and token.kind != "word:link":
-            words[token.container] += token.words
-    fullest = max(words, key=words.get, default=None)
-    places = [n for n, token in enumerate(tokens) if token.words and token.container == fullest]
-    series = range(places[0], places[-1] + 1) if places else range(0)
-    return [
-        token.kind + _APART if token.words and place not in series else token.kind
-        for place, token in enumerate(tokens)
-    ]
+def _count_pages(rows: Rows, odds: Mapping[str, float]) -> Rows:
+    counts: Counter = Counter()
+    for (html,) in rows:
+        _count_page(parse(html.decode(errors="replace")), odds, counts)
+        if len(counts) >= _PATTERNS_COUNTED_AT_ONCE:
+            yield from ((*key, n) for key, n in counts.items())
+            counts.clear()
+    yield from ((*key, n) for key, n in counts.items())
+
+
+def _count_page(page: Page, odds: Mapping[str, float], counts: Counter) -> None:
+    """Counts tokens by whether they lie in the content, and elements by whether they hold any."""
+    features = element_features(page)
+    kinds, marked = read(page, features, odds)
+    labels = _hand_labels(page) or marked or ()
+    content = [at for at, label in enumerate(labels) if label and page.tokens[at].words]
+    if not content:
+        return
+    for at, (token, kind) in enumerate(zip(page.tokens, kinds)):
+        if kind and (size := _size(token)):
+            counts[True, (kind,), content[0] <= at <= content[-1] or labels[at]] += size
+    holders = {0}
+    for at in content:
+        number = page.tokens[at].element
+        while number not in holders:
+            holders.add(number)
+            number = page.elements[number].parent
+    # What lies within furniture says nothing about its own name.
+    for number, pattern in features.items():
+        if page.elements[number].parent in holders:
+            counts[False, pattern, number in holders] += 1
+
+
+def _hand_labels(page: Page) -> list[bool] | None:
+    if not any(LABEL in element.attributes for element in page.elements):
+        return None
+    is_content = [False]
+    for element in page.elements[1:]:
+        label = attributes_of(element.attributes).get(LABEL)
+        is_content.append(label == "content" if label else is_content[element.parent])
+    return [is_content[token.element] for token in page.tokens]
+
+
+def _fit(counts: Counter) -> Weights:
+    """Logistic regression by AdaGrad.
+
+    A pattern weighs the logarithm of its count, so that one large site does not drown all others.
+    """
+    examples = sorted((*key[1:], n) for key, n in counts.items() if not key[0])
+    names, columns = np.unique([name for row in examples for name in row[0]], return_inverse=True)
+    rows = np.repeat(np.arange(len(examples)), [len(row[0]) for row in examples])
+    is_furniture = np.array([not content for _, content, _ in examples])
+    importance = np.log2([1 + n for _, _, n in examples])
+    odds, squares = np.zeros(len(names)), np.ones(len(names))
+    for _ in range(_FITTING_STEPS):
+        chances = (1 + np.tanh(np.bincount(rows, odds[columns]) / 2)) / 2
+        gradient = np.bincount(columns, (importance * (chances - is_furniture))[rows]) + _L2 * odds
+        squares += gradient**2
+        odds -= _RATE * gradient / np.sqrt(squares)
+    return Weights(dict(zip(names.tolist(), odds.tolist())), _shares(counts))
+
+
+def _shares(counts: Counter) -> dict[str, float]:
+    """The share of content of each kind of token, and of each place."""
+    inside, seen = Counter(), Counter()
+    for (is_token, pattern, content), n in counts.items():
+        for key in (pattern[0], _place(pattern[0])) if is_token else ():
+            seen[key] += n
+            inside[key] += n * content
+    priors = {key: _PRIOR_TOKENS * inside[_place(key)] / seen[_place(key)] for key in seen}
+    return {key: (inside[key] + priors[key]) / (seen[key] + _PRIOR_TOKENS) for key in seen}
 
 
-def _placed_kind(token: Token, region: int) -> str:
-    return f"{token.kind}@{'inside' if token.region == region else 'outside'}"
+def _place(kind: str) -> str:
+    return kind.partition("/")[0]
 
 
-def _count_kinds(rows: Rows) -> Rows:
-    inside, seen = Counter(), Counter()
-    for (html,) in rows:
-        tokens = tokenize(html.decode(errors="replace"))
-        region = _marked_region(tokens)
-        for token, plain in zip(tokens, _plain_kinds(tokens)) if region else ():
-            # Marked menus show what unmarked ones look like, but a comment reads like an article.
-            if token.hidden and token.kind.removeprefix("word:").removeprefix("tag:") in _PROSE:
-                continue
-            count = 1 if token.text is None else token.words
-            for kind in [plain] if token.hidden else [plain, _placed_kind(token, region)]:
-                seen[kind] += count
-                if token.region == region and not token.hidden:
-                    inside[kind] += count
-    for kind, count in seen.items():
-        yield kind, inside[kind], count
-
-
-def _weight(kind: str, inside: int, count: int) -> float:
-    """For a word its chance of being content; for a tag the logarithm of that chance."""
-    plain, _, place = kind.partition("@")
-    is_word = plain.startswith("word:")
-    if place:
-        prior = _CERTAINTY if place == "inside" else 1 - _CERTAINTY
-    else:
-        name = plain.removesuffix(_APART)
-        prior = _PRIORS.get(name, 0.9 if is_word or name.removeprefix("tag:") in _PROSE else 0.05)
-        if name not in (plain, "word:h1"):
-            prior *= _APART_FACTOR
-    share = (inside + _PRIOR_TOKENS * prior) / (count + _PRIOR_TOKENS)
-    share = min(max(share, 1 - _CERTAINTY), _CERTAINTY)
-    return share if is_word else math.log(share)
+def _size(token: Token) -> int:
+    return 1 if token.text is None else token.words

@@ -1,4 +1,4 @@
-"""A forgiving reader that turns HTML into a flat sequence of tags and runs of words."""
+"""A forgiving reader that turns HTML into a sequence of tags and texts, and a tree of elements."""
 
 import re
 from collections.abc import Iterator
@@ -8,23 +8,18 @@ from typing import NamedTuple
 # Elements of the HTML standard, by how they affect the text.
 _RAW_TEXT = {"script", "style", "title", "textarea", "noscript", "iframe", "xmp"}
 _VOID = {*"area base br col embed hr img input link meta source track wbr".split()}
-_INLINE = {
+INLINE = {
     *"a abbr b bdi bdo big cite code data del dfn em font i img ins kbd mark q s samp".split(),
     *"small span strike strong sub sup time tt u var wbr".split(),
 }
-_BLOCKS = {
+BLOCKS = {
     *"address article aside blockquote body br dd details div dl dt figcaption figure".split(),
     *"footer form h1 h2 h3 h4 h5 h6 header hr li main nav ol p pre section table td".split(),
     *"th tr ul".split(),
 }
-_FURNITURE_TAGS = {*"aside button dialog footer form menu nav select svg template".split()}
-
-# Words in a class, id or role by which sites commonly mark what surrounds an article.
-_FURNITURE_HINTS = {
-    *"ad ads advert advertisement adverts alert banner breadcrumb breadcrumbs comment".split(),
-    *"comments complementary consent contentinfo cookie cookies footer masthead menu modal".split(),
-    *"nav navbar navigation newsletter notice pagination popup promo related replies share".split(),
-    *"sidebar social sponsor sponsored subscribe toolbar widget".split(),
+# The open elements that a start tag closes, because their end tag may be left out.
+_OMITTED_ENDS = {
+    "p": {"p"}, "li": {"li", "p"}, "td": {"td", "p"}, "dd": {"dd", "dt"}, "dt": {"dd", "dt"}
 }
 
 _MARKUP = re.compile(
@@ -33,90 +28,76 @@ _MARKUP = re.compile(
     re.DOTALL,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
-_HINT_WORD = re.compile(r"[a-z]+")
 _RAW_END = {name: re.compile(rf"</{name}\b[^>]*>?|\Z", re.IGNORECASE) for name in _RAW_TEXT}
-# The open elements that a start tag closes, because their end tag may be left out.
-_OMITTED_ENDS = {
-    "p": {"p"}, "li": {"li", "p"}, "td": {"td", "p"}, "dd": {"dd", "dt"}, "dt": {"dd", "dt"}
-}
+
+
+class Element(NamedTuple):
+    """An element. `parent` and `block`, the nearest one that breaks the line, are numbers."""
+
+    name: str
+    attributes: str
+    parent: int
+    block: int
+    linked: bool
 
 
 class Token(NamedTuple):
-    """A tag, with `text` None, or the text between two tags."""
+    """A tag of an element, with `text` None, or a text directly within it."""
 
-    kind: str
+    element: int
     text: str | None
     words: int
     breaks: bool
-    # Inside a menu, advert or the like, of which only a line break is left in the flow.
-    hidden: bool
-    # The number of the enclosing `article` or `main` element, or 0.
-    region: int
-    # For words, the number of the element that holds their block.
-    container: int = 0
 
 
-class _Open(NamedTuple):
-    name: str
-    block: str
-    linked: bool
-    hidden: bool
-    region: int
-    in_article: bool
-    block_number: int
-    container: int
-
-
-def tokenize(html: str) -> list[Token]:
-    """The page's tokens in order. Scripts, styles and comments give none; no input is an error."""
-    tokens: list[Token] = []
-    stack = [_Open("", "body", False, False, 0, False, 0, 0)]
-    depths: dict[str, int] = {}
+class Page(NamedTuple):
+    """Tokens and elements in the order of the source. Element 0 stands for the whole page."""
+
+    tokens: list[Token]
+    elements: list[Element]
+
+
+def parse(html: str) -> Page:
+    """Reads any text as a page. Scripts, styles and comments give no tokens."""
+    tokens, elements = [], [Element("body", "", 0, 0, False)]
+    top, depths = 0, {}
+
+    def close(number: int) -> int:
+        """Closes an element with all that are open within it, and returns its parent."""
+        inner = top
+        while inner >= number:
+            depths[elements[inner].name].pop()
+            inner = elements[inner].parent
+        return inner
+
     for text, closes, name, attributes in _scan(html):
-        top = stack[-1]
         if text:
             text = unescape(text)
-            kind = "word:link" if top.linked else f"word:{top.block}"
-            words = len(text.split())
-            tokens.append(Token(kind, text, words, False, top.hidden, top.region, top.container))
+            tokens.append(Token(top, text, len(text.split()), False))
         if not name:
             continue
-        breaks = name not in _INLINE
-        kind = f"tag:{name}" if name in _BLOCKS or name in _INLINE else "tag:other"
+        breaks = name not in INLINE
         if closes:
-            hidden = top.hidden
-            if depths.get(name):
-                while True:
-                    closed = stack.pop()
-                    depths[closed.name] -= 1
-                    if closed.name == name:
-                        break
-                hidden = closed.hidden
-            tokens.append(Token(kind, None, 0, breaks, hidden, stack[-1].region))
+            is_open = depths.get(name)
+            tokens.append(Token(is_open[-1] if is_open else top, None, 0, breaks))
+            top = close(is_open[-1]) if is_open else top
             continue
-        while stack[-1].name in _OMITTED_ENDS.get(name, ()):
-            depths[stack.pop().name] -= 1
-        top = stack[-1]
-        is_furniture = not top.hidden and _is_furniture(name, attributes, top.region > 0)
-        kind = "tag:br" if is_furniture else kind
-        tokens.append(Token(kind, None, 0, breaks, top.hidden, top.region))
+        while elements[elements[top].block].name in _OMITTED_ENDS.get(name, ()):
+            top = close(elements[top].block)
+        number, parent = len(elements), elements[top]
+        linked = name == "a" or (parent.linked and not breaks)
+        elements.append(Element(name, attributes, top, number if breaks else parent.block, linked))
+        tokens.append(Token(number, None, 0, breaks))
         # Outside the standard's own elements, as in `<svg/>`, a final slash closes the element.
-        closes_itself = attributes.endswith("/") and breaks and name not in _BLOCKS
-        if name not in _VOID and not closes_itself:
-            opens_region = name in ("article", "main") and not top.in_article
-            element = _Open(
-                name,
-                name if name in _BLOCKS else top.block,
-                name == "a" or (top.linked and not breaks),
-                top.hidden or is_furniture,
-                len(tokens) if opens_region else top.region,
-                top.in_article or name == "article",
-                len(tokens) if breaks else top.block_number,
-                top.block_number if breaks else top.container,
-            )
-            stack.append(element)
-            depths[name] = depths.get(name, 0) + 1
-    return tokens
+        if name not in _VOID and not (attributes.endswith("/") and breaks and name not in BLOCKS):
+            top = number
+            depths.setdefault(name, []).append(number)
+    return Page(tokens, elements)
+
+
+def attributes_of(text: str) -> dict[str, str]:
+    """An element's attributes by their names in lower case."""
+    return {key.lower(): value.strip("\"'") for key, value in _ATTRIBUTE.findall(text)}
 
 
 def _scan(html: str) -> Iterator[tuple[str, bool, str, str]]:
@@ -129,26 +110,3 @@ def _scan(html: str) -> Iterator[tuple[str, bool, str, str]]:
             start, name = _RAW_END[name].search(html, start).end(), ""
         yield text, bool(closes), name, attributes
     yield html[start:], False, "", ""
-
-
-def _is_furniture(name: str, attributes: str, in_region: bool) -> bool:
-    if name in _FURNITURE_TAGS or (name == "header" and not in_region):
-        return True
-    if not attributes or name in ("html", "body", "main"):
-        return False
-    for key, value in _ATTRIBUTE.findall(attributes.lower()):
-        if key == "hidden" or (key == "style" and "display:none" in value.replace(" ", "")):
-            return True
-        if key in ("class", "id", "role") and any(
-            _hints_at_furniture(label, in_region) for label in value.split()
-        ):
-            return True
-    return False
-
-
-def _hints_at_furniture(label: str, in_region: bool) -> bool:
-    words = _HINT_WORD.findall(label)
-    # A label such as `has-sidebar` describes a wrapper, not the sidebar.
-    if not words or {"has", "with", "no"}.intersection(words):
-        return False
-    return not _FURNITURE_HINTS.isdisjoint(words) or (words[-1] == "header" and not in_region)

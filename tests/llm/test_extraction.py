@@ -4,7 +4,16 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from loglantern.llm.extraction import best_run, extract_main_text, learn_weights, main_text
+from loglantern.llm import extraction
+from loglantern.llm.extraction import (
+    Weights,
+    best_run,
+    extract_main_text,
+    learn_weights,
+    main_text,
+    sample_weights,
+    token_score,
+)
 from tests.llm.support import prose, table
 from tests.support import assert_same_rows, rows_of
 
@@ -37,11 +46,10 @@ def test_the_scan_finds_the_greatest_total(scores):
 def test_weights_learnt_on_marked_pages_carry_over_to_unmarked_ones(spark):
     marked = table(spark, [(n, None, page(n, "article")[0]) for n in range(10, 60)], PAGES)
     weights = learn_weights(marked)
-    assert all((weight > 0) == kind.startswith("word:") for kind, weight in weights.items())
-    assert (
-        weights["word:p@inside"] > weights["word:link+apart"]
-        and weights["tag:h1"] > weights["tag:li"]
-    )
+    scores = {kind: token_score(kind, weights) for kind in weights.shares}
+    assert all((score > 0) == kind.startswith("word") for kind, score in scores.items())
+    assert scores["word inside/p"] > scores["word apart/a"]
+    assert scores["tag apart/h1"] > scores["tag apart/li"]
     unseen = [
         page(70 + n, wrapper) for n, wrapper in enumerate(["article", "main", "div", "section"])
     ]
@@ -50,12 +58,58 @@ def test_weights_learnt_on_marked_pages_carry_over_to_unmarked_ones(spark):
     assert_same_rows(extract_main_text(pages, weights), expected)
 
 
+ONE, TWO, OTHER = prose("one", 30), prose("two", 20), prose("other", 160)
+ARTICLE, TEXT = f"<h1>Title</h1><p>{ONE}</p><p>{TWO}</p>", f"Title {ONE} {TWO}"
+ROWS = "<tr><td>a</td><td>1</td></tr>" * 10
+LAYOUTS = [
+    (f'<article class="post tag-social">{ARTICLE}</article>', TEXT),
+    (f'<div class="content-sidebar-wrap"><article>{ARTICLE}</article><aside>a</aside></div>', TEXT),
+    (f'<form id="page"><nav>{LINKS}</nav><div>{ARTICLE}</div></form>', TEXT),
+    (
+        f'<article>{ARTICLE}<section id="related-work"><h2>Work</h2><p>{TWO}</section></article>',
+        f"{TEXT} Work {TWO}",
+    ),
+    (f"<div>{ARTICLE}<table>{ROWS}</table><p>End.</p></div>", f"{TEXT}{' a 1' * 10} End."),
+    (f"<div>{ARTICLE}<table>{ROWS}</table></div>", f"{TEXT}{' a 1' * 10}"),
+    (f'<article>{ARTICLE}<div id="disqus_thread"><p>{OTHER}</p></div></article>', TEXT),
+    (f"<article>{ARTICLE}</article><div>{f'<p>{OTHER}</p>' * 50}</div>", TEXT),
+    (f'<div>{ARTICLE}</div><ol class="commentList">{f"<li>{OTHER}" * 50}</ol>', TEXT),
+    (f"<div>{ARTICLE}</div><div><article><h2>Next</h2><p>A teaser</p></article></div>", TEXT),
+]
+
+
+def framed(html: str) -> str:
+    return f"<body><header><h1>Site</h1></header><nav>{LINKS}</nav>{html}<footer>Ours</footer>"
+
+
+@pytest.mark.parametrize("html, text", LAYOUTS, ids=range(len(LAYOUTS)))
+def test_common_layouts(html, text):
+    assert main_text(html, sample_weights()) == text
+    assert main_text(framed(html), sample_weights()) == text
+
+
+def test_the_text_depends_on_both_the_weights_and_the_scan(monkeypatch):
+    html = framed(f'<article>{ARTICLE}</article><div class="ad">{TWO}</div>')
+    assert main_text(html, sample_weights()) == TEXT != main_text(html, Weights({}, {}))
+    monkeypatch.setattr(extraction, "best_run", lambda scores: (0, len(scores)))
+    monkeypatch.setattr(extraction, "_LEAST_SCORE", float("-inf"))
+    assert main_text(html, sample_weights()).endswith(f"{TEXT} {TWO} Ours")
+
+
+def test_a_class_word_of_the_corpus_is_learnt_and_serves_another_layout(spark):
+    remarks = f'<div class="leserbriefe"><p>{OTHER}</p></div>'
+    marked = table(spark, [(1, None, f"<article>{ARTICLE}</article>{remarks}")] * 30, PAGES)
+    held_out = f"<section>{ARTICLE}</section>{remarks}"
+    assert main_text(held_out, sample_weights()) != TEXT
+    assert main_text(held_out, learn_weights(marked)) == TEXT
+
+
 def test_comments_without_any_label_are_told_from_the_article_by_their_place():
     article = [prose(number, 50) for number in range(3)]
     comment = f"<div><div>reader</div><p>{prose('comment', 25)}</p></div>"
     blocks = "".join(f"<p>{text}</p>" for text in article)
     html = f"<div>{LINKS}</div><div><h1>Title</h1>{blocks}</div><div>{comment * 4}</div>"
-    assert main_text(html, {}) == " ".join(["Title", *article])
+    assert main_text(html, sample_weights()) == " ".join(["Title", *article])
 
 
 @pytest.mark.parametrize(
@@ -71,7 +125,7 @@ def test_comments_without_any_label_are_told_from_the_article_by_their_place():
     ids=range(6),
 )
 def test_awkward_markup(html, text):
-    assert main_text(html, {}) == text
+    assert main_text(html, sample_weights()) == text
 
 
 def test_odd_rows(spark):
