@@ -103,9 +103,10 @@ def _kmers(text: Column, method: OrderMinHash) -> Column:
     padded = F.concat(padding, F.transform(symbols, lambda symbol: F.xxhash64(symbol)), padding)
 
     def windows(hashes: Column) -> Column:
-        count = F.size(hashes) - method.k + 1
-        shifted = [F.slice(hashes, 1 + offset, count) for offset in range(method.k)]
-        return F.transform(F.arrays_zip(*shifted), lambda window: F.xxhash64(window))
+        def starting_at(first: Column) -> Column:
+            return F.xxhash64(*[F.get(hashes, first + offset) for offset in range(method.k)])
+
+        return F.transform(F.sequence(F.lit(0), F.size(hashes) - method.k), starting_at)
 
     return _let(padded, windows)
 
@@ -118,17 +119,13 @@ def _numbered(kmers: Column) -> Column:
     """
 
     def numbered(entries: Column) -> Column:
-        def ends_run(count: Column) -> Column:
-            return ~_hash(F.get(entries, count)).eqNullSafe(_hash(F.element_at(entries, count)))
-
-        def count_through_runs(ends: Column) -> Column:
-            def run(end: Column, number: Column) -> Column:
-                return F.sequence(F.lit(1), end - F.coalesce(F.get(ends, number - 1), F.lit(0)))
+        def with_number(entry: Column, index: Column) -> Column:
+            run = entry.bitwiseAND(~_PLACE)
+            is_repeat = F.get(entries, index - 1) >= run
+            occurrence = F.when(is_repeat, index + 1 - count_below(entries, run)).otherwise(1)
+            return _entry(F.xxhash64(F.shiftright(entry, 32), occurrence), _place(entry))
 
-            return F.flatten(F.transform(ends, run))
-
-        run_ends = F.filter(F.sequence(F.lit(1), F.size(entries)), ends_run)
-        return F.zip_with(entries, _let(run_ends, count_through_runs), _rehashed)
+        return F.transform(entries, with_number)
 
     return _let(F.sort_array(F.transform(kmers, _entry)), numbered)
 
@@ -151,14 +148,6 @@ def _entry(hashed: Column, place: Column) -> Column:
     return hashed.bitwiseAND(~_PLACE).bitwiseOR(place)
 
 
-def _rehashed(entry: Column, salt: Column) -> Column:
-    return _entry(F.xxhash64(_hash(entry), salt), _place(entry))
-
-
-def _hash(entry: Column) -> Column:
-    return F.shiftright(entry, 32)
-
-
 def _place(entry: Column) -> Column:
     return entry.bitwiseAND(_PLACE)
 
