@@ -2,7 +2,7 @@
 
 A softmax over a web vocabulary is out of reach, so a token's probability is that of its class
 given the preceding classes, from the neural model, times its smoothed share of the class, from
-exact counts. The most frequent words are classes of their own, other common words are classed by
+exact counts. The most frequent words are classes of their own, other frequent ones are classed by
 their ending, and rare and unknown words share a class. The probabilities of all training tokens
 and one unknown token add up to 1 in every context, just as those of the unigram base do.
 """
@@ -30,18 +30,27 @@ _LONGEST_COMMON_WORD = 64
 _COUNTED_AT_ONCE = 400_000
 _TEXTS_SCORED_AT_ONCE = 64
 _WAVE_GROWTH = 8
+# `rare` holds the words that are not broadcast, and `is_rare` one bit per token for their places.
+_ENCODED = (
+    "doc_id bigint, held_out boolean, classes binary, log_counts double, rare array<binary>, "
+    "is_rare binary"
+)
 
 
 @dataclass(frozen=True)
 class Settings:
     """The model's shape and training.
 
-    A word is *common*, and broadcast with its count, if it makes up at least one in
-    `max_common_words` tokens; the counts of all others are joined. Every training token is learnt
-    from `epochs` times, in shards of about `shard_tokens` whose parameters are averaged.
+    A word is *frequent*, and gets a class by its rank or ending, if it occurs three times and makes
+    up one in `vocabulary` tokens. Every training token is learnt from `epochs` times, in shards of
+    about `shard_tokens` whose parameters are averaged.
+
+    Up to `max_common_words` frequent words of at most 64 bytes are broadcast, and all others are
+    joined. That changes no result.
     """
 
     classes: int = 256
+    vocabulary: int = 1_000_000
     context: int = 3
     dimensions: int = 32
     noise_samples: int = 32
@@ -71,15 +80,14 @@ def score_documents(
     tokens, types = (value or 0 for value in counts.agg(F.sum("n"), F.count("*")).first())
     mass = tokens + _SMOOTHING * (types + 1)
 
-    least = max(3, math.ceil(tokens / settings.max_common_words))
-    is_common = (F.col("n") >= least) & (F.length("word") <= _LONGEST_COMMON_WORD)
-    vocabulary, prior = _classify(counts.where(is_common), mass, settings.classes)
-    encode = partial(_encode, vocabulary=docs.sparkSession.sparkContext.broadcast(vocabulary))
-    schema = (
-        "doc_id bigint, held_out boolean, classes binary, log_counts double, rare array<binary>"
-    )
-    encoded = map_rows(texts, encode, schema).withColumn("row", F.monotonically_increasing_id())
-    encoded = save(encoded, "encoded")
+    is_frequent = F.col("n") >= max(3, math.ceil(tokens / settings.vocabulary))
+    is_short = F.length("word") <= _LONGEST_COMMON_WORD
+    is_common = is_frequent & is_short & (F.col("n") >= tokens / settings.max_common_words)
+    classed, prior = _classify(counts.where(is_frequent), mass, settings.classes)
+    vocabulary = docs.sparkSession.sparkContext.broadcast(_numbered(classed.where(is_common)))
+    encode = partial(_encode, vocabulary=vocabulary)
+    encoded = map_rows(texts, encode, _ENCODED).withColumn("row", F.monotonically_increasing_id())
+    encoded = _with_joined_classes(save(encoded, "encoded"), classed.where(~is_common))
 
     model = LogBilinear(prior, settings.context, settings.dimensions)
     parameters = _train(encoded.where("NOT held_out"), model, tokens, settings)
@@ -124,22 +132,60 @@ def _count(rows: Rows) -> Rows:
     yield from counts.items()
 
 
-def _classify(common: DataFrame, mass: float, n_classes: int) -> tuple[tuple, np.ndarray]:
-    """Each common word's number, the class and log count by number, and each class's share."""
-    table = common.toArrow().sort_by([("n", "descending"), ("word", "ascending")])
-    words, counts = table["word"].to_pylist(), table["n"].to_numpy() + _SMOOTHING
-    n_own = min(len(words), (n_classes - 1) // 2)
-    endings: Counter = Counter()
-    for word, count in zip(words[n_own:], counts[n_own:]):
-        endings[word[-2:]] += count
-    ranked = endings.most_common(n_classes - 1 - n_own)
-    by_ending = {ending: 1 + n_own + place for place, (ending, _) in enumerate(ranked)}
-    shared = [by_ending.get(word[-2:], _RARE_CLASS) for word in words[n_own:]]
-    classes = np.array([_RARE_CLASS, *range(1, n_own + 1), *shared], np.uint16)
-    counts = np.concatenate([[mass - counts.sum()], counts])
-    lifts = np.concatenate([[0], np.log10(counts[1:] / _SMOOTHING)])
-    numbers = {word: number for number, word in enumerate(words, 1)}
-    return (numbers, classes, lifts), np.bincount(classes, counts) / mass
+def _classify(frequent: DataFrame, mass: float, n_classes: int) -> tuple[DataFrame, np.ndarray]:
+    """The frequent words with their `word_class`, and each class's share of all tokens."""
+    smoothed = F.sum(F.col("n") + _SMOOTHING).alias("total")
+
+    def leading(rows: DataFrame, key: Column, count: int) -> list[bytes]:
+        totals = rows.groupBy(key.alias("key")).agg(smoothed)
+        return [bytes(row[0]) for row in totals.orderBy(F.desc("total"), "key").take(count)]
+
+    def place_in(keys: list[bytes], key: Column) -> Column:
+        listed = F.split(F.lit(",".join(f"x{key.hex().upper()}" for key in keys)), ",")
+        return F.nullif(F.array_position(listed, F.concat(F.lit("x"), F.hex(key))), F.lit(0))
+
+    frequent, word = save(frequent, "frequent"), F.col("word")
+    ending = F.substring(word, -2, 2)
+    words = leading(frequent, word, (n_classes - 1) // 2)
+    own = place_in(words, word)
+    endings = leading(frequent.where(own.isNull()), ending, n_classes - 1 - len(words))
+    word_class = F.coalesce(own, len(words) + place_in(endings, ending), F.lit(_RARE_CLASS))
+    classed = frequent.withColumn("word_class", word_class)
+    shares = np.zeros(1 + len(words) + len(endings))
+    for number, total in classed.groupBy("word_class").agg(smoothed).collect():
+        shares[number] = total
+    shares[_RARE_CLASS] += mass - shares.sum()
+    return classed, shares / mass
+
+
+def _numbered(common: DataFrame) -> tuple[dict, np.ndarray, np.ndarray]:
+    """Each common word's number from 1, and by number its class and what its count adds."""
+    table = common.toArrow()
+    numbers = {word: number for number, word in enumerate(table["word"].to_pylist(), 1)}
+    classes = np.append(_RARE_CLASS, table["word_class"].to_numpy()).astype(np.uint16)
+    return numbers, classes, np.log10(np.append(0, table["n"].to_numpy()) / _SMOOTHING + 1)
+
+
+def _with_joined_classes(encoded: DataFrame, joined: DataFrame) -> DataFrame:
+    """Puts in the classes of the frequent words that were not broadcast."""
+    joined = joined.where(F.col("word_class") != _RARE_CLASS)
+    if joined.isEmpty():
+        return encoded
+
+    def fill_in(rows: Rows) -> Rows:
+        for row, classes, is_rare, found in rows:
+            indexes, numbers = np.array(found).T
+            filled = np.frombuffer(classes, np.uint16).copy()
+            places = np.flatnonzero(np.unpackbits(np.frombuffer(is_rare, np.uint8)))
+            filled[places[indexes]] = numbers
+            yield row, filled.tobytes()
+
+    words = encoded.select("row", F.posexplode("rare").alias("index", "word")).join(joined, "word")
+    found = words.groupBy("row").agg(F.collect_list(F.array("index", "word_class")))
+    affected = encoded.select("row", "classes", "is_rare").join(found, "row")
+    filled = save(map_rows(affected, fill_in, "row bigint, filled binary"), "filled")
+    classes = F.coalesce("filled", "classes")
+    return encoded.join(filled, "row", "left").withColumn("classes", classes)
 
 
 def _encode(rows: Rows, vocabulary: Broadcast) -> Rows:
@@ -147,8 +193,8 @@ def _encode(rows: Rows, vocabulary: Broadcast) -> Rows:
     for doc_id, text, held_out in rows:
         tokens = _tokens(text)
         numbers = np.fromiter(map(number_of.get, tokens, repeat(0)), np.intp, len(tokens))
-        rare = list(compress(tokens, (numbers == 0).tolist()))
-        yield doc_id, held_out, classes[numbers].tobytes(), float(lifts[numbers].sum()), rare
+        rare = list(compress(tokens, (numbers == 0).tolist())), np.packbits(numbers == 0).tobytes()
+        yield doc_id, held_out, classes[numbers].tobytes(), float(lifts[numbers].sum()), *rare
 
 
 def _train(encoded: DataFrame, model: LogBilinear, tokens: int, settings: Settings) -> np.ndarray:

@@ -64,6 +64,15 @@ def test_counts_and_base_are_exact_for_broadcast_and_joined_words(spark, max_com
     assert_same_rows([(*row[:5], round(row[5], 5)) for row in rows_of(scores)], expected)
 
 
+def test_scores_do_not_depend_on_which_words_are_broadcast(spark):
+    docs = documents(spark, [f"{prose(n, 40, 300)} the {'long' * 20} the" for n in range(100)])
+    few, every = (
+        rows_of(score_documents(docs, F.col("doc_id") % 5 == 1, Settings(max_common_words=count)))
+        for count in (50, 1_000_000)
+    )
+    assert [row[-1] for row in sorted(few)] == pytest.approx([row[-1] for row in sorted(every)])
+
+
 def test_word_order_is_learnt_across_shards_and_waves(spark):
     chance = random.Random(3)
     texts = [
