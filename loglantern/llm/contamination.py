@@ -6,12 +6,15 @@ threshold is turned into a Jaccard threshold for each partition. Items fall into
 1, 2, 4, ... shingles. For each class a document is read as overlapping windows of twice that
 size, so that a quoted item lies within one window and makes up a known share of it. Candidates
 are then verified against the whole document.
+
+The documents are read once, however many items there are. A Bloom filter of bounded size lets only
+those of their band values and shingles through that an item may share, and these are joined.
 """
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
-from functools import partial, reduce
+from functools import partial
 
 import numpy as np
 from pyspark import Broadcast
@@ -20,19 +23,24 @@ from pyspark.sql import functions as F
 
 from loglantern.llm.tasks import (
     DOCUMENT_KEY,
+    KEY_FIELDS,
     Rows,
-    document_key,
+    keyed_texts,
     map_rows,
     packed,
     save,
-    texts_of,
     utf8,
     whole_rows,
 )
-from loglantern.llm.words import distinct, found_in, plain_words, shingles
+from loglantern.llm.words import distinct, plain_words, shingles
+
+# By the width of their shingles, the size classes of the items, each with its number of bands.
+Classes = Mapping[int, Mapping[int, int]]
 
-_FILTER_BITS = 2**22 - 1
 _SHINGLES_HASHED_AT_ONCE = 4096
+# A value sets one bit of one word of the filter for each of these offsets into its own bits. The
+# highest are of no use, since those of a minimum are all alike.
+_BIT_OFFSETS = (24, 30, 36, 42)
 
 
 @dataclass(frozen=True)
@@ -62,26 +70,26 @@ def find_contamination(
     docs: DataFrame,
     items: DataFrame,
     containment: Containment = Containment(),
-    index_bytes: int = 2**23,
+    index_bytes: int = 2**26,
 ) -> DataFrame:
     """A row per document and item in it: `doc_id`, `item_id`, `n_shingles` and `n_shared`.
 
     `items` has `item_id` and `text`. Case and ASCII punctuation are ignored. An item of fewer
-    words than a shingle matches only a document of just those words, and null or wordless texts
-    match nothing. Repeated items count once, repeated documents each time, and null ids are passed
-    through. Other columns are ignored; if either table is empty, so is the result.
+    words than a shingle is found wherever just those words follow each other, and null or wordless
+    texts match nothing. Repeated items count once, repeated documents each time, and null ids are
+    passed through. Other columns are ignored; if either table is empty, so is the result.
 
-    The documents are not shuffled. The items are indexed and broadcast in shards of about
-    `index_bytes` of text, and each shard takes one pass over the documents.
+    Only a filter of at most `index_bytes` is broadcast. One that is too small for the items lets
+    more through to be shuffled, and changes no result.
     """
-    return _matches(docs, items, containment, index_bytes).drop("version")
+    return _matches(docs, items, containment, index_bytes).drop(*DOCUMENT_KEY[1:])
 
 
 def drop_contaminated(
     docs: DataFrame,
     items: DataFrame,
     containment: Containment = Containment(),
-    index_bytes: int = 2**23,
+    index_bytes: int = 2**26,
 ) -> DataFrame:
     """The rows of `docs`, with all columns, in which `find_contamination` finds no item."""
     matches = _matches(docs, items, containment, index_bytes)
@@ -93,75 +101,101 @@ def drop_contaminated(
 def _matches(
     docs: DataFrame, items: DataFrame, containment: Containment, index_bytes: int
 ) -> DataFrame:
-    items = items.select(F.col("item_id").cast("bigint"), utf8().alias("text")).distinct()
-    # An item's signature takes about as much room as 64 bytes of text do once they are shingled.
-    size = items.agg(F.sum(F.length("text") + 64)).first()[0] or 0
-    shards = max(1, math.ceil(size / index_bytes))
-    texts = texts_of(docs, document_key()[1])
-    schema = "doc_id bigint, version int, item_id bigint, n_shingles bigint, n_shared bigint"
-
-    def search_shard(shard: int) -> DataFrame:
-        chosen = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(shards)) == shard)
-        index = docs.sparkSession.sparkContext.broadcast(_index(chosen.collect(), containment))
-        return map_rows(texts, partial(_search, index=index, containment=containment), schema)
-
-    return reduce(DataFrame.union, map(search_shard, range(shards)))
-
-
-def _index(items: Sequence[tuple], containment: Containment) -> dict:
-    """The items' ids and sets, and for each size class the sorted band values with their items."""
-    sets = [distinct(shingles(plain_words(bytes(text)), containment.width)) for _, text in items]
-    classes: dict[int, list[int]] = {}
-    for number, elements in enumerate(sets):
-        if len(elements):
-            classes.setdefault(1 << (len(elements) - 1).bit_length(), []).append(number)
-    tables = []
-    for size, numbers in sorted(classes.items()):
-        bands = containment.bands(min(len(sets[number]) for number in numbers), 2 * size)
-        multipliers = _multipliers(bands)
-        values = np.concatenate([_block_minima(sets[n], size, multipliers)[0] for n in numbers])
-        order = np.argsort(values)
-        tables.append((size, bands, values[order], np.repeat(numbers, bands)[order]))
-    return {"ids": [item_id for item_id, _ in items], "sets": sets, "tables": tables}
-
-
-def _search(rows: Rows, index: Broadcast, containment: Containment) -> Rows:
-    ids, sets, tables = (index.value[part] for part in ("ids", "sets", "tables"))
-    if not tables:
-        return
-    multipliers = _multipliers(max(bands for _, bands, _, _ in tables))
-    # Most values are in no table, which one look at their last bits tells.
-    seen = np.zeros(_FILTER_BITS + 1, bool)
-    for _, _, values, _ in tables:
-        seen[values & _FILTER_BITS] = True
-    for doc_id, text, version in rows:
-        in_order = shingles(plain_words(text), containment.width)
-        if not len(in_order):
-            continue
-        candidates = set(_candidates(in_order, tables, multipliers, seen))
-        whole = np.sort(in_order) if candidates else in_order
-        for number in sorted(candidates):
-            shared = int(found_in(whole, sets[number]).sum())
-            if 100 * shared >= containment.percent * len(sets[number]):
-                yield doc_id, version, ids[number], len(sets[number]), shared
-
-
-def _candidates(
-    in_order: np.ndarray, tables: list[tuple], multipliers: np.ndarray, seen: np.ndarray
-) -> Iterator[int]:
-    """The items that agree in some band with a window of their size class."""
-    block = tables[0][0]
+    sets = _item_sets(items, containment)
+    # A class spans a factor of two, so there are a few dozen at most.
+    smallest = sets.groupBy("width", "size").agg(F.min(F.size("elements"))).collect()
+    classes: dict[int, dict[int, int]] = {}
+    for width, size, least in sorted(smallest):
+        classes.setdefault(width, {})[size] = containment.bands(least, 2 * size)
+    sign = partial(_sign, classes=classes)
+    signatures = map_rows(sets.drop("item_id"), sign, "item bigint, bands array<bigint>")
+    bands = save(signatures.select("item", F.explode("bands").alias("value")), "bands")
+    values = bands.select("value").union(sets.select(F.explode("elements")))
+    sieve = docs.sparkSession.sparkContext.broadcast(_bloom_filter(values, index_bytes))
+
+    probe = partial(_probe, sieve=sieve, classes=classes)
+    schema = f"{KEY_FIELDS}, probes array<bigint>, held array<bigint>"
+    hits = map_rows(keyed_texts(docs), probe, schema)
+    hits = save(hits.withColumn("row", F.monotonically_increasing_id()), "hits")
+    probes = hits.select("row", F.explode("probes").alias("value"))
+    candidates = probes.join(bands, "value").select("row", "item").distinct()
+    verified = candidates.join(hits, "row").join(sets, "item").select(
+        *DOCUMENT_KEY,
+        "item_id",
+        F.size("elements").cast("bigint").alias("n_shingles"),
+        F.size(F.array_intersect("held", "elements")).cast("bigint").alias("n_shared"),
+    )
+    return verified.where(F.col("n_shared") * 100 >= F.col("n_shingles") * containment.percent)
+
+
+def _item_sets(items: DataFrame, containment: Containment) -> DataFrame:
+    """Each distinct item with a number, its shingles, their `width` and its `size` class."""
+
+    def shingle(rows: Rows) -> Rows:
+        for item_id, text in rows:
+            if words := plain_words(text):
+                elements = distinct(shingles(words, containment.width)).view(np.int64)
+                size = 1 << (len(elements) - 1).bit_length()
+                yield item_id, min(len(words), containment.width), size, elements
+
+    texts = items.select(F.col("item_id").cast("bigint"), utf8().alias("text")).distinct()
+    sets = map_rows(texts, shingle, "item_id bigint, width int, size int, elements array<bigint>")
+    return save(sets.withColumn("item", F.monotonically_increasing_id()), "items")
+
+
+def _sign(rows: Rows, classes: Classes) -> Rows:
+    for width, size, elements, item in rows:
+        multipliers = _multipliers(classes[width][size])
+        yield item, _block_minima(np.array(elements, np.int64), size, multipliers)[0]
+
+
+def _bloom_filter(values: DataFrame, max_bytes: int) -> np.ndarray:
+    """A filter with a 64-bit word for each `value`, or as many as fit."""
+    words = 1 << min(values.count().bit_length(), max(1, max_bytes // 8).bit_length() - 1)
+    bits = " | ".join(f"shiftleft(1L, int(shiftright(value, {at}) & 63))" for at in _BIT_OFFSETS)
+    place = F.col("value").bitwiseAND(words - 1).alias("place")
+    filled = values.groupBy(place).agg(F.bit_or(F.expr(bits)).alias("bits")).toArrow()
+    sieve = np.zeros(words, np.int64)
+    sieve[filled["place"].to_numpy()] = filled["bits"].to_numpy()
+    return sieve
+
+
+def _passing(values: np.ndarray, sieve: np.ndarray) -> np.ndarray:
+    """The values that the filter may hold. Most are turned away by their first bit."""
+    for offset in _BIT_OFFSETS:
+        if len(values):
+            values = values[sieve[values & (len(sieve) - 1)] >> (values >> offset & 63) & 1 == 1]
+    return values
+
+
+def _probe(rows: Rows, sieve: Broadcast, classes: Classes) -> Rows:
+    """For the documents that have any, the band values and the shingles that pass the filter."""
+    bands = [count for sizes in classes.values() for count in sizes.values()]
+    multipliers = _multipliers(max(bands, default=0))
+    for *key, text in rows:
+        words, probes, held = plain_words(text), [], []
+        for width, sizes in classes.items():
+            in_order = shingles(words, width).view(np.int64)
+            # A band value is the hash of a shingle, so without a shared one none can agree.
+            if len(shared := _passing(in_order, sieve.value)):
+                held.append(shared)
+                probes += [_passing(v, sieve.value) for v in _windows(in_order, sizes, multipliers)]
+        if any(map(len, probes)):
+            yield *key, distinct(np.concatenate(probes)), distinct(np.concatenate(held))
+
+
+def _windows(
+    in_order: np.ndarray, sizes: Mapping[int, int], multipliers: np.ndarray
+) -> Iterator[np.ndarray]:
+    """For each size class, in ascending order, the band values of a document's windows."""
+    block = min(sizes)
     minima = _block_minima(in_order, block, multipliers)
-    for size, bands, values, owners in tables:
+    for size, bands in sizes.items():
         if size > block:
             minima = np.minimum.reduceat(minima, np.arange(0, len(minima), size // block))
             block = size
         windows = np.minimum(minima[:-1], minima[1:]) if len(minima) > 1 else minima
-        probes = windows[:, :bands].ravel()
-        probes = probes[seen[probes & _FILTER_BITS]]
-        for value in set(probes[found_in(values, probes)].tolist()):
-            first, end = values.searchsorted(value), values.searchsorted(value, "right")
-            yield from owners[first:end].tolist()
+        yield windows[:, :bands].ravel()
 
 
 def _block_minima(elements: np.ndarray, block: int, multipliers: np.ndarray) -> np.ndarray:

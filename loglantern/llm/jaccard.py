@@ -30,14 +30,14 @@ from xxhash import xxh3_128_digest
 from loglantern.llm.divide_skip import InvertedIndex
 from loglantern.llm.tasks import (
     DOCUMENT_KEY,
+    KEY_FIELDS,
     Rows,
-    document_key,
+    keyed_texts,
     map_groups,
     map_rows,
     packed,
     per_document,
     save,
-    texts_of,
     whole_rows,
 )
 from loglantern.llm.words import distinct, found_in, shingles, spaced_words
@@ -153,11 +153,11 @@ def similar_links(
 
 def _sketched(docs: DataFrame, similarity: Similarity) -> tuple[DataFrame, DataFrame, DataFrame]:
     """The texts, the sketch of each with a `node` of its own, and the first node of each set."""
-    texts = texts_of(docs, document_key()[1]).select(*DOCUMENT_KEY, "text")
+    texts = keyed_texts(docs)
     # The sample is a tenth of a set more than a prefix, so a prefix can avoid frequent shingles.
     share = min(1, (110 - similarity.percent) / 100)
     sketch = partial(_sketch, similarity=similarity, share=share)
-    sketches = map_rows(texts, sketch, f"doc_id bigint, version int, {_SKETCH}")
+    sketches = map_rows(texts, sketch, f"{KEY_FIELDS}, {_SKETCH}")
     sketches = save(sketches.withColumn("node", F.monotonically_increasing_id()), "sketches")
     nodes = sketches.where("size > 0").groupBy("digest").agg(F.min("node").alias("node"))
     return texts, sketches, save(nodes, "nodes")

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from loglantern.llm.tasks import (
     DOCUMENT_KEY,
+    KEY_FIELDS,
     Rows,
     document_key,
     map_groups,
@@ -35,8 +36,8 @@ from loglantern.operators.scaling import attach, with_running_total
 BLOCK_ROWS = 2000
 
 _SETTLED = 1e-9
-_SIZED = "source string, doc_id bigint, version int, size bigint"
-_UNIT = f"{_SIZED}, copies double"
+_UNIT = f"source string, {KEY_FIELDS}, size bigint, copies double"
+_SIZE, _COPIES = -2, -1
 
 
 def cyclic_weights(docs: DataFrame, cycle: Sequence[float]) -> DataFrame:
@@ -70,7 +71,7 @@ def plan_mixture(
     are drawn like all others, and ties in size go by id. Other columns are ignored, and no rows
     give no rows. Equal inputs give equal results, however they are partitioned.
     """
-    return _planned(docs, weights, budget, max_repeats, seed, block_rows).drop("version")
+    return _planned(docs, weights, budget, max_repeats, seed, block_rows).drop(*DOCUMENT_KEY[1:])
 
 
 def mix_documents(
@@ -104,11 +105,11 @@ def _planned(
         raise ValueError("budget, max_repeats or block_rows is out of range")
 
     def measure(rows: Rows) -> Rows:
-        for doc_id, text, version, source in rows:
-            yield source, doc_id, version, len(text.split())
+        for *identity, text in rows:
+            yield *identity, len(text.split())
 
-    texts = texts_of(docs, document_key()[1], F.col("source").cast("string"))
-    sizes = save(map_rows(texts, measure, _SIZED), "sizes")
+    texts = texts_of(docs, F.col("source").cast("string")).select("source", *document_key(), "text")
+    sizes = save(map_rows(texts, measure, f"source string, {KEY_FIELDS}, size bigint"), "sizes")
     sources = save(_targets(sizes, weights, budget, max_repeats), "targets")
     rate = F.coalesce(F.try_divide("target", "source_size"), F.lit(0.0))
     units = attach(sizes, sources.select("source", rate.alias("copies")), ["source"])
@@ -172,18 +173,22 @@ def _fly_block(key: tuple, rows: Rows, seed: int) -> Rows:
         undecided.append(list(row))
         if len(undecided) == 3:
             _flight_step(undecided, chance)
-        for unit in [unit for unit in undecided if abs(unit[3] - round(unit[3])) < _SETTLED]:
+        for unit in [unit for unit in undecided if _is_settled(unit[_COPIES])]:
             undecided.remove(unit)
-            yield source, *unit[:3], float(round(unit[3]))
+            yield source, *unit[:_COPIES], float(round(unit[_COPIES]))
     if blocks == 1:
         _land(undecided)
     for unit in undecided:
         yield source, *unit
 
 
+def _is_settled(copies: float) -> bool:
+    return abs(copies - round(copies)) < _SETTLED
+
+
 def _flight_step(units: list[list], chance: random.Random) -> None:
     """Moves three units along the null space of both constraints until one is whole."""
-    first, second, third = (unit[2] for unit in units)
+    first, second, third = (unit[_SIZE] for unit in units)
     # The cross product of the sizes with (1, 1, 1) changes neither the words nor the documents.
     direction = (second - third, third - first, first - second)
     if not any(direction):
@@ -191,22 +196,23 @@ def _flight_step(units: list[list], chance: random.Random) -> None:
     forward = backward = math.inf
     for unit, slope in zip(units, direction):
         if slope:
-            below, above = unit[3] % 1, -unit[3] % 1
+            below, above = unit[_COPIES] % 1, -unit[_COPIES] % 1
             forward = min(forward, (above if slope > 0 else below) / abs(slope))
             backward = min(backward, (below if slope > 0 else above) / abs(slope))
     # These odds leave every unit's expectation where it was.
     step = forward if chance.random() * (forward + backward) < backward else -backward
     for unit, slope in zip(units, direction):
-        unit[3] += step * slope
+        unit[_COPIES] += step * slope
 
 
 def _land(units: list[list]) -> None:
     """Takes the corner of the cube that best keeps the words, and then the documents."""
 
     def imbalance(corner: tuple[int, ...]) -> tuple[float, float]:
-        changes = [copies - unit[3] for copies, unit in zip(corner, units)]
-        return abs(sum(change * unit[2] for change, unit in zip(changes, units))), abs(sum(changes))
+        changes = [copies - unit[_COPIES] for copies, unit in zip(corner, units)]
+        words = sum(change * unit[_SIZE] for change, unit in zip(changes, units))
+        return abs(words), abs(sum(changes))
 
-    corners = product(*[(math.floor(unit[3]), math.ceil(unit[3])) for unit in units])
+    corners = product(*[(math.floor(unit[_COPIES]), math.ceil(unit[_COPIES])) for unit in units])
     for unit, copies in zip(units, min(corners, key=imbalance)):
-        unit[3] = float(copies)
+        unit[_COPIES] = float(copies)

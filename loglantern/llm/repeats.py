@@ -24,12 +24,13 @@ from xxhash import xxh3_128_digest
 from loglantern.llm.difference_cover import suffix_array
 from loglantern.llm.tasks import (
     DOCUMENT_KEY,
+    KEY_FIELDS,
     Rows,
     document_key,
+    keyed_texts,
     map_rows,
     per_document,
     save,
-    texts_of,
     utf8,
     whole_rows,
 )
@@ -41,7 +42,7 @@ _WINDOWS_HASHED_AT_ONCE = 2**18
 _PLACE_BITS = np.uint64(2**28 - 1)
 _RANDOM = np.random.default_rng(0).integers(2**64, size=256, dtype=np.uint64) | np.uint64(1)
 
-# One distinct segment: its bytes, whether its anchor is spread, and each (doc_id, version, start).
+# One distinct segment: its bytes, whether its anchor is spread, and each text's key and start.
 Segment = tuple[bytes, bool, list[tuple]]
 
 
@@ -85,10 +86,10 @@ def _repeated_spans(docs: DataFrame, length: int, shard_bytes: int) -> DataFrame
     """`DOCUMENT_KEY` and `spans` of the texts that have any."""
     if length < 1:
         raise ValueError("length must be positive")
-    texts = texts_of(docs, document_key()[1]).where(F.length("text") >= length)
-    segments = _shared_segments(texts.select(*DOCUMENT_KEY, "text"), length, shard_bytes)
+    texts = keyed_texts(docs).where(F.length("text") >= length)
+    segments = _shared_segments(texts, length, shard_bytes)
     shards = segments.repartition("anchor", "portion").sortWithinPartitions("anchor", "portion")
-    schema = "doc_id bigint, version int, begin int, end int, digest binary"
+    schema = f"{KEY_FIELDS}, begin int, end int, digest binary"
     found = save(map_rows(shards, partial(_sort_shards, length=length), schema), "windows")
 
     # A shard reports each window once, so a digest has no more rows than its anchor has shards.
@@ -96,7 +97,7 @@ def _repeated_spans(docs: DataFrame, length: int, shard_bytes: int) -> DataFrame
     reported = found.where(F.col("digest").isNotNull()).withColumn("shards", shards_with_window)
     runs = found.where(F.col("digest").isNull()).union(reported.where("shards > 1").drop("shards"))
     per_text = runs.groupBy(*DOCUMENT_KEY).agg(F.collect_set(F.array("begin", "end")))
-    schema = "doc_id bigint, version int, spans array<struct<begin:int,end:int>>"
+    schema = f"{KEY_FIELDS}, spans array<struct<begin:int,end:int>>"
     return save(map_rows(per_text, _merge_runs, schema), "spans")
 
 
@@ -104,17 +105,17 @@ def _shared_segments(texts: DataFrame, length: int, shard_bytes: int) -> DataFra
     """The segments whose anchor occurs more than once, each with its shard."""
 
     def anchors_of(rows: Rows) -> Rows:
-        for doc_id, version, text in rows:
-            yield doc_id, version, _segments(text, length)[0]
+        for *key, text in rows:
+            yield *key, _segments(text, length)[0]
 
     def cut(rows: Rows) -> Rows:
-        for doc_id, version, text, lone in rows:
+        for *key, text, lone in rows:
             anchors, bounds = (values.tolist() for values in _segments(text, length))
             for number in sorted(set(range(len(anchors))).difference(lone or ())):
                 start, end = bounds[number], bounds[number + 1] + length - 1
-                yield anchors[number], doc_id, version, start, text[start:end]
+                yield anchors[number], *key, start, text[start:end]
 
-    anchors = map_rows(texts, anchors_of, "doc_id bigint, version int, anchors array<bigint>")
+    anchors = map_rows(texts, anchors_of, f"{KEY_FIELDS}, anchors array<bigint>")
     # Totals shrink a frequent anchor in every task, and a lone one still knows where it lies.
     totals = (
         anchors.select(*DOCUMENT_KEY, F.posexplode("anchors").alias("number", "anchor"))
@@ -128,7 +129,7 @@ def _shared_segments(texts: DataFrame, length: int, shard_bytes: int) -> DataFra
     lone = totals.where("n = 1").groupBy(*DOCUMENT_KEY).agg(F.collect_list("number").alias("lone"))
     frequent = save(totals.where("n > 1").select("anchor", "portions"), "frequent")
 
-    schema = "anchor bigint, doc_id bigint, version int, start int, segment binary"
+    schema = f"anchor bigint, {KEY_FIELDS}, start int, segment binary"
     segments = map_rows(attach(texts, lone, DOCUMENT_KEY, "left"), cut, schema)
     portion = F.pmod(F.xxhash64(*DOCUMENT_KEY, "start"), F.col("portions"))
     return segments.join(frequent, "anchor", "left").select(
@@ -203,27 +204,27 @@ def _compare_neighbours(segments: list[Segment], length: int) -> Rows:
     edges = np.flatnonzero(np.diff(repeated, prepend=False)).tolist()
     for begin, end in zip(edges[::2], edges[1::2]):
         number = owners(begin)
-        for doc_id, version, start in segments[number][2]:
+        for *key, start in segments[number][2]:
             shift = start - origins[number]
-            yield doc_id, version, begin + shift, end + shift + length - 1, None
+            yield *key, begin + shift, end + shift + length - 1, None
     is_spread = np.array([spread for _, spread, _ in segments])
     for begin in np.sort(order[~equals_previous & is_spread[owner[order]]]).tolist():
         number = owners(begin)
-        doc_id, version, start = segments[number][2][0]
+        *key, start = segments[number][2][0]
         start += begin - origins[number]
         digest = xxh3_128_digest(joined[begin : begin + length])
-        yield doc_id, version, start, start + length, digest
+        yield *key, start, start + length, digest
 
 
 def _merge_runs(rows: Rows) -> Rows:
-    for doc_id, version, runs in rows:
+    for *key, runs in rows:
         spans: list[tuple[int, int]] = []
         for begin, end in sorted(runs):
             if spans and begin <= spans[-1][1]:
                 spans[-1] = spans[-1][0], max(end, spans[-1][1])
             else:
                 spans.append((begin, end))
-        yield doc_id, version, spans
+        yield *key, spans
 
 
 def _with_spans(rows: DataFrame, spans: DataFrame) -> DataFrame:

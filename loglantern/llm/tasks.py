@@ -15,8 +15,9 @@ from loglantern.session import materialize
 
 Rows = Iterator[tuple]
 
-# Tells rows apart even where ids are missing or repeated; rows that agree in both are copies.
-DOCUMENT_KEY = ["doc_id", "version"]
+# Tells rows apart even where ids are missing or repeated; rows that agree in it are copies.
+DOCUMENT_KEY = ["doc_id", "text_high", "text_low"]
+KEY_FIELDS = ", ".join(f"{name} bigint" for name in DOCUMENT_KEY)
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _ROWS_DECODED_AT_ONCE = 256
@@ -73,8 +74,9 @@ def utf8(column: str = "text") -> Column:
 
 
 def document_key() -> list[Column]:
-    """The columns that `DOCUMENT_KEY` names, from `doc_id` and `text`."""
-    return [F.col("doc_id").cast("bigint").alias("doc_id"), F.hash(utf8()).alias("version")]
+    """The columns that `DOCUMENT_KEY` names: `doc_id`, and a 128-bit hash of `text` in halves."""
+    parts = F.col("doc_id").cast("bigint"), F.xxhash64(utf8()), F.xxhash64(F.lit(1), utf8())
+    return [part.alias(name) for part, name in zip(parts, DOCUMENT_KEY)]
 
 
 def texts_of(docs: DataFrame, *more: Column | str) -> DataFrame:
@@ -83,6 +85,11 @@ def texts_of(docs: DataFrame, *more: Column | str) -> DataFrame:
     return spread(docs.select(doc_id, utf8().alias("text"), *more), "doc_id")
 
 
+def keyed_texts(docs: DataFrame) -> DataFrame:
+    """`DOCUMENT_KEY` and the bytes of `text`, shared out as in `texts_of`."""
+    return texts_of(docs).select(*document_key(), "text")
+
+
 def whole_rows(docs: DataFrame) -> DataFrame:
     """`DOCUMENT_KEY` and a struct `row` of all columns, whose names thus cannot clash with any."""
     return docs.select(*document_key(), F.struct("*").alias("row"))

@@ -12,9 +12,9 @@ from tests.support import assert_same_rows, rows_of
 ITEMS = "item_id bigint, text string"
 
 
-def shingle_set(text: str | None) -> set:
+def shingle_set(text: str | None, width: int) -> set:
     words = plain_words((text or "").encode())
-    return {tuple(words[at : at + 5]) for at in range(max(1, len(words) - 4))} if words else set()
+    return {tuple(words[at : at + width]) for at in range(len(words) - width + 1)}
 
 
 @pytest.mark.parametrize("index_bytes", [2**23, 2000])
@@ -28,8 +28,10 @@ def test_quotations_of_every_size_are_found_anywhere_in_a_text(spark, index_byte
         texts.append(f"{prose(number, chance.randrange(700))} {quoted} {prose(-number, 30)}")
     texts.append(f"{prose('long', 40_000)} “ {items[4].upper().replace(' ', ', ')}")
     expected = []
-    for doc_id, held in enumerate(map(shingle_set, texts)):
-        for item_id, item in enumerate(map(shingle_set, items)):
+    for item_id, text in enumerate(items):
+        width = min(5, len(text.split()))
+        item = shingle_set(text, width)
+        for doc_id, held in enumerate(shingle_set(text, width) for text in texts):
             if 100 * len(item & held) >= 80 * len(item):
                 expected.append((doc_id, item_id, len(item), len(item & held)))
     assert 50 < len(expected) < 110
@@ -38,6 +40,13 @@ def test_quotations_of_every_size_are_found_anywhere_in_a_text(spark, index_byte
     assert_same_rows(found, expected)
 
 
+def test_items_shorter_than_a_shingle_are_found_inside_long_documents(spark):
+    items = table(spark, enumerate(["Who wrote this sonnet?", "zyzzyva", prose("item", 9)]), ITEMS)
+    quotes = ["who wrote this sonnet", "who wrote a sonnet", "Zyzzyva!"]
+    docs = documents(spark, [f"{prose(1, 5000)} {quote} {prose(2, 5000)}" for quote in quotes])
+    assert_same_rows(find_contamination(docs, items), [(0, 0, 1, 1), (2, 1, 1, 1)])
+
+
 def test_odd_rows(spark):
     item = prose("item", 12)
     items = table(spark, [(1, item), (1, item), (None, item), (2, None), (3, "")], ITEMS)

@@ -2,6 +2,8 @@
 
 from collections import Counter
 
+from pyspark.sql import functions as F
+
 import corpus_pipeline
 from tests.llm.support import carries_extras, prose, table
 from tests.support import dicts_of, rows_of
@@ -59,6 +61,15 @@ def test_each_stage_removes_its_case_and_nothing_else(spark, tmp_path):
     assert words == {"a": 12_060, "b": 6030}
 
 
+def test_unnamed_texts_whose_32_bit_hashes_collide_stay_apart(spark):
+    texts = spark.range(400_000).selectExpr("concat('text ', md5(string(id))) AS text")
+    colliding = texts.groupBy(F.hash("text")).agg(F.collect_list("text").alias("pair"))
+    pair = colliding.where("size(pair) > 1").first()["pair"]
+    docs = table(spark, [(None, text, None, "a", 0) for text in pair], DOCUMENTS)
+    kept = corpus_pipeline.without_near_duplicates(spark, docs, "")
+    assert sorted(row["text"] for row in dicts_of(kept)) == sorted(pair)
+
+
 def test_an_empty_corpus_gives_an_empty_mix(spark, tmp_path):
     write_folder(spark, tmp_path, {})
     assert rows_of(corpus_pipeline.run(spark, str(tmp_path))) == []
