@@ -138,13 +138,17 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
-    """What each document loses when all repeated strings of 400 bytes are removed."""
+    """What each document loses and keeps when all repeated strings of 400 bytes are removed.
+
+    In the remaining `text`, the rest of a character that was cut through reads as U+FFFD.
+    """
     return find_repeats(table(spark, folder, "documents"), length=400).select(
         "doc_id",
         "n_bytes",
         (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
         F.size("spans").cast("bigint").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
+        F.make_valid_utf8(F.col("kept").cast("string")).alias("text"),
     )
 
 

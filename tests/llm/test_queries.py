@@ -1,5 +1,6 @@
 """The named queries on the generated tables, against their SQL or held-out truth."""
 
+import hashlib
 import html
 import re
 
@@ -7,6 +8,7 @@ import duckdb
 import pytest
 
 from loglantern.llm import queries
+from tests.llm.test_repeats import brute_force
 from tests.support import assert_same_rows, dicts_of, rows_of
 
 
@@ -46,6 +48,28 @@ def test_page_texts_are_the_articles(spark, folder):
     assert_same_rows(queries.page_texts(spark, folder).select("page_id", "text"), expected)
 
 
+def test_repeated_passages_equal_brute_force(spark, data_root):
+    folder = str(data_root / "sf0.001")
+    docs = rows_of(queries.table(spark, folder, "documents").select("doc_id", "text", "source"))
+    expected = [
+        (doc_id, size, size - len(kept), spans, hashlib.sha256(kept).hexdigest())
+        + (kept.decode(errors="replace"),)
+        for doc_id, size, spans, kept in brute_force(docs, 400)
+    ]
+    assert any(row[2] for row in expected)
+    assert_same_rows(queries.repeated_passages(spark, folder), expected)
+
+
+def test_every_source_of_the_mixture_comes_within_a_document_of_its_target(spark, folder):
+    plan = dicts_of(queries.source_mixture(spark, folder))
+    assert all(row["taken"] <= 2 * row["size"] for row in plan)
+    targets = {row["source"]: row["target"] for row in plan}
+    assert sum(targets.values()) == pytest.approx(1.5 * sum(row["size"] for row in plan))
+    for source, target in targets.items():
+        own = [row for row in plan if row["source"] == source]
+        assert abs(sum(row["taken"] for row in own) - target) <= max(row["size"] for row in own)
+
+
 def test_held_out_toxic_documents_are_caught(spark, data_root):
     folder = str(data_root / "sf0.1")
     scores = queries.toxicity_scores(spark, folder).where("held_out")
