@@ -10,6 +10,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 from loglantern.functions.times import format_iso, hour_start, hourly_batch_id, parse_iso
 from loglantern.operators.scaling import with_portion
 from loglantern.schemas import LOG_COLUMNS, RECORD
+from loglantern.session import default_settings
 from loglantern.sources.tables import overwrite_partitions, read_if_present
 
 UNDATED = "undated"
@@ -17,6 +18,8 @@ UNDATED = "undated"
 FILE_ROWS = 500_000
 # Spare tasks, so that two full portions are seldom hashed to the same one.
 _TASKS_PER_FILE = 4
+# Late records touch many hours with few bytes. Creating those files is still work for all cores.
+_MANY_SMALL_FILES = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "64KB"}
 
 
 @dataclass(frozen=True)
@@ -78,7 +81,8 @@ def landed_batch_id() -> Column:
 
 def write_landed(rows: DataFrame, zones: Zones, subfolder: str) -> None:
     """Writes rows that have a `batch_id` to the raw zone, split by the column `subfolder`."""
-    overwrite_partitions(_as_records(rows), zones.raw(), ["batch_id", subfolder], "json")
+    with default_settings(rows.sparkSession, _MANY_SMALL_FILES):
+        overwrite_partitions(_as_records(rows), zones.raw(), ["batch_id", subfolder], "json")
 
 
 def read_landed(

@@ -21,7 +21,14 @@ from loglantern.sources import tables
 from loglantern.sources.zones import Zones, read_landed, write_landed
 from loglantern.streaming.live_tables import advance_leaders
 from loglantern.streaming.once import start_on_new_messages
-from loglantern.streaming.runtime import CarriedTable, accumulate, adding, start_steps, write_epoch
+from loglantern.streaming.runtime import (
+    CarriedTable,
+    accumulate,
+    adding,
+    spread_batch,
+    start_steps,
+    write_epoch,
+)
 
 REJECTS = "messages"
 HOURLY_ALERTS = "hourly_alerts"
@@ -74,7 +81,7 @@ def process_new_batches(
     """Runs the hourly chain on each new version in a stream of raw objects, in any order."""
 
     def process(new_versions: DataFrame, epoch: int) -> None:
-        run_hourly_chain(new_versions, zones, thresholds=thresholds)
+        run_hourly_chain(spread_batch(new_versions), zones, thresholds=thresholds)
 
     return start_steps(uploads, process, zones, "new_batches", every)
 

@@ -68,6 +68,12 @@ def with_ticks(stream: DataFrame, now: Column | None = None) -> DataFrame:
     return stream.unionByName(ticks, allowMissingColumns=True)
 
 
+def spread_batch(rows: DataFrame) -> DataFrame:
+    """Shares out a micro-batch of fewer parts than there are cores, ahead of costly work."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(cores) if rows.rdd.getNumPartitions() < cores else rows
+
+
 def write_epoch(rows: DataFrame, path: str, epoch: int) -> None:
     """Adds a micro-batch's rows to a table, in a folder of their own."""
     tables.write_report(rows.hint("rebalance"), f"{path}/epoch={epoch}")
