@@ -2,7 +2,9 @@
 
 import re
 from collections.abc import Callable
+from contextlib import suppress
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -68,7 +70,9 @@ def _sized_session(spark: SparkSession, size: int) -> SparkSession:
     """A like session with no more state stores, one per shuffle partition, than the input needs."""
     session, setting = spark.newSession(), "spark.sql.shuffle.partitions"
     for key, value in spark.conf.getAll.items() - session.conf.getAll.items():
-        session.conf.set(key, value)
+        # A setting that cannot be changed belongs to the application, which the sessions share.
+        with suppress(AnalysisException):
+            session.conf.set(key, value)
     needed = max(spark.sparkContext.defaultParallelism, size // _BYTES_PER_STATE_STORE)
     session.conf.set(setting, min(needed, int(spark.conf.get(setting))))
     return session
