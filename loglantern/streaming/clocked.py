@@ -74,6 +74,9 @@ def check_by_clock(
         spark = arrivals.sparkSession
         done = progress.before(spark, epoch)
         earliest, clock = _read_clock(arrivals)
+        if clock is None:
+            progress.save(spark, epoch, done)
+            return
         begin = done["hour"]
         if begin is None:
             begin = (clock - grace if earliest is None else earliest) // HOUR
@@ -145,11 +148,12 @@ def read_unchecked(spark: SparkSession, zones: Zones) -> DataFrame:
     return tables.read_if_present(spark, zones.quarantine(UNCHECKED_REQUESTS), _UNCHECKED)
 
 
-def _read_clock(arrivals: DataFrame) -> tuple[int | None, int]:
+def _read_clock(arrivals: DataFrame) -> tuple[int | None, int | None]:
     """In microseconds: a micro-batch's earliest receipt, if any, and how far the topic is read.
 
     A partition with a backlog delivers in every micro-batch. So the topic is read as far as the
-    hindmost of the partitions that delivered, or up to the tick if none did.
+    hindmost of the partitions that delivered, or up to the tick if none did. An empty file gives
+    a micro-batch with neither.
     """
     received = F.unix_micros("received_at")
     partitions = arrivals.groupBy("msg_partition").agg(
