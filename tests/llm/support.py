@@ -12,7 +12,7 @@ from pyspark.sql.types import StructType
 DOCUMENTS = "doc_id bigint, text string, source string"
 
 # Names that the operators give to columns of their own.
-CLASHING = "row version data spans cut node score size copies weight n block label digest".split()
+CLASHING = "row text_low data spans cut node score size copies weight n block label digest".split()
 
 
 def table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:

@@ -8,6 +8,7 @@ import duckdb
 import pytest
 
 from loglantern.llm import queries
+from tests.llm.test_contamination import shingle_set
 from tests.llm.test_repeats import brute_force
 from tests.support import assert_same_rows, dicts_of, rows_of
 
@@ -60,6 +61,22 @@ def test_repeated_passages_equal_brute_force(spark, data_root):
     assert_same_rows(queries.repeated_passages(spark, folder), expected)
 
 
+def test_benchmark_leaks_equal_brute_force(spark, folder):
+    def sets(name: str) -> list[tuple]:
+        rows = rows_of(queries.table(spark, folder, name))
+        return [(key, shingle_set(text, 5)) for key, text, *_ in rows]
+
+    items = sets("benchmark")
+    expected = [
+        (doc_id, item_id, len(item), len(item & held), len(item & held) / len(item))
+        for doc_id, held in sets("documents")
+        for item_id, item in items
+        if len(item & held) * 100 >= len(item) * 80
+    ]
+    assert expected
+    assert_same_rows(queries.benchmark_leaks(spark, folder), expected)
+
+
 def test_every_source_of_the_mixture_comes_within_a_document_of_its_target(spark, folder):
     plan = dicts_of(queries.source_mixture(spark, folder))
     assert all(row["taken"] <= 2 * row["size"] for row in plan)
