@@ -162,6 +162,11 @@ def _buckets(spark: SparkSession, pattern: str) -> list[str]:
     return locations
 
 
+def _batch_files(spark: SparkSession, args: Arguments) -> Arrays:
+    locations = _buckets(spark, args.raw)
+    return buckets.read_batch_files(spark, locations, args.zones, args.batch_id or "")
+
+
 def _newest_files(spark: SparkSession, args: Arguments) -> Arrays:
     return snapshot_files.read_newest(spark, files.bucket_locations(spark, args.processed))
 
@@ -204,12 +209,12 @@ def land(spark: SparkSession, args: Arguments) -> None:
 @_takes("raw", "zones", "--files", "--batch-id", *_THRESHOLDS)
 def hourly_batch(spark: SparkSession, args: Arguments) -> DataFrame:
     """Turn raw batches into snapshots and alerts; plain files get snapshot files beside them."""
-    raw, thresholds = _objects(spark, args, "raw"), _thresholds(args)
+    thresholds = _thresholds(args)
     if args.files:
-        locations = files.bucket_locations(spark, args.raw)
+        locations = _buckets(spark, args.raw)
         buckets.process_batch_files(spark, locations, args.zones, args.batch_id, thresholds)
     else:
-        hourly.run_hourly_chain(raw, args.zones, args.batch_id, thresholds)
+        hourly.run_hourly_chain(_objects(spark, args, "raw"), args.zones, args.batch_id, thresholds)
     return hourly.saved_batch_alerts(spark, args.zones, args.batch_id)
 
 
@@ -224,8 +229,7 @@ def catch_up(spark: SparkSession, args: Arguments) -> DataFrame:
 def read_batches(spark: SparkSession, args: Arguments) -> DataFrame:
     """Read raw batches into typed log rows, and report the malformed ones."""
     if args.files:
-        locations = _buckets(spark, args.raw)
-        return buckets.read_batch_files(spark, locations, args.zones, args.batch_id or "")
+        return _batch_files(spark, args).elements
     return hourly.read_batches(_objects(spark, args, "raw"), args.zones, args.batch_id)
 
 
@@ -302,7 +306,10 @@ def validate(spark: SparkSession, args: Arguments) -> DataFrame:
 @_takes("raw", "zones", "--files", "--batch-id")
 def load_table(spark: SparkSession, args: Arguments) -> DataFrame:
     """Load raw batches into the date-partitioned log table."""
-    log_table.load_log_table(_objects(spark, args, "raw"), args.zones, args.batch_id)
+    if args.files:
+        log_table.load_batch_files(_batch_files(spark, args), args.zones)
+    else:
+        log_table.load_log_table(_objects(spark, args, "raw"), args.zones, args.batch_id)
     return log_table.describe_log_table(spark, args.zones)
 
 
@@ -336,7 +343,10 @@ def import_history(spark: SparkSession, args: Arguments) -> None:
 @_takes("raw", "zones", "--files", "--batch-id")
 def backfill_history(spark: SparkSession, args: Arguments) -> None:
     """Recompute raw batches and replace their rows in the statistics history."""
-    history.backfill_batches(_objects(spark, args, "raw"), args.zones, args.batch_id)
+    if args.files:
+        history.backfill_batch_files(_batch_files(spark, args), args.zones)
+    else:
+        history.backfill_batches(_objects(spark, args, "raw"), args.zones, args.batch_id)
 
 
 @_takes("topic", "zones", "--every")

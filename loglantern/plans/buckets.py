@@ -17,7 +17,7 @@ from loglantern.plans import hourly, manifest, snapshot_files
 from loglantern.schemas import BATCH_KEY, LOG_COLUMNS, RECORD
 from loglantern.session import materialize, pinned
 from loglantern.sources import files
-from loglantern.sources.json_arrays import read_arrays
+from loglantern.sources.json_arrays import Arrays, read_arrays
 from loglantern.sources.zones import UNDATED, Zones, landed_batch_id, read_landed, write_raw_batches
 
 
@@ -28,11 +28,11 @@ def find_batches(spark: SparkSession, locations: Sequence[str], period: str = ""
 
 def read_batch_files(
     spark: SparkSession, locations: Sequence[str], zones: Zones, period: str = ""
-) -> DataFrame:
-    """The typed log rows of the batch files, which may be of any size; reports malformed ones."""
-    batches = read_arrays(find_batches(spark, locations, period), RECORD)
-    hourly.report_unparsed(batches.files, zones.quarantine(hourly.MALFORMED_BATCHES))
-    return parse_timestamps(batches.elements.select(*BATCH_KEY, *LOG_COLUMNS))
+) -> Arrays:
+    """The batch files, which may be of any size, and their typed rows; reports malformed ones."""
+    examined, records = read_arrays(find_batches(spark, locations, period), RECORD)
+    hourly.report_unparsed(examined, zones.quarantine(hourly.MALFORMED_BATCHES))
+    return Arrays(examined, parse_timestamps(records.select(*BATCH_KEY, *LOG_COLUMNS)))
 
 
 def catch_up(

@@ -8,6 +8,7 @@ from loglantern.operators.snapshots import parse_snapshots, snapshot_stats
 from loglantern.operators.statistics import batch_endpoint_stats
 from loglantern.plans import hourly
 from loglantern.schemas import BATCH_KEY, ENDPOINT_STATS
+from loglantern.sources.json_arrays import Arrays
 from loglantern.sources.zones import Zones
 
 HISTORY = "endpoint_stats"
@@ -32,6 +33,11 @@ def backfill_batches(raw_objects: DataFrame, zones: Zones, batch_id: str | None
     _upsert(stats, hourly.examine_batches(batches, zones), "RECOMPUTED", zones)
 
 
+def backfill_batch_files(batches: Arrays, zones: Zones) -> None:
+    """Does the same for the plain files that `buckets.read_batch_files` has read."""
+    _upsert(batch_endpoint_stats(batches.elements, BATCH_KEY), batches.files, "RECOMPUTED", zones)
+
+
 def read_history(spark: SparkSession, zones: Zones) -> DataFrame:
     """The history's rows: batch, endpoint statistics and `origin`."""
     return hourly.read_batch_table(spark, zones.processed(HISTORY), _TABLE)

@@ -9,6 +9,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from loglantern.functions.metrics import holds
 from loglantern.functions.strict_json import to_json
 from loglantern.functions.times import batch_time, utc_date
 from loglantern.operators import batches, snapshots
@@ -87,8 +88,12 @@ def save_outcomes(
     )
     failures = tables.count_per_date(verdicts, _DATE, F.col("failed"))
     stored = tables.read_partitions(spark, path, BATCH_OUTCOME, _DATE, list(failures))
-    known = current_versions(stored).where("failed")
-    new = verdicts.join(known, [*BATCH_KEY, "version_id", "failed"], "anti")
+    noted = current_versions(stored).select(*BATCH_KEY, F.struct("*").alias("noted"))
+    version, noted_version = F.col("version_id"), F.col("noted.version_id")
+    known = holds(F.col("failed") & F.col("noted.failed") & (version <= noted_version))
+    # A file that was put back with an older time still supersedes what was noted of the batch.
+    new = verdicts.join(noted, BATCH_KEY, "left").where(~known)
+    new = new.withColumn("version_id", F.greatest(version, noted_version))
     alerts = F.array_compact(alert_candidates(thresholds, "endpoint", "total_requests"))
     raised = stats.select(*BATCH_KEY, alerts.alias("alerts")).where(F.size("alerts") > 0)
     outcomes = new.join(raised, BATCH_KEY, "left").withColumn("last_modified", F.now())

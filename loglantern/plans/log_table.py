@@ -16,6 +16,7 @@ from loglantern.plans.hourly import examine_batches
 from loglantern.schemas import BATCH_KEY, LOG, LOG_COLUMNS, struct_of
 from loglantern.session import materialize, run_together
 from loglantern.sources import tables
+from loglantern.sources.json_arrays import Arrays
 from loglantern.sources.zones import Zones, read_landed
 
 LOG_TABLE = "api_logs"
@@ -76,6 +77,13 @@ def load_log_table(raw_objects: DataFrame, zones: Zones, batch_id: str | None =
     _replace_batches(batch_logs(batches), examined.select(*BATCH_KEY), placements, zones)
 
 
+def load_batch_files(batches: Arrays, zones: Zones) -> None:
+    """Does the same for the plain files that `buckets.read_batch_files` has read."""
+    placements = batches.elements.select(*BATCH_KEY, utc_date().alias("log_date")).distinct()
+    placements = materialize(placements, "placements")
+    _replace_batches(batches.elements, batches.files.select(*BATCH_KEY), placements, zones)
+
+
 def load_landed_batches(spark: SparkSession, zones: Zones, batch_id: str | None = None) -> None:
     """Does the same for the JSON Lines batches in the zones' own raw folder.
 

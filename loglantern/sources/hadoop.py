@@ -63,7 +63,7 @@ class Storage:
         system, new = self._open(target)
         origin, old = self._open(source)
         system.mkdirs(new.getParent())
-        if not origin.equals(system):
+        if self._volume(origin, old) != self._volume(system, new):
             draft = self._path(new.getParent(), f".{uuid.uuid4().hex}.tmp")
             self._package.FileUtil.copy(origin, old, system, draft, False, self._settings)
             old = draft
@@ -124,6 +124,11 @@ class Storage:
                 status = statuses.next()
                 yield status.getPath().getName(), status
 
+    def _volume(self, system: JavaObject, path: JavaObject) -> str:
+        """The file system, or the mount point, within which a path can be renamed."""
+        uri = system.getUri().toString()
+        return system.getEnclosingRoot(path).toString() if uri.startswith("viewfs:") else uri
+
     def _renamed(self, system: JavaObject, old: JavaObject, new: JavaObject) -> bool:
         """A plain rename, which most file systems refuse if the name is taken."""
         try:

@@ -54,6 +54,8 @@ _SEGMENT_LAYOUT = pa.schema(
     }
 )
 _FILE_START = "^"
+# The text reader's last piece gets a closing brace like all others.
+_AFTER_FILE = False, -1
 # What surrounds the white space before an array, within an empty one, and after it.
 _FRAMES = [f"{_FILE_START}[", "[]", "]}"]
 _IS_MARK = np.isin(np.arange(256), list(b'"[]{},'))
@@ -142,16 +144,21 @@ def _segments(spark: SparkSession, page: list[Row]) -> DataFrame:
     return segments
 
 
-def _block_starts(pieces: DataFrame) -> dict[Block, State]:
-    """The state at the start of each block of the split files, which are no more than the tasks."""
+def _block_starts(pieces: DataFrame) -> dict[Block, State | None]:
+    """The state at the start of each block of the split files, which are no more than the tasks.
+
+    It is None throughout a file whose quotes or brackets do not balance. That is malformed, and
+    all of it after the damage might pass for one element.
+    """
     schema = "path string, size bigint, start bigint, length bigint, ends array<array<bigint>>"
     effects = pieces.where("file_block_length < file_size").mapInArrow(_effects, schema)
     starts = {}
     for _, blocks in groupby(sorted(effects.collect()), itemgetter(0)):
-        quoted, depth = False, 0
+        quoted, depth, own = False, 0, {}
         for *block, ends in blocks:
-            starts[tuple(block)] = quoted, depth
+            own[tuple(block)] = quoted, depth
             quoted, depth = bool(ends[quoted][0]), depth + ends[quoted][1]
+        starts |= own if (quoted, depth) == _AFTER_FILE else dict.fromkeys(own)
     return starts
 
 
@@ -166,10 +173,12 @@ def _effects(batches: Batches) -> Batches:
         yield pa.record_batch([[value] for value in row], names)
 
 
-def _cut(batches: Batches, starts: dict[Block, State]) -> Batches:
+def _cut(batches: Batches, starts: dict[Block, State | None]) -> Batches:
     for block, chunks in groupby(_chunks(batches), itemgetter(0)):
-        path, size, offset, _ = block
-        state = starts[block] if offset else (False, 0)
+        path, size, offset, length = block
+        state = starts[block] if length < size else (False, 0)
+        if state is None:
+            continue
         opener, owed = (None, 0) if offset else (_FILE_START, size)
         held = bytearray()
         for _, data in chunks:

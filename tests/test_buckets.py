@@ -69,7 +69,7 @@ def test_a_batch_rewritten_during_a_run_is_processed_by_the_next(
     put(site, key, json.dumps([GOOD, GOOD]), 100)
 
     def rewrite_and_write(*arguments):
-        put(site, key, json.dumps([FAILED, FAILED | {"endpoint": "/b"}]), 101)
+        put(site, key, json.dumps([FAILED, FAILED | {"endpoint": "/b"}]), 101 if stops else 99)
         write(*arguments)
         if stops:
             raise InterruptedError

@@ -118,6 +118,9 @@ def test_commands_that_write_list_and_restore_files(run, spark, tmp_path, zones)
     for moment, outcome in {"2025-03-03T00:59+01:00": "ABSENT", "2025-03-03": "CURRENT"}.items():
         assert run("restore", stored, stored, moment, tmp_path / "past")[0][2] == outcome
     assert len(run("read-batches", tmp_path / "past" / "*", zones.root, "--files")) == 2
+    assert run("load-table", tmp_path / "past" / "*", zones.root, "--files")[0][:2] == (None, 2)
+    run("backfill-history", tmp_path / "past" / "*", zones.root, "--files")
+    assert spark.read.parquet(zones.processed("endpoint_stats")).first()["total_requests"] == 2
 
 
 def test_a_published_topic_is_checked_by_the_clock(run, logs, tmp_path, zones):
@@ -133,10 +136,13 @@ def test_named_queries_are_listed_and_shown(spark, awkward_folder, capsys):
     assert "error_rate_pct" in capsys.readouterr().out
 
 
-@pytest.mark.parametrize("options", [[], ["--files"]])
-def test_only_snapshots_may_be_missing(run, tmp_path, zones, options):
+@pytest.mark.parametrize(
+    "options, error, text",
+    [([], AnalysisException, "PATH_NOT_FOUND"), (["--files"], FileNotFoundError, "no bucket at")],
+)
+def test_only_snapshots_may_be_missing(run, tmp_path, zones, options, error, text):
     assert run("health", tmp_path / "absent", *options) == []
-    with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
+    with pytest.raises(error, match=text):
         run("hourly-batch", tmp_path / "absent", zones.root, *options)
 
 

@@ -84,9 +84,9 @@ def test_files_are_judged_and_read_like_whole_bodies(spark, tmp_path, block_byte
 def test_one_large_file_is_shared_by_several_tasks(spark, tmp_path, zones):
     records = [GOOD | {"response_time_ms": number} for number in range(60_000)]
     put(tmp_path / "site", f"raw/logs_{TEN}.json", json.dumps(records), 100)
-    put(tmp_path / "site", f"raw/logs_{ELEVEN}.json", CUT_OFF, 100)
+    put(tmp_path / "site", f"raw/logs_{ELEVEN}.json", json.dumps(records).replace('"', "", 1), 100)
     with configured(spark, {"spark.sql.files.maxPartitionBytes": "1m"}):
-        logs = buckets.read_batch_files(spark, [str(tmp_path / "site")], zones)
+        logs = buckets.read_batch_files(spark, [str(tmp_path / "site")], zones).elements
     assert rows_of(logs.agg(F.count_distinct("response_time_ms"), F.count("*"))) == [(60_000,) * 2]
     assert len(logs.inputFiles()) >= 6
     reported = hourly.read_unparsed(spark, zones, hourly.MALFORMED_BATCHES)
