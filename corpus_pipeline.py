@@ -2,7 +2,9 @@
 
 Each stage takes what the one before it kept and returns rows with the same columns. Null and empty
 texts pass the four cleaning stages untouched, of repeated rows one is left after the second, other
-columns are carried along whatever their names, and no rows give no rows.
+columns are carried along whatever their names, and no rows give no rows. Texts are read whole,
+however long. A score at the toxicity threshold is rejected, and other ties go to the smaller id.
+The mix gives null and empty texts size 0 and draws them like any other.
 """
 
 from pyspark.sql import DataFrame, SparkSession
