@@ -90,13 +90,19 @@ def train_toxicity(
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = 0.3) -> DataFrame:
-    """Per row, repeated or not: `doc_id`, `score` and `predicted`, 1 from `threshold` on."""
+    """Per row, repeated or not: `doc_id`, `score` and `predicted`, 1 from `threshold` on.
+
+    Null text is scored as empty, and no rows give no rows.
+    """
     scored = docs.select("doc_id", model.score().alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
 
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = 0.3) -> DataFrame:
-    """The rows of `docs`, with all columns, that score below `threshold`."""
+    """The rows of `docs`, with all columns, that score below `threshold`.
+
+    Null text is scored as empty, repeated rows fare alike, and no rows give no rows.
+    """
     scored = docs.select(F.struct("*").alias("row"), model.score().alias("score"))
     return scored.where(F.col("score") < threshold).select("row.*")
 
