@@ -2,11 +2,13 @@
 
 import datetime as dt
 import hashlib
+from collections.abc import Iterator
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from loglantern.llm.key_filter import MAX_FILTER_BYTES, key_filter
 from loglantern.llm.tasks import Rows, map_rows, save, utf8
 from loglantern.llm.warc_records import (
     REVISIT_PROFILE,
@@ -16,10 +18,13 @@ from loglantern.llm.warc_records import (
     record_id,
     target_uri,
 )
+from loglantern.operators.scaling import attach
 
 # An extension field, which readers that do not know it must ignore.
 _PAGE_FIELD = "Page-ID"
 _DIGEST_PREFIX = "sha256:"
+_BUNDLES_PER_FILE = 16
+_PLANNED = ["page_id", "url", "digest", "first_id", "first_url", "size", "payload"]
 _RECORD = (
     "record_id string, record_type string, page_id bigint, url string, refers_to_record string, "
     "payload_digest string, payload_bytes bigint, payload binary"
@@ -31,47 +36,55 @@ def write_archives(
     path: str,
     min_revisit_bytes: int = 100,
     captured_at: dt.datetime | None = None,
-    records_per_file: int = 10_000,
+    file_bytes: int = 2**25,
 ) -> None:
-    """Writes a record for each row of `page_id`, `url` and `html` into the new folder `path`.
+    """Writes the `plan_records` of `page_id`, `url` and `html` into the new folder `path`.
+
+    All records get fresh headers, dated `captured_at` or now; a null url is `about:blank`. Each
+    file is a `.warc.gz` by content, although Spark names it `part-*.txt`. It has at most
+    `file_bytes`, unless a single compressed record has over a sixteenth of that. No rows give an
+    empty archive. Spark commits the files, so a lost task leaves no partial one.
+    """
+    date = (captured_at or dt.datetime.now()).astimezone(dt.timezone.utc)
+    stamp, bundle_bytes = f"{date:%Y-%m-%dT%H:%M:%SZ}", file_bytes // _BUNDLES_PER_FILE
+    bundles = map_rows(
+        plan_records(pages, min_revisit_bytes),
+        lambda rows: _bundled(_encode(rows, stamp), bundle_bytes),
+        "bundle binary",
+    )
+    # The text writer copies bytes as they are and ends each row with the zero that `_bundled` cut.
+    writer = bundles.select(F.col("bundle").cast("string")).write
+    writer.option("maxRecordsPerFile", _BUNDLES_PER_FILE).text(path, "none", lineSep="\0")
+
+
+def plan_records(
+    pages: DataFrame, min_revisit_bytes: int = 100, filter_bytes: int = MAX_FILTER_BYTES
+) -> DataFrame:
+    """Per row: `page_id`, `url`, `digest`, `first_id`, `first_url`, `size` and `payload`.
 
     Of the pages with one payload of at least `min_revisit_bytes`, that with the least id is a
-    `response` and the others are `revisit` records that refer to it. Only ids, addresses and
-    digests are shuffled to find them. All records get fresh headers, dated `captured_at` or now.
-    Each file is a `.warc.gz` by content, although Spark names it `part-*.txt`.
+    response. The others are revisits, which name it as their first and have no payload. They are
+    found and made from headers alone. `filter_bytes` bounds a broadcast and changes no result.
 
-    Null html is an empty payload and a null url is `about:blank`. A null id counts as the
-    greatest. Repeated rows each give a record, all of one type. Other columns are ignored, and no
-    rows give an empty archive. Spark commits the files, so a lost task leaves no partial one.
+    Null html is an empty payload, and a null id counts as the greatest. Repeated rows each give a
+    record, all of one type. Other columns are ignored, and no rows give no rows.
     """
     captures = pages.select(
         F.col("page_id").cast("bigint"), F.col("url").cast("string"), utf8("html").alias("payload")
-    ).withColumn("digest", F.sha2("payload", 256))
+    ).withColumn("key", F.xxhash64("page_id", "payload"))
+    headers = save(_described(captures).drop("payload"), "captures")
     header = F.struct(F.col("page_id").isNull().alias("unnamed"), "page_id", "url")
     originals = (
-        captures.where(F.length("payload") >= min_revisit_bytes)
+        headers.where(F.col("size") >= min_revisit_bytes)
         .groupBy("digest")
         .agg(F.min(header).alias("first"), F.count("*").alias("n"))
-        .where("n > 1")
-        .select(
-            "digest",
-            F.col("first.page_id").alias("first_id"),
-            F.col("first.url").alias("first_url"),
-        )
-    )
-    resolved = captures.join(save(originals, "originals"), "digest", "left")
-    is_revisit = F.col("first_id").isNotNull() & ~F.col("first_id").eqNullSafe(F.col("page_id"))
-    records = resolved.select(
-        *["page_id", "url", "digest", "first_id", "first_url"],
-        F.length("payload"),
-        F.when(~is_revisit, F.col("payload")),
+        .where("n > 1 AND first.page_id IS NOT NULL")
+        .selectExpr("digest", "first.page_id AS first_id", "first.url AS first_url")
     )
-    date = (captured_at or dt.datetime.now()).astimezone(dt.timezone.utc)
-    encode = partial(_encode, date=f"{date:%Y-%m-%dT%H:%M:%SZ}")
-    members = map_rows(records, encode, "member binary")
-    # The text writer copies bytes as they are and ends each row with the zero that `_encode` cut.
-    writer = members.select(F.col("member").cast("string")).write
-    writer.option("maxRecordsPerFile", records_per_file).text(path, "none", lineSep="\0")
+    revisits = headers.join(originals, "digest").where("NOT first_id <=> page_id")
+    revisits = save(revisits, "revisits")
+    responses = _responses(captures, headers, revisits, filter_bytes)
+    return responses.unionByName(revisits, allowMissingColumns=True).select(*_PLANNED)
 
 
 def read_archives(spark: SparkSession, path: str) -> DataFrame:
@@ -107,7 +120,33 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
     return responses.unionByName(resolved, allowMissingColumns=True)
 
 
-def _encode(rows: Rows, date: str) -> Rows:
+def _described(captures: DataFrame) -> DataFrame:
+    return captures.withColumns({"digest": F.sha2("payload", 256), "size": F.length("payload")})
+
+
+def _responses(
+    captures: DataFrame, headers: DataFrame, revisits: DataFrame, filter_bytes: int
+) -> DataFrame:
+    """The captures that are no revisits, nearly all of them chosen where they lie.
+
+    One filter holds the revisits, so what it turns down is a response. A second holds the
+    responses that the first mistakes, so what only the first accepts is a revisit. The few that
+    both accept are settled by a join on id and digest, which spreads a payload's copies evenly.
+    """
+    key, identity = F.col("key"), ["page_id", "digest"]
+    revisited = revisits.select(*identity).distinct()
+    is_suspect = key_filter(revisits, key, 0, filter_bytes).may_hold(key)
+    certain = _described(captures.where(~is_suspect))
+    mistaken = attach(headers.where(is_suspect), revisited, identity, "anti")
+    mistaken = save(mistaken.select(*identity, key).distinct(), "mistaken")
+    if mistaken.isEmpty():
+        return certain
+    is_open = is_suspect & key_filter(mistaken, key, 1, filter_bytes).may_hold(key)
+    settled = attach(_described(captures.where(is_open)), mistaken.drop("key"), identity, "semi")
+    return certain.unionByName(settled)
+
+
+def _encode(rows: Rows, date: str) -> Iterator[bytes]:
     for page_id, url, digest, first_id, first_url, size, payload in rows:
         fields = {
             "WARC-Type": "revisit" if payload is None else "response",
@@ -124,9 +163,21 @@ def _encode(rows: Rows, date: str) -> Rows:
                 "WARC-Refers-To-Target-URI": target_uri(first_url),
                 "WARC-Refers-To-Date": date,
             }
-        member = encode_record(fields, payload or b"", size)
+        yield encode_record(fields, payload or b"", size)
+
+
+def _bundled(members: Iterator[bytes], bundle_bytes: int) -> Rows:
+    """Runs of members of up to `bundle_bytes`, or single larger ones, without their last byte."""
+    bundle = bytearray()
+    for member in members:
         # A member ends in the high byte of its length, which is zero below 16 MiB and when empty.
-        yield (member if member.endswith(b"\0") else member + gzip_member(b""))[:-1],
+        padded = member if member.endswith(b"\0") else member + gzip_member(b"")
+        if bundle and len(bundle) + len(padded) > bundle_bytes:
+            yield (bytes(bundle[:-1]),)
+            bundle.clear()
+        bundle += padded
+    if bundle:
+        yield (bytes(bundle[:-1]),)
 
 
 def _read(spark: SparkSession, path: str, with_payloads: bool) -> DataFrame:

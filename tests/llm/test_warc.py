@@ -3,13 +3,22 @@
 import datetime as dt
 import gzip
 import hashlib
+import random
 
 import pytest
+from pyspark.sql import functions as F
 
-from loglantern.llm.warc import read_archives, read_headers, resolve_revisits, write_archives
+from loglantern.llm.key_filter import key_filter
+from loglantern.llm.warc import (
+    plan_records,
+    read_archives,
+    read_headers,
+    resolve_revisits,
+    write_archives,
+)
 from loglantern.llm.warc_records import decode_records, encode_record
 from tests.llm.support import table
-from tests.support import assert_same_rows, rows_of
+from tests.support import assert_same_rows, configured, rows_of
 
 PAGES = "page_id bigint, url string, html string"
 # Made up to look like the end of one record and the start of another.
@@ -21,7 +30,7 @@ def test_every_payload_comes_back_although_repeats_are_stored_once(spark, tmp_pa
     rows += [(3, "", "x" * 99), (4, None, "x" * 99), (5, None, "é" * 50), (6, None, "é" * 50)]
     rows += [(7, None, None), (8, None, ""), (10, None, "y" * (2**24 + 1)), rows[0]]
     path, noon = str(tmp_path / "archives"), dt.datetime(2025, 3, 3, 12, tzinfo=dt.timezone.utc)
-    write_archives(table(spark, rows, PAGES), path, captured_at=noon, records_per_file=3)
+    write_archives(table(spark, rows, PAGES), path, captured_at=noon, file_bytes=16_000)
 
     originals = {9: 2, None: 2, 6: 5}
     expected = [
@@ -46,6 +55,48 @@ def test_every_payload_comes_back_although_repeats_are_stored_once(spark, tmp_pa
     assert fields["9"]["warc-date"] == "2025-03-03T12:00:00Z"
 
 
+def noise(seed: int, length: int) -> str:
+    return random.Random(seed).randbytes(length // 2).hex()
+
+
+def shuffled_bytes(spark) -> int:
+    context = spark.sparkContext._jsc.sc()
+    context.listenerBus().waitUntilEmpty()
+    return context.statusStore().executorSummary("driver").totalShuffleWrite()
+
+
+@pytest.mark.parametrize("filter_bytes", [8, 128, 2**20])
+def test_records_do_not_depend_on_how_often_the_filters_err(spark, filter_bytes):
+    rows = [(n, None, noise(n % 3 and n % 250, 100)) for n in range(400)]
+    rows += [rows[1], rows[3], (None, None, rows[2][2]), (1, None, rows[0][2])]
+    rows += [(None, None, noise(999, 100))] * 2
+    expected = []
+    for page, _, html in rows:
+        first = min((n for n, _, other in rows if other == html and n is not None), default=None)
+        expected.append((page, None, html.encode()) if first == page else (page, first, None))
+    planned = plan_records(table(spark, rows, PAGES), filter_bytes=filter_bytes)
+    assert_same_rows(planned.select("page_id", "first_id", "payload"), expected)
+
+
+def test_payloads_are_not_shuffled_and_files_are_bounded(spark, tmp_path):
+    rows = [(n, None, noise(n % 3 and n, 20_000)) for n in range(900)]
+    pages, path = str(tmp_path / "pages"), tmp_path / "archives"
+    table(spark, rows, PAGES).write.parquet(pages)
+    before = shuffled_bytes(spark)
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        write_archives(spark.read.parquet(pages), str(path), file_bytes=400_000)
+    assert 0 < shuffled_bytes(spark) - before < 500 * len(rows)
+    assert max(file.stat().st_size for file in path.glob("part-*")) <= 400_000
+    kinds = read_headers(spark, str(path)).groupBy("record_type").count()
+    assert_same_rows(kinds, [("response", 601), ("revisit", 299)])
+
+
+def test_a_filter_knows_its_keys_and_few_others(spark):
+    held = key_filter(spark.range(2000), F.col("id")).may_hold(F.col("id"))
+    accepted = {key for (key,) in rows_of(spark.range(50_000).where(held))}
+    assert accepted >= set(range(2000)) and len(accepted) < 2050
+
+
 def test_damage_is_refused(spark, tmp_path):
     # Deliberately wrong digest, and deliberately cut-off records.
     record = encode_record(
