@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from loglantern.llm import language_model
 from loglantern.llm.language_model import Settings, score_documents
 from loglantern.llm.log_bilinear import LogBilinear
 from tests.llm.support import DOCUMENTS, documents, prose, table
@@ -73,6 +74,32 @@ def test_scores_do_not_depend_on_which_words_are_broadcast(spark):
     assert [row[-1] for row in sorted(few)] == pytest.approx([row[-1] for row in sorted(every)])
 
 
+def test_scores_are_those_of_a_softmax_taken_token_by_token(spark, monkeypatch):
+    texts = ["a a a a b b x", "a a b a b y y", "b a", "", "b new a x a"]
+    counts = Counter(token for text in texts[:4] for token in [*text.split(), "end"])
+    # The three frequent tokens by falling count; all others share class 0.
+    class_of = Counter({"a": 1, "b": 2, "end": 3})
+    totals = np.zeros(4)
+    for token in [*counts, "unknown"]:
+        totals[class_of[token]] += counts[token] + 0.5
+    inputs, mixers, outputs, biases = MODEL._parts(PARAMETERS)
+
+    def plain_score(text: str) -> float:
+        history, score = [len(totals)] * 2, 0.0
+        for token in [*text.split(), "end"]:
+            predicted = inputs[history[-1]] @ mixers[0] + inputs[history[-2]] @ mixers[1]
+            odds, own = totals * np.exp(outputs @ predicted + biases), class_of[token]
+            score += math.log10(odds[own] / odds.sum() * (counts[token] + 0.5) / totals[own])
+            history.append(own)
+        return score
+
+    monkeypatch.setattr(language_model, "_train", lambda *_: PARAMETERS)
+    settings = Settings(context=MODEL.context, dimensions=MODEL.dimensions)
+    scored = score_documents(documents(spark, texts), F.col("doc_id") == 4, settings)
+    scores = [row[-1] for row in sorted(rows_of(scored))]
+    assert scores == pytest.approx([plain_score(text) for text in texts], abs=1e-5)
+
+
 def test_word_order_is_learnt_across_shards_and_waves(spark):
     chance = random.Random(3)
     texts = [

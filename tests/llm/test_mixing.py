@@ -36,6 +36,19 @@ def test_the_excess_of_full_sources_is_shared_out_until_none_is_above(spark):
     assert_same_rows(plan.select("source", "target"), targets)
 
 
+def test_targets_are_those_of_filling_the_sources_one_by_one(spark):
+    chance = random.Random(8)
+    sizes = {f"s{n:02}": int(chance.lognormvariate(3, 1)) for n in range(30)}
+    weights = {source: (3, 1, 2)[n % 3] for n, source in enumerate(sizes)}
+    budget, targets = 1.5 * sum(sizes.values()), {}
+    for source in sorted(sizes, key=lambda source: sizes[source] / weights[source]):
+        share = weights[source] / sum(weights[other] for other in sizes if other not in targets)
+        targets[source] = min(2 * sizes[source], share * (budget - sum(targets.values())))
+    docs = table(spark, [(1, "w " * size, source) for source, size in sizes.items()], DOCUMENTS)
+    plan = plan_mixture(docs, cyclic_weights(docs, (3, 1, 2)), budget=1.5)
+    assert dict(rows_of(plan.select("source", "target"))) == pytest.approx(targets)
+
+
 def test_words_and_documents_balance_across_blocks_and_partitionings(spark):
     chance = random.Random(4)
     rows = [(n, "w " * chance.randrange(60), "hot" if n % 3 else "cold") for n in range(900)]

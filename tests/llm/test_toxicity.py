@@ -1,6 +1,10 @@
 """The classifier, on made-up texts in which a few marker words stand for abuse."""
 
+import math
+from collections import Counter
+
 import numpy as np
+import pytest
 
 from loglantern.llm.toxicity import Training, drop_toxic, score_toxicity, train_toxicity
 from tests.llm.support import DOCUMENTS, carries_extras, documents, prose, table
@@ -54,3 +58,48 @@ def test_without_examples_every_score_is_one_half(spark):
     model = train_toxicity(documents(spark, []), table(spark, [], LABELS))
     assert np.allclose(scores(spark, model, ["any", None]), 0.5)
     assert scores(spark, model, []) == []
+
+
+def plain_ftrl(examples: list[tuple[str, int]], texts: list[str], given: Training) -> list[float]:
+    """The published update, one unhashed feature at a time, over examples in the given order."""
+    pulls, squares = Counter(), Counter()
+
+    def features(text: str) -> dict[tuple, float]:
+        words = text.split()
+        pairs = [(gap, *pair) for gap in (1, 2) for pair in zip(words, words[gap:])]
+        return dict.fromkeys([(), *zip(words)], 1.0) | dict.fromkeys(pairs, given.pair_value)
+
+    def weight(name: tuple) -> float:
+        excess = max(abs(pulls[name]) - (given.l1 if name else 0), 0)
+        inverse_rate = (given.beta + math.sqrt(squares[name])) / given.alpha
+        return -math.copysign(excess, pulls[name]) / (inverse_rate + given.l2)
+
+    def probability(text: str) -> float:
+        return 1 / (1 + math.exp(-sum(weight(name) * x for name, x in features(text).items())))
+
+    for text, toxic in examples:
+        error = probability(text) - toxic
+        for name, value in features(text).items():
+            square = squares[name] + (error * value) ** 2
+            step = (math.sqrt(square) - math.sqrt(squares[name])) / given.alpha
+            pulls[name] += error * value - step * weight(name)
+            squares[name] = square
+    return [probability(text) for text in texts]
+
+
+def test_scores_are_those_of_plain_ftrl(spark):
+    rows = [(prose(n, 6, 40) + " grr" * (n % 3 == 0), int(n % 3 == 0)) for n in range(120)]
+    training, chance = Training(l1=0.4, alpha=0.5), np.random.default_rng(0)
+    labels = table(spark, [(n, toxic) for n, (_, toxic) in enumerate(rows)], LABELS)
+    model = train_toxicity(documents(spark, [text for text, _ in rows]), labels, training)
+    order = [n for _ in range(training.epochs) for n in chance.permutation(len(rows))]
+    unseen = [prose(-n, 8, 40) + " grr" * (n % 2) for n in range(1, 20)]
+    expected = plain_ftrl([sorted(rows)[n] for n in order], unseen, training)
+    assert scores(spark, model, unseen) == pytest.approx(expected, abs=1e-4)
+
+
+def test_a_score_on_the_threshold_is_toxic(spark):
+    undecided = train_toxicity(documents(spark, []), table(spark, [], LABELS))
+    docs = documents(spark, ["any"])
+    assert rows_of(score_toxicity(docs, undecided, threshold=0.5)) == [(0, 0.5, 1)]
+    assert drop_toxic(docs, undecided, threshold=0.5).isEmpty()
