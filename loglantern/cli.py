@@ -6,6 +6,7 @@ import inspect
 import logging
 from collections.abc import Callable, Sequence
 from contextlib import suppress
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,7 +30,7 @@ from loglantern.session import build_session
 from loglantern.sources import files, objects, tables, topic
 from loglantern.sources.json_arrays import Arrays
 from loglantern.sources.zones import Zones, write_raw_batches
-from loglantern.streaming import clocked, ingest, live_tables, windows
+from loglantern.streaming import clocked, ingest, late, live_tables, windows
 
 Arguments = argparse.Namespace
 Command = Callable[[SparkSession, Arguments], DataFrame | None]
@@ -41,11 +42,11 @@ _LIVE_TABLES = {
     "late-records": live_tables.separate_late_records,
 }
 _MONITORS = {
-    "hourly-stats": windows.emit_hourly_stats,
-    "hourly-alerts": windows.emit_hourly_alerts,
-    "early-warnings": windows.emit_early_warnings,
-    "alert-transitions": windows.emit_alert_transitions,
-    "error-bursts": windows.detect_error_bursts,
+    "hourly-stats": (windows.emit_hourly_stats, windows.HOURLY_STATS),
+    "hourly-alerts": (windows.emit_hourly_alerts, windows.HOURLY_ALERTS),
+    "early-warnings": (windows.emit_early_warnings, windows.EARLY_WARNINGS),
+    "alert-transitions": (windows.emit_alert_transitions, windows.ALERT_TRANSITIONS),
+    "error-bursts": (windows.detect_error_bursts, windows.CLOSED_BURSTS),
 }
 
 
@@ -337,7 +338,11 @@ def expire(spark: SparkSession, args: Arguments) -> DataFrame:
 @_takes("processed", "zones", "--files")
 def import_history(spark: SparkSession, args: Arguments) -> None:
     """Put stored snapshots into the statistics history."""
-    history.import_snapshots(_objects(spark, args, "processed"), args.zones)
+    if args.files:
+        locations = files.bucket_locations(spark, args.processed)
+        history.import_snapshot_files(snapshot_files.read_snapshots(spark, locations), args.zones)
+    else:
+        history.import_snapshots(_objects(spark, args, "processed"), args.zones)
 
 
 @_takes("raw", "zones", "--files", "--batch-id")
@@ -408,11 +413,14 @@ def flag_outliers(spark: SparkSession, args: Arguments) -> None:
 
 @_takes("monitor", "logs", "zones", "--every", "--clock")
 def monitor(spark: SparkSession, args: Arguments) -> None:
-    """Watch a growing log table in event time, and warn of requests that come too late."""
+    """Watch a growing log table in event time, and set aside the requests that come too late."""
     logs = tables.stream_table(spark, args.logs, LOG)
     if args.clock:
         logs = windows.with_clock(logs)
-    windows.watch(_MONITORS[args.monitor](logs, args.zones, every=args.every))
+    start, name = _MONITORS[args.monitor]
+    set_aside = partial(late.save_late_requests, spark, args.zones, name)
+    running = start(logs, args.zones, every=args.every)
+    windows.watch(running, set_aside if name in late.PERIODS else None)
 
 
 @_takes("query", "folder")

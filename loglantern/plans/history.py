@@ -7,7 +7,7 @@ from loglantern.operators.batches import batch_logs, parse_batches
 from loglantern.operators.snapshots import parse_snapshots, snapshot_stats
 from loglantern.operators.statistics import batch_endpoint_stats
 from loglantern.plans import hourly
-from loglantern.schemas import BATCH_KEY, ENDPOINT_STATS
+from loglantern.schemas import BATCH_KEY, ENDPOINT_STATS, STATS_COLUMNS
 from loglantern.sources.json_arrays import Arrays
 from loglantern.sources.zones import Zones
 
@@ -23,6 +23,12 @@ def import_snapshots(snapshot_objects: DataFrame, zones: Zones) -> None:
     _upsert(snapshot_stats(snapshots), hourly.examine_snapshots(snapshots, zones), "STORED", zones)
 
 
+def import_snapshot_files(snapshots: Arrays, zones: Zones) -> None:
+    """Does the same for the plain files, of any size, that `read_snapshots` has read."""
+    hourly.report_unparsed(snapshots.files, zones.quarantine(hourly.UNREADABLE_SNAPSHOTS))
+    _upsert(snapshots.elements.select(*BATCH_KEY, *STATS_COLUMNS), snapshots.files, "STORED", zones)
+
+
 def backfill_batches(raw_objects: DataFrame, zones: Zones, batch_id: str | None = None) -> None:
     """Recomputes readable batches and puts them in place of their rows, with `origin` RECOMPUTED.
 

@@ -122,10 +122,16 @@ def read_listed(
     return read_if_present(spark, saved, schema, recursiveFileLookup="true")
 
 
-def scan(spark: SparkSession, page: Sequence[Row], file_format: str, **options: str) -> DataFrame:
+def scan(
+    spark: SparkSession,
+    page: Sequence[Row],
+    file_format: str,
+    schema: StructType | None = None,
+    **options: str,
+) -> DataFrame:
     """Just the files of a page, even if their names hold the characters of a pattern."""
     paths = [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", file.path) for file in page]
-    return spark.read.load(paths, format=file_format, **options)
+    return spark.read.load(paths, format=file_format, schema=schema, **options)
 
 
 def with_digests(listing: DataFrame) -> DataFrame:

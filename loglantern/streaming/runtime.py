@@ -56,6 +56,11 @@ def start_appending(
         return _configured(stream.writeStream.format("parquet"), zones, job, every).start(path)
 
 
+def checkpoint_of(zones: Zones, job: str) -> str:
+    """The folder in which Spark notes a streaming job's progress."""
+    return zones.state(f"{job}/checkpoint")
+
+
 def with_ticks(stream: DataFrame, now: Column | None = None) -> DataFrame:
     """Adds rows that hold nothing but a `tick`: the time by the wall clock, or `now`.
 
@@ -200,5 +205,5 @@ def _left_alone(sizes: list[int]) -> int:
 def _configured(
     writer: DataStreamWriter, zones: Zones, job: str, every: str | None
 ) -> DataStreamWriter:
-    writer = writer.option("checkpointLocation", zones.state(f"{job}/checkpoint"))
+    writer = writer.option("checkpointLocation", checkpoint_of(zones, job))
     return writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)

@@ -1,11 +1,13 @@
 """Event-time monitoring of a stream of typed log rows that arrives roughly in time order.
 
 A period closes once a request `delay` past its end has arrived. Only closed periods give rows, and
-requests that arrive for one afterwards are dropped, which `watch` counts; `topic_to_alerts` revises
-its hours instead. On a stream that has been through `with_clock`, time alone closes periods too.
+requests that arrive for one afterwards are left out, for `late.save_late_requests` to set aside;
+`topic_to_alerts` revises its hours instead. On a stream that has been through `with_clock`, time
+alone closes periods too.
 """
 
 import logging
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -42,6 +44,7 @@ from loglantern.streaming.runtime import (
 )
 
 DELAY_MINUTES = 10
+PANE_MINUTES = 10
 # The columns that the monitors of endpoints read, and those that the one of clients reads.
 ENDPOINT_COLUMNS = ["timestamp", "endpoint", "status_code", "response_time_ms"]
 CLIENT_COLUMNS = ["timestamp", "client_ip", "status_code"]
@@ -81,11 +84,11 @@ def with_clock(logs: DataFrame, now: Column | None = None) -> DataFrame:
     return with_ticks(logs, now).withColumn("timestamp", F.coalesce("timestamp", "tick"))
 
 
-def watch(query: StreamingQuery) -> int:
+def watch(query: StreamingQuery, follow_up: Callable[[], object] | None = None) -> int:
     """Waits for a monitor to end, warns of late input as it goes and returns how much there was.
 
     Spark counts after each task has added up its requests, so the unit is the late requests of
-    one endpoint and period in one task.
+    one endpoint and period in one task. `follow_up` is called twice a minute and at the end.
     """
     dropped: dict[int, int] = {}
     ended = False
@@ -98,6 +101,8 @@ def watch(query: StreamingQuery) -> int:
                 _log.warning(
                     "micro-batch %d dropped %d late groups of requests", progress.batchId, count
                 )
+        if follow_up:
+            follow_up()
     return sum(dropped.values())
 
 
@@ -154,12 +159,12 @@ def emit_early_warnings(
     """
     panes = (
         _watermarked(logs, delay_minutes)
-        .groupBy(F.window("timestamp", "10 minutes"), "endpoint")
+        .groupBy(F.window("timestamp", f"{PANE_MINUTES} minutes"), "endpoint")
         .agg(*request_counts())
     )
     requests = F.col("total_requests")
     warnings = (
-        panes.groupBy(F.window("window", "1 hour", "10 minutes"), "endpoint")
+        panes.groupBy(F.window("window", "1 hour", f"{PANE_MINUTES} minutes"), "endpoint")
         .agg(*summed(*COUNTS))
         .where((requests >= min_requests) & (F.col("error_count") * 100 > requests * max_rate))
         .select(

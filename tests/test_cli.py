@@ -62,6 +62,10 @@ def test_commands_on_a_log_table(run, spark, logs, zones):
     assert spark.read.parquet(zones.analytics("closed_hour_alerts")).count() == 1
     run("monitor", "hourly-stats", logs, zones.root, "--clock")
     assert spark.read.parquet(zones.analytics("closed_hour_stats")).count() == 2
+    write_file(logs / "late.parquet", [request(request_id="late")], LOG)
+    run("monitor", "hourly-alerts", logs, zones.root)
+    set_aside = spark.read.parquet(zones.quarantine("late_requests/closed_hour_alerts"))
+    assert rows_of(set_aside.select("request_id")) == [("late",)]
 
 
 def test_from_raw_batches_to_health_and_tables(run, spark, tmp_path, zones):
@@ -111,6 +115,9 @@ def test_commands_that_write_list_and_restore_files(run, spark, tmp_path, zones)
     run("write-snapshots", tmp_path / "stats", tmp_path / "sites")
     listed = run("list-snapshots", tmp_path / "sites" / "*", "--period", "2025")
     assert [(*row[:2], row[-1]) for row in listed] == [("site", BATCH, 1)]
+    run("import-history", tmp_path / "sites" / "*", zones.root, "--files")
+    imported = spark.read.parquet(zones.processed("endpoint_stats")).drop("batch_date")
+    assert rows_of(imported) == [("site", BATCH, "/a", 2, 1, 50.0, 9.0, "STORED")]
 
     place = {"version_id": 1, "bucket": "site", "object_key": f"raw/logs_{BATCH}.json"}
     stored = tmp_path / "stored.parquet"
