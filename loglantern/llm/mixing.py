@@ -23,7 +23,6 @@ from loglantern.llm.tasks import (
     Rows,
     document_key,
     map_groups,
-    map_rows,
     packed,
     per_document,
     save,
@@ -36,6 +35,8 @@ from loglantern.operators.scaling import attach, with_running_total
 BLOCK_ROWS = 2000
 
 _SETTLED = 1e-9
+# In Java, white space is just the blank and the characters from tab to carriage return.
+_WORD = r"\S+"
 _UNIT = f"source string, {KEY_FIELDS}, size bigint, copies double"
 _SIZE, _COPIES = -2, -1
 
@@ -44,8 +45,10 @@ def cyclic_weights(docs: DataFrame, cycle: Sequence[float]) -> DataFrame:
     """`source` and `weight`: `cycle`, repeated over the sources by code point, with null last."""
     sources = docs.select(F.col("source").cast("string")).distinct()
     order = F.struct(F.col("source").isNull(), "source")
-    block = F.struct(F.col("source").isNull(), F.substring("source", 1, 2))
-    ranked = with_running_total(sources, [], order, F.lit(1), block)
+    # Sampled ranges stay even although most names may begin alike.
+    ranges = sources.repartitionByRange(F.asc_nulls_last("source"))
+    ranges = save(ranges.withColumn("range", F.spark_partition_id()), "source-ranges")
+    ranked = with_running_total(ranges, [], order, F.lit(1), F.col("range"))
     place = ((F.col("running_total") - 1) % len(cycle)).cast("int")
     weights = F.lit([float(weight) for weight in cycle])
     return ranked.select("source", weights[place].alias("weight"))
@@ -104,12 +107,9 @@ def _planned(
     if budget < 0 or max_repeats <= 0 or block_rows < 4:
         raise ValueError("budget, max_repeats or block_rows is out of range")
 
-    def measure(rows: Rows) -> Rows:
-        for *identity, text in rows:
-            yield *identity, len(text.split())
-
-    texts = texts_of(docs, F.col("source").cast("string")).select("source", *document_key(), "text")
-    sizes = save(map_rows(texts, measure, f"source string, {KEY_FIELDS}, size bigint"), "sizes")
+    size = F.regexp_count(F.col("text").cast("string"), F.lit(_WORD)).cast("bigint")
+    texts = texts_of(docs, F.col("source").cast("string"))
+    sizes = save(texts.select("source", *document_key(), size.alias("size")), "sizes")
     sources = save(_targets(sizes, weights, budget, max_repeats), "targets")
     rate = F.coalesce(F.try_divide("target", "source_size"), F.lit(0.0))
     units = attach(sizes, sources.select("source", rate.alias("copies")), ["source"])
