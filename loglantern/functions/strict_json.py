@@ -13,6 +13,7 @@ close the gaps and keep all of the work in the JVM:
 
 import secrets
 from collections.abc import Callable
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -35,24 +36,12 @@ def with_object(rows: DataFrame, text: Column, schema: StructType, name: str) ->
     An object is well-typed if each field of `schema` has its declared type, is null or is
     absent. Further fields are ignored.
     """
-
-    def checked(value: Column, marked: Column) -> Column:
-        return F.when(~marked, value).when(_well_typed(value, schema), _unmarked(value, schema))
-
-    return _with_decoded(rows, text, name, lambda valid: _typed(valid, schema, schema, checked))
+    return _with_decoded(rows, text, name, _object_in(name, schema))
 
 
 def with_object_array(rows: DataFrame, text: Column, schema: StructType, name: str) -> DataFrame:
     """Adds the structs that `text` holds, or null unless it is an array of well-typed objects."""
-
-    def checked(values: Column, marked: Column) -> Column:
-        well_typed = F.forall(values, lambda value: _well_typed(value, schema))
-        unmarked = F.transform(values, lambda value: _unmarked(value, schema))
-        plain = F.when(F.forall(values, F.isnotnull), values)
-        return F.when(~marked, plain).when(well_typed, unmarked)
-
-    array = ArrayType(schema)
-    return _with_decoded(rows, text, name, lambda valid: _typed(valid, schema, array, checked))
+    return _with_decoded(rows, text, name, _objects_in(name, schema))
 
 
 def with_element_checks(rows: DataFrame, text: Column, schema: StructType, name: str) -> DataFrame:
@@ -61,18 +50,7 @@ def with_element_checks(rows: DataFrame, text: Column, schema: StructType, name:
     The column is null unless `text` is a JSON array. This parses every element on its own, so it
     is meant for the few texts that `with_object_array` turns down.
     """
-
-    def check(element: Column, kind: Column) -> Column:
-        value = _document(_marked(F.when(kind.startswith("{"), element)), schema)
-        return _let(value, lambda value: _well_typed(value, schema))
-
-    def checks(valid: Column) -> Column:
-        # With a blank after every quote, a string element cannot pass for the object it spells.
-        spaced = F.replace(valid, F.lit('"'), F.lit('"' + _MARK))
-        texts = ArrayType(StringType())
-        return F.zip_with(_document(valid, texts), _document(spaced, texts), check)
-
-    return _with_decoded(rows, text, name, checks)
+    return _with_decoded(rows, text, name, _checks_of(name, schema))
 
 
 def explode_field_types(rows: DataFrame, text: Column) -> DataFrame:
@@ -81,7 +59,7 @@ def explode_field_types(rows: DataFrame, text: Column) -> DataFrame:
     Text that is not one JSON object gives no rows. Of a repeated name, the last value counts.
     """
     texts = MapType(StringType(), StringType())
-    rows = _with_decoded(rows, text, "_fields", lambda valid: _document(_marked(valid), texts))
+    rows = _with_decoded(rows, text, "_fields", _document(_marked(F.col("_fields")), texts))
     names = F.map_keys("_fields")
     repeats = F.size(F.array_distinct(names)) < F.size(names)
     fields = rows.withColumn("_backwards", F.when(repeats, F.reverse(names))).select(
@@ -110,15 +88,45 @@ def to_json(value: Column) -> Column:
     return F.to_json(value, {"ignoreNullFields": "false"})
 
 
-def _with_decoded(
-    rows: DataFrame, text: Column, name: str, decode: Callable[[Column], Column]
-) -> DataFrame:
-    """Adds `decode` of the text, which reads as null unless it is valid UTF-8.
+def _with_decoded(rows: DataFrame, text: Column, name: str, decoded: Column) -> DataFrame:
+    """Adds `decoded`, which finds the text in the column `name`, or null if it is not UTF-8.
 
     The column comes out of a generator, so later filters cannot copy the costly expression.
     """
     rows = rows.withColumn(name, F.when(F.is_valid_utf8(text), text))
-    return rows.withColumn(name, F.explode(F.array(decode(F.col(name)))))
+    return rows.withColumn(name, F.explode(F.array(decoded)))
+
+
+# A decoder takes hundreds of calls to the JVM to build, and streams need one in every micro-batch.
+@cache
+def _object_in(column: str, schema: StructType) -> Column:
+    def checked(value: Column, marked: Column) -> Column:
+        return F.when(~marked, value).when(_well_typed(value, schema), _unmarked(value, schema))
+
+    return _typed(F.col(column), schema, schema, checked)
+
+
+@cache
+def _objects_in(column: str, schema: StructType) -> Column:
+    def checked(values: Column, marked: Column) -> Column:
+        well_typed = F.forall(values, lambda value: _well_typed(value, schema))
+        unmarked = F.transform(values, lambda value: _unmarked(value, schema))
+        plain = F.when(F.forall(values, F.isnotnull), values)
+        return F.when(~marked, plain).when(well_typed, unmarked)
+
+    return _typed(F.col(column), schema, ArrayType(schema), checked)
+
+
+@cache
+def _checks_of(column: str, schema: StructType) -> Column:
+    def check(element: Column, kind: Column) -> Column:
+        value = _document(_marked(F.when(kind.startswith("{"), element)), schema)
+        return _let(value, lambda value: _well_typed(value, schema))
+
+    # With a blank after every quote, a string element cannot pass for the object it spells.
+    spaced = F.replace(column, F.lit('"'), F.lit('"' + _MARK))
+    texts = ArrayType(StringType())
+    return F.zip_with(_document(F.col(column), texts), _document(spaced, texts), check)
 
 
 def _let(value: Column, body: Callable[[Column], Column]) -> Column:

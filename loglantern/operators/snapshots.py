@@ -4,9 +4,6 @@ The newest snapshot of a site is the one with the greatest batch id, whenever it
 empty or unreadable snapshot still counts as the newest; an older one never stands in.
 """
 
-import operator
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -194,9 +191,17 @@ def _around(pointers: DataFrame) -> Column:
     by_gap = sorted(range(1, len(hours)), key=lambda place: hours[place - 1][0] - hours[place][0])
     cuts = [0, *sorted(by_gap[: MAX_RANGES - 1]), len(hours)]
 
-    def within(first: int, end: int) -> Column:
+    def within(first: int, end: int) -> str:
         seen = {name: [x for hour in hours[first:end] for x in hour[name]] for name in _IDENTITY}
-        tests = [F.col(name).between(min(values), max(values)) for name, values in seen.items()]
-        return reduce(operator.and_, tests)
+        return " AND ".join(
+            f"{name} >= {_literal(min(values))} AND {name} <= {_literal(max(values))}"
+            for name, values in seen.items()
+        )
+
+    # As text, the hundreds of comparisons take one call to the JVM.
+    return F.expr(" OR ".join(map(within, cuts, cuts[1:])))
+
 
-    return reduce(operator.or_, map(within, cuts, cuts[1:]))
+def _literal(value: str | int) -> str:
+    """A constant in SQL. Text is spelled in hexadecimal, which needs no escapes."""
+    return f"CAST(X'{value.encode().hex()}' AS STRING)" if isinstance(value, str) else f"{value}L"

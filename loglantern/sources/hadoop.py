@@ -4,6 +4,7 @@ A location is a URI, or a path on the session's default file system. These calls
 and concern names and times; the contents of data files are read and written by Spark's tasks.
 """
 
+import re
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -41,6 +42,12 @@ class Storage:
         system, path = self._open(location)
         return system.isDirectory(path)
 
+    def is_absent(self, pattern: str) -> bool:
+        """Whether nothing exists at a location, or at the folder in which a pattern begins."""
+        fixed = re.sub(r"[^/]*[\\*?\[{].*", "", pattern, flags=re.DOTALL)
+        system, path = self._open(fixed.removesuffix("/") if fixed else ".")
+        return not system.exists(path)
+
     def folders(self, location: str) -> Iterator[str]:
         """The names of the folders in a folder."""
         return (name for name, status in self._entries(location) if status.isDirectory())

@@ -13,6 +13,7 @@ from pyspark.sql.types import StructType
 
 from loglantern.schemas import RECORD
 from loglantern.session import run_together
+from loglantern.sources.hadoop import Storage
 
 # Keeps a stream that has fallen behind from taking its whole backlog at once.
 BYTES_PER_MICRO_BATCH = 16 * 2**30
@@ -66,6 +67,8 @@ def read_if_present(
     """A table that an earlier run may have saved; it has no rows if nothing is there yet."""
     if isinstance(schema, str):
         schema = StructType.fromDDL(schema)
+    if Storage(spark).is_absent(path):
+        return empty_table(spark, schema)
     try:
         rows = spark.read.load(path, format=file_format, schema=schema, **options)
     except AnalysisException as error:
