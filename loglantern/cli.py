@@ -120,7 +120,7 @@ def _parser() -> argparse.ArgumentParser:
         "--spark-log",
         choices=["ERROR", "WARN", "INFO"],
         default="ERROR",
-        help="level of Spark's own log; WARN also reports each table that does not exist yet",
+        help="level of Spark's own log",
     )
     commands = parser.add_subparsers(required=True, metavar="command")
     for command, arguments in _COMMANDS.items():
@@ -301,6 +301,8 @@ def health(spark: SparkSession, args: Arguments) -> DataFrame:
 @_takes("raw", "zones", "--files")
 def validate(spark: SparkSession, args: Arguments) -> DataFrame:
     """Audit the raw zone and copy broken batches to the quarantine."""
+    if args.files:
+        return buckets.validate_batch_files(spark, _buckets(spark, args.raw), args.zones)
     return hourly.validate_raw_zone(_objects(spark, args, "raw"), args.zones)
 
 

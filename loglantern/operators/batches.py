@@ -4,7 +4,7 @@ A batch stands or falls as a whole. If its current version is not an array of we
 it gives no rows, and no older version stands in.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loglantern.functions.strict_json import with_element_checks, with_object_array
@@ -87,12 +87,17 @@ def audit_raw_objects(objects: DataFrame) -> DataFrame:
         F.when(sound, 0).otherwise(bad_checks).cast("long").alias("bad_record_count"),
     )
     current = objects.groupBy(*key).agg(F.max("version_id").alias("current_version"))
-    verdict = (
+    verdict = batch_verdict(superseded=F.col("version_id") < F.col("current_version"))
+    return attach(counted, current, key).withColumn("verdict", verdict).drop("current_version")
+
+
+def batch_verdict(superseded: Column) -> Column:
+    """The verdict on an `object_key` with its `record_count` and `bad_record_count`."""
+    return (
         F.when(RAW_BATCH.batch_id().isNull(), "NOT_A_BATCH")
-        .when(F.col("version_id") < F.col("current_version"), "SUPERSEDED")
+        .when(superseded, "SUPERSEDED")
         .when(F.col("record_count").isNull(), "MALFORMED")
         .when(F.col("bad_record_count") > 0, "BAD_RECORDS")
         .when(F.col("record_count") == 0, "EMPTY")
         .otherwise("OK")
     )
-    return attach(counted, current, key).withColumn("verdict", verdict).drop("current_version")

@@ -10,14 +10,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loglantern.operators.alerts import DEFAULT_THRESHOLDS, Thresholds
+from loglantern.operators.batches import BROKEN_VERDICTS, batch_verdict
 from loglantern.operators.records import parse_timestamps
 from loglantern.operators.statistics import batch_endpoint_stats
 from loglantern.operators.versions import RAW_BATCH
 from loglantern.plans import hourly, manifest, snapshot_files
 from loglantern.schemas import BATCH_KEY, LOG_COLUMNS, RECORD
 from loglantern.session import materialize, pinned
-from loglantern.sources import files
-from loglantern.sources.json_arrays import Arrays, read_arrays
+from loglantern.sources import files, tables
+from loglantern.sources.json_arrays import Arrays, count_elements, read_arrays
 from loglantern.sources.zones import UNDATED, Zones, landed_batch_id, read_landed, write_raw_batches
 
 
@@ -35,6 +36,26 @@ def read_batch_files(
     return Arrays(examined, parse_timestamps(records.select(*BATCH_KEY, *LOG_COLUMNS)))
 
 
+def validate_batch_files(
+    spark: SparkSession, locations: Sequence[str], zones: Zones, max_body_bytes: int = 2**28
+) -> DataFrame:
+    """Returns a verdict on every file, of any size, in `raw/`, and quarantines the broken batches.
+
+    A file that is NOT_A_BATCH is not opened and has no counts. The quarantine keeps a body as one
+    value, so it lists a broken batch of over `max_body_bytes` without. The raw zone is only read.
+    """
+    listing = files.list_files(spark, locations, "raw/")
+    counts = count_elements(RAW_BATCH.select(listing), RECORD).withColumnsRenamed(
+        {"elements": "record_count", "mistyped": "bad_record_count"}
+    )
+    verdict = batch_verdict(superseded=F.lit(False))
+    audit = pinned(listing.join(counts, "path", "left").withColumn("verdict", verdict), "audit")
+    broken = files.with_bodies(audit.where(F.col("verdict").isin(BROKEN_VERDICTS)), max_body_bytes)
+    copies = broken.select(*hourly.AUDIT_COLUMNS, "last_modified", "body")
+    tables.write_report(copies, zones.quarantine(hourly.BROKEN_BATCHES))
+    return audit.select(*hourly.AUDIT_COLUMNS)
+
+
 def catch_up(
     spark: SparkSession,
     locations: Sequence[str],

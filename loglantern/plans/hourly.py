@@ -33,6 +33,7 @@ CURRENT_ALERTS = "current_alerts"
 MALFORMED_BATCHES = "malformed_batches"
 UNREADABLE_SNAPSHOTS = "unreadable_snapshots"
 BROKEN_BATCHES = "broken_batches"
+AUDIT_COLUMNS = "version_id bucket object_key verdict record_count bad_record_count".split()
 
 _DATE = "batch_date"
 _UNPARSED = "bucket string, batch_id string, version_id bigint, object_key string"
@@ -203,9 +204,7 @@ def validate_raw_zone(raw_objects: DataFrame, zones: Zones) -> DataFrame:
     audit = materialize(batches.audit_raw_objects(raw_objects), "audit")
     broken = audit.where(F.col("verdict").isin(batches.BROKEN_VERDICTS))
     tables.write_report(broken, zones.quarantine(BROKEN_BATCHES))
-    return audit.select(
-        "version_id", "bucket", "object_key", "verdict", "record_count", "bad_record_count"
-    )
+    return audit.select(*AUDIT_COLUMNS)
 
 
 def _batch_date() -> Column:

@@ -146,6 +146,19 @@ def with_digests(listing: DataFrame) -> DataFrame:
     return listing.join(found, "path", "left").withColumn("sha256", digest)
 
 
+def with_bodies(listing: DataFrame, max_bytes: int) -> DataFrame:
+    """Adds the `body` of each listed file; it is null if the file has over `max_bytes`."""
+
+    def bodies(page: list[Row]) -> DataFrame:
+        files = scan(listing.sparkSession, page, "binaryFile")
+        return files.select("path", F.col("content").cast("string").alias("body"))
+
+    size, layout = F.col("size_bytes"), struct_of(path=StringType(), body=StringType())
+    found = read_listed(listing.where(size <= max_bytes), bodies, layout)
+    body = F.when(size == 0, "").otherwise(F.col("body"))
+    return listing.join(found, "path", "left").withColumn("body", body)
+
+
 def in_pages(items: Iterable) -> Iterator[list]:
     """The items in lists of `FILES_PER_PAGE`; only the last may be shorter."""
     remaining = iter(items)

@@ -12,7 +12,7 @@ every closing brace instead, which lets Spark split a large file into *blocks* f
 Only step 2 needs Python, which counts quotes and brackets with numpy and parses nothing.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from functools import partial
 from itertools import groupby
 from operator import itemgetter
@@ -22,12 +22,12 @@ from urllib.parse import unquote
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Row, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from loglantern.functions.metrics import holds
-from loglantern.functions.strict_json import with_object
+from loglantern.functions.strict_json import with_element_checks, with_object
 from loglantern.session import pinned, send_with_tasks
 from loglantern.sources.files import read_listed, scan
 from loglantern.sources.tables import empty_table
@@ -77,40 +77,74 @@ def read_arrays(
     Memory is bounded by the largest element. Because a file stands or falls as a whole, its parsed
     elements wait in scratch space for the verdict; name the `fields` that are needed of them.
     """
-    spark, fields = listing.sparkSession, fields or schema.fieldNames()
+    fields = fields or schema.fieldNames()
 
     def judge(segments: DataFrame) -> DataFrame:
-        return _judged(segments, schema, fields)
+        parsed, element = with_object(segments, _candidate(), schema, "element"), F.col("element")
+        return _judged(parsed, element.isNotNull(), *[element[name].alias(name) for name in fields])
 
-    layout = judge(empty_table(spark, StructType.fromDDL(_SEGMENT))).schema
-    saved = read_listed(listing, lambda page: judge(_segments(spark, page)), layout)
-    segments = saved.where("whole").union(judge(_joined(saved.where("NOT whole"))))
-    # The one brace that the text reader adds at the end is all that a sound file has in surplus.
-    verdicts = segments.groupBy("path").agg(
-        (F.bool_and("sound") & (F.sum("surplus") == 1)).alias("readable")
-    )
+    segments = _whole_segments(listing, judge)
+    verdicts = segments.groupBy("path").agg(_is_array().alias("readable"))
     files = pinned(listing.join(verdicts, "path", "left").fillna({"readable": False}), "verdicts")
     elements = segments.where("is_element").select("path", *fields)
     return Arrays(files, elements.join(files.where("readable").drop("readable"), "path"))
 
 
-def _judged(segments: DataFrame, schema: StructType, fields: Sequence[str]) -> DataFrame:
-    """Parses the segments that are `whole`. Only the others keep their text."""
-    marks, text = F.concat("opener", "closer"), F.col("text").cast("string")
-    in_array = marks.isin("[,", ",,", ",]", "[]")
-    parsed = with_object(segments, F.when(in_array, text), schema, "element")
-    is_element = F.col("element").isNotNull()
-    is_frame = marks.isin(_FRAMES) & text.rlike(r"\A[ \t\r\n]*\z")
-    return parsed.select(
+def count_elements(listing: DataFrame, schema: StructType) -> DataFrame:
+    """`path`, `elements` and `mistyped` of the listed files that are a JSON array of anything.
+
+    An element is mistyped unless it is a well-typed object. Memory is bounded as in `read_arrays`.
+    """
+
+    def judge(segments: DataFrame) -> DataFrame:
+        parsed = with_object(segments, _candidate(), schema, "element")
+        is_typed = F.col("element").isNotNull()
+        alone = F.when(~is_typed, F.concat(F.lit("["), _candidate(), F.lit("]")))
+        checked = with_element_checks(parsed, alone, schema, "checks")
+        mistyped = holds(F.array_size("checks") == 1)
+        return _judged(checked, is_typed | mistyped, mistyped.alias("mistyped"))
+
+    counts = _whole_segments(listing, judge).groupBy("path").agg(
+        _is_array().alias("is_array"),
+        F.count_if("is_element").alias("elements"),
+        F.count_if("mistyped").alias("mistyped"),
+    )
+    return counts.where("is_array").drop("is_array")
+
+
+def _whole_segments(listing: DataFrame, judge: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """What `judge` makes of each segment: at once, or after joining if it spans blocks."""
+    spark = listing.sparkSession
+    layout = judge(empty_table(spark, StructType.fromDDL(_SEGMENT))).schema
+    saved = read_listed(listing, lambda page: judge(_segments(spark, page)), layout)
+    return saved.where("whole").union(judge(_joined(saved.where("NOT whole"))))
+
+
+def _candidate() -> Column:
+    """The text of a whole segment that lies where an element should."""
+    in_array = F.concat("opener", "closer").isin("[,", ",,", ",]", "[]")
+    return F.when(in_array, F.col("text").cast("string"))
+
+
+def _judged(segments: DataFrame, is_element: Column, *facts: Column) -> DataFrame:
+    """Says which segments are `whole` and `sound`. Only fragments keep their text."""
+    marks = F.concat("opener", "closer")
+    is_frame = marks.isin(_FRAMES) & F.col("text").cast("string").rlike(r"\A[ \t\r\n]*\z")
+    return segments.select(
         *["path", "block", "opener", "closer", "surplus"],
         F.when(marks.isNull(), F.col("text")).alias("text"),
         marks.isNotNull().alias("whole"),
         holds(is_element | is_frame).alias("sound"),
         is_element.alias("is_element"),
-        *[F.col("element")[field].alias(field) for field in fields],
+        *facts,
     )
 
 
+def _is_array() -> Column:
+    # The one brace that the text reader adds at the end is all that a sound file has in surplus.
+    return F.bool_and("sound") & (F.sum("surplus") == 1)
+
+
 def _joined(fragments: DataFrame) -> DataFrame:
     """Puts together the segments that span blocks. Each block has at most two fragments."""
     in_order = Window.partitionBy("path").orderBy("block", F.col("opener").isNotNull())

@@ -8,11 +8,11 @@ from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from loglantern.functions.strict_json import with_object_array
+from loglantern.functions.strict_json import with_element_checks, with_object_array
 from loglantern.plans import buckets, hourly
 from loglantern.schemas import OBJECT, RECORD
 from loglantern.sources.files import list_files
-from loglantern.sources.json_arrays import find_separators, read_arrays
+from loglantern.sources.json_arrays import count_elements, find_separators, read_arrays
 from tests.awkward import BROKEN_RECORDS, BROKEN_TEXTS
 from tests.support import assert_same_rows, configured, frame, rows_of
 from tests.test_buckets import VALUES, put
@@ -81,6 +81,42 @@ def test_files_are_judged_and_read_like_whole_bodies(spark, tmp_path, block_byte
     )
 
 
+def test_elements_of_split_files_are_counted_like_those_of_whole_bodies(spark, tmp_path):
+    mixed = json.dumps([*TRICKY, None, 1, "}", [{}], {"status_code": "x"}] * 4).encode()
+    named = [(f"raw/{number}.json", body) for number, body in enumerate([*bodies(), mixed])]
+    (tmp_path / "raw").mkdir()
+    for key, body in named:
+        (tmp_path / key).write_bytes(body)
+    whole = spark.createDataFrame(named, "object_key string, body binary")
+    whole = with_element_checks(whole, F.col("body").cast("string"), RECORD, "checks").dropna()
+    listing = list_files(spark, [str(tmp_path)], "raw/")
+    blocks = {"spark.sql.files.maxPartitionBytes": "2000", "spark.sql.files.openCostInBytes": "10"}
+    with configured(spark, blocks):
+        counts = count_elements(listing, RECORD)
+    assert_same_rows(
+        listing.join(counts, "path").select("object_key", "elements", "mistyped"),
+        whole.select("object_key", F.size("checks"), F.size(F.array_remove("checks", True))),
+    )
+
+
+def test_an_audit_of_files_quarantines_the_broken_ones(spark, tmp_path, zones):
+    texts = ["[{}, {}]", "[]", "", "[{}, {", '[{}, 7, {"status_code": "200"}]']
+    for hour, text in enumerate(texts):
+        put(tmp_path / "site", f"raw/logs_2025-03-03-0{hour}-00.json", text, 100)
+    put(tmp_path / "site", "raw/notes.txt", "[]", 100)
+    audit = buckets.validate_batch_files(spark, [str(tmp_path / "site")], zones, max_body_bytes=20)
+    assert [row[3:] for row in rows_of(audit.orderBy("object_key"))] == [
+        ("OK", 2, 0),
+        ("EMPTY", 0, 0),
+        ("MALFORMED", None, None),
+        ("MALFORMED", None, None),
+        ("BAD_RECORDS", 3, 2),
+        ("NOT_A_BATCH", None, None),
+    ]
+    kept = spark.read.parquet(zones.quarantine(hourly.BROKEN_BATCHES)).orderBy("object_key")
+    assert rows_of(kept.select("body")) == [("",), ("[{}, {",), (None,)]
+
+
 def test_one_large_file_is_shared_by_several_tasks(spark, tmp_path, zones):
     records = [GOOD | {"response_time_ms": number} for number in range(60_000)]
     put(tmp_path / "site", f"raw/logs_{TEN}.json", json.dumps(records), 100)
