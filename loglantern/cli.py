@@ -250,7 +250,11 @@ def land_to_alerts(spark: SparkSession, args: Arguments) -> DataFrame:
 @_takes("raw", "zones", "--files", "--batch-id")
 def salvage(spark: SparkSession, args: Arguments) -> DataFrame:
     """Save the intact records of failed raw batches, and say how many each gave."""
-    recovery.salvage_batches(_objects(spark, args, "raw"), args.zones, args.batch_id)
+    if args.files:
+        locations = _buckets(spark, args.raw)
+        recovery.salvage_batch_files(spark, locations, args.zones, args.batch_id or "")
+    else:
+        recovery.salvage_batches(_objects(spark, args, "raw"), args.zones, args.batch_id)
     return recovery.read_salvage_report(spark, args.zones)
 
 

@@ -3,13 +3,14 @@
 import re
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from loglantern.functions.metrics import holds
 from loglantern.functions.strict_json import with_object
 from loglantern.operators.records import parse_timestamps
 from loglantern.schemas import BATCH_KEY, RECORD
-from loglantern.session import send_with_tasks
+from loglantern.session import materialize, pinned, send_with_tasks
 
 send_with_tasks(__name__)
 
@@ -37,13 +38,7 @@ def with_damage(failed: DataFrame) -> DataFrame:
 
     Spark's JSON parser gives nothing for a cut-off text, so these few bodies go through Python.
     """
-
-    @F.pandas_udf("damage string, elements array<string>")
-    def split(bodies: pd.Series) -> pd.DataFrame:
-        texts = (body.decode(errors="surrogateescape") for body in bodies)
-        return pd.DataFrame(map(split_elements, texts), columns=["damage", "elements"])
-
-    parts = failed.withColumn("parts", split(F.col("body").cast("binary")))
+    parts = failed.withColumn("parts", _split(F.col("body")))
     return parts.select(*BATCH_KEY, "version_id", "parts.*")
 
 
@@ -55,6 +50,38 @@ def recovered_records(damaged: DataFrame) -> DataFrame:
     return parse_timestamps(records.select(*BATCH_KEY, position, "damage", "record.*"))
 
 
+def salvage_segments(segments: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Judges failed files from the result of `json_arrays.read_segments`, without whole bodies.
+
+    Returns `path` and `damage` of the files that are an array or the beginning of one, and `path`,
+    `position` and `element` of all well-typed elements, which count only in those files. Each
+    segment that is not sound is judged alone, as the last element of a short array.
+    """
+    totals = segments.groupBy("path").agg(F.sum("surplus").alias("added"))
+    totals = pinned(totals.where(F.col("added").isin(0, 1)), "totals")
+    is_closed = holds(F.col("closer").isin(",", "]"))
+    text = F.col("unparsed").cast("string")
+    # The reader has added a brace to the last segment, unless the file ends in one.
+    read = F.concat_ws("", text, "closer").cast("binary")
+    tail = F.substring(read, 1, (F.length(read) - F.col("added")).cast("int")).cast("string")
+    alone = F.concat(F.lit("[0,"), F.when(is_closed, F.concat(text, F.lit("]"))).otherwise(tail))
+    doubtful = segments.where("NOT sound").join(totals, "path").withColumn("parts", _split(alone))
+    expected = F.when(is_closed, BAD_ELEMENT).otherwise(CUT_OFF)
+    fits = holds(F.col("opener").isin("[", ",") & (F.col("parts.damage") == expected))
+    last = F.when(~is_closed, F.get("parts.elements", 1)).alias("last")
+    judged = doubtful.select("path", "position", fits.alias("fits"), "parts.damage", last)
+    judged = materialize(judged, "doubtful")
+
+    faults = judged.groupBy("path").agg(
+        F.bool_and("fits").alias("fits"), F.count_if(F.col("damage") == CUT_OFF).alias("cuts")
+    )
+    damage = F.when(F.col("cuts") == 1, CUT_OFF).otherwise(BAD_ELEMENT).alias("damage")
+    columns = ["path", "position", "element"]
+    ends = with_object(judged, F.col("last"), RECORD, "element").select(*columns)
+    elements = segments.select(*columns).union(ends).where("element IS NOT NULL")
+    return faults.where("fits AND cuts <= 1").select("path", damage), elements
+
+
 def split_elements(body: str) -> tuple[str, list[str | None]]:
     """The damage of a failed body, and its complete elements. Nothing is repaired or guessed."""
     elements: list[str | None] = []
@@ -95,6 +122,15 @@ def split_elements(body: str) -> tuple[str, list[str | None]]:
     return UNREADABLE, []
 
 
+def _split(body: Column) -> Column:
+    @F.pandas_udf("damage string, elements array<string>")
+    def split(bodies: pd.Series) -> pd.DataFrame:
+        texts = (body.decode(errors="surrogateescape") for body in bodies)
+        return pd.DataFrame(map(split_elements, texts), columns=["damage", "elements"])
+
+    return split(body.cast("binary"))
+
+
 def _if_encodable(text: str) -> str | None:
     """The text, unless it holds bytes that were no UTF-8."""
     return None if re.search("[\udc80-\udcff]", text) else text

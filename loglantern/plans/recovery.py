@@ -1,12 +1,18 @@
 """The job that saves what can be recovered from failed raw batches. The raw zone is only read."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loglantern.operators import batches, salvage
+from loglantern.operators.records import parse_timestamps
+from loglantern.plans.buckets import find_batches
 from loglantern.plans.hourly import read_batch_table, replace_batches
-from loglantern.schemas import BATCH_KEY
-from loglantern.session import materialize
+from loglantern.schemas import BATCH_KEY, RECORD
+from loglantern.session import materialize, pinned
+from loglantern.sources.files import with_bodies
+from loglantern.sources.json_arrays import count_elements, read_segments
 from loglantern.sources.zones import Zones
 
 RECOVERED_RECORDS = "recovered_records"
@@ -28,12 +34,38 @@ def salvage_batches(raw_objects: DataFrame, zones: Zones, batch_id: str | None =
     current = batches.current_batches(raw_objects, batch_id)
     failed = batches.with_records(current, "body").where(F.col("records").isNull())
     damaged = materialize(salvage.with_damage(failed), "damaged")
-    records = salvage.recovered_records(damaged)
-    counts = records.groupBy(*BATCH_KEY).agg(F.count("*").alias("recovered"))
-    report = damaged.drop("elements").join(counts, BATCH_KEY, "left").fillna({"recovered": 0})
     examined = materialize(current.select(*BATCH_KEY), "examined")
-    replace_batches(records, examined, zones.processed(RECOVERED_RECORDS))
-    replace_batches(report, examined, zones.quarantine(SALVAGE_REPORT))
+    _save(examined, damaged, salvage.recovered_records(damaged), zones)
+
+
+def salvage_batch_files(
+    spark: SparkSession,
+    locations: Sequence[str],
+    zones: Zones,
+    period: str = "",
+    max_element_bytes: int = 2**28,
+) -> None:
+    """`salvage_batches` for plain files of any size, which many tasks read element by element.
+
+    Only the failed files are read a second time, and only their damaged elements are parsed in
+    Python. A file in which one element runs over `max_element_bytes` is reported as UNREADABLE.
+    """
+    listing = pinned(find_batches(spark, locations, period), "batches")
+    sound = count_elements(listing, RECORD).where("mistyped = 0")
+    failed = pinned(listing.join(sound, "path", "anti"), "failed")
+    segments = read_segments(failed, RECORD, max_element_bytes)
+    damages, elements = salvage.salvage_segments(segments)
+    arrays = pinned(failed.join(damages, "path").select("path", *BATCH_KEY, "damage"), "arrays")
+    records = elements.join(arrays, "path").select(*BATCH_KEY, "position", "damage", "element.*")
+
+    # A file that opens with a brace holds one element at best, and so is read as one value.
+    braced = failed.join(segments.where("position = 0 AND closer = '{'"), "path", "semi")
+    bodies = with_bodies(pinned(braced, "braced"), max_element_bytes).where("body IS NOT NULL")
+    objects = materialize(salvage.with_damage(bodies), "objects")
+    known = arrays.drop("path").union(objects.select(*BATCH_KEY, "damage"))
+    damaged = failed.join(known, BATCH_KEY, "left").fillna({"damage": salvage.UNREADABLE})
+    recovered = parse_timestamps(records).union(salvage.recovered_records(objects))
+    _save(listing.select(*BATCH_KEY), damaged, materialize(recovered, "recovered"), zones)
 
 
 def read_recovered_records(spark: SparkSession, zones: Zones) -> DataFrame:
@@ -44,3 +76,10 @@ def read_recovered_records(spark: SparkSession, zones: Zones) -> DataFrame:
 def read_salvage_report(spark: SparkSession, zones: Zones) -> DataFrame:
     """Each failed batch with its damage and the number of records that it gave."""
     return read_batch_table(spark, zones.quarantine(SALVAGE_REPORT), _REPORT)
+
+
+def _save(examined: DataFrame, damaged: DataFrame, records: DataFrame, zones: Zones) -> None:
+    counts = records.groupBy(*BATCH_KEY).agg(F.count("*").alias("recovered"))
+    report = damaged.select(*BATCH_KEY, "version_id", "damage").join(counts, BATCH_KEY, "left")
+    replace_batches(records, examined, zones.processed(RECOVERED_RECORDS))
+    replace_batches(report.fillna({"recovered": 0}), examined, zones.quarantine(SALVAGE_REPORT))

@@ -41,12 +41,17 @@ Block = tuple[str, int, int, int]
 State = tuple[bool, int]
 
 # `opener` and `closer` are the marks around the text, or null where it lies in another block.
-# A file's `surplus` adds up to the bytes that were read beyond its size.
-_SEGMENT = "path string, block bigint, opener string, text binary, closer string, surplus bigint"
+# `marks` counts the block's marks up to the text, and a file's `surplus` adds up to the bytes that
+# were read beyond its size.
+_SEGMENT = (
+    "path string, block bigint, marks bigint, opener string, text binary, closer string, "
+    "surplus bigint"
+)
 _SEGMENT_LAYOUT = pa.schema(
     {
         "path": pa.string(),
         "block": pa.int64(),
+        "marks": pa.int64(),
         "opener": pa.string(),
         "text": pa.binary(),
         "closer": pa.string(),
@@ -112,14 +117,54 @@ def count_elements(listing: DataFrame, schema: StructType) -> DataFrame:
     return counts.where("is_array").drop("is_array")
 
 
-def _whole_segments(listing: DataFrame, judge: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """What `judge` makes of each segment: at once, or after joining if it spans blocks."""
-    spark = listing.sparkSession
+def read_segments(listing: DataFrame, schema: StructType, max_element_bytes: int) -> DataFrame:
+    """Every segment of the listed files, however damaged they are.
+
+    A segment has its `position`, which for an element counts from 1, and is `sound` if it is a
+    well-typed `element` or the white space around an array. Others keep their text as `unparsed`.
+    After a lost quote the rest of a file may be one segment, so a file with one of over
+    `max_element_bytes` gives no rows.
+    """
+
+    def judge(segments: DataFrame) -> DataFrame:
+        parsed, element = with_object(segments, _candidate(), schema, "element"), F.col("element")
+        unparsed = F.when(element.isNull(), F.col("text")).alias("unparsed")
+        size = F.length("text").alias("bytes")
+        return _judged(parsed, element.isNotNull(), element, unparsed, size)
+
+    segments = _whole_segments(listing, judge, max_element_bytes)
+    so_far = F.sum("marks").over(Window.partitionBy("path").orderBy("block"))
+    blocks = segments.groupBy("path", "block").agg(F.max("marks").alias("marks"))
+    blocks = pinned(blocks.select("path", "block", (so_far - F.col("marks")).alias("base")), "bases")
+    return segments.join(blocks, ["path", "block"]).select(
+        "path",
+        (F.col("base") + F.col("marks")).alias("position"),
+        *["opener", "closer", "surplus", "sound", "element", "unparsed"],
+    )
+
+
+def _whole_segments(
+    listing: DataFrame, judge: Callable[[DataFrame], DataFrame], max_bytes: int | None = None
+) -> DataFrame:
+    """What `judge` makes of each segment: at once, or after joining if it spans blocks.
+
+    Split files that do not balance are read only if `max_bytes` bounds the `bytes` of a segment.
+    """
+    spark, bounded = listing.sparkSession, max_bytes is not None
     layout = judge(empty_table(spark, StructType.fromDDL(_SEGMENT))).schema
-    saved = read_listed(listing, lambda page: judge(_segments(spark, page)), layout)
+    saved = read_listed(listing, lambda page: judge(_segments(spark, page, bounded)), layout)
+    if bounded:
+        saved = saved.join(pinned(_oversized(saved, max_bytes), "oversized"), "path", "anti")
     return saved.where("whole").union(judge(_joined(saved.where("NOT whole"))))
 
 
+def _oversized(segments: DataFrame, max_bytes: int) -> DataFrame:
+    """The `path` of each file with a longer segment, found without moving any text."""
+    spanning = _numbered(segments.where("NOT whole")).groupBy("path", "number").sum("bytes")
+    sizes = segments.select("path", "bytes").union(spanning.drop("number"))
+    return sizes.where(F.col("bytes") > max_bytes).select("path").distinct()
+
+
 def _candidate() -> Column:
     """The text of a whole segment that lies where an element should."""
     in_array = F.concat("opener", "closer").isin("[,", ",,", ",]", "[]")
@@ -128,12 +173,12 @@ def _candidate() -> Column:
 
 def _judged(segments: DataFrame, is_element: Column, *facts: Column) -> DataFrame:
     """Says which segments are `whole` and `sound`. Only fragments keep their text."""
-    marks = F.concat("opener", "closer")
-    is_frame = marks.isin(_FRAMES) & F.col("text").cast("string").rlike(r"\A[ \t\r\n]*\z")
+    ends = F.concat("opener", "closer")
+    is_frame = ends.isin(_FRAMES) & F.col("text").cast("string").rlike(r"\A[ \t\r\n]*\z")
     return segments.select(
-        *["path", "block", "opener", "closer", "surplus"],
-        F.when(marks.isNull(), F.col("text")).alias("text"),
-        marks.isNotNull().alias("whole"),
+        *["path", "block", "marks", "opener", "closer", "surplus"],
+        F.when(ends.isNull(), F.col("text")).alias("text"),
+        ends.isNotNull().alias("whole"),
         holds(is_element | is_frame).alias("sound"),
         is_element.alias("is_element"),
         *facts,
@@ -145,16 +190,22 @@ def _is_array() -> Column:
     return F.bool_and("sound") & (F.sum("surplus") == 1)
 
 
-def _joined(fragments: DataFrame) -> DataFrame:
-    """Puts together the segments that span blocks. Each block has at most two fragments."""
+def _numbered(fragments: DataFrame) -> DataFrame:
+    """Gives the fragments of one segment one `number`. Each block has at most two fragments."""
     in_order = Window.partitionBy("path").orderBy("block", F.col("opener").isNotNull())
+    return fragments.withColumn("number", F.count("opener").over(in_order))
+
+
+def _joined(fragments: DataFrame) -> DataFrame:
+    """Puts together the segments that span blocks."""
     piece = F.struct("block", F.col("text").cast("string").alias("text"))
     pieces = F.sort_array(F.collect_list(piece))
     return (
-        fragments.withColumn("number", F.count("opener").over(in_order))
+        _numbered(fragments)
         .groupBy("path", "number")
         .agg(
             F.min("block").alias("block"),
+            F.max("marks").alias("marks"),
             F.max("opener").alias("opener"),
             F.array_join(pieces["text"], "").cast("binary").alias("text"),
             F.max("closer").alias("closer"),
@@ -163,7 +214,7 @@ def _joined(fragments: DataFrame) -> DataFrame:
     )
 
 
-def _segments(spark: SparkSession, page: list[Row]) -> DataFrame:
+def _segments(spark: SparkSession, page: list[Row], unbalanced_too: bool) -> DataFrame:
     """The files that Spark is sure not to split are spared the first pass."""
     unsplit = min(spark._jconf.filesOpenCostInBytes(), spark._jconf.filesMaxPartitionBytes())
     segments = empty_table(spark, StructType.fromDDL(_SEGMENT))
@@ -173,16 +224,16 @@ def _segments(spark: SparkSession, page: list[Row]) -> DataFrame:
                 *[f"_metadata.file_{f}" for f in ("path", "size", "block_start", "block_length")],
                 F.concat("value", F.lit("}")).cast("binary").alias("piece"),
             )
-            starts = _block_starts(pieces) if may_split else {}
+            starts = _block_starts(pieces, unbalanced_too) if may_split else {}
             segments = segments.union(pieces.mapInArrow(partial(_cut, starts=starts), _SEGMENT))
     return segments
 
 
-def _block_starts(pieces: DataFrame) -> dict[Block, State | None]:
+def _block_starts(pieces: DataFrame, unbalanced_too: bool) -> dict[Block, State | None]:
     """The state at the start of each block of the split files, which are no more than the tasks.
 
-    It is None throughout a file whose quotes or brackets do not balance. That is malformed, and
-    all of it after the damage might pass for one element.
+    Unless such files are asked for, it is None throughout one whose quotes or brackets do not
+    balance. That is malformed, and all of it after the damage might pass for one element.
     """
     schema = "path string, size bigint, start bigint, length bigint, ends array<array<bigint>>"
     effects = pieces.where("file_block_length < file_size").mapInArrow(_effects, schema)
@@ -192,7 +243,7 @@ def _block_starts(pieces: DataFrame) -> dict[Block, State | None]:
         for *block, ends in blocks:
             own[tuple(block)] = quoted, depth
             quoted, depth = bool(ends[quoted][0]), depth + ends[quoted][1]
-        starts |= own if (quoted, depth) == _AFTER_FILE else dict.fromkeys(own)
+        starts |= own if unbalanced_too or (quoted, depth) == _AFTER_FILE else dict.fromkeys(own)
     return starts
 
 
@@ -214,19 +265,19 @@ def _cut(batches: Batches, starts: dict[Block, State | None]) -> Batches:
         if state is None:
             continue
         opener, owed = (None, 0) if offset else (_FILE_START, size)
-        held = bytearray()
+        held, marks = bytearray(), 0
         for _, data in chunks:
             separators, state = find_separators(data, state)
             rows, begin = [], 0
             for end in separators:
                 text, closer = bytes(held) + data[begin:end], chr(data[end])
-                rows.append((path, offset, opener, text, closer, len(text) + 1 - owed))
-                opener, begin, owed, held = closer, end + 1, 0, bytearray()
+                rows.append((path, offset, marks, opener, text, closer, len(text) + 1 - owed))
+                opener, begin, owed, held, marks = closer, end + 1, 0, bytearray(), marks + 1
             held += data[begin:]
             if rows:
                 yield pa.record_batch(list(zip(*rows)), schema=_SEGMENT_LAYOUT)
         if held or opener != "}":
-            rest = path, offset, opener, bytes(held), None, len(held) - owed
+            rest = path, offset, marks, opener, bytes(held), None, len(held) - owed
             yield pa.record_batch([[value] for value in rest], schema=_SEGMENT_LAYOUT)
 
 
