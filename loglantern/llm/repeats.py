@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
 from loglantern.llm.difference_cover import suffix_array
+from loglantern.llm.suffix_order import repeated_windows
 from loglantern.llm.tasks import (
     DOCUMENT_KEY,
     KEY_FIELDS,
@@ -46,7 +47,7 @@ _RANDOM = np.random.default_rng(0).integers(2**64, size=256, dtype=np.uint64) |
 Segment = tuple[bytes, bool, list[tuple]]
 
 
-def find_repeats(docs: DataFrame, length: int = 400, shard_bytes: int = 2**20) -> DataFrame:
+def find_repeats(docs: DataFrame, length: int = 400, shard_bytes: int | None = 2**20) -> DataFrame:
     """Cuts out of each `text` every byte covered by `length` bytes that also start elsewhere.
 
     Returns, per row: `doc_id`, `n_bytes`, `spans` (the maximal removed runs, as `begin` and
@@ -55,7 +56,8 @@ def find_repeats(docs: DataFrame, length: int = 400, shard_bytes: int = 2**20) -
 
     Null text is empty, and a text shorter than `length` stays whole. Repeated rows match each
     other; null or repeated ids do no harm. Other columns are ignored, and no rows give no rows.
-    `shard_bytes` bounds the text that one task sorts at once and does not affect the result.
+    `shard_bytes` bounds the text that one task sorts at once and does not affect the result. With
+    None, `suffix_order` sorts all suffixes into one array instead, at a far higher cost.
     """
     texts = docs.select(*document_key(), utf8().alias("data"))
     marked = _with_spans(texts, _repeated_spans(docs, length, shard_bytes))
@@ -82,11 +84,22 @@ def remove_repeats(docs: DataFrame, length: int = 400, shard_bytes: int = 2**20)
     return cut.select(row.alias("row")).select("row.*")
 
 
-def _repeated_spans(docs: DataFrame, length: int, shard_bytes: int) -> DataFrame:
+def _repeated_spans(docs: DataFrame, length: int, shard_bytes: int | None) -> DataFrame:
     """`DOCUMENT_KEY` and `spans` of the texts that have any."""
     if length < 1:
         raise ValueError("length must be positive")
     texts = keyed_texts(docs).where(F.length("text") >= length)
+    if shard_bytes is None:
+        runs = repeated_windows(texts, length)
+    else:
+        runs = _sharded_runs(texts, length, shard_bytes)
+    per_text = runs.groupBy(*DOCUMENT_KEY).agg(F.collect_set(F.array("begin", "end")))
+    schema = f"{KEY_FIELDS}, spans array<struct<begin:int,end:int>>"
+    return save(map_rows(per_text, _merge_runs, schema), "spans")
+
+
+def _sharded_runs(texts: DataFrame, length: int, shard_bytes: int) -> DataFrame:
+    """`DOCUMENT_KEY`, `begin` and `end` of runs of repeated bytes, which may overlap."""
     segments = _shared_segments(texts, length, shard_bytes)
     shards = segments.repartition("anchor", "portion").sortWithinPartitions("anchor", "portion")
     schema = f"{KEY_FIELDS}, begin int, end int, digest binary"
@@ -95,10 +108,7 @@ def _repeated_spans(docs: DataFrame, length: int, shard_bytes: int) -> DataFrame
     # A shard reports each window once, so a digest has no more rows than its anchor has shards.
     shards_with_window = F.count("*").over(Window.partitionBy("digest"))
     reported = found.where(F.col("digest").isNotNull()).withColumn("shards", shards_with_window)
-    runs = found.where(F.col("digest").isNull()).union(reported.where("shards > 1").drop("shards"))
-    per_text = runs.groupBy(*DOCUMENT_KEY).agg(F.collect_set(F.array("begin", "end")))
-    schema = f"{KEY_FIELDS}, spans array<struct<begin:int,end:int>>"
-    return save(map_rows(per_text, _merge_runs, schema), "spans")
+    return found.where(F.col("digest").isNull()).union(reported.where("shards > 1").drop("shards"))
 
 
 def _shared_segments(texts: DataFrame, length: int, shard_bytes: int) -> DataFrame:

@@ -9,9 +9,10 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from loglantern.llm import repeats
+from loglantern.llm import repeats, suffix_order
 from loglantern.llm.difference_cover import suffix_array
 from loglantern.llm.repeats import find_repeats, remove_repeats
+from loglantern.session import default_settings
 from tests.llm.support import DOCUMENTS, carries_extras, documents, prose, table
 from tests.support import assert_same_rows, dicts_of, rows_of
 
@@ -29,7 +30,7 @@ def brute_force(rows: list[tuple], length: int) -> list[tuple]:
     return result
 
 
-def found(spark, rows: list[tuple], length: int, **options: int) -> list[tuple]:
+def found(spark, rows: list[tuple], length: int, **options: int | None) -> list[tuple]:
     result = dicts_of(find_repeats(table(spark, rows, DOCUMENTS), length, **options))
     return [(row["doc_id"], row["n_bytes"], len(row["spans"]), row["kept"]) for row in result]
 
@@ -56,6 +57,27 @@ def test_removal_is_exact_however_anchors_are_spread(spark, length, shard_bytes)
     assert_same_rows(found(spark, rows, length, shard_bytes=shard_bytes), brute_force(rows, length))
 
 
+@pytest.mark.parametrize("word, task_symbols", [("a" * 27, 19), ("mississippi" * 2, 16)])
+def test_suffixes_are_ranked_across_partitions(spark, monkeypatch, word, task_symbols):
+    monkeypatch.setattr(suffix_order, "TASK_SYMBOLS", task_symbols)
+    symbols = table(spark, enumerate(word.encode()), "place bigint, symbol bigint")
+    ranks = suffix_order.suffix_ranks(symbols.select("place", "symbol"), len(word))
+    expected = sorted(range(len(word)), key=lambda start: word[start:])
+    assert_same_rows(ranks, [(place, rank) for rank, place in enumerate(expected, 1)])
+
+
+def test_one_suffix_array_for_all_texts_removes_the_same(spark, monkeypatch):
+    passage = prose("passage", 20)
+    texts = [f"{prose(n, 9)} {passage[n * 7 :]}é\0" for n in range(12)]
+    rows = [(n, text, None) for n, text in enumerate([*texts, None, "", "short", "a" * 41])]
+    rows += [rows[3], (None, passage, None), (4, prose("same id", 20), None)]
+    size = sum(len(text or "") for _, text, _ in rows)
+    monkeypatch.setattr(suffix_order, "TASK_SYMBOLS", size * 3 // 4)
+    with default_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        assert_same_rows(found(spark, rows, 40, shard_bytes=None), brute_force(rows, 40))
+    assert found(spark, [], 40, shard_bytes=None) == []
+
+
 def test_the_length_is_a_sharp_bound_and_matches_do_not_cross_texts(spark):
     one, other = prose(1, 200), prose(2, 200)
     texts = [f"<{one[:399]}>", f"[{one[:399]}]", f"<{other[:400]}>", f"[{other[:400]}]"]
