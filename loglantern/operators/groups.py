@@ -17,7 +17,9 @@ _SHARED_ONE_IN = 4
 _SIGNATURE = ["hour_1", "hour_2"]
 # A pattern of up to this many hours is short. Its partners have at most four times as many.
 _SHORT_HOURS = 8
-_SALTS = 8
+_BLOCK = [*_SIGNATURE, "size_grade", "partner_grade"]
+_GRADES_PER_DOUBLING = 4
+_TILE_MEMBERS = 2048
 
 
 def probing_client_groups(logs: DataFrame) -> DataFrame:
@@ -54,7 +56,7 @@ def cofailing_endpoint_groups(
        partner, and is compared with the one endpoint there that has the fewest bad hours. Where a
        partner may have few bad hours, it is filed under pairs of them, of which it has few too.
     3. Only endpoints that are still outside the largest group of such a file are compared with
-       its other members.
+       its other members, and only with the blocks of these whose sizes allow a link.
     """
     endpoints = materialize(_bad_hours(logs, min_requests, max_failure_percent), "bad-hours")
     linkable = endpoints.where(F.size("hours") >= 2)
@@ -141,7 +143,41 @@ def _pairs_across_groups(filed: DataFrame, components: DataFrame) -> DataFrame:
     Where two shared hours are enough for a pair, they were enough for both with the smaller pivot.
     """
     members = filed.where(F.col("reach") > 2).withColumn("component", F.col("pattern"))
-    members = relabel(members.drop("pivot"), "component", components)
+    members = materialize(_in_blocks(relabel(members, "component", components)), "members")
+    blocks = members.groupBy(*_BLOCK).agg(
+        F.min("size").alias("least_size"),
+        F.max("max_partner").alias("largest_partner"),
+        F.ceil(F.count("*") / _TILE_MEMBERS).alias("tiles"),
+    )
+    tile = F.pmod(F.xxhash64("pattern"), F.col("tiles"))
+    tiled = attach(members, blocks, _BLOCK).withColumn("tile", tile)
+    reach = F.least("one.reach", "other.reach")
+    return (
+        _visits(members, blocks)
+        .alias("one")
+        .join(tiled.alias("other"), [*_BLOCK, "tile"])
+        .where(F.col("one.component") != F.col("other.component"))
+        .where(_is_enough(reach, F.col("one.size"), F.col("other.size")))
+        .select("one.pattern", F.col("other.pattern").alias("partner"))
+    )
+
+
+def _in_blocks(members: DataFrame) -> DataFrame:
+    """Grades members by their size and by `max_partner`, the largest size that they can link to.
+
+    The grades are logarithmic, so a signature has few blocks however many members it has.
+    """
+
+    def grade(column: str) -> Column:
+        return F.floor(F.log2(column) * _GRADES_PER_DOUBLING)
+
+    max_partner = F.col("reach") * (_SHARED_ONE_IN + 1) - F.col("size")
+    grades = {"size_grade": grade("size"), "partner_grade": grade("max_partner")}
+    return members.drop("pivot").withColumn("max_partner", max_partner).withColumns(grades)
+
+
+def _visits(members: DataFrame, blocks: DataFrame) -> DataFrame:
+    """Each member outside its signature's largest group, once per tile that may hold a partner."""
     largest = (
         members.groupBy(*_SIGNATURE, "component")
         .count()
@@ -149,15 +185,11 @@ def _pairs_across_groups(filed: DataFrame, components: DataFrame) -> DataFrame:
         .agg(F.max(F.struct("count", "component"))["component"].alias("largest"))
     )
     outsiders = attach(members, largest, _SIGNATURE).where(F.col("component") != F.col("largest"))
-    salted = members.withColumn("salt", F.pmod(F.hash("pattern"), F.lit(_SALTS)))
-    reach = F.least("one.reach", "other.reach")
     return (
-        outsiders.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(_SALTS - 1))))
-        .alias("one")
-        .join(salted.alias("other"), [*_SIGNATURE, "salt"])
-        .where(F.col("one.component") != F.col("other.component"))
-        .where(_is_enough(reach, F.col("one.size"), F.col("other.size")))
-        .select("one.pattern", F.col("other.pattern").alias("partner"))
+        outsiders.drop("size_grade", "partner_grade")
+        .join(blocks, _SIGNATURE)
+        .where("least_size <= max_partner AND size <= largest_partner")
+        .withColumn("tile", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("tiles") - 1)))
     )
 
 

@@ -47,8 +47,11 @@ def random_bad_hours(seed: int, outage: set[int]) -> dict[str, set[int]]:
     return bad_hours
 
 
-@pytest.mark.parametrize("seed, outage", [(1, set()), (2, {160, 161})])
-def test_cofailing_groups_equal_those_of_comparing_all_pairs(spark, tmp_path, seed, outage):
+@pytest.mark.parametrize("seed, outage, tile", [(1, set(), 1), (2, {160, 161}, 2048)])
+def test_cofailing_groups_equal_those_of_comparing_all_pairs(
+    spark, tmp_path, monkeypatch, seed, outage, tile
+):
+    monkeypatch.setattr(groups, "_TILE_MEMBERS", tile)
     folder = write_folder(tmp_path, api_logs=failing_in(random_bad_hours(seed, outage)))
     found = endpoints.cofailing_endpoint_groups(spark, folder)
     assert_matches_sql(found, sql_definitions()["cofailing_endpoint_groups"], folder)
@@ -72,3 +75,18 @@ def test_an_outage_of_many_endpoints_leaves_no_pairs_to_compare(spark, monkeypat
     found = groups.cofailing_endpoint_groups(frame(spark, failing_in(bad_hours)))
     assert {row[1:] for row in rows_of(found)} == {(13, "/0", 300)}
     assert compared == [300, 0]
+
+
+def test_a_family_just_below_the_threshold_is_not_set_against_itself(spark, monkeypatch):
+    bad_hours = {f"/{n}": {*range(12), *range(100 + 21 * n, 121 + 21 * n)} for n in range(60)}
+    bad_hours["/small"] = {*range(3), *range(20, 26)}
+    visited, visits = [], groups._visits
+
+    def noting(members, blocks):
+        visited.extend(rows_of(visits(members, blocks).select("size", "least_size")))
+        return visits(members, blocks)
+
+    monkeypatch.setattr(groups, "_visits", noting)
+    found = groups.cofailing_endpoint_groups(frame(spark, failing_in(bad_hours)))
+    assert {row[3] for row in rows_of(found)} == {1}
+    assert (33, 33) not in visited
