@@ -135,7 +135,7 @@ def read_segments(listing: DataFrame, schema: StructType, max_element_bytes: int
     segments = _whole_segments(listing, judge, max_element_bytes)
     so_far = F.sum("marks").over(Window.partitionBy("path").orderBy("block"))
     blocks = segments.groupBy("path", "block").agg(F.max("marks").alias("marks"))
-    blocks = pinned(blocks.select("path", "block", (so_far - F.col("marks")).alias("base")), "bases")
+    blocks = pinned(blocks.withColumn("base", so_far - F.col("marks")).drop("marks"), "bases")
     return segments.join(blocks, ["path", "block"]).select(
         "path",
         (F.col("base") + F.col("marks")).alias("position"),
