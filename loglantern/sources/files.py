@@ -4,6 +4,7 @@ A *listing* is an object table without bodies: `bucket`, its `location`, `object
 `path`, `size_bytes` and `last_modified`, which in microseconds also serves as `version_id`.
 """
 
+import math
 import re
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Sequence
@@ -17,6 +18,7 @@ from pyspark.sql.types import LongType, StringType, StructType
 
 from loglantern.schemas import struct_of
 from loglantern.session import default_settings, local_table, run_together, scratch_path
+from loglantern.sources import mounted
 from loglantern.sources.hadoop import Storage
 from loglantern.sources.tables import read_if_present
 
@@ -25,6 +27,8 @@ FILES_PER_PAGE = 20_000
 
 _LISTERS = 8
 _UNNAMED = "%"
+# Opening a file on a mounted file system takes about as long as reading so many bytes.
+_OPEN_BYTES = 4096
 _ENTRY = struct_of(
     bucket=StringType(),
     location=StringType(),
@@ -101,12 +105,16 @@ def list_files(spark: SparkSession, locations: Sequence[str], prefix: str) -> Da
 
 
 def read_listed(
-    listing: DataFrame, read: Callable[[list[Row]], DataFrame], schema: StructType
+    listing: DataFrame,
+    read: Callable[[list[Row]], DataFrame],
+    read_mounted: Callable[[DataFrame], DataFrame],
+    schema: StructType,
 ) -> DataFrame:
-    """Saves and returns what `read` makes of the listed files. No other file is opened.
+    """Saves and returns what two readers make of the listed files. No other file is opened.
 
-    Spark's readers take their files from the driver, so `read` gets one page of `path` and
-    `size_bytes` at a time. Empty files are left out, because those readers overlook them.
+    `read_mounted` gets the `path` of all small `file:` files, dealt out to tasks that open them.
+    The others go to Spark's readers, which take their files from the driver, so `read` gets one
+    page of `path` and `size_bytes` at a time. Empty files are left out, as those readers do.
     """
     spark, saved = listing.sparkSession, scratch_path(listing.sparkSession, "read")
     cores = spark.sparkContext.defaultParallelism
@@ -116,12 +124,28 @@ def read_listed(
         "spark.sql.files.minPartitionNum": str(cores),
     }
     filled = listing.where("size_bytes > 0").select("path", "size_bytes")
-    for number, page in enumerate(in_pages(filled.hint("rebalance").toLocalIterator())):
-        with default_settings(spark, settings):
-            read(page).write.parquet(f"{saved}/{number}")
+    size = F.col("size_bytes")
+    is_small = mounted.is_mounted() & (size <= unsplit_bytes(spark))
+    work, others = filled.agg(
+        F.sum(F.when(is_small, size + _OPEN_BYTES)), F.count_if(~is_small)
+    ).first()
+    if work:
+        tasks = cores * math.ceil(work / spark._jconf.filesMaxPartitionBytes() / cores)
+        small = filled.where(is_small).select("path").repartition(min(tasks, work // _OPEN_BYTES))
+        read_mounted(small).write.parquet(f"{saved}/mounted")
+    if others:
+        rest = filled.where(~is_small).hint("rebalance")
+        for number, page in enumerate(in_pages(rest.toLocalIterator())):
+            with default_settings(spark, settings):
+                read(page).write.parquet(f"{saved}/{number}")
     return read_if_present(spark, saved, schema, recursiveFileLookup="true")
 
 
+def unsplit_bytes(spark: SparkSession) -> int:
+    """The size up to which Spark is sure not to split a file."""
+    return min(spark._jconf.filesOpenCostInBytes(), spark._jconf.filesMaxPartitionBytes())
+
+
 def scan(
     spark: SparkSession,
     page: Sequence[Row],
@@ -136,25 +160,15 @@ def scan(
 
 def with_digests(listing: DataFrame) -> DataFrame:
     """Adds the `sha256` of each listed file."""
-
-    def digests(page: list[Row]) -> DataFrame:
-        files = scan(listing.sparkSession, page, "binaryFile")
-        return files.select("path", F.sha2("content", 256).alias("sha256"))
-
-    found = read_listed(listing, digests, struct_of(path=StringType(), sha256=StringType()))
+    found = _from_contents(listing, "sha256", F.sha2("content", 256))
     digest = F.when(F.col("size_bytes") == 0, F.sha2(F.lit(""), 256)).otherwise(F.col("sha256"))
     return listing.join(found, "path", "left").withColumn("sha256", digest)
 
 
 def with_bodies(listing: DataFrame, max_bytes: int) -> DataFrame:
     """Adds the `body` of each listed file; it is null if the file has over `max_bytes`."""
-
-    def bodies(page: list[Row]) -> DataFrame:
-        files = scan(listing.sparkSession, page, "binaryFile")
-        return files.select("path", F.col("content").cast("string").alias("body"))
-
-    size, layout = F.col("size_bytes"), struct_of(path=StringType(), body=StringType())
-    found = read_listed(listing.where(size <= max_bytes), bodies, layout)
+    size, text = F.col("size_bytes"), F.col("content").cast("string")
+    found = _from_contents(listing.where(size <= max_bytes), "body", text)
     body = F.when(size == 0, "").otherwise(F.col("body"))
     return listing.join(found, "path", "left").withColumn("body", body)
 
@@ -164,3 +178,14 @@ def in_pages(items: Iterable) -> Iterator[list]:
     remaining = iter(items)
     while page := list(islice(remaining, FILES_PER_PAGE)):
         yield page
+
+
+def _from_contents(listing: DataFrame, name: str, text: Column) -> DataFrame:
+    """The `path` of each listed file that is not empty, and a `text` made from its `content`."""
+    columns = "path", text.alias(name)
+    return read_listed(
+        listing,
+        lambda page: scan(listing.sparkSession, page, "binaryFile").select(*columns),
+        lambda small: mounted.contents(small).select(*columns),
+        struct_of(path=StringType(), **{name: StringType()}),
+    )

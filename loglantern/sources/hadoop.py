@@ -4,10 +4,11 @@ A location is a URI, or a path on the session's default file system. These calls
 and concern names and times; the contents of data files are read and written by Spark's tasks.
 """
 
+import os
 import re
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 from typing import NamedTuple
 
 from py4j.java_gateway import JavaObject, is_instance_of
@@ -37,6 +38,13 @@ class Storage:
         system, path = self._open(location)
         return system.makeQualified(path).toString().rstrip("/")
 
+    def local_path(self, location: str) -> str | None:
+        """The operating system's name for a `file:` location; None on any other file system."""
+        system, path = self._open(location)
+        if system.getUri().getScheme() != "file":
+            return None
+        return system.makeQualified(path).toUri().getPath()
+
     def is_folder(self, location: str) -> bool:
         """Whether a folder exists there."""
         system, path = self._open(location)
@@ -57,9 +65,13 @@ class Storage:
 
         The file system hands them over a page at a time. A missing folder has none.
         """
-        for name, status in self._entries(location):
-            if name.startswith(prefix) and status.isFile():
-                yield File(name, status.getLen(), status.getModificationTime())
+        if (folder := self.local_path(location)) is not None:
+            return _local_files(folder, prefix)
+        return (
+            File(name, status.getLen(), status.getModificationTime())
+            for name, status in self._entries(location)
+            if name.startswith(prefix) and status.isFile()
+        )
 
     def move(self, source: str, target: str) -> None:
         """Gives a file its final name, in place of any file of that name.
@@ -70,13 +82,16 @@ class Storage:
         system, new = self._open(target)
         origin, old = self._open(source)
         system.mkdirs(new.getParent())
-        if self._volume(origin, old) != self._volume(system, new):
+        on_disk = system.getUri().getScheme() in ("file", "viewfs")
+        # A checksum beside the old file must be replaced as well, by that of a copy of the draft.
+        checked = on_disk and system.exists(self._checksum(new))
+        if checked or self._volume(origin, old) != self._volume(system, new):
             draft = self._path(new.getParent(), f".{uuid.uuid4().hex}.tmp")
             self._package.FileUtil.copy(origin, old, system, draft, False, self._settings)
             old = draft
-        if system.getUri().getScheme() in ("file", "viewfs"):
+        if on_disk and not checked:
             # A local disk keeps a checksum beside the draft, which other programs would not update.
-            system.delete(self._path(old.getParent(), f".{old.getName()}.crc"), False)
+            system.delete(self._checksum(old), False)
         if not self._renamed(system, old, new):
             rename = getattr(self._package, "Options$Rename")
             options = self._gateway.new_array(rename, 1)
@@ -131,6 +146,9 @@ class Storage:
                 status = statuses.next()
                 yield status.getPath().getName(), status
 
+    def _checksum(self, path: JavaObject) -> JavaObject:
+        return self._path(path.getParent(), f".{path.getName()}.crc")
+
     def _volume(self, system: JavaObject, path: JavaObject) -> str:
         """The file system, or the mount point, within which a path can be renamed."""
         uri = system.getUri().toString()
@@ -145,3 +163,16 @@ class Storage:
             if not is_instance_of(self._gateway, error.java_exception, taken):
                 raise
             return False
+
+
+def _local_files(folder: str, prefix: str) -> Iterator[File]:
+    """Hadoop's listing of a local folder, which hides its checksums, without calls to the JVM."""
+    if not os.path.isdir(folder):
+        return
+    with os.scandir(folder) as entries:
+        for entry in entries:
+            is_checksum = entry.name.startswith(".") and entry.name.endswith(".crc")
+            if entry.name.startswith(prefix) and not is_checksum and entry.is_file():
+                with suppress(FileNotFoundError):
+                    status = entry.stat()
+                    yield File(entry.name, status.st_size, status.st_mtime_ns // 10**6)

@@ -9,9 +9,11 @@ every closing brace instead, which lets Spark split a large file into *blocks* f
    them. The one or two that reach into another block are joined afterwards.
 3. Spark parses each element, once. A file is readable if all of its segments are sound.
 
-Only step 2 needs Python, which counts quotes and brackets with numpy and parses nothing.
+Only step 2 needs Python, which counts quotes and brackets with numpy and parses nothing. A small
+file on a mounted file system is one block, which the task of step 2 reads itself.
 """
 
+from codecs import BOM_UTF8
 from collections.abc import Callable, Iterator, Sequence
 from functools import partial
 from itertools import groupby
@@ -29,14 +31,15 @@ from pyspark.sql.types import StructType
 from loglantern.functions.metrics import holds
 from loglantern.functions.strict_json import with_element_checks, with_object
 from loglantern.session import pinned, send_with_tasks
-from loglantern.sources.files import read_listed, scan
+from loglantern.sources.files import read_listed, scan, unsplit_bytes
+from loglantern.sources.mounted import Batches, in_batches, read_files
 from loglantern.sources.tables import empty_table
 
 send_with_tasks(__name__)
 
-Batches = Iterator[pa.RecordBatch]
 # A file's path and size, and the offset and length of a part of it.
 Block = tuple[str, int, int, int]
+Chunks = Iterator[tuple[Block, bytes]]
 # Whether the reader is within a string, and how many brackets are open.
 State = tuple[bool, int]
 
@@ -152,7 +155,12 @@ def _whole_segments(
     """
     spark, bounded = listing.sparkSession, max_bytes is not None
     layout = judge(empty_table(spark, StructType.fromDDL(_SEGMENT))).schema
-    saved = read_listed(listing, lambda page: judge(_segments(spark, page, bounded)), layout)
+    saved = read_listed(
+        listing,
+        lambda page: judge(_segments(spark, page, bounded)),
+        lambda small: judge(small.mapInArrow(partial(_cut, read=_whole, starts={}), _SEGMENT)),
+        layout,
+    )
     if bounded:
         saved = saved.join(pinned(_oversized(saved, max_bytes), "oversized"), "path", "anti")
     return saved.where("whole").union(judge(_joined(saved.where("NOT whole"))))
@@ -216,7 +224,7 @@ def _joined(fragments: DataFrame) -> DataFrame:
 
 def _segments(spark: SparkSession, page: list[Row], unbalanced_too: bool) -> DataFrame:
     """The files that Spark is sure not to split are spared the first pass."""
-    unsplit = min(spark._jconf.filesOpenCostInBytes(), spark._jconf.filesMaxPartitionBytes())
+    unsplit = unsplit_bytes(spark)
     segments = empty_table(spark, StructType.fromDDL(_SEGMENT))
     for may_split in (False, True):
         if files := [file for file in page if (file.size_bytes > unsplit) == may_split]:
@@ -225,7 +233,8 @@ def _segments(spark: SparkSession, page: list[Row], unbalanced_too: bool) -> Dat
                 F.concat("value", F.lit("}")).cast("binary").alias("piece"),
             )
             starts = _block_starts(pieces, unbalanced_too) if may_split else {}
-            segments = segments.union(pieces.mapInArrow(partial(_cut, starts=starts), _SEGMENT))
+            cut = partial(_cut, read=_chunks, starts=starts)
+            segments = segments.union(pieces.mapInArrow(cut, _SEGMENT))
     return segments
 
 
@@ -258,8 +267,15 @@ def _effects(batches: Batches) -> Batches:
         yield pa.record_batch([[value] for value in row], names)
 
 
-def _cut(batches: Batches, starts: dict[Block, State | None]) -> Batches:
-    for block, chunks in groupby(_chunks(batches), itemgetter(0)):
+def _cut(
+    batches: Batches, read: Callable[[Batches], Chunks], starts: dict[Block, State | None]
+) -> Batches:
+    rows = _segment_rows(read(batches), starts)
+    return in_batches(rows, _SEGMENT_LAYOUT, lambda row: len(row[4]))
+
+
+def _segment_rows(all_chunks: Chunks, starts: dict[Block, State | None]) -> Iterator[tuple]:
+    for block, chunks in groupby(all_chunks, itemgetter(0)):
         path, size, offset, length = block
         state = starts[block] if length < size else (False, 0)
         if state is None:
@@ -268,17 +284,14 @@ def _cut(batches: Batches, starts: dict[Block, State | None]) -> Batches:
         held, marks = bytearray(), 0
         for _, data in chunks:
             separators, state = find_separators(data, state)
-            rows, begin = [], 0
+            begin = 0
             for end in separators:
                 text, closer = bytes(held) + data[begin:end], chr(data[end])
-                rows.append((path, offset, marks, opener, text, closer, len(text) + 1 - owed))
+                yield path, offset, marks, opener, text, closer, len(text) + 1 - owed
                 opener, begin, owed, held, marks = closer, end + 1, 0, bytearray(), marks + 1
             held += data[begin:]
-            if rows:
-                yield pa.record_batch(list(zip(*rows)), schema=_SEGMENT_LAYOUT)
         if held or opener != "}":
-            rest = path, offset, marks, opener, bytes(held), None, len(held) - owed
-            yield pa.record_batch([[value] for value in rest], schema=_SEGMENT_LAYOUT)
+            yield path, offset, marks, opener, bytes(held), None, len(held) - owed
 
 
 def find_separators(data: bytes, state: State) -> tuple[list[int], State]:
@@ -300,7 +313,14 @@ def find_separators(data: bytes, state: State) -> tuple[list[int], State]:
     return places[separates].tolist(), (bool(quoted[-1]), int(depth[-1]))
 
 
-def _chunks(batches: Batches) -> Iterator[tuple[Block, bytes]]:
+def _whole(batches: Batches) -> Chunks:
+    """Each file as the text reader gives it: without a byte order mark, and ending in a brace."""
+    for path, content in read_files(batches):
+        if data := content.removeprefix(BOM_UTF8):
+            yield (path, len(content), 0, len(content)), data.removesuffix(b"}") + b"}"
+
+
+def _chunks(batches: Batches) -> Chunks:
     """The bytes of each block in their order, at most one Arrow batch at a time."""
     for batch in batches:
         runs = [pc.run_end_encode(batch[name]) for name in ("file_path", "file_block_start")]

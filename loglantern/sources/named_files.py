@@ -5,22 +5,29 @@ in a hidden staging area, Spark commits that as it does any output, and the file
 to their `path`. A lost executor or a stop thus leaves no partial file, and a rerun replaces only
 the files that it writes. The staging area lies under `root`, which should share a file system with
 the paths; a file for any other is copied there by the driver.
+
+Under a `file:` root, the tasks write the drafts and rename them themselves; see `mounted`.
 """
 
 import hashlib
+from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from functools import partial
+from operator import attrgetter
 
 from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from loglantern.functions.strict_json import to_json
 from loglantern.operators.scaling import spread
-from loglantern.session import cached, run_together, scratch_path
+from loglantern.session import cached, materialize, run_together, scratch_path
+from loglantern.sources import mounted
 from loglantern.sources.files import in_pages
 from loglantern.sources.hadoop import Storage
 
 _RENAMES_AT_ONCE = 16
+# Spark's writer is done with so many arrays before Python workers would have started.
+_FEW_FILES = 16
 
 
 def write_arrays(rows: DataFrame, root: str) -> None:
@@ -42,44 +49,76 @@ def write_arrays(rows: DataFrame, root: str) -> None:
     }
     storage = Storage(rows.sparkSession)
     with cached(rows.select("path", "element")) as elements, storage.staging(root) as staging:
+        paths = elements.select("path").distinct()
+        by_tasks = storage.local_path(root) and paths.limit(_FEW_FILES + 1).count() > _FEW_FILES
         lines = (
-            elements.select(_file_id(), "element")
+            elements.select(F.col("path").alias("file") if by_tasks else _file_id(), "element")
             .repartition(tasks, "file")
             .withColumns(neighbours)
             .where(real | ~F.col("precedes"))
             .sortWithinPartitions("file", "element")
-            .select("file", line)
         )
-        lines.write.partitionBy("file").text(f"{staging}/0A", "none")
-        _publish(elements.select("path", F.lit("0A").alias("ending")).distinct(), storage, staging)
+        if by_tasks:
+            data = F.concat(line, F.lit("\n")).cast("binary").alias("data")
+            last = (~F.col("precedes")).alias("last")
+            pieces = lines.select(F.col("file").alias("path"), _no_time(), data, last)
+            _write_by_tasks(pieces, storage, staging, root)
+        else:
+            lines.select("file", line).write.partitionBy("file").text(f"{staging}/0A", "none")
+            _publish(paths.select("*", _no_time(), F.lit("0A").alias("ending")), storage, staging)
 
 
-def write_bodies(objects: DataFrame, root: str) -> None:
+def write_bodies(objects: DataFrame, root: str, modified: Column | None = None) -> None:
     """Writes each `body`, byte for byte, to its `path`, which must not repeat.
 
-    Spark's text writer ends every row with a separator. So the bodies are grouped by their last
-    byte, and each group is written without that byte and with it as the separator.
+    The files get the time `modified` if it is given, except on object stores.
+    """
+    time = _no_time() if modified is None else F.unix_millis(modified).alias("modified")
+    data = F.coalesce(F.col("body").cast("binary"), F.lit(b"")).alias("data")
+    bodies = spread(objects, "path").select("path", time, data)
+    storage = Storage(objects.sparkSession)
+    with storage.staging(root) as staging:
+        if storage.local_path(root):
+            _write_by_tasks(bodies.withColumn("last", F.lit(True)), storage, staging, root)
+        else:
+            _write_as_text(bodies, storage, staging)
+
+
+def _write_by_tasks(pieces: DataFrame, storage: Storage, staging: str, root: str) -> None:
+    left = mounted.write_files(pieces, storage.local_path(staging), root, storage.local_path(root))
+    _move_all(materialize(left.hint("rebalance"), "drafts"), storage, attrgetter("draft"))
+
+
+def _write_as_text(bodies: DataFrame, storage: Storage, staging: str) -> None:
+    """Writes the `data` of each `path` through Spark's text writer.
+
+    That ends every row with a separator. So the bodies are grouped by their last byte, and each
+    group is written without that byte and with it as the separator.
     """
-    spark, data = objects.sparkSession, F.col("body").cast("binary")
-    rows = spread(objects, "path").select(
+    spark, data = bodies.sparkSession, F.col("data")
+    rows = bodies.select(
         "path",
+        "modified",
         F.substring(data, 1, F.length(data) - 1).cast("string").alias("start"),
         F.hex(F.substring(data, -1, 1)).alias("ending"),
     )
     grouped = scratch_path(spark, "bodies")
     rows.write.partitionBy("ending").parquet(grouped)
-    saved, storage = spark.read.schema(rows.schema).parquet(grouped), Storage(spark)
+    saved = spark.read.schema(rows.schema).parquet(grouped)
 
-    def stage(ending: str, staging: str) -> None:
+    def stage(ending: str) -> None:
         starts = saved.where(F.col("ending") == ending).select(_file_id(), "start")
         writer = starts.write.partitionBy("file").option("encoding", "ISO-8859-1")
         writer.text(f"{staging}/{ending}", "none", lineSep=chr(int(ending, 16)))
 
     # There are at most 256 endings. That of an empty body has been read back as null.
     endings = [ending for (ending,) in saved.select("ending").distinct().collect() if ending]
-    with storage.staging(root) as staging:
-        run_together(spark, *[partial(stage, ending, staging) for ending in endings])
-        _publish(saved.select("path", "ending").hint("rebalance"), storage, staging)
+    run_together(spark, *[partial(stage, ending) for ending in endings])
+    _publish(saved.drop("start").hint("rebalance"), storage, staging)
+
+
+def _no_time() -> Column:
+    return F.lit(None).cast("bigint").alias("modified")
 
 
 def _file_id() -> Column:
@@ -89,12 +128,21 @@ def _file_id() -> Column:
 def _publish(files: DataFrame, storage: Storage, staging: str) -> None:
     """Moves the staged file of each `path` into place; one without an `ending` is empty."""
 
-    def move(file: Row) -> None:
+    def draft_of(file: Row) -> str:
         folder = f"{staging}/{file.ending}/file={hashlib.sha256(file.path.encode()).hexdigest()}"
         if not file.ending:
             storage.write_text(f"{folder}/part-empty", "")
         (part,) = storage.files(folder, "part-")
-        storage.move(f"{folder}/{part.name}", file.path)
+        return f"{folder}/{part.name}"
+
+    _move_all(files, storage, draft_of)
+
+
+def _move_all(files: DataFrame, storage: Storage, draft_of: Callable[[Row], str]) -> None:
+    def move(file: Row) -> None:
+        storage.move(draft_of(file), file.path)
+        if file.modified is not None:
+            storage.set_modified(file.path, file.modified)
 
     with ThreadPoolExecutor(_RENAMES_AT_ONCE) as pool:
         for page in in_pages(files.toLocalIterator()):
