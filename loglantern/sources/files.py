@@ -9,7 +9,7 @@ import re
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import partial
-from itertools import islice
+from itertools import chain, islice
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession
@@ -78,12 +78,14 @@ def list_files(spark: SparkSession, locations: Sequence[str], prefix: str) -> Da
     if len(dict(named)) < len(named):
         raise ValueError("two of the buckets have the same name")
 
-    def last_page_of(buckets: list[tuple[str, str]]) -> list[tuple]:
-        entries = (
+    def entries_of(buckets: list[tuple[str, str]]) -> Iterator[tuple]:
+        return (
             (bucket, location, f"{folder}/{file.name}", file.size, file.modified * 1000)
             for bucket, location in buckets
             for file in storage.files(f"{location}/{folder}", start)
         )
+
+    def last_page_of(entries: Iterable[tuple]) -> list[tuple]:
         for page in in_pages(entries):
             if len(page) < FILES_PER_PAGE:
                 return page
@@ -92,8 +94,9 @@ def list_files(spark: SparkSession, locations: Sequence[str], prefix: str) -> Da
         return []
 
     shares = [named[first::_LISTERS] for first in range(min(_LISTERS, len(named)))]
-    unsaved = run_together(spark, *[partial(last_page_of, share) for share in shares])
-    entries = local_table(spark, [entry for page in unsaved for entry in page], _ENTRY)
+    unsaved = run_together(spark, *[partial(last_page_of, entries_of(share)) for share in shares])
+    # The driver works through the rows within a plan anew for every job, so they stay under a page.
+    entries = local_table(spark, last_page_of(chain.from_iterable(unsaved)), _ENTRY)
     if storage.is_folder(pages):
         entries = entries.union(spark.read.schema(_ENTRY).parquet(f"{pages}/*"))
     return entries.withColumns(
