@@ -5,6 +5,8 @@ requests in one task. Its repeated rows are collapsed first, its requests are or
 blocks of time, and only one summary per block is ordered per client.
 """
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -33,18 +35,27 @@ from loglantern.operators.scaling import (
 
 SESSION_GAP = 30 * MINUTE
 DENIED_STATUSES = [401, 403]
+# A task needs under a kilobyte of memory for each request that it sorts and adds up.
+TASK_ROWS = 250_000
 
 
 def client_sessions(
-    logs: DataFrame, max_gap: int = SESSION_GAP, busy_rows: int = BUSY_ROWS
+    logs: DataFrame,
+    max_gap: int = SESSION_GAP,
+    busy_rows: int = BUSY_ROWS,
+    task_rows: int = TASK_ROWS,
 ) -> DataFrame:
     """One row per visit: a client's requests without a pause longer than `max_gap`.
 
     All requests in a cell of time as long as `max_gap` belong to one visit, so a busy client's
-    visits are found among its cells and then handed back to its requests.
+    visits are found among its cells and then handed back to its requests. The other clients are
+    dealt out to as many tasks as it takes for each to get about `task_rows` requests at most.
     """
     requests = logs.where(present("client_ip", "timestamp"))
     ordinary, busy = split_busy(requests, "client_ip", busy_rows)
+    # Counted in rows, because requests take far more memory than their shuffled bytes suggest.
+    cores = logs.sparkSession.sparkContext.defaultParallelism
+    ordinary = ordinary.repartition(max(cores, math.ceil(logs.count() / task_rows)), "client_ip")
 
     def calls(rows: DataFrame, part: str) -> DataFrame:
         return rows.groupBy("client_ip", part, "endpoint").agg(

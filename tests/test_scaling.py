@@ -111,6 +111,20 @@ def test_busy_clients_get_the_same_results(spark, awkward_folder, data_root, ope
         assert_matches_sql(result, sql_definitions()[operator.__name__], folder)
 
 
+@pytest.mark.parametrize("size", [20_000, 80_000])
+def test_more_requests_give_sessions_more_tasks_and_no_larger_ones(spark, size):
+    logs = spark.range(size).select(
+        F.hex(F.col("id") % (size // 2)).alias("client_ip"),
+        F.timestamp_seconds("id").alias("timestamp"),
+        F.lit("/a").alias("endpoint"),
+        *[F.lit(200).alias(name) for name in ("status_code", "response_time_ms")],
+    )
+    sessions = journeys.client_sessions(logs, task_rows=1000)
+    tasks = rows_of(sessions.groupBy(F.spark_partition_id()).sum("total_requests"))
+    assert sum(requests for _, requests in tasks) == size
+    assert max(requests for _, requests in tasks) < 1300
+
+
 def test_copies_in_a_large_batch_are_cut_into_portions(spark):
     key = F.when(F.col("id") % 100 > 0, "large").otherwise("small")
     rows = spark.range(64_000, numPartitions=64).select(key.alias("key"))
