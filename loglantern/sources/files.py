@@ -127,23 +127,31 @@ def read_listed(
         "spark.sql.files.minPartitionNum": str(cores),
     }
     filled = listing.where("size_bytes > 0").select("path", "size_bytes")
-    size = F.col("size_bytes")
-    is_small = mounted.is_mounted() & (size <= unsplit_bytes(spark))
-    work, others = filled.agg(
-        F.sum(F.when(is_small, size + _OPEN_BYTES)), F.count_if(~is_small)
-    ).first()
-    if work:
-        tasks = cores * math.ceil(work / spark._jconf.filesMaxPartitionBytes() / cores)
-        small = filled.where(is_small).select("path").repartition(min(tasks, work // _OPEN_BYTES))
-        read_mounted(small).write.parquet(f"{saved}/mounted")
-    if others:
-        rest = filled.where(~is_small).hint("rebalance")
-        for number, page in enumerate(in_pages(rest.toLocalIterator())):
+    small, others = split_off_small(filled)
+    if small is not None:
+        read_mounted(small.select("path")).write.parquet(f"{saved}/mounted")
+    if others is not None:
+        for number, page in enumerate(in_pages(others.hint("rebalance").toLocalIterator())):
             with default_settings(spark, settings):
                 read(page).write.parquet(f"{saved}/{number}")
     return read_if_present(spark, saved, schema, recursiveFileLookup="true")
 
 
+def split_off_small(listing: DataFrame) -> tuple[DataFrame | None, DataFrame | None]:
+    """The small `file:` files, dealt out to tasks by their bytes, and the others; None if none."""
+    spark, size = listing.sparkSession, F.col("size_bytes")
+    is_small = mounted.is_mounted() & (size <= unsplit_bytes(spark))
+    work, count = listing.agg(
+        F.sum(F.when(is_small, size + _OPEN_BYTES)), F.count_if(~is_small)
+    ).first()
+    others = listing.where(~is_small) if count else None
+    if not work:
+        return None, others
+    cores = spark.sparkContext.defaultParallelism
+    tasks = cores * math.ceil(work / spark._jconf.filesMaxPartitionBytes() / cores)
+    return listing.where(is_small).repartition(min(tasks, work // _OPEN_BYTES)), others
+
+
 def unsplit_bytes(spark: SparkSession) -> int:
     """The size up to which Spark is sure not to split a file."""
     return min(spark._jconf.filesOpenCostInBytes(), spark._jconf.filesMaxPartitionBytes())
@@ -189,6 +197,6 @@ def _from_contents(listing: DataFrame, name: str, text: Column) -> DataFrame:
     return read_listed(
         listing,
         lambda page: scan(listing.sparkSession, page, "binaryFile").select(*columns),
-        lambda small: mounted.contents(small).select(*columns),
+        lambda small: mounted.with_contents(small).select(*columns),
         struct_of(path=StringType(), **{name: StringType()}),
     )

@@ -49,20 +49,24 @@ def write_files(pieces: DataFrame, staging: str, root: str, local_root: str) ->
     return pieces.select("path", "modified", "data", "last").mapInArrow(write, left)
 
 
-def contents(files: DataFrame) -> DataFrame:
-    """The `path` and binary `content` of each file, as Spark's `binaryFile` reader gives them."""
+def with_contents(files: DataFrame) -> DataFrame:
+    """Adds the binary `content` of each `path`, as Spark's `binaryFile` reader gives it."""
 
     def read(batches: Batches) -> Batches:
-        return in_batches(read_files(batches), _CONTENT, lambda row: len(row[1]))
+        for batch in batches:
+            first = 0
+            for found in in_batches(read_files([batch]), _CONTENT, lambda row: len(row[1])):
+                yield batch.slice(first, len(found)).append_column("content", found["content"])
+                first += len(found)
 
-    return files.select("path").mapInArrow(read, "path string, content binary")
+    return files.mapInArrow(read, files.withColumn("content", F.lit(b"")).schema)
 
 
 def read_files(batches: Batches) -> Iterator[tuple[str, bytes]]:
     """Within a task, each `path` with its content."""
     for batch in batches:
         for path in batch["path"].to_pylist():
-            with open(re.sub(_SCHEME, "", path), "rb") as file:
+            with open(re.sub(_SCHEME, "", path), "rb", buffering=0) as file:
                 yield path, file.read()
 
 

@@ -135,3 +135,19 @@ def test_stored_bodies_are_not_parsed_again_for_their_rows(spark, zones):
     assert "from_json" not in logs._jdf.queryExecution().executedPlan().toString()
     assert rows_of(logs.select("batch_id")) == [(TEN,)] * 2
     assert hourly.read_unparsed(spark, zones, hourly.MALFORMED_BATCHES).count() == 1
+
+
+@pytest.mark.parametrize("small_bytes", ["4m", "200"], ids=["all small", "some small"])
+def test_small_files_are_read_like_those_that_are_cut(spark, tmp_path, small_bytes):
+    (tmp_path / "raw").mkdir()
+    for number, body in enumerate(bodies()):
+        (tmp_path / "raw" / f"{number}.json").write_bytes(body)
+    listing = list_files(spark, [str(tmp_path)], "raw/")
+
+    def read(limit: str):
+        with configured(spark, {"spark.sql.files.openCostInBytes": limit}):
+            files, elements = read_arrays(listing, RECORD, ["method", "endpoint"])
+        return [rows.select(*sorted(rows.columns)) for rows in (files, elements)]
+
+    for found, expected in zip(read(small_bytes), read("1")):
+        assert_same_rows(found, expected)
