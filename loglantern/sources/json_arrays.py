@@ -102,21 +102,11 @@ def count_elements(listing: DataFrame, schema: StructType) -> DataFrame:
 
     An element is mistyped unless it is a well-typed object. Memory is bounded as in `read_arrays`.
     """
-
-    def judge(segments: DataFrame) -> DataFrame:
-        parsed = with_object(segments, _candidate(), schema, "element")
-        is_typed = F.col("element").isNotNull()
-        alone = F.when(~is_typed, F.concat(F.lit("["), _candidate(), F.lit("]")))
-        checked = with_element_checks(parsed, alone, schema, "checks")
-        mistyped = holds(F.array_size("checks") == 1)
-        return _judged(checked, is_typed | mistyped, mistyped.alias("mistyped"))
-
-    counts = _whole_segments(listing, judge).groupBy("path").agg(
-        _is_array().alias("is_array"),
-        F.count_if("is_element").alias("elements"),
-        F.count_if("mistyped").alias("mistyped"),
-    )
-    return counts.where("is_array").drop("is_array")
+    small, others = split_off_small(listing.select("path", "size_bytes"))
+    if small is None:
+        return _count_in_segments(listing, schema)
+    counts = _count_at_once(small, schema)
+    return counts if others is None else counts.union(_count_in_segments(others, schema))
 
 
 def read_segments(listing: DataFrame, schema: StructType, max_element_bytes: int) -> DataFrame:
@@ -166,6 +156,37 @@ def _read_in_segments(listing: DataFrame, schema: StructType, fields: Sequence[s
     return Arrays(files, elements.join(files.where("readable").drop("readable"), "path"))
 
 
+def _count_at_once(small: DataFrame, schema: StructType) -> DataFrame:
+    """Only the files that are not sound have their elements checked one by one."""
+    parsed = with_object_array(with_contents(small), _body(), schema, "typed")
+    is_sound = F.col("typed").isNotNull()
+    checked = with_element_checks(parsed, F.when(~is_sound, _body()), schema, "checks")
+    mistyped = F.when(is_sound, 0).otherwise(F.array_size(F.array_remove("checks", True)))
+    counts = checked.select(
+        "path",
+        F.coalesce(F.array_size("typed"), F.array_size("checks")).cast("bigint").alias("elements"),
+        mistyped.cast("bigint").alias("mistyped"),
+    )
+    return materialize(counts.where("elements IS NOT NULL"), "counts")
+
+
+def _count_in_segments(listing: DataFrame, schema: StructType) -> DataFrame:
+    def judge(segments: DataFrame) -> DataFrame:
+        parsed = with_object(segments, _candidate(), schema, "element")
+        is_typed = F.col("element").isNotNull()
+        alone = F.when(~is_typed, F.concat(F.lit("["), _candidate(), F.lit("]")))
+        checked = with_element_checks(parsed, alone, schema, "checks")
+        mistyped = holds(F.array_size("checks") == 1)
+        return _judged(checked, is_typed | mistyped, mistyped.alias("mistyped"))
+
+    counts = _whole_segments(listing, judge).groupBy("path").agg(
+        _is_array().alias("is_array"),
+        F.count_if("is_element").alias("elements"),
+        F.count_if("mistyped").alias("mistyped"),
+    )
+    return counts.where("is_array").drop("is_array")
+
+
 def _body() -> Column:
     return F.col("content").cast("string")
 

@@ -151,3 +151,17 @@ def test_small_files_are_read_like_those_that_are_cut(spark, tmp_path, small_byt
 
     for found, expected in zip(read(small_bytes), read("1")):
         assert_same_rows(found, expected)
+
+
+@pytest.mark.parametrize("small_bytes", ["4m", "200"], ids=["all small", "some small"])
+def test_small_files_are_counted_like_those_that_are_cut(spark, tmp_path, small_bytes):
+    (tmp_path / "raw").mkdir()
+    for number, body in enumerate(bodies()):
+        (tmp_path / "raw" / f"{number}.json").write_bytes(body)
+    listing = list_files(spark, [str(tmp_path)], "raw/")
+
+    def count(limit: str):
+        with configured(spark, {"spark.sql.files.openCostInBytes": limit}):
+            return count_elements(listing, RECORD)
+
+    assert_same_rows(count(small_bytes), count("1"))
