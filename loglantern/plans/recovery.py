@@ -50,12 +50,13 @@ def salvage_batch_files(
     Only the failed files are read a second time, and only their damaged elements are parsed in
     Python. A file in which one element runs over `max_element_bytes` is reported as UNREADABLE.
     """
-    listing = pinned(find_batches(spark, locations, period), "batches")
+    listing = materialize(find_batches(spark, locations, period), "batches")
     sound = count_elements(listing, RECORD).where("mistyped = 0")
-    failed = pinned(listing.join(sound, "path", "anti"), "failed")
+    failed = materialize(listing.join(sound, "path", "anti"), "failed")
     segments = read_segments(failed, RECORD, max_element_bytes)
     damages, elements = salvage.salvage_segments(segments)
-    arrays = pinned(failed.join(damages, "path").select("path", *BATCH_KEY, "damage"), "arrays")
+    arrays = failed.join(damages, "path").select("path", *BATCH_KEY, "damage")
+    arrays = materialize(arrays, "arrays")
     records = elements.join(arrays, "path").select(*BATCH_KEY, "position", "damage", "element.*")
 
     # A file that opens with a brace holds one element at best, and so is read as one value.
