@@ -5,6 +5,7 @@ A *listing* is an object table without bodies: `bucket`, its `location`, `object
 """
 
 import math
+import os
 import re
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Sequence
@@ -17,7 +18,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructType
 
 from loglantern.schemas import struct_of
-from loglantern.session import default_settings, local_table, run_together, scratch_path
+from loglantern.session import (
+    default_settings,
+    local_table,
+    materialize,
+    run_together,
+    scratch_path,
+)
 from loglantern.sources import mounted
 from loglantern.sources.hadoop import Storage
 from loglantern.sources.tables import read_if_present
@@ -26,6 +33,8 @@ from loglantern.sources.tables import read_if_present
 FILES_PER_PAGE = 20_000
 
 _LISTERS = 8
+# The driver has listed so many buckets before Python workers would have started.
+_FEW_BUCKETS = 32
 _UNNAMED = "%"
 # Opening a file on a mounted file system takes about as long as reading so many bytes.
 _OPEN_BYTES = 4096
@@ -69,36 +78,15 @@ def list_files(spark: SparkSession, locations: Sequence[str], prefix: str) -> Da
     """The listing of the buckets' files whose key begins with `prefix`, empty files included.
 
     A prefix names a folder and the start of a name, such as `raw/logs_2025-03` for one month.
-    Several buckets are listed at once. Each full page goes to scratch space as it comes in, so
-    neither the driver nor a task ever holds the whole listing of a large bucket.
+    Several buckets are listed at once, and many mounted ones by the tasks. Entries go to scratch
+    space as they come in, so neither the driver nor a task holds a large bucket's whole listing.
     """
-    storage, pages = Storage(spark), scratch_path(spark, "listing")
-    folder, _, start = prefix.rpartition("/")
-    named = [(bucket_name(place), place) for place in map(storage.qualified, locations)]
+    named = [(bucket_name(place), place) for place in map(Storage(spark).qualified, locations)]
     if len(dict(named)) < len(named):
         raise ValueError("two of the buckets have the same name")
-
-    def entries_of(buckets: list[tuple[str, str]]) -> Iterator[tuple]:
-        return (
-            (bucket, location, f"{folder}/{file.name}", file.size, file.modified * 1000)
-            for bucket, location in buckets
-            for file in storage.files(f"{location}/{folder}", start)
-        )
-
-    def last_page_of(entries: Iterable[tuple]) -> list[tuple]:
-        for page in in_pages(entries):
-            if len(page) < FILES_PER_PAGE:
-                return page
-            saved = f"{pages}/{uuid.uuid4().hex}"
-            local_table(spark, page, _ENTRY).coalesce(1).write.parquet(saved)
-        return []
-
-    shares = [named[first::_LISTERS] for first in range(min(_LISTERS, len(named)))]
-    unsaved = run_together(spark, *[partial(last_page_of, entries_of(share)) for share in shares])
-    # The driver works through the rows within a plan anew for every job, so they stay under a page.
-    entries = local_table(spark, last_page_of(chain.from_iterable(unsaved)), _ENTRY)
-    if storage.is_folder(pages):
-        entries = entries.union(spark.read.schema(_ENTRY).parquet(f"{pages}/*"))
+    by_tasks = len(named) > _FEW_BUCKETS and all(mounted.local_name(place) for _, place in named)
+    folder, _, start = prefix.rpartition("/")
+    entries = (_list_by_tasks if by_tasks else _list_by_driver)(spark, named, folder, start)
     return entries.withColumns(
         {
             "path": F.concat_ws("/", "location", "object_key"),
@@ -191,6 +179,50 @@ def in_pages(items: Iterable) -> Iterator[list]:
         yield page
 
 
+def _list_by_tasks(
+    spark: SparkSession, named: list[tuple[str, str]], folder: str, start: str
+) -> DataFrame:
+    present = [pair for pair in named if os.path.isdir(f"{mounted.local_name(pair[1])}/{folder}")]
+    buckets = local_table(spark, present, struct_of(bucket=StringType(), location=StringType()))
+    entries = mounted.list_folders(buckets, folder, start).select(
+        "bucket",
+        "location",
+        F.concat(F.lit(f"{folder}/"), "name").alias("object_key"),
+        F.col("size").alias("size_bytes"),
+        (F.col("modified") * 1000).alias("version_id"),
+    )
+    return materialize(entries, "listing")
+
+
+def _list_by_driver(
+    spark: SparkSession, named: list[tuple[str, str]], folder: str, start: str
+) -> DataFrame:
+    storage, pages = Storage(spark), scratch_path(spark, "listing")
+
+    def entries_of(buckets: list[tuple[str, str]]) -> Iterator[tuple]:
+        return (
+            (bucket, location, f"{folder}/{file.name}", file.size, file.modified * 1000)
+            for bucket, location in buckets
+            for file in storage.files(f"{location}/{folder}", start)
+        )
+
+    def last_page_of(entries: Iterable[tuple]) -> list[tuple]:
+        for page in in_pages(entries):
+            if len(page) < FILES_PER_PAGE:
+                return page
+            saved = f"{pages}/{uuid.uuid4().hex}"
+            local_table(spark, page, _ENTRY).coalesce(1).write.parquet(saved)
+        return []
+
+    shares = [named[first::_LISTERS] for first in range(min(_LISTERS, len(named)))]
+    unsaved = run_together(spark, *[partial(last_page_of, entries_of(share)) for share in shares])
+    # The driver works through the rows within a plan anew for every job, so they stay under a page.
+    entries = local_table(spark, last_page_of(chain.from_iterable(unsaved)), _ENTRY)
+    if storage.is_folder(pages):
+        entries = entries.union(spark.read.schema(_ENTRY).parquet(f"{pages}/*"))
+    return entries
+
+
 def _from_contents(listing: DataFrame, name: str, text: Column) -> DataFrame:
     """The `path` of each listed file that is not empty, and a `text` made from its `content`."""
     columns = "path", text.alias(name)

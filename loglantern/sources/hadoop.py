@@ -8,13 +8,16 @@ import os
 import re
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager, suppress
+from contextlib import contextmanager
+from itertools import starmap
 from typing import NamedTuple
 
 from py4j.java_gateway import JavaObject, is_instance_of
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
+from loglantern.sources import mounted
+
 
 class File(NamedTuple):
     """An entry of a folder. `modified` counts milliseconds since the epoch."""
@@ -66,7 +69,7 @@ class Storage:
         The file system hands them over a page at a time. A missing folder has none.
         """
         if (folder := self.local_path(location)) is not None:
-            return _local_files(folder, prefix)
+            return starmap(File, mounted.files_in(folder, prefix) if os.path.isdir(folder) else ())
         return (
             File(name, status.getLen(), status.getModificationTime())
             for name, status in self._entries(location)
@@ -163,16 +166,3 @@ class Storage:
             if not is_instance_of(self._gateway, error.java_exception, taken):
                 raise
             return False
-
-
-def _local_files(folder: str, prefix: str) -> Iterator[File]:
-    """Hadoop's listing of a local folder, which hides its checksums, without calls to the JVM."""
-    if not os.path.isdir(folder):
-        return
-    with os.scandir(folder) as entries:
-        for entry in entries:
-            is_checksum = entry.name.startswith(".") and entry.name.endswith(".crc")
-            if entry.name.startswith(prefix) and not is_checksum and entry.is_file():
-                with suppress(FileNotFoundError):
-                    status = entry.stat()
-                    yield File(entry.name, status.st_size, status.st_mtime_ns // 10**6)

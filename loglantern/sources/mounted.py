@@ -9,6 +9,7 @@ import os
 import re
 import uuid
 from collections.abc import Callable, Iterable, Iterator
+from contextlib import suppress
 from functools import partial
 from itertools import chain, groupby
 from operator import itemgetter
@@ -27,6 +28,15 @@ _SCHEME = r"\Afile:(?://)?(?=/[^/])"
 _BATCH_ROWS = 10_000
 _BATCH_BYTES = 2**23
 _CONTENT = pa.schema({"path": pa.string(), "content": pa.binary()})
+_ENTRY = pa.schema(
+    {
+        "bucket": pa.string(),
+        "location": pa.string(),
+        "name": pa.string(),
+        "size": pa.int64(),
+        "modified": pa.int64(),
+    }
+)
 _DRAFT = pa.schema({"draft": pa.string(), "path": pa.string(), "modified": pa.int64()})
 
 
@@ -35,6 +45,41 @@ def is_mounted() -> Column:
     return F.col("path").rlike(_SCHEME)
 
 
+def local_name(location: str) -> str | None:
+    """The operating system's name for a location that begins with `file:`; None for any other."""
+    return re.sub(_SCHEME, "", location) if re.match(_SCHEME, location) else None
+
+
+def list_folders(buckets: DataFrame, folder: str, prefix: str) -> DataFrame:
+    """Each `bucket` and `location` with `name`, `size` and `modified` of the files in its `folder`.
+
+    This fails on a machine that does not see one of the folders.
+    """
+
+    def entries(batches: Batches) -> Batches:
+        rows = (
+            (bucket, location, *file)
+            for batch in batches
+            for bucket, location in zip(*batch.to_pydict().values())
+            for file in files_in(f"{local_name(location)}/{folder}", prefix)
+        )
+        return in_batches(rows, _ENTRY, lambda row: len(row[1]))
+
+    schema = "bucket string, location string, name string, size bigint, modified bigint"
+    return buckets.select("bucket", "location").mapInArrow(entries, schema)
+
+
+def files_in(folder: str, prefix: str) -> Iterator[tuple[str, int, int]]:
+    """Name, size and time in milliseconds of each file; as in Hadoop, checksums are hidden."""
+    with os.scandir(folder) as entries:
+        for entry in entries:
+            is_checksum = entry.name.startswith(".") and entry.name.endswith(".crc")
+            if entry.name.startswith(prefix) and not is_checksum and entry.is_file():
+                with suppress(FileNotFoundError):
+                    status = entry.stat()
+                    yield entry.name, status.st_size, status.st_mtime_ns // 10**6
+
+
 def write_files(pieces: DataFrame, staging: str, root: str, local_root: str) -> DataFrame:
     """Streams the `data` of each `path` into a draft under `staging`, and renames that into place.
 
@@ -104,7 +149,7 @@ def _write(batches: Batches, staging: str, root: str, local_root: str) -> Batche
 def _local_path(path: str, root: str, local_root: str) -> str | None:
     if path.startswith(f"{root}/"):
         return local_root + path.removeprefix(root)
-    return re.sub(_SCHEME, "", path) if re.match(_SCHEME, path) else None
+    return local_name(path)
 
 
 def _placed(draft: str, target: str) -> bool:
