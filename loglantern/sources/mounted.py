@@ -153,12 +153,17 @@ def _local_path(path: str, root: str, local_root: str) -> str | None:
 
 
 def _placed(draft: str, target: str) -> bool:
-    """Renames a draft, unless that would outdate a checksum that Hadoop keeps or is refused."""
+    """Moves a draft, unless that would outdate a checksum that Hadoop keeps or is refused."""
     folder, name = os.path.split(target)
-    if os.path.exists(f"{folder}/.{name}.crc"):
+    if os.access(f"{folder}/.{name}.crc", os.F_OK):
         return False
     if not os.path.isdir(folder):
         os.makedirs(folder, exist_ok=True)
+    # Linux renames between folders one at a time on a whole file system, but links side by side.
+    with suppress(OSError):
+        os.link(draft, target)
+        os.unlink(draft)
+        return True
     try:
         os.replace(draft, target)
     except OSError:
