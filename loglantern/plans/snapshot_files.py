@@ -15,7 +15,7 @@ from loglantern.operators.alerts import DEFAULT_THRESHOLDS, Thresholds
 from loglantern.operators.versions import SNAPSHOT
 from loglantern.plans import hourly
 from loglantern.schemas import BATCH_KEY, ENDPOINT_STATS, STATS_COLUMNS, struct_of
-from loglantern.session import cached, local_table, pinned
+from loglantern.session import cached, local_table, materialize, pinned
 from loglantern.sources import files, named_files
 from loglantern.sources.hadoop import Storage
 from loglantern.sources.json_arrays import Arrays, read_arrays
@@ -57,7 +57,8 @@ def write_stored_snapshots(
         saved = examined.where("readable").select(*BATCH_KEY)
         write_snapshots(snapshots.snapshot_stats(parsed), target, saved)
     listing = find_snapshots(spark, files.bucket_locations(spark, f"{target}/*"), batch_id or "")
-    written = read_arrays(listing.join(saved, BATCH_KEY, "semi"), ENDPOINT_STATS)
+    listing = materialize(listing.join(saved, BATCH_KEY, "semi"), "written")
+    written = read_arrays(listing, ENDPOINT_STATS)
     counts = snapshots.snapshot_summaries(*written).drop("readable")
     return examined.join(counts, BATCH_KEY, "left").select(
         *BATCH_KEY,

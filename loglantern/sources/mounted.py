@@ -15,6 +15,7 @@ from itertools import chain, groupby
 from operator import itemgetter
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -131,10 +132,10 @@ def in_batches(rows: Iterable[tuple], layout: pa.Schema, size: Callable[[tuple],
 def _write(batches: Batches, staging: str, root: str, local_root: str) -> Batches:
     # Each attempt has a folder of its own. This fails on a machine that does not share `staging`.
     os.mkdir(folder := f"{staging}/{uuid.uuid4().hex}")
-    rows = chain.from_iterable(zip(*batch.to_pydict().values()) for batch in batches)
+    rows = chain.from_iterable(map(_joined_pieces, batches))
     for number, ((path, modified), pieces) in enumerate(groupby(rows, itemgetter(0, 1))):
         with open(draft := f"{folder}/{number}", "wb") as file:
-            for _, _, data, last in pieces:
+            for _, _, last, data in pieces:
                 file.write(data)
         if not last:
             # A task that fails or is stopped just ends its worker's input.
@@ -146,6 +147,15 @@ def _write(batches: Batches, staging: str, root: str, local_root: str) -> Batche
             yield pa.record_batch([[f"file:{draft}"], [path], [modified]], schema=_DRAFT)
 
 
+def _joined_pieces(batch: pa.RecordBatch) -> Iterator[tuple]:
+    """`path`, `modified`, `last` and all `data` of each file that has pieces in a batch."""
+    ends, data = pc.run_end_encode(batch["path"]).run_ends, batch["data"]
+    pieces = pa.ListArray.from_arrays([0, *ends.to_pylist()], data)
+    joined = pc.binary_join(pieces, pa.scalar(b"", data.type))
+    files = batch.select(["path", "modified", "last"]).take(pc.subtract(ends, 1))
+    return zip(*files.to_pydict().values(), (value.as_py() for value in joined))
+
+
 def _local_path(path: str, root: str, local_root: str) -> str | None:
     if path.startswith(f"{root}/"):
         return local_root + path.removeprefix(root)
