@@ -16,7 +16,7 @@ from loglantern.operators.statistics import batch_endpoint_stats
 from loglantern.operators.versions import RAW_BATCH
 from loglantern.plans import hourly, manifest, snapshot_files
 from loglantern.schemas import BATCH_KEY, LOG_COLUMNS, RECORD
-from loglantern.session import materialize, pinned
+from loglantern.session import materialize
 from loglantern.sources import files, tables
 from loglantern.sources.json_arrays import Arrays, count_elements, read_arrays
 from loglantern.sources.zones import UNDATED, Zones, landed_batch_id, read_landed, write_raw_batches
@@ -73,7 +73,7 @@ def catch_up(
     """
     stored = snapshot_files.find_snapshots(spark, locations, period)
     batches = manifest.with_reason(find_batches(spark, locations, period), stored, zones)
-    batches = pinned(batches, "batches")
+    batches = materialize(batches, "batches")
     examined = _process_files(batches.where("reason IS NOT NULL"), locations, zones, thresholds)
     outcome = F.when(F.col("readable"), "PROCESSED").when(~F.col("readable"), "FAILED")
     return batches.join(examined.select("path", "readable"), "path", "left").select(
