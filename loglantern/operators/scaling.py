Count landed batches once in land_to_alerts_job

Symptom: land_to_alerts_job read six times as many rows as the log table holds.
Evidence: On 3,000,000 requests it read 17,996,332 rows: the table four times (total, busy hours, write, list of hours) and the landed JSON twice (statistics, record counts).
Fix: One count per hour now gives the total, the busy hours and the batch ids. Record counts come from the pass that makes the snapshots and are saved in state/last_landing.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 838 -> 702 s, shuffle 1.46 -> 1.45 GB, spill 0.00 -> 0.00 GB, read 11.98 -> 6.38 GB, longest task 7 -> 7 s, peak JVM execution memory of a task 436 -> 436 MB; at 6 GB of input CPU 2312 -> 2012 s, shuffle 8.63 -> 8.61 GB, spill 0.00 -> 0.00 GB, read 72.08 -> 38.35 GB, longest task 13 -> 13 s, peak JVM execution memory of a task 772 -> 772 MB; with hot keys, at 1 GB of input CPU 876 -> 636 s, shuffle 1.43 -> 1.41 GB, spill 0.00 -> 0.00 GB, read 11.90 -> 6.31 GB, longest task 10 -> 6 s, peak JVM execution memory of a task 436 -> 436 MB.

@@ -67,14 +67,18 @@ def with_busy_flag(
     return sized.withColumn("busy", F.col("_size").isNotNull()).drop("_size")
 
 
-def with_portion(rows: DataFrame, key: str, portion_rows: int) -> DataFrame:
+def with_portion(
+    rows: DataFrame, key: str, portion_rows: int, counts: DataFrame | None = None
+) -> DataFrame:
     """Adds `portion`, which cuts the rows of a key into parts of about `portion_rows`.
 
-    Copies of one row are told apart by the task that reads them.
+    Copies of one row are told apart by the task that reads them. A caller that has each key's
+    `count` already can pass these `counts`, which saves a pass over the rows.
     """
     portions = F.ceil(F.col("_size") / portion_rows)
     portion = F.pmod(F.xxhash64(F.spark_partition_id(), *rows.columns), portions)
-    sized = _with_busy_size(rows, key, portion_rows)
+    weight = None if counts is None else F.col("count")
+    sized = _with_busy_size(rows, key, portion_rows, weight, counts)
     return sized.withColumn("portion", F.coalesce(portion, F.lit(0))).drop("_size")
 
 
@@ -200,16 +204,22 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
 
 
 def _with_busy_size(
-    rows: DataFrame, key: str, busy_rows: int, weight: Column | None = None
+    rows: DataFrame,
+    key: str,
+    busy_rows: int,
+    weight: Column | None = None,
+    counts: DataFrame | None = None,
 ) -> DataFrame:
     """Adds `_size`, the number of rows of a busy key; it is null for the other keys.
 
     A busy key has over a millionth of all rows, so at most a million hashes are broadcast. A key
-    that shares its hash with a busy one only takes the longer way to the same result.
+    that shares its hash with a busy one only takes the longer way to the same result. The sizes are
+    added up from `counts` if that is given, and else from `rows`.
     """
     hashed = rows.withColumn("_hash", F.xxhash64(key))
+    counted = hashed if counts is None else counts.withColumn("_hash", F.xxhash64(key))
     size = F.count("*") if weight is None else F.sum(weight)
-    sizes = hashed.groupBy("_hash").agg(size.alias("_size"))
+    sizes = counted.groupBy("_hash").agg(size.alias("_size"))
     least = F.greatest(F.lit(busy_rows), sizes.agg(F.sum("_size") / _MAX_BUSY_KEYS).scalar())
     busy = F.broadcast(sizes.where(F.col("_size") > least))
     return hashed.join(busy, "_hash", "left").drop("_hash")

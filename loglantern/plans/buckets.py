@@ -19,7 +19,9 @@ from loglantern.schemas import BATCH_KEY, LOG_COLUMNS, RECORD
 from loglantern.session import materialize
 from loglantern.sources import files, tables
 from loglantern.sources.json_arrays import Arrays, count_elements, read_arrays
-from loglantern.sources.zones import UNDATED, Zones, landed_batch_id, read_landed, write_raw_batches
+from loglantern.sources.zones import UNDATED, Zones, read_landed, write_raw_batches
+
+LAST_LANDING = "last_landing"
 
 
 def find_batches(spark: SparkSession, locations: Sequence[str], period: str = "") -> DataFrame:
@@ -95,22 +97,38 @@ def process_batch_files(
 def land_to_alerts(
     logs: DataFrame, zones: Zones, thresholds: Thresholds = DEFAULT_THRESHOLDS
 ) -> DataFrame:
-    """Lands the rows by hour, gives those batches snapshots and returns the newest one's alerts."""
-    write_raw_batches(logs, zones)
-    # The calendar bounds the number of hours.
-    hours = [row[0] for row in logs.select(landed_batch_id()).distinct().collect()]
-    snapshot_landed(logs.sparkSession, zones, hours)
+    """Lands the rows by hour, gives those batches snapshots and returns the newest one's alerts.
+
+    The records that were read back from each of those batches are counted for `read_last_landing`.
+    """
+    batch_ids = write_raw_batches(logs, zones)
+    counts = snapshot_landed(logs.sparkSession, zones, batch_ids)
+    tables.write_report(counts, zones.state(LAST_LANDING))
     return snapshot_files.check_own_alerts(logs.sparkSession, zones, thresholds)
 
 
+def read_last_landing(spark: SparkSession, zones: Zones) -> DataFrame:
+    """Each batch of the latest run of `land_to_alerts`, with its number of `landed_records`."""
+    schema = "batch_id string, landed_records bigint"
+    return tables.read_if_present(spark, zones.state(LAST_LANDING), schema)
+
+
 def snapshot_landed(
     spark: SparkSession, zones: Zones, batch_ids: Sequence[str] | None = None
-) -> None:
-    """Writes the snapshots of some, or all, of the batches that were landed or ingested."""
-    landed = read_landed(spark, zones).where(F.col("batch_id") != UNDATED)
+) -> DataFrame:
+    """Writes the snapshots of some, or all, of the batches that were landed or ingested.
+
+    Returns each batch's number of `landed_records`, from the same pass over its files. The undated
+    batch gets no snapshot, and is read only when that result is used.
+    """
+    landed, is_dated = read_landed(spark, zones), F.col("batch_id") != UNDATED
     if batch_ids is not None:
         landed = landed.where(F.col("batch_id").isin(list(batch_ids)))
-    snapshot_files.write_own_snapshots(batch_endpoint_stats(landed), zones)
+    stats = materialize(batch_endpoint_stats(landed.where(is_dated)), "stats")
+    snapshot_files.write_own_snapshots(stats, zones)
+    undated = landed.where(~is_dated).select("batch_id", F.lit(1).alias("total_requests"))
+    requests = stats.select(*undated.columns).union(undated)
+    return requests.groupBy("batch_id").agg(F.sum("total_requests").alias("landed_records"))
 
 
 def _process_files(

@@ -24,7 +24,7 @@ def land_to_alerts_job(spark: SparkSession, folder: str) -> DataFrame:
     """Lands the log table, writes hourly snapshot files and checks the newest; describes each."""
     zones = inputs.scratch_zones(spark)
     checked = buckets.land_to_alerts(inputs.logs(spark, folder), zones)
-    landed = read_landed(spark, zones).groupBy("batch_id").agg(F.count("*").alias("landed_records"))
+    landed = buckets.read_last_landing(spark, zones)
     saved = snapshots.snapshot_summaries(*snapshot_files.read_snapshots(spark, [zones.root]))
     saved = materialize(saved, "summaries")
     is_newest = F.col("batch_id") == saved.agg(F.max("batch_id")).scalar()

@@ -10,7 +10,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 from loglantern.functions.times import format_iso, hour_start, hourly_batch_id, parse_iso
 from loglantern.operators.scaling import with_portion
 from loglantern.schemas import LOG_COLUMNS, RECORD
-from loglantern.session import default_settings
+from loglantern.session import default_settings, pinned
 from loglantern.sources.tables import overwrite_partitions, read_if_present
 
 UNDATED = "undated"
@@ -54,29 +54,35 @@ class Zones:
 
 def write_raw_batches(
     logs: DataFrame, zones: Zones, batch_id: str | None = None, file_rows: int = FILE_ROWS
-) -> None:
+) -> list[str]:
     """Lands log rows as JSON Lines under `raw/batch_id=<id>`, replacing just those batches.
 
     All rows go to `batch_id` if it is given. Otherwise each goes to the batch of its UTC hour, or
     to `undated` if it has no timestamp. A batch is a folder, and one of over `file_rows` is written
     by several tasks. Rows are counted for that, because repeated rows take hardly any bytes.
+    Returns the ids of the batches that were written.
     """
     if batch_id is None:
-        batch, name = hour_start(), landed_batch_id()
+        batch, name = hour_start(), landed_batch_id("batch_id")
     else:
         batch = name = F.lit(batch_id)
-    rows = with_portion(logs.select(*LOG_COLUMNS, batch.alias("batch_id")), "batch_id", file_rows)
+    rows = logs.select(*LOG_COLUMNS, batch.alias("batch_id"))
+    # The calendar bounds the number of hours.
+    counts = pinned(rows.groupBy("batch_id").count(), "counts")
+    sizes = dict(counts.select(name, "count").collect())
+    rows = with_portion(rows, "batch_id", file_rows, counts)
     # A fixed number of tasks, which adaptive execution does not merge again by their bytes.
     cores = logs.sparkSession.sparkContext.defaultParallelism
-    tasks = max(cores, math.ceil(_TASKS_PER_FILE * logs.count() / file_rows))
+    tasks = max(cores, math.ceil(_TASKS_PER_FILE * sum(sizes.values()) / file_rows))
     rows = rows.repartition(tasks, "batch_id", "portion")
     rows = rows.drop("portion").withColumn("batch_id", name)
     overwrite_partitions(_as_records(rows), zones.raw(), ["batch_id"], "json", rebalance=False)
+    return sorted(sizes)
 
 
-def landed_batch_id() -> Column:
-    """The batch in which `write_raw_batches` lands a row, unless it is given one."""
-    return F.coalesce(hourly_batch_id(), F.lit(UNDATED))
+def landed_batch_id(time: Column | str = "timestamp") -> Column:
+    """The batch in which `write_raw_batches` lands a row of that `time`, unless it is given one."""
+    return F.coalesce(hourly_batch_id(time), F.lit(UNDATED))
 
 
 def write_landed(rows: DataFrame, zones: Zones, subfolder: str) -> None:

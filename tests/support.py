@@ -9,6 +9,7 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark import Accumulator
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -75,6 +76,18 @@ def bytes_read(spark: SparkSession) -> int:
     return sum(counter.getBytesRead() for counter in counters)
 
 
+def counting_reads(rows: DataFrame) -> tuple[DataFrame, Accumulator]:
+    """The same rows, and a counter to which each adds one whenever it is read."""
+    reads = rows.sparkSession.sparkContext.accumulator(0)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            reads.add(batch.num_rows)
+            yield batch
+
+    return rows.mapInArrow(count, rows.schema), reads
+
+
 def sql_result(statement: str, folder: str) -> pa.Table:
     """Runs a statement in DuckDB over the tables of a data folder."""
     with duckdb.connect() as connection:

@@ -11,9 +11,20 @@ from hypothesis import strategies as st
 
 from loglantern.operators.salvage import split_elements
 from loglantern.plans import buckets, hourly, recovery
+from loglantern.queries import inputs, storage
 from loglantern.schemas import OBJECT
 from loglantern.sources import files, named_files
-from tests.support import assert_same_rows, at, frame, request, rows_of
+from loglantern.sources.zones import UNDATED, read_landed
+from tests.support import (
+    assert_same_rows,
+    at,
+    bytes_read,
+    counting_reads,
+    frame,
+    request,
+    rows_of,
+    write_folder,
+)
 from tests.test_jobs import ELEVEN, FAILED, GOOD, NOON, TEN, batch
 
 SCALARS = (
@@ -104,6 +115,37 @@ def test_landing_again_replaces_its_own_snapshots_and_leaves_the_others(spark, z
     assert other.stat().st_mtime_ns == written and len(list(other.parent.iterdir())) == 2
 
 
+def test_landing_reads_the_logs_once_to_count_and_once_to_write(spark, zones):
+    logs, reads = counting_reads(frame(spark, [request(timestamp=at(hours=n)) for n in range(3)]))
+    buckets.land_to_alerts(logs, zones)
+    assert reads.value == 2 * 3
+
+
+def test_landed_batches_are_read_once_for_snapshots_and_counts(spark, tmp_path, zones, monkeypatch):
+    logs = [request(timestamp=at(hours=10)), request(timestamp=None)] * 10_000
+    folder = write_folder(tmp_path / "data", api_logs=logs)
+    monkeypatch.setattr(inputs, "scratch_zones", lambda _: zones)
+    before = bytes_read(spark)
+    described = storage.land_to_alerts_job(spark, folder).select("batch_id", "landed_records")
+    assert_same_rows(described, [(TEN, 10_000), (UNDATED, 10_000)])
+    landed = sum(file.stat().st_size for file in Path(zones.raw()).glob("*/part-*"))
+    assert landed <= bytes_read(spark) - before < 1.25 * landed
+
+
+@pytest.mark.parametrize("hours_fit", [True, False], ids=["pinned", "saved"])
+def test_a_landing_counts_the_saved_records_of_its_batches(spark, zones, monkeypatch, hours_fit):
+    if not hours_fit:
+        monkeypatch.setattr("loglantern.session.PINNED_ROWS", 0)
+    blank = dict.fromkeys(request())
+    logs = [blank, blank | {"timestamp": at(hours=10)}, request(timestamp=at(hours=10.5))] * 2
+    runs = [(logs, [(TEN, 4), (UNDATED, 2)]), ([blank], [(UNDATED, 1)]), ([], [])]
+    for rows, counts in runs:
+        buckets.land_to_alerts(frame(spark, rows), zones)
+        assert_same_rows(buckets.read_last_landing(spark, zones), counts)
+    saved = read_landed(spark, zones).groupBy("batch_id").count()
+    assert_same_rows(saved, [(TEN, 4), (UNDATED, 1)])
+
+
 @given(st.lists(VALUES, max_size=4), st.data())
 def test_any_beginning_of_an_array_gives_its_complete_objects(values, data):
     body = json.dumps(values, indent=data.draw(st.sampled_from([None, 1])))
