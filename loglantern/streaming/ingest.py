@@ -123,18 +123,17 @@ def topic_to_alerts(
         totals = totals.unionByName(leaders, allowMissingColumns=True)
         publish_reports(reports.standard_reports(totals), zones.analytics)
 
-    def process(decoded: DataFrame, epoch: int) -> None:
-        with cached(_trimmed(decoded)) as rows:
-            # Counting also fills the cache that the three stages share.
+    def process(rows: DataFrame, epoch: int) -> None:
+        if _log.isEnabledFor(logging.INFO):
             _log.info("micro-batch %d has %d new messages", epoch, rows.count())
-            run_together(
-                rows.sparkSession,
-                lambda: _land(rows, zones, epoch),
-                lambda: revise_hours(rows.where("accepted"), epoch),
-                lambda: refresh_reports(rows.where("accepted"), epoch),
-            )
-
-    return start_on_new_messages(messages, process, zones, job, every)
+        run_together(
+            rows.sparkSession,
+            lambda: _land(rows, zones, epoch),
+            lambda: revise_hours(rows.where("accepted"), epoch),
+            lambda: refresh_reports(rows.where("accepted"), epoch),
+        )
+
+    return start_on_new_messages(messages, process, zones, job, every, keep=_trimmed)
 
 
 def topic_to_health(

@@ -8,6 +8,9 @@ Redeliveries are found from partitions and offsets alone, and then marked where
 is shuffled only if it comes more than once within one micro-batch, to choose among its copies.
 """
 
+from collections.abc import Callable
+from contextlib import ExitStack
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -16,10 +19,12 @@ from loglantern.functions.times import utc_date
 from loglantern.operators.delivery import offset_bit, offset_word, unique_messages
 from loglantern.operators.records import decode_messages
 from loglantern.schemas import MESSAGE_KEY
-from loglantern.session import pinned
+from loglantern.session import cached, pinned
 from loglantern.sources.zones import Zones
 from loglantern.streaming.runtime import Step, accumulate, start_steps
 
+Transform = Callable[[DataFrame], DataFrame]
+
 # Marks of 32 bytes for 256 million consecutive messages, which is more than a micro-batch takes.
 MAX_BROADCAST_MARKS = 4_000_000
 
@@ -27,23 +32,43 @@ _WORD_KEY = ["msg_partition", "word"]
 
 
 def start_on_new_messages(
-    messages: DataFrame, step: Step, zones: Zones, job: str, every: str | None = None
+    messages: DataFrame,
+    step: Step,
+    zones: Zones,
+    job: str,
+    every: str | None = None,
+    keep: Transform | None = None,
 ) -> StreamingQuery:
     """Calls `step(decoded, epoch)` with the messages that no earlier micro-batch has had.
 
     `decoded` is the output of `decode_messages`, rejected messages included. A step that uses it
-    more than once should cache the columns that it needs.
+    more than once should cache the columns that it needs, or pass `keep` to blank out what it does
+    not need of accepted messages. It then gets the rest cached, for one pass less over the topic.
     """
     ledger = zones.state(f"{job}/delivered")
 
     def deliver(arrivals: DataFrame, epoch: int) -> None:
         step(decode_messages(first_deliveries(arrivals, ledger, epoch)), epoch)
 
-    return start_steps(messages, deliver, zones, job, every)
+    def deliver_cached(arrivals: DataFrame, epoch: int) -> None:
+        def decode(rows: DataFrame) -> DataFrame:
+            return caches.enter_context(cached(keep(_decode_unless_repeated(rows))))
+
+        with ExitStack() as caches:
+            step(first_deliveries(arrivals, ledger, epoch, decode), epoch)
 
+    return start_steps(messages, deliver if keep is None else deliver_cached, zones, job, every)
 
-def first_deliveries(arrivals: DataFrame, ledger: str, epoch: int) -> DataFrame:
-    """Enters a micro-batch in the ledger at a path; returns one copy of each message new to it."""
+
+def first_deliveries(
+    arrivals: DataFrame, ledger: str, epoch: int, decode: Transform = lambda rows: rows
+) -> DataFrame:
+    """Enters a micro-batch in the ledger at a path; returns one copy of each message new to it.
+
+    The messages go through `decode`, which must pass on those that are `repeated` unchanged and
+    gets them again once one copy is chosen. If it caches its result, the copies are taken from
+    there and not from another pass over `arrivals`.
+    """
     deliveries = arrivals.groupBy(utc_date("received_at").alias("received_date"), *MESSAGE_KEY)
     bits = deliveries.count().withColumns(
         {
@@ -58,9 +83,20 @@ def first_deliveries(arrivals: DataFrame, ledger: str, epoch: int) -> DataFrame:
         marks = F.broadcast(marks)
     marked = arrivals.withColumn("word", offset_word()).join(marks, _WORD_KEY, "left")
     new = marked.where(~_is_marked("stale"))
-    single = new.where(~_is_marked("repeated")).select(*arrivals.columns)
-    copies = new.where(_is_marked("repeated")).select(*arrivals.columns)
-    return single.union(unique_messages(copies))
+    new = decode(new.select(*arrivals.columns, _is_marked("repeated").alias("repeated")))
+    copies = new.where("repeated").select(*arrivals.columns)
+    chosen = decode(unique_messages(copies).withColumn("repeated", F.lit(False)))
+    if chosen.is_cached:
+        # Fills both caches in turn. The two sides of the union would each compute the first.
+        chosen.count()
+    return new.where("NOT repeated").union(chosen).drop("repeated")
+
+
+def _decode_unless_repeated(messages: DataFrame) -> DataFrame:
+    """`decode_messages`, except that a `repeated` message is left unparsed, like a rejected one."""
+    payload = F.col("payload")
+    hidden = messages.withColumns({"sent": payload, "payload": F.when(~F.col("repeated"), payload)})
+    return decode_messages(hidden).withColumn("payload", F.col("sent")).drop("sent")
 
 
 def _merged(entries: DataFrame) -> DataFrame:
