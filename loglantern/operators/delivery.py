@@ -53,9 +53,9 @@ def topic_delivery_audit(messages: DataFrame) -> DataFrame:
         }
     )
     block = floor_div(F.col("word"), _WORDS_PER_BLOCK)
-    linked = with_next(spans, ["msg_partition"], block, ["word"], F.col("first_offset"))
+    linked = with_next(spans, ["msg_partition"], block, ["word"], ["first_offset"])
     inner_gaps = F.transform(F.split(occupied, "1+"), lambda zeros: F.length(zeros).cast("bigint"))
-    gap_after = F.coalesce(F.col("next") - F.col("last_offset") - 1, F.lit(0))
+    gap_after = F.coalesce(F.col("next_first_offset") - F.col("last_offset") - 1, F.lit(0))
     gaps = F.array_remove(F.array_append(inner_gaps, gap_after), F.lit(0).cast("bigint"))
     message_count = F.sum(F.bit_count("bits"))
     first, last = F.min("first_offset"), F.max("last_offset")

Shuffle calls into blocks once in endpoint_transitions

Symptom: endpoint_transitions wrote eight times its input to shuffle files and read twelve times its input from them.
Evidence: On 3,000,000 requests (46 MB) it wrote 368 MB and read 551 MB. The two branches of with_next each shuffled all calls, with a struct that repeated the time and the endpoint.
Fix: with_next looks ahead on plain columns, so nothing is carried twice and both branches share one shuffle.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 549 -> 471 s, shuffle 3.79 -> 2.06 GB, spill 0.00 -> 0.00 GB, read 0.27 -> 0.27 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 403 -> 403 MB; at 6 GB of input CPU 2250 -> 1852 s, shuffle 23.61 -> 13.07 GB, spill 0.00 -> 0.00 GB, read 1.60 -> 1.60 GB, longest task 13 -> 10 s, peak JVM execution memory of a task 570 -> 570 MB; with hot keys, at 1 GB of input CPU 564 -> 504 s, shuffle 3.72 -> 1.98 GB, spill 0.00 -> 0.00 GB, read 0.26 -> 0.26 GB, longest task 8 -> 9 s, peak JVM execution memory of a task 403 -> 403 MB.

@@ -104,13 +104,13 @@ def endpoint_transitions(
     )
     calls = with_busy_flag(calls, "client_ip", busy_rows, weight=F.col("count"))
     block = F.when(F.col("busy"), period_number("timestamp", MINUTE)).otherwise(0)
-    call = F.struct("timestamp", F.col("from_endpoint").alias("endpoint"))
-    linked = with_next(calls, ["client_ip"], block, order, call)
-    soon = holds(micros_between("timestamp", "next.timestamp") <= max_gap)
+    linked = with_next(calls, ["client_ip"], block, order, ["timestamp", "from_endpoint"])
+    soon = holds(micros_between("timestamp", "next_timestamp") <= max_gap)
+    next_endpoint = F.col("next_from_endpoint")
     # Equal calls follow each other; the last of them leads on to the next different call.
     steps = F.array(
         F.struct(F.col("from_endpoint").alias("to_endpoint"), (F.col("count") - 1).alias("steps")),
-        F.struct(F.col("next.endpoint").alias("to_endpoint"), soon.cast("bigint").alias("steps")),
+        F.struct(next_endpoint.alias("to_endpoint"), soon.cast("bigint").alias("steps")),
     )
     pairs = (
         linked.select(*origin, F.inline(steps))

@@ -108,21 +108,24 @@ def numbered_top(rows: DataFrame, order: Sequence[Column], count: int) -> DataFr
 
 
 def with_next(
-    rows: DataFrame, keys: Sequence[str], block: Column, order: Sequence[str], value: Column
+    rows: DataFrame, keys: Sequence[str], block: Column, order: Sequence[str], values: Sequence[str]
 ) -> DataFrame:
-    """Adds `next`: `value` of the key's following row, or null for its last.
+    """Adds `next_<name>` for each column in `values`: that of the key's following row, or null.
 
-    `order` must be unique within a key, `block` must not fall as `order` rises, and `value` must
-    not be null.
+    `order` must be unique within a key, `block` must not fall as `order` rises, and the values
+    must not be null. They are plain columns, because Spark would shuffle and sort an expression
+    beside its inputs, and do that separately for the ends of the blocks.
     """
     in_block = Window.partitionBy(*keys, "_block").orderBy(*order)
     from_start = in_block.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    linked = rows.withColumn("_block", block).withColumns(
-        {"next": F.lead(value).over(in_block), "_first": F.first(value).over(from_start)}
-    )
-    next_block = F.lead("_first").over(Window.partitionBy(*keys).orderBy("_block"))
-    block_ends = linked.where(F.col("next").isNull()).withColumn("next", next_block)
-    return linked.where(F.col("next").isNotNull()).unionByName(block_ends).drop("_block", "_first")
+    across_blocks = Window.partitionBy(*keys).orderBy("_block")
+    firsts = {f"_first_{name}": F.first(name).over(from_start) for name in values}
+    next_row = {f"next_{name}": F.lead(name).over(in_block) for name in values}
+    next_block = {f"next_{name}": F.lead(f"_first_{name}").over(across_blocks) for name in values}
+    linked = rows.withColumn("_block", block).withColumns(next_row | firsts)
+    ends_block = F.col(f"next_{values[0]}").isNull()
+    block_ends = linked.where(ends_block).withColumns(next_block)
+    return linked.where(~ends_block).unionByName(block_ends).drop("_block", *firsts)
 
 
 def with_running_total(

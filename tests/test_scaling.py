@@ -13,7 +13,15 @@ from loglantern.queries import inputs
 from loglantern.queries.catalog import named_queries
 from loglantern.queries.definitions import sql_definitions
 from loglantern.session import CHECKPOINT_SETTING, materialize, run_together, scratch_path
-from tests.support import assert_matches_sql, at, configured, frame, request, rows_of
+from tests.support import (
+    assert_matches_sql,
+    assert_same_rows,
+    at,
+    configured,
+    frame,
+    request,
+    rows_of,
+)
 
 QUERIES = named_queries()
 
@@ -60,6 +68,33 @@ def test_branches_share_one_scan(spark, awkward_folder, capsys, name):
     assert final_plan(QUERIES[name](spark, awkward_folder), capsys).count("FileScan") == 1
 
 
+def test_transitions_shuffle_their_calls_into_blocks_once(spark, awkward_folder, capsys):
+    plan = final_plan(QUERIES["endpoint_transitions"](spark, awkward_folder), capsys)
+    assert len(re.findall(r"- Exchange hashpartitioning\(client_ip#\d+, _block#", plan)) == 1
+
+
+@pytest.mark.parametrize("busy_rows", [0, 100])
+def test_transitions_across_blocks_count_repeats_and_skip_incomplete_rows(spark, busy_rows):
+    logs = [
+        *[request()] * 2,
+        *[request(**{name: None}) for name in ("client_ip", "timestamp", "endpoint")] * 2,
+        request(timestamp=at(minutes=5), endpoint="", status_code=500),
+        request(timestamp=at(minutes=5), endpoint="", status_code=None),
+        request(timestamp=at(minutes=35), endpoint="/b"),
+        request(timestamp=at(minutes=65, microseconds=1)),
+    ]
+    assert_same_rows(
+        journeys.endpoint_transitions(frame(spark, logs), busy_rows=busy_rows),
+        [
+            ("/a", False, "/a", 1, 0.5),
+            ("/a", False, "", 1, 0.5),
+            ("", False, "", 1, 1.0),
+            ("", True, "/b", 1, 1.0),
+        ],
+    )
+    assert journeys.endpoint_transitions(frame(spark, []), busy_rows=busy_rows).isEmpty()
+
+
 def newest_snapshot_keys(spark, folder: str) -> DataFrame:
     objects = inputs.table(spark, folder, "snapshot_objects")
     return snapshots.newest_listed(SNAPSHOT.select(objects.drop("body")))
